@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from ratehouse.session import shared_folder
 
 BROADCAST_ROWS = 500_000
-_SMALL_BYTES_PER_CORE = 8 << 20
+# Spark cuts files into splits of at least 4 MB, so less than this leaves most cores idle.
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -10,91 +10,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.frames import bind
-from ratehouse.functions.casts import JSON_NUMBER, exact_rate, fixed_width_code, float_number, iso_date
-from ratehouse.functions.json_text import for_json_parsing, json_value
+from ratehouse.functions.casts import exact_rate, fixed_width_code, float_number, iso_date
 from ratehouse.operators.latest import latest_per_key
+from ratehouse.operators.unnest import WHOLE_PAYLOAD, unnest
 from ratehouse.schemas import FETCH_ORDER, PAIR, RATE_KEY
 
-WHOLE_PAYLOAD = -1
-"""The ``pos`` of the row that stands for a payload that is no array."""
-
 REASONS_WITHOUT_RATE = ("not_object", "no_rate")
 """These elements offer no rate at all. Even a strict load passes over them."""
 
 
-def unnest(raw: DataFrame) -> DataFrame:
-    """One row per array ``element`` with its ``pos``, and one per other payload with its ``other_text``."""
-    # Quoting keeps every digit of a rate that is too long for a double, which the parser might round it to.
-    payload = F.regexp_replace("payload", rf'("rate"\s*:\s*)(?=-?[\d.]{{16}})({JSON_NUMBER})', '$1"$2"')
-    parsed = for_json_parsing(raw).withColumn("elements", json_value(payload, "array<variant>"))
-    is_array = F.isnotnull("elements")
-    batches = parsed.withColumns({"is_array": is_array, "other_text": F.when(~is_array, F.col("payload"))})
-    elements = F.coalesce("elements", F.array(F.lit(None).cast("variant")))
-    return batches.select(
-        "id", "fetched_at", "source", "is_array", "other_text", F.posexplode(elements).alias("pos", "element")
-    ).withColumn("pos", F.when(F.col("is_array"), F.col("pos")).otherwise(WHOLE_PAYLOAD))
-
-
-def _field(key: str, data_type: str = "string") -> Column:
-    return F.try_variant_get("element", f"$.{key}", data_type)
-
+def _typed(raw: DataFrame, with_content: bool) -> DataFrame:
+    elements = unnest(raw, with_content)
+    return bind(elements, source_date=iso_date(F.col("fields.date")), number=float_number(F.col("fields.rate")))
 
-def _is_not_string(key: str, text: str) -> Column:
-    return F.isnotnull(text) & (F.schema_of_variant(_field(key, "variant")) != "STRING")
 
-
-def _read_fields(raw: DataFrame) -> DataFrame:
-    texts = bind(
-        unnest(raw),
-        date_text=_field("date"),
-        base_text=_field("base"),
-        quote_text=_field("quote"),
-        rate_text=_field("rate"),
-    )
-    return bind(texts, source_date=iso_date(F.col("date_text")), number=float_number(F.col("rate_text")))
+def _exact_rate() -> Column:
+    return exact_rate(F.col("fields.rate"), F.col("number"))
 
 
-def _judge(fields: DataFrame, base: Column, target: Column, nulls_allowed: bool) -> DataFrame:
-    bad_date = F.isnull("source_date")
-    bad_code = _is_not_string("base", "base_text") | _is_not_string("quote", "quote_text")
+def _reason(nulls_allowed: bool) -> Column:
+    bad_date, bad_code = F.isnull("source_date"), F.col("odd_code")
     if nulls_allowed:
-        bad_date &= F.isnotnull("date_text")
+        bad_date &= F.isnotnull("fields.date")
     else:
-        bad_code |= F.isnull("base_text") | F.isnull("quote_text")
-    is_object = F.schema_of_variant("element").startswith("OBJECT")
-    reason = (
-        F.when(~F.col("is_array"), "not_array")
-        .when(F.isnull("rate_text"), F.when(is_object, "no_rate").otherwise("not_object"))
+        bad_code |= F.isnull("fields.base") | F.isnull("fields.quote")
+    return (
+        F.when(F.col("pos") == WHOLE_PAYLOAD, "not_array")
+        .when(F.isnull("fields"), "not_object")
+        .when(F.isnull("fields.rate"), "no_rate")
         .when(F.isnull("number"), "bad_rate")
         .when(F.isnull("rate"), "rate_overflow")
         .when(bad_date, "bad_date")
         .when(bad_code, "bad_code")
     )
-    return bind(fields, reason=reason).select(
+
+
+def _judged(typed: DataFrame, base: Column, target: Column, nulls_allowed: bool) -> DataFrame:
+    codes = base.alias("base_currency"), target.alias("target_currency")
+    reason = _reason(nulls_allowed)
+    return typed.select(
         "id",
         "pos",
         "fetched_at",
         "source",
         "source_date",
-        base.alias("base_currency"),
-        target.alias("target_currency"),
+        *codes,
         "rate",
-        "reason",
-        F.when(F.isnotnull("reason"), F.coalesce("other_text", F.to_json("element"))).alias("content"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("content")).alias("content"),
     )
 
 
-def exact_elements(raw: DataFrame) -> DataFrame:
-    """Every element of the raw log, typed for the star."""
-    fields = bind(_read_fields(raw), rate=exact_rate(F.col("rate_text"), F.col("number")))
-    base, target = fixed_width_code(F.col("base_text")), fixed_width_code(F.col("quote_text"))
-    return _judge(fields, base, target, nulls_allowed=False)
+def exact_elements(raw: DataFrame, with_content: bool = False) -> DataFrame:
+    """Every element of the raw log, typed for the star. Ask for the ``content`` in order to keep rejects."""
+    typed = bind(_typed(raw, with_content), rate=_exact_rate())
+    base, target = fixed_width_code(F.col("fields.base")), fixed_width_code(F.col("fields.quote"))
+    return _judged(typed, base, target, nulls_allowed=False)
 
 
-def float_elements(raw: DataFrame, nulls_allowed: bool = True) -> DataFrame:
+def float_elements(raw: DataFrame, with_content: bool = False, nulls_allowed: bool = True) -> DataFrame:
     """Every element of the raw log, typed for the wide table."""
-    fields = _read_fields(raw).withColumn("rate", F.col("number"))
-    return _judge(fields, F.col("base_text"), F.col("quote_text"), nulls_allowed)
+    typed = _typed(raw, with_content).withColumn("rate", F.col("number"))
+    return _judged(typed, F.col("fields.base"), F.col("fields.quote"), nulls_allowed)
 
 
 def records(elements: DataFrame) -> DataFrame:
@@ -117,20 +94,19 @@ def records_in_both_flavours(raw: DataFrame) -> DataFrame:
 
     A record whose codes the exact flavour alters gives two rows, one under each spelling.
     """
-    complete = _read_fields(raw).dropna(subset=["source_date", "base_text", "quote_text", "number"])
-    usable = complete.where(~_is_not_string("base", "base_text") & ~_is_not_string("quote", "quote_text"))
-    written = F.col("base_text"), F.col("quote_text")
+    typed = _typed(raw, with_content=False).withColumn("rate", F.col("number"))
+    written = F.col("fields.base"), F.col("fields.quote")
     fixed = [fixed_width_code(code) for code in written]
-    exact, floating = exact_rate(F.col("rate_text"), F.col("number")), F.col("number")
     same_codes = (fixed[0] == written[0]) & (fixed[1] == written[1])
 
     def side(*values: Column) -> Column:
         return F.struct(*[value.alias(name) for value, name in zip(values, (*PAIR, "exact_rate", "float_rate"))])
 
     sides = F.array(
-        side(*written, F.when(same_codes, exact), floating), side(*fixed, F.when(~same_codes, exact), F.lit(None))
+        side(*written, F.when(same_codes, _exact_rate()), F.col("number")),
+        side(*fixed, F.when(~same_codes, _exact_rate()), F.lit(None)),
     )
-    both = usable.select(*FETCH_ORDER, "source_date", F.inline(sides))
+    both = typed.where(_reason(nulls_allowed=False).isNull()).select(*FETCH_ORDER, "source_date", F.inline(sides))
     return both.dropna(how="all", subset=["exact_rate", "float_rate"])
 
 

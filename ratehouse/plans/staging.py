@@ -24,7 +24,7 @@ def load_staging(warehouse: Warehouse, run_time: datetime | None = None, strict:
     Unusable payloads and elements are quarantined. If ``strict``, any of them that offers a rate or is no
     array aborts the load instead.
     """
-    with cached(payloads.exact_elements(warehouse[RAW].read())) as elements:
+    with cached(payloads.exact_elements(warehouse[RAW].read(), with_content=True)) as elements:
         rejects = payloads.rejects(elements)
         if strict:
             offenders = rejects.where(~F.col("reason").isin(*payloads.REASONS_WITHOUT_RATE))
@@ -42,7 +42,7 @@ def merge_batches(warehouse: Warehouse, batches: DataFrame, advance_last_id: boo
     if last_id is None:
         return 0
     quarantine = warehouse[REJECTED_ELEMENTS]
-    with cached(payloads.exact_elements(batches)) as elements:
+    with cached(payloads.exact_elements(batches, with_content=True)) as elements:
         same_ids = quarantine.read().where(F.col("id").between(first_id, last_id))
         insert_missing(quarantine, payloads.rejects(elements), stored=same_ids)
         winners = payloads.latest_rates(elements).withColumnRenamed("id", "response_id")
@@ -76,7 +76,8 @@ def payload_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every payload and element that exact staging cannot use, and return the quarantine."""
     quarantine = Warehouse.scratch(spark, data_dir)[REJECTED_ELEMENTS]
-    quarantine.replace(payloads.rejects(payloads.exact_elements(read_input(spark, data_dir, RAW))))
+    elements = payloads.exact_elements(read_input(spark, data_dir, RAW), with_content=True)
+    quarantine.replace(payloads.rejects(elements))
     return quarantine.read()
 
 

@@ -54,7 +54,8 @@ class Gate(Enum):
 def _staged(warehouse: Warehouse, log_table: TableSpec, nulls_allowed: bool = True) -> Iterator[DataFrame]:
     """The staging view's rows for one build. The log is parsed once, and its rejects are quarantined."""
     define_staging_view(warehouse, log_table)
-    with cached(payloads.float_elements(warehouse[log_table].read(), nulls_allowed)) as elements:
+    raw = warehouse[log_table].read()
+    with cached(payloads.float_elements(raw, with_content=True, nulls_allowed=nulls_allowed)) as elements:
         warehouse[REJECTED_FLOAT_ELEMENTS].replace(payloads.rejects(elements))
         yield float_rates(elements)
 

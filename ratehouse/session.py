@@ -8,6 +8,18 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Rates compress to a few bytes a row but cost much to window and merge. With Spark's floor of 1 MB, a small
+# shuffle would be read by a single task. Large shuffles are not affected.
+_TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply the library's tuning to a session, wherever its owner has not chosen otherwise."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.frames import no_rows
 from ratehouse.schemas import TableSpec
+from ratehouse.session import tuned
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -14,7 +15,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Scan an input table with its declared schema."""
-    return spark.read.schema(spec.columns).parquet(input_path(data_dir, spec.name))
+    return tuned(spark).read.schema(spec.columns).parquet(input_path(data_dir, spec.name))
 
 
 def read_input_if_present(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.schemas import TableSpec
-from ratehouse.session import work_folder
+from ratehouse.session import tuned, work_folder
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.inputs import input_path
 from ratehouse.sources.table import Table
@@ -15,7 +15,7 @@ class Warehouse:
     """Gives jobs their tables, as in ``warehouse[STAGING].read()``. Each table has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.root = str(root).rstrip("/")
         self.settings = settings
         self._tables: dict[str, Table] = {}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from ratehouse.frames import broadcast_if_small, checkpointed, union_all
+from ratehouse.frames import broadcast_if_small, checkpointed, lookup_side, union_all
 from ratehouse.functions.dates import utc_day
 from ratehouse.operators.asof import join_rate_in_force
 from ratehouse.operators.rolling import positive_rates
@@ -26,8 +26,8 @@ def cross_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     legs = rates.where(F.col("base_currency") == settings.base)
     sold = legs.where(code != settings.base).select("source_date", code.alias("base_currency"), rate.alias("sold"))
     bought = legs.where(code.isin(*settings.quotes)).select("source_date", code, rate.alias("bought"))
-    crossed = sold.join(bought, "source_date").where(F.col("base_currency") != code)
-    return crossed.join(rates, list(RATE_KEY), "left").select(
+    crossed = sold.join(lookup_side(bought), "source_date").where(F.col("base_currency") != code)
+    return crossed.join(rates.where(code.isin(*settings.quotes)), list(RATE_KEY), "left").select(
         *RATE_KEY, (F.col("bought") / F.col("sold")).alias("cross_rate"), F.col("rate").alias("direct_rate")
     )
 

@@ -252,3 +252,25 @@ BROKEN_TRIANGLES = f"""
     join quotes b on b.source_date = d.source_date and b.base_currency = a.target_currency
         and b.target_currency = d.target_currency
     group by all having n_broken > 0"""
+
+DAILY_COVERAGE = f"""
+    select date_key, source_date as full_date, year(source_date)::int as year_number,
+        quarter(source_date)::int as quarter_number, month(source_date)::int as month_number,
+        monthname(source_date) as month_name, week(source_date)::int as week_of_year,
+        isodow(source_date)::int as day_of_week, dayname(source_date) as day_name, count(rate) as n_rates
+    from ({sql.CALENDAR}) left join fact_exchange_rate using (date_key) group by all"""
+
+STALE_RUNS = f"""
+    select {PAIR}, rate, min(source_date) as first_date, max(source_date) as last_date, count(*)::int as n_days
+    from (
+        select *,
+            row_number() over ({SERIES}) - row_number() over (partition by {PAIR}, rate order by source_date) as run
+        from stg_exchange_rate)
+    group by {PAIR}, rate, run having n_days >= 5"""
+
+INCONSISTENT_INVERSES = f"""
+    select there.*, back.rate as inverse_rate, (there.rate::decimal(24,6) * back.rate)::decimal(25,12) as product
+    from ({sql.POSITIVE_RATES}) there join ({sql.POSITIVE_RATES}) back
+        on there.source_date = back.source_date and there.base_currency = back.target_currency
+        and there.target_currency = back.base_currency
+    where there.base_currency < there.target_currency and abs(product - 1) > 0.01"""

@@ -24,6 +24,21 @@ def currency_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inverse_quote_consistency(spark: SparkSession, data_dir: str, tolerance_pct: int = 1) -> DataFrame:
+    """The pairs quoted both ways on a day whose two rates do not multiply to 1 within ``tolerance_pct``."""
+    base, target = map(F.col, PAIR)
+    both_ways = (
+        positive_rates(read_input(spark, data_dir, STAGING))
+        .groupBy("source_date", F.least(base, target).alias(PAIR[0]), F.greatest(base, target).alias(PAIR[1]))
+        .agg(
+            F.max(F.when(base < target, F.col("rate"))).alias("rate"),
+            F.max(F.when(base > target, F.col("rate"))).alias("inverse_rate"),
+        )
+    )
+    there_and_back = both_ways.withColumn("product", F.col("rate") * F.col("inverse_rate"))
+    return there_and_back.where(F.abs(F.col("product") - 1) * 100 > tolerance_pct)
+
+
 def triangles(rates: DataFrame) -> DataFrame:
     """Each direct quote once for every same-day route through a third currency, with that ``implied`` rate.
 

@@ -36,6 +36,13 @@ def star_named_rates(spark: SparkSession, data_dir: str, settings: Settings = DE
     return named.select(*RATE_KEY, "base_name", "target_name", "rate", *calendar)
 
 
+def calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every day of the date dimension with its number of fact rows, which shows holidays and missed loads."""
+    warehouse = _star(spark, data_dir, settings)
+    loaded = warehouse[FACT].read().groupBy("date_key").agg(F.count("*").alias("n_rates"))
+    return date_dimension(warehouse).join(loaded, "date_key", "left").fillna({"n_rates": 0})
+
+
 def monthly_rate_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair's monthly open, high, low, close and average, with the change from the month just before."""
     bars = (

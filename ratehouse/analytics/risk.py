@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratehouse.frames import lookup_side
 from ratehouse.functions.decimals import percent, to_micros
 from ratehouse.operators.rolling import daily_series, positive_rates, so_far, with_change, with_decayed_sums
 from ratehouse.schemas import PAIR, RATE_KEY, STAGING
@@ -68,7 +69,7 @@ def pair_change_correlation(
     correlation = F.try_divide(covariance, F.sqrt(F.var_pop("change") * F.var_pop("benchmark")))
     beta = F.when(pair_moves, F.try_divide(covariance, F.var_pop("benchmark"))).otherwise(0.0)
     return (
-        changes.join(benchmarks, "source_date")
+        changes.join(lookup_side(benchmarks), "source_date")
         .where(~is_itself)
         .groupBy(*PAIR, "benchmark_currency")
         .agg(

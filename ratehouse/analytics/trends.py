@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratehouse.frames import lookup_side
 from ratehouse.functions.decimals import MICROS, percent, to_micros
 from ratehouse.operators.rolling import LONG_FRAME, daily_series, positive_rates, so_far, with_metrics
 from ratehouse.schemas import PAIR, RATE_KEY, STAGING
@@ -73,6 +74,23 @@ def rate_spike_alerts(spark: SparkSession, data_dir: str, threshold: float = 4.0
     )
 
 
+def stale_rate_runs(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
+    """The stretches of ``min_rows`` or more rows over which a pair's rate stood still: a peg or a stuck feed."""
+    series = daily_series()
+    moved = (~F.col("rate").eqNullSafe(F.lag("rate").over(series))).cast("int")
+    staged = read_input(spark, data_dir, STAGING).withColumn("moved", moved)
+    runs = (
+        staged.withColumn("run_no", F.sum("moved").over(so_far(series)))
+        .groupBy(*PAIR, "run_no", "rate")
+        .agg(
+            F.min("source_date").alias("first_date"),
+            F.max("source_date").alias("last_date"),
+            F.count("*").cast("int").alias("n_days"),
+        )
+    )
+    return runs.where(F.col("n_days") >= min_rows).drop("run_no")
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of publishing days that each pair skips: weekdays on which some other pair has a rate.
 
@@ -90,7 +108,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(publishing_day).over(earlier).alias("previous"),
         F.min(publishing_day).over(later).alias("next"),
     )
-    index = F.broadcast(staged.select(day).distinct().select(day, around.alias("around")))
+    index = lookup_side(staged.select(day).distinct().select(day, around.alias("around")))
 
     steps = staged.select(*PAIR, F.lag(day).over(daily_series()).alias("from_day"), day.alias("to_day"))
     jumps = (

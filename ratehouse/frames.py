@@ -73,3 +73,11 @@ def checkpointed(rows: DataFrame) -> tuple[DataFrame, int]:
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known count allows it; otherwise the join shuffles."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+
+
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join: store it, count it, and broadcast it if that count allows.
+
+    Otherwise both sides are plain shuffles, in which adaptive execution can split a hot key.
+    """
+    return broadcast_if_small(*checkpointed(rows))

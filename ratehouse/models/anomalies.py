@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import broadcast_if_small, checkpointed
+from ratehouse.frames import checkpointed, lookup_side
 from ratehouse.operators import checks
 from ratehouse.operators.rolling import daily_series, positive_rates
 from ratehouse.plans.quality import incoming_checks
@@ -76,14 +76,13 @@ def score_publications(published: DataFrame, staged: DataFrame, settings: Settin
     Scores run from 0 to 1. A record that fails a data test scores 1, and one with nothing to compare it to 0.
     """
     records = published.distinct()
-    expected, _ = checkpointed(expected_rates(records, staged))
+    expected = lookup_side(expected_rates(records, staged))
     ratio = F.col("rate").cast("double") / F.col("expected_rate").cast("double")
     compared, _ = checkpointed(records.join(expected, list(RATE_KEY), "left").withColumn("deviation", F.log(ratio)))
 
     profiled = compared
     for name, keys in (("pair_profile", [*PAIR, "basis"]), ("own_profile", [*PAIR, "basis", "provider"])):
-        # A stored side lets adaptive execution split a hot pair, should the profiles outgrow a broadcast.
-        profiled = profiled.join(broadcast_if_small(*checkpointed(_profiles(compared, keys, name))), keys, "left")
+        profiled = profiled.join(lookup_side(_profiles(compared, keys, name)), keys, "left")
 
     tested = checks.with_failed_checks(profiled.withColumn("distance", _spreads_from_normal()), incoming_checks(settings))
     distance, failed_check = F.col("distance"), F.get("failed_checks", 0)

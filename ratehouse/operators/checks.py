@@ -4,7 +4,7 @@ As in SQL, a test fails a row only if its condition is false, so nulls fail noth
 many row tests a suite has, they share one scan.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,17 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.errors import LoadAborted
-from ratehouse.frames import bind, union_all
+from ratehouse.frames import union_all
 
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A condition that each row must meet. ``look_up`` joins in what the condition needs besides the row."""
+    """A condition that each row must meet."""
 
     name: str
     column: str
     holds: Column
-    look_up: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def fails(self) -> Column:
@@ -30,7 +29,7 @@ class RowCheck:
 
     def failing_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that fail."""
-        return self.look_up(rows).where(~self.holds).select(*rows.columns)
+        return rows.where(~self.holds)
 
 
 @dataclass(frozen=True)
@@ -86,15 +85,10 @@ def references(column: str, dimension: DataFrame, key: str, name: str | None = N
 
     Spark broadcasts the dimension's keys only if its size estimate allows, and shuffles otherwise.
     """
-    name = name or f"{column}_exists"
-    match = f"match_{name}"
-    keys = dimension.select(F.col(key).alias(match)).distinct()
-    return RowCheck(
-        name,
-        column,
-        F.isnull(column) | F.isnotnull(match),
-        lambda rows: rows.join(keys, F.col(column) == F.col(match), "left"),
-    )
+    # The alias hides the dimension's other columns, one of which may share the tested column's name.
+    keys = dimension.select(F.col(key).alias("dimension_key")).alias("dimension")
+    is_listed = keys.where(F.col("dimension_key") == F.col(column).outer()).exists()
+    return RowCheck(name or f"{column}_exists", column, F.isnull(column) | is_listed)
 
 
 def unique_combination(columns: Sequence[str], name: str | None = None) -> UniqueCheck:
@@ -102,16 +96,10 @@ def unique_combination(columns: Sequence[str], name: str | None = None) -> Uniqu
     return UniqueCheck(name or f"{'_'.join(columns)}_unique", tuple(columns))
 
 
-def _with_lookups(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    for check in checks:
-        rows = check.look_up(rows)
-    return rows
-
-
 def with_failed_checks(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Add ``failed_checks``, the names of the checks that each row fails."""
     names = [F.when(check.fails, F.array(F.lit(check.name))).otherwise(F.array()) for check in checks]
-    return bind(_with_lookups(rows, checks), failed_checks=F.concat(*names)).select(*rows.columns, "failed_checks")
+    return rows.withColumn("failed_checks", F.concat(*names))
 
 
 def split_by_checks(rows: DataFrame, checks: Sequence[RowCheck]) -> tuple[DataFrame, DataFrame]:
@@ -139,8 +127,9 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         if isinstance(check, UniqueCheck)
     ]
     if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        results = F.array(*[result(check, F.count_if(check.fails)) for check in row_checks])
-        counted.append(_with_lookups(rows, row_checks).agg(results.alias("results")))
+        verdicts = rows.select(*[check.fails.alias(check.name) for check in row_checks])
+        results = F.array(*[result(check, F.count_if(check.name)) for check in row_checks])
+        counted.append(verdicts.agg(results.alias("results")))
     return union_all(counted).select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
 
 

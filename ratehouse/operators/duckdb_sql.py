@@ -77,13 +77,16 @@ def exact_records(log: str = "api_response") -> str:
         where codes_are_text and columns(['source_date', 'base_text', 'quote_text', 'exact']) is not null"""
 
 
-FLOAT_RECORDS = f"""
-    select id, pos, fetched_at, source, source_date, base_text as base_currency, quote_text as target_currency,
-        number as rate
-    from ({elements()})
-    where number is not null and codes_are_text and (date_text is null or source_date is not null)"""
+def float_records(log: str = "api_response") -> str:
+    """The records of floating-point staging."""
+    return f"""
+        select id, pos, fetched_at, source, source_date, base_text as base_currency,
+            quote_text as target_currency, number as rate
+        from ({elements(log)})
+        where number is not null and codes_are_text and (date_text is null or source_date is not null)"""
+
 
-RECORDS_AS_WRITTEN = f"select * from ({FLOAT_RECORDS}) where columns(*) is not null"
+RECORDS_AS_WRITTEN = f"select * from ({float_records()}) where columns(*) is not null"
 
 COMPLETE_PUBLICATIONS = "select distinct * from provider_rates where columns(*) is not null"
 
@@ -108,7 +111,7 @@ IS_LOADABLE = """(year(source_date) between 2020 and 2030
 def last_fetched(records: str) -> str:
     """The winning record of each date and pair."""
     return f"""select * from ({records})
-        qualify row_number() over (partition by {RATE_KEY} order by fetched_at desc, id desc, pos desc) = 1"""
+        qualify row_number() over (partition by {RATE_KEY} order by fetched_at desc, id desc, pos desc, rate desc) = 1"""
 
 
 def last_published(publications: str, key: str = RATE_KEY) -> str:

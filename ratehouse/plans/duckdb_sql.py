@@ -81,7 +81,7 @@ REJECTS = f"""
 
 UPSERTED_STAGING = sql.upserted(_STAGED, _EXACT_WINNERS)
 
-FLOAT_STAGING = f"select {RATE_KEY}, rate from ({sql.last_fetched(sql.FLOAT_RECORDS)})"
+FLOAT_STAGING = f"select {RATE_KEY}, rate from ({sql.last_fetched(sql.float_records())})"
 
 INCREMENTAL_STAGING = f"select {RATE_KEY}, rate, fetched_at, id as response_id from ({_EXACT_WINNERS})"
 
@@ -146,6 +146,8 @@ MIRROR_DRIFT = f"""
                 is distinct from coalesce(try(json_normalize(m.payload))::varchar, m.payload))
     select id, finding, coalesce(mirror_rows, 0) as mirror_rows from findings left join copies using (id)"""
 
+REPAIRED_MIRROR = f"select id, fetched_at, source, payload from api_response where id <= {_ID_WATERMARK}"
+
 FAILING_RECORDS = f"""
     select distinct record_id, check_name, provider, {RATE_KEY}, rate
     from (
@@ -168,6 +170,8 @@ REPEATED_GRAINS = f"""
 
 WIDE_TABLE = sql.float_metrics(FLOAT_STAGING)
 
+MIRRORED_WIDE_TABLE = sql.float_metrics(sql.last_fetched(sql.float_records(f"({SYNCED_MIRROR})")))
+
 GATED_WIDE_TABLE = sql.float_metrics(
     f"""from ({sql.last_fetched(sql.RECORDS_AS_WRITTEN)})
         where rate > 0 and target_currency in {QUOTES} and source_date <= {RUN_DATE}"""

@@ -10,7 +10,7 @@ from ratehouse.frames import cached
 from ratehouse.plans.landing import with_element_counts
 from ratehouse.schemas import EXPORT_LINES, IMPORTED, REJECTED_FILES
 from ratehouse.sources.inputs import read_input
-from ratehouse.sources.ndjson import parse_lines
+from ratehouse.sources.ndjson import parse_lines, read_lines
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,8 @@ def unpack_files(lines: DataFrame, folder: str) -> DataFrame:
     in_order = named.hint("rebalance", "file_key").sortWithinPartitions("file_key", "line_no")
     in_order.select("file_key", text).write.partitionBy("file_key").text(folder)
 
-    stored = lines.sparkSession.read.schema("line_text string, file_key string").text(folder, lineSep="\n")
+    key = F.regexp_extract("file_name", r"file_key=(\w+)/[^/]*$", 1)
+    stored = read_lines(lines.sparkSession, folder).select(key.alias("file_key"), "line_text")
     return stored.join(named.select("file_key", "file_name").distinct(), "file_key").drop("file_key")
 
 

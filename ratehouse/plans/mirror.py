@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import bind
+from ratehouse.frames import bind, broadcast_if_small, checkpointed
 from ratehouse.functions.json_text import canonical_text, for_json_parsing, json_value
 from ratehouse.operators.latest import high_watermark
+from ratehouse.operators.merge import replace_groups
 from ratehouse.operators.numbering import number_rows
 from ratehouse.plans.landing import with_element_counts
 from ratehouse.schemas import EXPORT, MIRROR, RAW
@@ -88,6 +89,21 @@ def mirror_drift(raw: DataFrame, mirror: DataFrame) -> DataFrame:
     )
 
 
+def repair_mirror(warehouse: Warehouse) -> int:
+    """Make the mirror a faithful copy of the raw log up to its watermark; return the number of ids mended.
+
+    Lost, repeated and altered ids are copied afresh and foreign ones dropped. Pending ids are left to the sync.
+    """
+    raw, mirror = warehouse[RAW].read(), warehouse[MIRROR]
+    drift = mirror_drift(raw, mirror.read()).where(F.col("finding") != "pending")
+    ids, n_ids = checkpointed(drift.select("id").distinct())
+    if n_ids:
+        ids = broadcast_if_small(ids, n_ids)
+        replace_groups(mirror, ids, raw.join(ids, "id", "left_semi"))
+    log.info("%s: mended %d id(s)", MIRROR.name, n_ids)
+    return n_ids
+
+
 def raw_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync a mirror that lags behind the raw log, and return all of its rows."""
     warehouse = Warehouse.scratch(spark, data_dir, RAW, MIRROR)
@@ -114,3 +130,10 @@ def ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_mirror_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the mirror against the raw log for the drift that a watermark sync cannot see."""
     return mirror_drift(read_input(spark, data_dir, RAW), read_input(spark, data_dir, MIRROR))
+
+
+def raw_mirror_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the drift below the mirror's watermark, and return the mirror."""
+    warehouse = Warehouse.scratch(spark, data_dir, RAW, MIRROR)
+    repair_mirror(warehouse)
+    return warehouse[MIRROR].read()

@@ -49,9 +49,12 @@ def load_fact(warehouse: Warehouse, run_time: datetime | None = None, strict: bo
 
 
 def dated_facts(warehouse: Warehouse) -> DataFrame:
-    """The fact rows with their day's calendar attributes; the day itself is ``source_date``."""
+    """The fact rows with their day's calendar attributes; the day itself is ``source_date``.
+
+    The dimension has one row per calendar day, so it is always small enough to broadcast.
+    """
     days = date_dimension(warehouse).withColumnRenamed("full_date", "source_date")
-    return warehouse[FACT].read().join(days, "date_key")
+    return warehouse[FACT].read().join(F.broadcast(days), "date_key")
 
 
 def define_metrics_view(warehouse: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from ratehouse.operators import checks, payloads
 from ratehouse.operators.latest import latest_per_key
 from ratehouse.operators.merge import UpsertReport, upsert
 from ratehouse.operators.rolling import recompute_affected, with_metrics
+from ratehouse.plans.mirror import sync_mirror
 from ratehouse.plans.quality import mart_checks, staging_checks
 from ratehouse.plans.staging import define_staging_view, float_rates
 from ratehouse.plans.star import dated_facts
@@ -21,6 +22,7 @@ from ratehouse.schemas import (
     EXACT_WIDE,
     FACT,
     HELD_RATES,
+    MIRROR,
     PROVIDER_RATES,
     PUBLICATION_ORDER,
     RATE_KEY,
@@ -119,6 +121,14 @@ def wide_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[WIDE].read()
 
 
+def wide_table_from_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the mirror and build the wide table from it, as a site without access to the raw log does."""
+    warehouse = Warehouse.scratch(spark, data_dir, RAW, MIRROR)
+    sync_mirror(warehouse)
+    build_wide(warehouse, log_table=MIRROR)
+    return warehouse[WIDE].read()
+
+
 def wide_table_gated_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the wide table from only the rates that pass the staging tests, and return it."""
     warehouse = Warehouse.scratch(spark, data_dir, RAW, settings=settings)

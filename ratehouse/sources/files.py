@@ -9,9 +9,13 @@ class Folder:
     """A folder on the cluster's storage. The names that its methods take are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(self._hadoop_path(path)).toString()
+
+    def locate(self, name: str) -> str:
+        """The full path of an entry. A name that is a full path already stays as it is."""
+        return name if ":/" in name else f"{self.path}/{name}"
 
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
@@ -46,9 +50,9 @@ class Folder:
         """Give a file or subfolder an unused name."""
         target = self._resolve(new_name)
         if self._fs.exists(target):
-            raise FileExistsError(f"{self.path}/{new_name}")
+            raise FileExistsError(self.locate(new_name))
         if not self._fs.rename(self._resolve(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def _resolve(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._hadoop_path(self.locate(name))

@@ -30,7 +30,7 @@ _MONTH = "month_key"
 
 
 class Segment(NamedTuple):
-    """A folder of data files. Without a month it may hold rows of any month."""
+    """A folder of data files, by its path from the table's own. Without a month it may hold any month."""
 
     path: str
     month: int | None = None
@@ -87,7 +87,7 @@ class Table:
         schema = StructType([*self.schema, *[StructField(name, StringType()) for name in notes]])
         if not segments:
             return no_rows(self.spark, schema)
-        paths = [segment.path for segment in segments]
+        paths = [self.folder.locate(segment.path) for segment in segments]
         return self.spark.read.load(paths, self.spec.file_format, schema, recursiveFileLookup=True)
 
     def month(self) -> Column:
@@ -115,7 +115,7 @@ class Table:
     def create(self, starting_from: str | None = None) -> None:
         """Create the table if it is missing: empty, or over existing files, which are only ever read."""
         if not self.exists():
-            self._commit(Snapshot(1, (Segment(starting_from),) if starting_from else ()))
+            self._commit(Snapshot(1, (Segment(Folder(self.spark, starting_from).path),) if starting_from else ()))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if needed, and return their number."""
@@ -128,18 +128,27 @@ class Table:
             change.take()
             return change.write(rows)["n_rows"]
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave as few large ones."""
+        with self.transaction() as change:
+            change.write(change.take().hint("rebalance"))
+
+    def current_folders(self) -> list[str]:
+        """Where the current rows lie, for tools that read the files themselves."""
+        return [self.folder.locate(segment.path) for segment in self.snapshot().segments]
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current state does not use, for a retention job to clear between loads."""
         live = {segment.path for segment in self.snapshot().segments}
         stored = [segment for name in self.folder.names("data") for segment in self.segments_in(name)]
-        return [segment.path for segment in stored if segment.path not in live]
+        return [self.folder.locate(segment.path) for segment in stored if segment.path not in live]
 
     def segments_in(self, write_id: str) -> list[Segment]:
         """The segments that one write left."""
-        path = f"{self.folder.path}/data/{write_id}"
+        path = f"data/{write_id}"
         if not self.spec.month_of:
             return [Segment(path)]
-        names = [name for name in self.folder.names(f"data/{write_id}") if name.startswith(_MONTH)]
+        names = [name for name in self.folder.names(path) if name.startswith(_MONTH)]
         return [Segment(f"{path}/{name}", int(name.partition("=")[2])) for name in names]
 
     def _commit(self, snapshot: Snapshot) -> None:
@@ -196,7 +205,7 @@ class Transaction:
         rows = rows.observe(seen, *[F.count_if(met).alias(name) for name, met in conditions.items()])
         write_id = uuid.uuid4().hex
         rows.select(*stored, *notes, *partitions).write.save(
-            f"{table.folder.path}/data/{write_id}", table.spec.file_format, partitionBy=partitions
+            table.folder.locate(f"data/{write_id}"), table.spec.file_format, partitionBy=partitions
         )
 
         found = seen.get

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratehouse.frames import spread
 from ratehouse.session import work_folder
 from ratehouse.sources.files import Folder
 from ratehouse.warehouse import Warehouse
@@ -44,10 +45,10 @@ class StreamJob:
         """
         spark = warehouse.spark
         folder = Folder(spark, work_folder(spark, f"replay-{self.name}"))
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
-        dealt.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+        dealt = spread(rows).withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
+        dealt.write.partitionBy("delivery").parquet(folder.locate("waiting"))
         folder.make("arrived")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/arrived", recursiveFileLookup=True)
+        stream = spark.readStream.schema(rows.schema).parquet(folder.locate("arrived"), recursiveFileLookup=True)
         for name in folder.names("waiting"):
             if name.startswith("delivery="):
                 folder.rename(f"waiting/{name}", f"arrived/{name}")

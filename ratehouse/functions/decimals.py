@@ -1,4 +1,4 @@
-"""Exact arithmetic on rates.
+"""Exact arithmetic on rates, and rounding.
 
 A ``decimal(12,6)`` rate is a whole number of millionths ("micros") below 10^12. Sums, means and percentages
 of such numbers fit a 64-bit integer, which is much faster than decimal arithmetic and rounds only once.
@@ -38,3 +38,10 @@ def percent(part_micros: Column, whole_micros: Column) -> Column:
     """``part / whole * 100`` rounded to four decimals; null if the whole is null or 0."""
     ten_thousandths = divide_rounded(part_micros * 1_000_000, whole_micros)
     return (ten_thousandths.cast("decimal(19,0)") * F.lit(Decimal("0.0001"))).cast("decimal(20,4)")
+
+
+def round_double(value: Column, decimals: int) -> Column:
+    """Round a double, halves away from zero. ``F.round`` goes through text, so it is left to the very large."""
+    scaled = value * 10**decimals
+    nearest = (scaled + F.signum(scaled) / 2).cast("long")
+    return F.when(F.abs(scaled) < 1e15, nearest / 10**decimals).otherwise(F.round(value, decimals))

@@ -5,7 +5,7 @@ Pass the frame through ``for_json_parsing`` before applying these expressions to
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.frames import spread
@@ -14,9 +14,14 @@ from ratehouse.frames import spread
 _UNICODE_LINE_ENDS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated object key count, where Spark would refuse the whole document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def for_json_parsing(rows: DataFrame) -> DataFrame:
-    """Let the last of a repeated object key count, and use all cores even for a small input."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Allow repeated keys in the frame's session, and use all cores even for a small input."""
+    allow_repeated_keys(rows.sparkSession)
     return spread(rows)
 
 

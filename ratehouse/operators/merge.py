@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,34 +30,58 @@ class UpsertReport:
         return self.inserted + self.changed + self.renewed
 
 
+class Extent(NamedTuple):
+    """The part of a table that can hold some keys: its months, and a filter by which the scan skips files."""
+
+    months: Months
+    in_key_range: Column
+
+
+def extent_of(table: Table, rows: DataFrame) -> Extent:
+    """The months of ``rows`` and the range of their first key column."""
+    if not table.snapshot().segments:
+        return Extent(None, F.lit(True))
+    key = F.col(table.spec.key[0])
+    months = F.collect_set(table.month()) if table.spec.month_of else F.lit(None)
+    months, lowest, highest = rows.agg(months, F.min(key), F.max(key)).first()
+    return Extent(months, key.between(F.lit(lowest), F.lit(highest)))
+
+
 def merge_rows(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
     compared: Sequence[str],
     recency: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Overwrite or extend ``stored`` with ``incoming`` by key, deleting nothing.
+    """Overwrite or extend ``stored`` with ``incoming`` by key, deleting nothing, in one shuffle without a sort.
 
     The added column ``outcome`` is ``inserted``, ``changed`` (a ``compared`` column differed), ``renewed`` or
-    ``kept``. With ``recency`` columns, a stored row is kept if it sorts after the incoming one.
-    ``key_repeated`` marks keys that a side holds more than once.
+    ``kept``. ``key_repeated`` marks keys that a side holds more than once.
+
+    Args:
+        recency: if given, a stored row is kept if it sorts after the incoming one by these columns.
+        partition_by: some of the keys to shuffle on, which saves a window over them a shuffle of its own.
     """
     values = [name for name in stored.columns if name not in keys]
-
-    def one_per_key(rows: DataFrame, side: str) -> DataFrame:
-        firsts = [F.first(name).alias(f"{side}_{name}") for name in values]
-        return rows.groupBy(*keys).agg(F.count("*").alias(f"n_{side}"), *firsts)
+    both = stored.withColumn("is_new", F.lit(False)).union(incoming.select(*stored.columns, F.lit(True)))
+    if partition_by:
+        both = both.repartition(*partition_by)
+    sides = {"old": ~F.col("is_new"), "new": F.col("is_new")}
+    matched = both.groupBy(*keys).agg(
+        *[F.count_if(sides[side]).alias(f"n_{side}") for side in sides],
+        *[F.max(F.when(sides[side], F.col(name))).alias(f"{side}_{name}") for side in sides for name in values],
+    )
 
     def side_values(side: str, names: Sequence[str]) -> Column:
         return F.struct(*[F.col(f"{side}_{name}").alias(name) for name in names])
 
-    outcome = F.when(F.isnull("n_old"), "inserted").when(F.isnull("n_new"), "kept")
+    outcome = F.when(F.col("n_old") == 0, "inserted").when(F.col("n_new") == 0, "kept")
     if recency:
         outcome = outcome.when(side_values("new", recency) < side_values("old", recency), "kept")
     outcome = outcome.when(side_values("new", compared) == side_values("old", compared), "renewed")
 
-    matched = one_per_key(stored, "old").join(one_per_key(incoming, "new"), list(keys), "full")
     kept = F.col("outcome") == "kept"
     return matched.withColumn("outcome", outcome.otherwise("changed")).select(
         *keys,
@@ -72,10 +96,12 @@ def upsert(
     rows: DataFrame,
     run_time: datetime | None = None,
     properties: Mapping[str, Any] | None = None,
+    months: Months = None,
 ) -> UpsertReport:
     """Overwrite or extend a table by its key, all or nothing, stamping every row that is written.
 
     A repeated key or a null in a required column aborts the write. ``properties`` are committed with it.
+    A caller that knows which ``months`` cover the rows saves a pass over them.
     """
     spec = table.spec
     if spec.stamp:
@@ -84,7 +110,7 @@ def upsert(
     compared = [name for name in table.schema.names if name not in (*spec.key, *spec.recency, spec.stamp)]
 
     with table.transaction() as change:
-        stored = change.take(table.months_of(rows))
+        stored = change.take(table.months_of(rows) if months is None else months)
         counts = change.write(
             merge_rows(stored, rows, spec.key, compared, spec.recency),
             violations={"unique_key": F.col("key_repeated")},
@@ -102,15 +128,15 @@ def upsert(
     return report
 
 
-def insert_missing(table: Table, rows: DataFrame, stored: DataFrame | None = None) -> int:
+def insert_missing(table: Table, rows: DataFrame, extent: Extent | None = None) -> int:
     """Append one row for each key that the table lacks, leaving stored rows alone; return their number.
 
-    A caller that knows which part of the table can hold these keys passes it as ``stored``.
+    Only the rows' ``extent`` of the table is read, so a small batch stays cheap however large the table is.
     """
     keys = list(table.spec.key)
-    if stored is None:
-        stored = table.read(table.months_of(rows))
-    return table.append(rows.dropDuplicates(keys).join(stored.select(*keys).distinct(), keys, "left_anti"))
+    months, in_key_range = extent or extent_of(table, rows)
+    taken = table.read(months).where(in_key_range).select(*keys).distinct()
+    return table.append(rows.dropDuplicates(keys).join(taken, keys, "left_anti"))
 
 
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, months: Months = None) -> None:

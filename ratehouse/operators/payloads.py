@@ -6,10 +6,14 @@ left in as nulls for the data tests to find. Both give one row per array element
 cannot be used or null, so that one pass over the log serves both the load and its quarantine.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.frames import bind
+from ratehouse.frames import bind, cached
 from ratehouse.functions.casts import exact_rate, fixed_width_code, float_number, iso_date
 from ratehouse.operators.latest import latest_per_key
 from ratehouse.operators.unnest import WHOLE_PAYLOAD, unnest
@@ -18,6 +22,15 @@ from ratehouse.schemas import FETCH_ORDER, PAIR, RATE_KEY
 REASONS_WITHOUT_RATE = ("not_object", "no_rate")
 """These elements offer no rate at all. Even a strict load passes over them."""
 
+_REJECT_COLUMNS = ("id", "pos", "source", "reason", "content")
+
+
+class Sifted(NamedTuple):
+    """What a load needs of the raw log: its ``latest_rates`` and its distinct ``rejects``."""
+
+    winners: DataFrame
+    rejects: DataFrame
+
 
 def _typed(raw: DataFrame, with_content: bool) -> DataFrame:
     elements = unnest(raw, with_content)
@@ -81,7 +94,7 @@ def records(elements: DataFrame) -> DataFrame:
 
 def rejects(elements: DataFrame) -> DataFrame:
     """The unusable elements and payloads, with the reason and their text."""
-    return elements.where(F.isnotnull("reason")).select("id", "pos", "source", "reason", "content")
+    return elements.where(F.isnotnull("reason")).select(*_REJECT_COLUMNS)
 
 
 def records_as_written(raw: DataFrame) -> DataFrame:
@@ -113,3 +126,18 @@ def records_in_both_flavours(raw: DataFrame) -> DataFrame:
 def latest_rates(elements: DataFrame) -> DataFrame:
     """The latest fetched record per date and pair. Rejects never compete, so a later null erases nothing."""
     return latest_per_key(records(elements), RATE_KEY, FETCH_ORDER, ["rate"])
+
+
+@contextmanager
+def sifted(elements: DataFrame) -> Iterator[Sifted]:
+    """The winners and rejects for the actions of one block, from a single pass over the log.
+
+    Each reject goes through the deduplication as a group of its own. Only the outcome is cached, so the cache
+    does not grow with the number of times that a rate was fetched.
+    """
+    reject = F.when(F.isnotnull("reason"), F.struct(*_REJECT_COLUMNS))
+    reduced = latest_per_key(elements.withColumn("reject", reject), [*RATE_KEY, "reject"], FETCH_ORDER, ["rate"])
+    with cached(reduced):
+        yield Sifted(
+            reduced.where(F.isnull("reject")).drop("reject"), reduced.where(F.isnotnull("reject")).select("reject.*")
+        )

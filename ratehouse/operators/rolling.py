@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ratehouse.functions.decimals import MICROS, from_micros, mean_rate, percent, to_micros
+from ratehouse.functions.decimals import MICROS, from_micros, mean_rate, percent, round_double, to_micros
 from ratehouse.operators.merge import merge_rows
 from ratehouse.schemas import PAIR, RATE_KEY
 
@@ -66,15 +66,43 @@ def _exact_metrics(rates: DataFrame, series: WindowSpec, short: WindowSpec, long
 
 
 def _float_metrics(rates: DataFrame, series: WindowSpec, short: WindowSpec, long: WindowSpec) -> DataFrame:
-    previous = F.lag("rate").over(series)
-    return rates.select(
+    frames = rates.select(
         "*",
-        previous.alias("prev_rate"),
-        F.round(F.try_divide(F.col("rate") - previous, previous) * 100, 4).alias("daily_change_pct"),
-        F.round(F.avg("rate").over(short), 6).alias("ma_7d"),
-        F.round(F.avg("rate").over(long), 6).alias("ma_30d"),
-        F.round(F.stddev_samp("rate").over(long), 6).alias("volatility_30d"),
+        F.lag("rate").over(series).alias("prev_rate"),
+        F.avg("rate").over(short).alias("ma_7d"),
+        F.avg("rate").over(long).alias("ma_30d"),
+        F.stddev_samp("rate").over(long).alias("volatility_30d"),
     )
+    previous = F.col("prev_rate")
+    return frames.select(
+        *rates.columns,
+        previous,
+        round_double(F.try_divide(F.col("rate") - previous, previous) * 100, 4).alias("daily_change_pct"),
+        *[round_double(F.col(name), 6).alias(name) for name in ("ma_7d", "ma_30d", "volatility_30d")],
+    )
+
+
+def months_in_reach(stored: DataFrame, changes: DataFrame, month: Column) -> tuple[set[int], set[int]]:
+    """The months whose metrics ``changes`` can alter, and the months whose rates it takes to recompute them.
+
+    Frames count rows, so a pair that pauses reaches further than one that does not. This is settled from a
+    count per pair and month, without shuffling the rows themselves.
+    """
+    changed, n_stored = F.col("changed"), F.col("n_stored")
+    both = stored.select(*PAIR, month.alias("month"), F.lit(False).alias("changed")).union(
+        changes.select(*PAIR, month, F.lit(True))
+    )
+    counted = both.groupBy(*PAIR, "month").agg(F.count_if(~changed).alias("n_stored"), F.max(changed).alias("changed"))
+
+    def soon_after_change(order: Column) -> Column:
+        months = so_far(Window.partitionBy(*PAIR).orderBy(order))
+        n_through = F.sum(n_stored).over(months)
+        n_between = n_through - n_stored - F.max(F.when(changed, n_through)).over(months)
+        return F.when(n_between < REACH, F.col("month"))
+
+    near = counted.select(*map(soon_after_change, (F.asc("month"), F.desc("month")))).toDF("altered", "leading_up")
+    altered, leading_up = near.agg(*map(F.collect_set, near.columns)).first()
+    return set(altered), {*altered, *leading_up}
 
 
 def recompute_affected(stored: DataFrame, changes: DataFrame, recency: Sequence[str] = ()) -> DataFrame:
@@ -85,7 +113,7 @@ def recompute_affected(stored: DataFrame, changes: DataFrame, recency: Sequence[
     """
     columns = [*RATE_KEY, "rate", *recency]
     history = stored.select(*columns).join(changes.select(*PAIR).distinct(), list(PAIR), "left_semi")
-    merged = merge_rows(history, changes.select(*columns), RATE_KEY, ["rate"], recency)
+    merged = merge_rows(history, changes.select(*columns), RATE_KEY, ["rate"], recency, partition_by=PAIR)
 
     series = daily_series()
     new_rate = F.col("outcome").isin("inserted", "changed")

@@ -45,7 +45,8 @@ def unnest(raw: DataFrame, with_content: bool = False) -> DataFrame:
         F.coalesce("odd_code", F.array()).alias("odd_code"),
         F.when(is_array, texts).otherwise(F.array(payload)).alias("content"),
     )
-    rows = batches.withColumn("is_array", is_array).select("id", "fetched_at", "source", "is_array", F.posexplode(elements))
+    marked = batches.withColumn("is_array", is_array)
+    rows = marked.select("id", "fetched_at", "source", "is_array", F.posexplode(elements))
     return rows.select(
         "id",
         F.when(F.col("is_array"), F.col("pos")).otherwise(WHOLE_PAYLOAD).alias("pos"),

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import cached
 from ratehouse.operators import payloads
 from ratehouse.operators.checks import abort_on
+from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import UpsertReport, insert_missing, upsert
 from ratehouse.plans.mirror import rows_above
 from ratehouse.schemas import INCREMENTAL_STAGING, RATE_KEY, RAW, REJECTED_ELEMENTS, STAGING, TableSpec
@@ -24,48 +24,43 @@ def load_staging(warehouse: Warehouse, run_time: datetime | None = None, strict:
     Unusable payloads and elements are quarantined. If ``strict``, any of them that offers a rate or is no
     array aborts the load instead.
     """
-    with cached(payloads.exact_elements(warehouse[RAW].read(), with_content=True)) as elements:
-        rejects = payloads.rejects(elements)
+    with payloads.sifted(payloads.exact_elements(warehouse[RAW].read(), with_content=True)) as (winners, rejects):
         if strict:
             offenders = rejects.where(~F.col("reason").isin(*payloads.REASONS_WITHOUT_RATE))
             abort_on(offenders.drop("content"), F.col("reason"), STAGING.name)
         warehouse[REJECTED_ELEMENTS].replace(rejects)
-        return upsert(warehouse[STAGING], payloads.latest_rates(elements), run_time)
+        return upsert(warehouse[STAGING], winners, run_time)
 
 
-def merge_batches(warehouse: Warehouse, batches: DataFrame, advance_last_id: bool = False) -> int:
+def merge_batches(warehouse: Warehouse, batches: DataFrame, last_id: int | None = None) -> int:
     """Merge some raw batches into incremental staging; return the number of rows affected.
 
     Staged rows remember the fetch that they came from, so batches may come in any order and more than once.
+    A ``last_id`` is committed together with the rows.
     """
-    first_id, last_id = batches.agg(F.min("id"), F.max("id")).first()
-    if last_id is None:
-        return 0
-    quarantine = warehouse[REJECTED_ELEMENTS]
-    with cached(payloads.exact_elements(batches, with_content=True)) as elements:
-        same_ids = quarantine.read().where(F.col("id").between(first_id, last_id))
-        insert_missing(quarantine, payloads.rejects(elements), stored=same_ids)
-        winners = payloads.latest_rates(elements).withColumnRenamed("id", "response_id")
-        progress = {LAST_ID: last_id} if advance_last_id else None
-        return upsert(warehouse[INCREMENTAL_STAGING], winners, properties=progress).affected
+    with payloads.sifted(payloads.exact_elements(batches, with_content=True)) as (winners, rejects):
+        insert_missing(warehouse[REJECTED_ELEMENTS], rejects)
+        rates = winners.withColumnRenamed("id", "response_id")
+        progress = None if last_id is None else {LAST_ID: last_id}
+        return upsert(warehouse[INCREMENTAL_STAGING], rates, properties=progress).affected
 
 
 def stage_new_batches(warehouse: Warehouse, raw: DataFrame) -> int:
-    """Merge only the batches above the last processed id, which is committed together with the rows."""
-    last_id = warehouse[INCREMENTAL_STAGING].snapshot().properties.get(LAST_ID)
-    return merge_batches(warehouse, raw if last_id is None else rows_above(raw, last_id), advance_last_id=True)
+    """Merge only the batches above the last processed id; return the number of rows affected."""
+    processed_id = warehouse[INCREMENTAL_STAGING].snapshot().properties.get(LAST_ID)
+    batches = raw if processed_id is None else rows_above(raw, processed_id)
+    last_id = high_watermark(batches, "id", None)
+    return 0 if last_id is None else merge_batches(warehouse, batches, last_id)
 
 
-def float_rates(elements: DataFrame) -> DataFrame:
-    """The rows of the staging view, given the raw log's floating-point elements."""
-    return payloads.latest_rates(elements).select(*RATE_KEY, "rate")
+def float_rates(raw: DataFrame) -> DataFrame:
+    """The rows of the staging view: the latest floating-point rate per date and pair."""
+    return payloads.latest_rates(payloads.float_elements(raw)).select(*RATE_KEY, "rate")
 
 
 def define_staging_view(warehouse: Warehouse, log_table: TableSpec = RAW) -> DataFrame:
     """Define the view of the latest floating-point rates, over the raw log or its mirror."""
-    return warehouse.define_view(
-        STAGING_VIEW, lambda: float_rates(payloads.float_elements(warehouse[log_table].read())), log_table
-    )
+    return warehouse.define_view(STAGING_VIEW, lambda: float_rates(warehouse[log_table].read()), log_table)
 
 
 def payload_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,13 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import cached
 from ratehouse.operators import checks, payloads
 from ratehouse.operators.latest import latest_per_key
 from ratehouse.operators.merge import UpsertReport, upsert
-from ratehouse.operators.rolling import recompute_affected, with_metrics
+from ratehouse.operators.rolling import months_in_reach, recompute_affected, with_metrics
 from ratehouse.plans.mirror import sync_mirror
 from ratehouse.plans.quality import mart_checks, staging_checks
-from ratehouse.plans.staging import define_staging_view, float_rates
+from ratehouse.plans.staging import define_staging_view
 from ratehouse.plans.star import dated_facts
 from ratehouse.schemas import (
     EXACT_WIDE,
@@ -56,10 +55,10 @@ class Gate(Enum):
 def _staged(warehouse: Warehouse, log_table: TableSpec, nulls_allowed: bool = True) -> Iterator[DataFrame]:
     """The staging view's rows for one build. The log is parsed once, and its rejects are quarantined."""
     define_staging_view(warehouse, log_table)
-    raw = warehouse[log_table].read()
-    with cached(payloads.float_elements(raw, with_content=True, nulls_allowed=nulls_allowed)) as elements:
-        warehouse[REJECTED_FLOAT_ELEMENTS].replace(payloads.rejects(elements))
-        yield float_rates(elements)
+    elements = payloads.float_elements(warehouse[log_table].read(), with_content=True, nulls_allowed=nulls_allowed)
+    with payloads.sifted(elements) as (winners, rejects):
+        warehouse[REJECTED_FLOAT_ELEMENTS].replace(rejects)
+        yield winners.select(*RATE_KEY, "rate")
 
 
 def _rebuild(warehouse: Warehouse, rates: DataFrame) -> int:
@@ -78,11 +77,10 @@ def build_wide(warehouse: Warehouse, gate: Gate = Gate.OPEN, log_table: TableSpe
     with _staged(warehouse, log_table, nulls_allowed=gate is Gate.OPEN) as rates:
         if gate is Gate.OPEN:
             return _rebuild(warehouse, rates)
-        with cached(rates):
-            passing, held = checks.split_by_checks(rates, staging_checks(warehouse.settings))
-            if warehouse[HELD_RATES].replace(held) and gate is Gate.STOP:
-                checks.abort_on(held, F.col("failed_checks")[0], WIDE.name)
-            return _rebuild(warehouse, passing)
+        passing, held = checks.split_by_checks(rates, staging_checks(warehouse.settings))
+        if warehouse[HELD_RATES].replace(held) and gate is Gate.STOP:
+            checks.abort_on(held, F.col("failed_checks")[0], WIDE.name)
+        return _rebuild(warehouse, passing)
 
 
 def build_and_test(warehouse: Warehouse, log_table: TableSpec = RAW) -> bool:
@@ -91,7 +89,7 @@ def build_and_test(warehouse: Warehouse, log_table: TableSpec = RAW) -> bool:
     The outcome of each test is kept in the table ``test_results``.
     """
     settings = warehouse.settings
-    with _staged(warehouse, log_table) as staged, cached(staged) as rates:
+    with _staged(warehouse, log_table) as rates:
         _rebuild(warehouse, rates)
         on_staging = checks.run_checks(rates, staging_checks(settings))
         on_mart = checks.run_checks(warehouse[WIDE].read(), mart_checks(settings))
@@ -108,10 +106,15 @@ def upsert_wide(warehouse: Warehouse, rates: DataFrame, run_time: datetime | Non
 
 
 def refresh_wide(table: Table, published: DataFrame, run_time: datetime | None = None) -> UpsertReport:
-    """Apply the latest complete publications to a wide table, recomputing only the rows that they reach."""
-    changes = latest_per_key(published.dropna(), RATE_KEY, PUBLICATION_ORDER, ["rate"])
-    with cached(recompute_affected(table.read(), changes, table.spec.recency)) as affected:
-        return upsert(table, affected, run_time)
+    """Apply the latest complete publications to a wide table, recomputing only the rows that they reach.
+
+    Only the months near a change are shuffled, and only those that it can alter are rewritten.
+    """
+    complete = published.dropna()
+    altered, needed = months_in_reach(table.read(), complete, table.month()) if table.exists() else (None, None)
+    changes = latest_per_key(complete, RATE_KEY, PUBLICATION_ORDER, ["rate"])
+    affected = recompute_affected(table.read(needed), changes, table.spec.recency)
+    return upsert(table, affected, run_time, months=altered)
 
 
 def wide_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

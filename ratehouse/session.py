@@ -8,9 +8,25 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Rates compress to a few bytes a row but cost much to window and merge. With Spark's floor of 1 MB, a small
-# shuffle would be read by a single task. Large shuffles are not affected.
-_TUNING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+_TUNING = {
+    # Rates compress to a few bytes a row but cost much to window and merge. With Spark's floor of 1 MB, a small
+    # shuffle would be read by a single task. Large shuffles are not affected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A cached shuffle is then sized by its data too, instead of keeping every configured partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.ui.enabled": "false",
+    # Streams checkpoint in every batch; Spark drops each such checkpoint once no frame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than Spark keeps by default, so a stream would compile them anew each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column takes longer than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def tuned(spark: SparkSession) -> SparkSession:
@@ -22,12 +38,11 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``."""
+    """Start or join a session; ``conf`` overrides the defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("ratehouse")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
-    return builder.config(map={**defaults, **(conf or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

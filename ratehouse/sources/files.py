@@ -17,12 +17,15 @@ class Folder:
         """The full path of an entry. A name that is a full path already stays as it is."""
         return name if ":/" in name else f"{self.path}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
+        return self._fs.exists(self._resolve(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
-        path = self._resolve(subfolder)
-        if not self._fs.exists(path):
+        if not self.exists(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(subfolder)))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -48,10 +51,9 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder an unused name."""
-        target = self._resolve(new_name)
-        if self._fs.exists(target):
+        if self.exists(new_name):
             raise FileExistsError(self.locate(new_name))
-        if not self._fs.rename(self._resolve(name), target):
+        if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def _resolve(self, name: str):

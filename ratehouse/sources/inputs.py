@@ -1,4 +1,7 @@
-"""Read-only input tables: a folder with one ``<table>.parquet`` file or folder per table."""
+"""Read-only input tables.
+
+A ``data_dir`` is either a warehouse, or a folder with one ``<table>.parquet`` file or folder per table.
+"""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -6,16 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.frames import no_rows
 from ratehouse.schemas import TableSpec
 from ratehouse.session import tuned
+from ratehouse.sources.files import Folder
+from ratehouse.sources.table import Segment, Table
 
 
 def input_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table of plain Parquet lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def input_segments(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[Segment]:
+    """The folders that hold an input table's rows at present."""
+    table = Table.within(spark, data_dir, spec)
+    if table.exists():
+        return table.current_segments()
+    return [Segment(Folder(spark, input_path(data_dir, spec.name)).path)]
+
+
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Scan an input table with its declared schema."""
-    return tuned(spark).read.schema(spec.columns).parquet(input_path(data_dir, spec.name))
+    table = Table.within(tuned(spark), data_dir, spec)
+    return table.read() if table.exists() else spark.read.schema(spec.columns).parquet(input_path(data_dir, spec.name))
 
 
 def read_input_if_present(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -7,6 +7,7 @@ from ratehouse.frames import bind
 from ratehouse.functions.casts import iso_instant
 from ratehouse.functions.dates import iso_utc_text
 from ratehouse.functions.json_text import (
+    allow_repeated_keys,
     for_json_parsing,
     json_string,
     json_type,
@@ -16,8 +17,8 @@ from ratehouse.functions.json_text import (
 )
 from ratehouse.schemas import RAW_COLUMNS
 
-# Everything before a top-level payload value that only scalars precede.
-_UP_TO_PAYLOAD = r'\A\s*\{[^{\[]*?"payload"\s*:\s*'
+# The rest of an object after a top-level payload key that only scalars precede.
+_AFTER_PAYLOAD_KEY = r'(?s)\A\s*\{[^{\[]*?"payload"\s*:\s*(.*)\}\s*\z'
 
 
 def format_lines(raw: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def format_lines(raw: DataFrame) -> DataFrame:
         nested_json(F.col("payload")),
         F.lit("}"),
     )
-    return for_json_parsing(raw).orderBy("id").select(on_one_line(line).alias("line_text"))
+    allow_repeated_keys(raw.sparkSession)
+    return raw.orderBy("id").select(on_one_line(line).alias("line_text"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     would let unknown keys, numeric times and trailing text through. A null payload is the text ``null``.
     """
     text = F.col("line_text")
-    shape = "struct<id:variant, fetched_at:string, source:variant, payload:variant>"
+    shape = "struct<id:variant, fetched_at:string, source:variant>"
     filled = for_json_parsing(lines).where(text.rlike(r"(?U)\S"))
     parsed = bind(filled, line=json_value(text, shape), keys=F.json_object_keys(text))
 
@@ -68,14 +70,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         line["id"].try_cast("bigint").alias("id"),
         "fetched_at",
         line["source"].cast("string").alias("source"),
-        F.coalesce(_payload_as_written(text, F.col("keys")), F.to_json(line["payload"])).alias("payload"),
+        _payload(text, F.col("keys")).alias("payload"),
         is_good.eqNullSafe(True).alias("is_good"),
     )
 
 
-def _payload_as_written(text: Column, keys: Column) -> Column:
+def _payload(text: Column, keys: Column) -> Column:
     """The payload's own text if it is the line's last member, which is cheaper than respelling it."""
-    before = F.length(F.regexp_extract(text, _UP_TO_PAYLOAD, 0))
-    closed = F.rtrim(text, F.lit(" \t\r\n"))
     is_last = F.array_position(keys, "payload") == F.array_size(keys)
-    return F.when(is_last & (before > 0), F.substring(closed, before + 1, F.length(closed) - before - 1))
+    as_written = F.get(F.regexp_extract_all(text, F.lit(_AFTER_PAYLOAD_KEY)), 0)
+    respelled = F.to_json(json_value(text, "struct<payload:variant>")["payload"])
+    return F.coalesce(F.when(is_last, as_written), respelled)

@@ -27,6 +27,8 @@ Months = Collection[int] | None
 """Months as yyyymm, or None for the whole table."""
 
 _MONTH = "month_key"
+# Dates beyond these months are filed with them, so that mistyped years cannot open thousands of folders.
+_FIRST_MONTH, _LAST_MONTH = 199912, 205001
 
 
 class Segment(NamedTuple):
@@ -48,6 +50,10 @@ class Snapshot:
     properties: Mapping[str, Any] = field(default_factory=dict)
 
 
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
 class Table:
     """A declared table at a path. A table that was never written reads as empty.
 
@@ -60,19 +66,30 @@ class Table:
         self.folder = Folder(spark, path)
         self.before_commit: list[Callable[[], None]] = []
         self.after_commit: list[Callable[[], None]] = []
+        self._seen = Snapshot()
+
+    @classmethod
+    def within(cls, spark: SparkSession, root: str, spec: TableSpec) -> "Table":
+        """The table in the subfolder of ``root`` that bears its name."""
+        return cls(spark, f"{str(root).rstrip('/')}/{spec.name}", spec)
 
     @cached_property
     def schema(self) -> StructType:
         return self.spec.schema
 
     def snapshot(self) -> Snapshot:
-        """The latest committed state."""
-        commits = [name for name in self.folder.names("commits") if name.endswith(".json")]
-        if not commits:
-            return Snapshot()
-        state = json.loads(self.folder.read_text(f"commits/{commits[-1]}"))
-        segments = tuple(Segment(*segment) for segment in state["segments"])
-        return Snapshot(state["version"], segments, state["properties"])
+        """The latest committed state. Versions have no gaps, so it is found without listing the commits."""
+        version, step = self._seen.version, 1
+        while step:
+            if self.folder.exists(_commit_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > self._seen.version:
+            state = json.loads(self.folder.read_text(_commit_name(version)))
+            segments = tuple(Segment(*segment) for segment in state["segments"])
+            self._seen = Snapshot(version, segments, state["properties"])
+        return self._seen
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -91,10 +108,11 @@ class Table:
         return self.spark.read.load(paths, self.spec.file_format, schema, recursiveFileLookup=True)
 
     def month(self) -> Column:
-        """The month that a row is filed under; 0 for a null date."""
+        """The month that a row is filed under. A null date sorts first, so it is filed under the first month."""
         column = F.col(self.spec.month_of)
         is_date = self.schema[self.spec.month_of].dataType == DateType()
-        return F.coalesce(month_key(date_key(column) if is_date else column), F.lit(0))
+        month = month_key(date_key(column) if is_date else column)
+        return F.least(F.greatest(month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))
 
     def months_of(self, rows: DataFrame) -> Months:
         """The months that ``rows`` fall in, or None if knowing them would skip no stored folder."""
@@ -112,10 +130,10 @@ class Table:
         if start.version == 0 or (end.segments, end.properties) != (start.segments, start.properties):
             self._commit(end)
 
-    def create(self, starting_from: str | None = None) -> None:
+    def create(self, starting_from: Sequence[Segment] = ()) -> None:
         """Create the table if it is missing: empty, or over existing files, which are only ever read."""
         if not self.exists():
-            self._commit(Snapshot(1, (Segment(Folder(self.spark, starting_from).path),) if starting_from else ()))
+            self._commit(Snapshot(1, tuple(starting_from)))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if needed, and return their number."""
@@ -133,9 +151,9 @@ class Table:
         with self.transaction() as change:
             change.write(change.take().hint("rebalance"))
 
-    def current_folders(self) -> list[str]:
-        """Where the current rows lie, for tools that read the files themselves."""
-        return [self.folder.locate(segment.path) for segment in self.snapshot().segments]
+    def current_segments(self) -> list[Segment]:
+        """Where the current rows lie, by full path, for other tables and tools that read the files themselves."""
+        return [Segment(self.folder.locate(path), month) for path, month in self.snapshot().segments]
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current state does not use, for a retention job to clear between loads."""
@@ -155,7 +173,7 @@ class Table:
         for veto in self.before_commit:
             veto()
         try:
-            self.folder.publish_text(f"commits/{snapshot.version:012d}.json", json.dumps(vars(snapshot)))
+            self.folder.publish_text(_commit_name(snapshot.version), json.dumps(vars(snapshot)))
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.spec.name} changed during this write; run it again") from error
         for notify in self.after_commit:

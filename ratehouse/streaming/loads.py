@@ -1,7 +1,6 @@
 """The warehouse's loads as streams: landing, mirroring, staging and the wide table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratehouse.operators.merge import insert_missing
 from ratehouse.plans.landing import land_files, with_element_counts
@@ -24,9 +23,7 @@ from ratehouse.warehouse import Warehouse
 
 def mirror_batches(warehouse: Warehouse, batches: DataFrame) -> int:
     """Append the raw batches whose ids the mirror lacks, above or below its highest; return their number."""
-    first_id, last_id = batches.agg(F.min("id"), F.max("id")).first()
-    same_ids = warehouse[MIRROR].read().where(F.col("id").between(F.lit(first_id), F.lit(last_id)))
-    return insert_missing(warehouse[MIRROR], batches, stored=same_ids)
+    return insert_missing(warehouse[MIRROR], batches)
 
 
 LANDING = StreamJob("landing", land_files)

@@ -1,8 +1,8 @@
 """Watching the stream of published rates: daily test failures and corrections.
 
-Both monitors first add the batch's unseen records to a ledger, then recompute from the ledger only the groups
+Both monitors first add the batch's unseen records to a ledger, then recompute their results for the months
 that the batch touches. Either step can be repeated. Unlike Spark's streaming deduplication, this collapses
-copies before the shuffle, and reads only the months concerned rather than keeping every id in state.
+copies before the shuffle, and reads only the ids near the batch's rather than keeping every id in state.
 """
 
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.dates import utc_day
 from ratehouse.operators import checks
-from ratehouse.operators.merge import insert_missing, replace_groups, upsert
+from ratehouse.operators.merge import extent_of, insert_missing, replace_groups, upsert
 from ratehouse.operators.slicing import SLICE_ROWS, plan_slices
 from ratehouse.schemas import (
     CORRECTIONS,
@@ -50,38 +50,39 @@ def count_failures(warehouse: Warehouse, published: DataFrame) -> None:
     """Bring the counts of the providers and days in a batch up to date, counting each record once."""
     ledger = warehouse[QUALITY_LEDGER]
     flagged = flag_records(published, warehouse[DIM_CURRENCY].read())
-    months = ledger.months_of(flagged)
-    insert_missing(ledger, flagged, stored=ledger.read(months))
+    extent = extent_of(ledger, flagged)
+    insert_missing(ledger, flagged, extent)
 
-    window = list(QUALITY_COUNTS.key)
-    touched = ledger.read(months).groupBy(*window).agg(
+    windows = ledger.read(extent.months).groupBy(*QUALITY_COUNTS.key)
+    counts = windows.agg(
         F.count("*").alias("n_records"),
         *[F.count_if(flag).alias(f"n_{flag}") for flag in QUALITY_FLAGS],
         F.count_if(~F.greatest(*QUALITY_FLAGS)).alias("n_clean"),
     )
-    upsert(warehouse[QUALITY_COUNTS], touched)
+    upsert(warehouse[QUALITY_COUNTS], counts)
 
 
-def find_corrections(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """The distinct records whose rate differs from the provider's previous one for that date and pair."""
+def find_corrections(records: DataFrame, rates: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """The distinct records that changed one of ``rates``, each of which is a provider, date and pair."""
 
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({f"prev_{name}": F.lag(name).over(window) for name in ("record_id", "rate")})
 
     slices = plan_slices(records, _PROVIDER_RATE, PUBLICATION_ORDER, lookback=1, slice_rows=slice_rows)
-    return slices.over(records, with_previous).where(F.col("rate") != F.col("prev_rate"))
+    histories = records.join(rates, list(_PROVIDER_RATE), "left_semi")
+    return slices.over(histories, with_previous).where(F.col("rate") != F.col("prev_rate"))
 
 
 def track_corrections(warehouse: Warehouse, published: DataFrame) -> None:
     """Redo the corrections of every rate in a batch, since a late record can add, alter or withdraw one."""
     ledger = warehouse[PUBLICATIONS]
     complete = published.dropna()
-    months = ledger.months_of(complete)
-    insert_missing(ledger, complete, stored=ledger.read(months))
+    extent = extent_of(ledger, complete)
+    insert_missing(ledger, complete, extent)
 
     touched = complete.select(*_PROVIDER_RATE).distinct()
-    records = ledger.read(months).join(touched, touched.columns, "left_semi")
-    replace_groups(warehouse[CORRECTIONS], touched, find_corrections(records), months)
+    corrections = find_corrections(ledger.read(extent.months), touched)
+    replace_groups(warehouse[CORRECTIONS], touched, corrections, extent.months)
 
 
 QUALITY_WINDOWS = StreamJob("quality_windows", count_failures)

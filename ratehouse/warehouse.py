@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.schemas import TableSpec
 from ratehouse.session import tuned, work_folder
 from ratehouse.settings import DEFAULTS, Settings
-from ratehouse.sources.inputs import input_path
+from ratehouse.sources.inputs import input_segments
 from ratehouse.sources.table import Table
 
 
@@ -31,12 +31,12 @@ class Warehouse:
         """
         warehouse = cls(spark, work_folder(spark, "warehouse"), settings)
         for spec in starting_with:
-            warehouse[spec].create(starting_from=input_path(data_dir, spec.name))
+            warehouse[spec].create(starting_from=input_segments(spark, data_dir, spec))
         return warehouse
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            table = Table(self.spark, f"{self.root}/{spec.name}", spec)
+            table = Table.within(self.spark, self.root, spec)
             table.after_commit.append(lambda: self.refresh_views(spec))
             self._tables[spec.name] = table
         return self._tables[spec.name]

@@ -16,12 +16,12 @@ from ratehouse.sources.inputs import input_path, read_input
 _LEVELS_PER_UNION = 32
 
 
-def cross_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rates_through_base(staged: DataFrame, settings: Settings) -> DataFrame:
     """Same-day rates from every currency quoted against the base into each configured one.
 
     Each quote meets at most one row per configured currency. The direct quote stands beside it, if any.
     """
-    rates = positive_rates(read_input(spark, data_dir, STAGING))
+    rates = positive_rates(staged)
     code, rate = F.col("target_currency"), F.col("rate").cast("double")
     legs = rates.where(F.col("base_currency") == settings.base)
     sold = legs.where(code != settings.base).select("source_date", code.alias("base_currency"), rate.alias("sold"))
@@ -36,21 +36,12 @@ def convert_amounts(amounts: DataFrame, day: str, staged: DataFrame, settings: S
     """Convert each ``amount`` in the base currency into every configured one, at the rate in force on ``day``."""
     from_base = F.col("base_currency") == settings.base
     rates = positive_rates(staged).where(from_base & F.col("target_currency").isin(*settings.quotes))
-    wanted = amounts.select(
-        "*", F.lit(settings.base).alias("base_currency"), F.explode(F.lit(list(settings.quotes))).alias("target_currency")
-    )
+    targets = F.explode(F.lit(list(settings.quotes)))
+    wanted = amounts.select("*", F.lit(settings.base).alias("base_currency"), targets.alias("target_currency"))
     priced = join_rate_in_force(wanted, day, rates).drop("base_currency")
     return priced.withColumn("converted", F.col("amount") * F.col("rate").cast("double"))
 
 
-def amounts_converted_asof(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every event's value, read as an amount in the base currency, converted at the rate of its UTC day."""
-    events = spark.read.parquet(input_path(data_dir, "events"))
-    day = utc_day("ts") if events.schema["ts"].dataType == TimestampType() else F.to_date("ts")
-    amounts = events.select("event_id", day.alias("event_date"), F.col("value").alias("amount"))
-    return convert_amounts(amounts, "event_date", read_input(spark, data_dir, STAGING), settings)
-
-
 def conversion_legs(rates: DataFrame) -> DataFrame:
     """The newest ``leg`` from ``via_currency`` to ``currency_code``: the pair's rate, else its opposite's inverse."""
     newest = (
@@ -107,6 +98,19 @@ def shortest_routes(rates: DataFrame, origin: str) -> DataFrame:
     return union_all(levels)
 
 
+def cross_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cross rates that the staged quotes imply, beside the direct quotes."""
+    return rates_through_base(read_input(spark, data_dir, STAGING), settings)
+
+
+def amounts_converted_asof(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every event's value, read as an amount in the base currency, converted at the rate of its UTC day."""
+    events = spark.read.parquet(input_path(data_dir, "events"))
+    day = utc_day("ts") if events.schema["ts"].dataType == TimestampType() else F.to_date("ts")
+    amounts = events.select("event_id", day.alias("event_date"), F.col("value").alias("amount"))
+    return convert_amounts(amounts, "event_date", read_input(spark, data_dir, STAGING), settings)
+
+
 def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A USD rate for every currency that a chain of quoted pairs connects to USD."""
     routes = shortest_routes(positive_rates(read_input(spark, data_dir, STAGING)), "USD")

@@ -202,7 +202,8 @@ CONSENSUS = f"""
 CROSS_RATES = f"""
     with rates as ({sql.POSITIVE_RATES}),
     crossed as (
-        select source_date, x.target_currency as base_currency, y.target_currency, y.rate::double / x.rate::double as cross_rate
+        select source_date, x.target_currency as base_currency, y.target_currency,
+            y.rate::double / x.rate::double as cross_rate
         from rates x join rates y using (source_date)
         where x.base_currency = 'USD' and y.base_currency = 'USD' and y.target_currency in {QUOTES}
             and x.target_currency not in ('USD', y.target_currency))
@@ -210,7 +211,9 @@ CROSS_RATES = f"""
 
 CONVERTED_AMOUNTS = f"""
     select event_id, event_date, amount, e.target_currency, source_date, rate, amount * rate::double as converted
-    from (select event_id, ts::date as event_date, value as amount, unnest(list_value{QUOTES}) as target_currency from events) e
+    from (
+        select event_id, ts::date as event_date, value as amount, unnest(list_value{QUOTES}) as target_currency
+        from events) e
     asof left join (from ({sql.POSITIVE_RATES}) where base_currency = 'USD') r
         on e.target_currency = r.target_currency and event_date >= source_date"""
 
@@ -220,13 +223,15 @@ ROUTES = f"""
         qualify source_date = max(source_date) over (partition by {PAIR})),
     legs as (
         from (
-            select base_currency as via, target_currency as code, rate::double as leg, source_date, 0 as inverted from newest
+            select base_currency as via, target_currency as code, rate::double as leg, source_date, 0 as inverted
+            from newest
             union all select target_currency, base_currency, 1 / rate::double, source_date, 1 from newest)
         qualify inverted = min(inverted) over (partition by via, code)),
     routes(currency_code, hops, via_currency, units_per_usd, oldest_date) using key (currency_code) as (
         select 'USD', 0, '', 1::double, null::date
         union all
-        select code, min(hops) + 1, min(via), arg_min(leg * units_per_usd, via), arg_min(least(oldest_date, source_date), via)
+        select code, min(hops) + 1, min(via), arg_min(leg * units_per_usd, via),
+            arg_min(least(oldest_date, source_date), via)
         from routes join legs on via = currency_code
         where code not in (select currency_code from recurring.routes) group by code)
     select * from routes where hops > 0"""

@@ -9,10 +9,9 @@ from ratehouse.schemas import PAIR, RATE_KEY, STAGING
 from ratehouse.sources.inputs import read_input
 
 
-def currency_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+def islands(staged: DataFrame) -> DataFrame:
     """For each day, the sets of currencies that can be converted into each other, and whether USD is in."""
-    rates = positive_rates(read_input(spark, data_dir, STAGING))
-    labelled = connected_components(rates.select(*RATE_KEY).toDF("graph", "one_end", "other_end"))
+    labelled = connected_components(positive_rates(staged).select(*RATE_KEY).toDF("graph", "one_end", "other_end"))
     # An island has one row per code, and codes have three characters.
     island = Window.partitionBy("graph", "component")
     return labelled.select(
@@ -24,11 +23,11 @@ def currency_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inverse_quote_consistency(spark: SparkSession, data_dir: str, tolerance_pct: int = 1) -> DataFrame:
+def inconsistent_inverses(staged: DataFrame, tolerance_pct: int = 1) -> DataFrame:
     """The pairs quoted both ways on a day whose two rates do not multiply to 1 within ``tolerance_pct``."""
     base, target = map(F.col, PAIR)
     both_ways = (
-        positive_rates(read_input(spark, data_dir, STAGING))
+        positive_rates(staged)
         .groupBy("source_date", F.least(base, target).alias(PAIR[0]), F.greatest(base, target).alias(PAIR[1]))
         .agg(
             F.max(F.when(base < target, F.col("rate"))).alias("rate"),
@@ -76,13 +75,28 @@ def triangles(rates: DataFrame) -> DataFrame:
     return closed.select(*RATE_KEY, "rate", (F.col("walked") * F.col("closing")).alias("implied"))
 
 
-def triangle_consistency(spark: SparkSession, data_dir: str, tolerance_pct: int = 1) -> DataFrame:
+def contradicted_quotes(staged: DataFrame, tolerance_pct: int = 1) -> DataFrame:
     """The direct quotes that differ by more than ``tolerance_pct`` from a route through a third currency."""
     rate = F.col("rate")
     is_broken = F.abs(F.col("implied") - rate) * 100 > rate * tolerance_pct
     return (
-        triangles(positive_rates(read_input(spark, data_dir, STAGING)))
+        triangles(positive_rates(staged))
         .groupBy(*RATE_KEY, rate)
         .agg(F.count("*").alias("n_triangles"), F.count_if(is_broken).alias("n_broken"))
         .where(F.col("n_broken") > 0)
     )
+
+
+def currency_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged day's islands, which expose the currencies that are cut off from USD."""
+    return islands(read_input(spark, data_dir, STAGING))
+
+
+def inverse_quote_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rates that contradict the same day's opposite quote."""
+    return inconsistent_inverses(read_input(spark, data_dir, STAGING))
+
+
+def triangle_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rates that contradict the same day's route through a third currency."""
+    return contradicted_quotes(read_input(spark, data_dir, STAGING))

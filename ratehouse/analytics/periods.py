@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratehouse.frames import dimension_side
 from ratehouse.functions.dates import iso_week_label
 from ratehouse.functions.decimals import mean_rate, percent, to_micros
 from ratehouse.operators.asof import carry_forward
@@ -14,39 +15,33 @@ from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.warehouse import Warehouse
 
 
-def _star(spark: SparkSession, data_dir: str, settings: Settings) -> Warehouse:
-    return Warehouse.scratch(spark, data_dir, FACT, DIM_CURRENCY, settings=settings)
-
-
 def _with_name(rows: DataFrame, warehouse: Warehouse, role: str) -> DataFrame:
     """Add the name of the currency in the role ``base`` or ``target``; null if the code is unknown."""
     names = warehouse[DIM_CURRENCY].read().toDF(f"{role}_currency", f"{role}_name")
-    return rows.join(names, f"{role}_currency", "left")
+    return rows.join(dimension_side(names), f"{role}_currency", "left")
 
 
 def _average_rate() -> Column:
     return mean_rate(F.sum(to_micros(F.col("rate"))), F.count("*")).alias("avg_rate")
 
 
-def star_named_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def named_rates(warehouse: Warehouse) -> DataFrame:
     """The flattened star: each fact row with its calendar attributes and both currencies' names."""
-    warehouse = _star(spark, data_dir, settings)
     named = _with_name(_with_name(dated_facts(warehouse), warehouse, "base"), warehouse, "target")
     calendar = ("year_number", "quarter_number", "month_name", "week_of_year", "day_name")
     return named.select(*RATE_KEY, "base_name", "target_name", "rate", *calendar)
 
 
-def calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_coverage(warehouse: Warehouse) -> DataFrame:
     """Every day of the date dimension with its number of fact rows, which shows holidays and missed loads."""
-    warehouse = _star(spark, data_dir, settings)
     loaded = warehouse[FACT].read().groupBy("date_key").agg(F.count("*").alias("n_rates"))
     return date_dimension(warehouse).join(loaded, "date_key", "left").fillna({"n_rates": 0})
 
 
-def monthly_rate_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_bars(warehouse: Warehouse) -> DataFrame:
     """Each pair's monthly open, high, low, close and average, with the change from the month just before."""
     bars = (
-        dated_facts(_star(spark, data_dir, settings))
+        dated_facts(warehouse)
         .groupBy(*PAIR, "year_number", "month_number")
         .agg(
             F.count("*").cast("int").alias("n_days"),
@@ -63,9 +58,8 @@ def monthly_rate_bars(spark: SparkSession, data_dir: str, settings: Settings = D
     return bars.withColumn("change_pct", percent(close - earlier, earlier))
 
 
-def calendar_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def period_statistics(warehouse: Warehouse) -> DataFrame:
     """Rate statistics per pair by ISO week, quarter, year and all time, in one aggregation."""
-    warehouse = _star(spark, data_dir, settings)
     labels = date_dimension(warehouse).select(
         "date_key",
         iso_week_label("full_date").alias("week"),
@@ -88,9 +82,8 @@ def calendar_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
-def weekday_change_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weekday_changes(warehouse: Warehouse) -> DataFrame:
     """How often and how far each target currency moves on each day of the week, over all bases."""
-    warehouse = _star(spark, data_dir, settings)
     change = F.col("daily_change_pct")
     profile = (
         with_metrics(dated_facts(warehouse))
@@ -108,8 +101,38 @@ def weekday_change_profile(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
-def calendar_filled_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def filled_rates(warehouse: Warehouse) -> DataFrame:
     """A rate for every day of each pair's span, carried over weekends, holidays and gaps, with its age."""
-    filled = carry_forward(positive_rates(dated_facts(_star(spark, data_dir, settings))))
+    filled = carry_forward(positive_rates(dated_facts(warehouse)))
     age = F.datediff("calendar_date", "source_date")
     return filled.select("calendar_date", *PAIR, "source_date", "rate", age.alias("age_days"))
+
+
+def star_named_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The star as one flat table for analysts."""
+    return named_rates(Warehouse.scratch(spark, data_dir, FACT, DIM_CURRENCY, settings=settings))
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The date dimension, with the number of rates loaded for each day."""
+    return daily_coverage(Warehouse.scratch(spark, data_dir, FACT, settings=settings))
+
+
+def monthly_rate_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The fact table as monthly bars."""
+    return monthly_bars(Warehouse.scratch(spark, data_dir, FACT, settings=settings))
+
+
+def calendar_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The fact table rolled up along the date dimension."""
+    return period_statistics(Warehouse.scratch(spark, data_dir, FACT, settings=settings))
+
+
+def weekday_change_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The fact table's daily changes by weekday."""
+    return weekday_changes(Warehouse.scratch(spark, data_dir, FACT, DIM_CURRENCY, settings=settings))
+
+
+def calendar_filled_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The fact table's rates above 0 on an unbroken calendar."""
+    return filled_rates(Warehouse.scratch(spark, data_dir, FACT, settings=settings))

@@ -26,33 +26,45 @@ def votes(published: DataFrame) -> DataFrame:
     return latest_per_key(usable, [*RATE_KEY, "provider"], PUBLICATION_ORDER, ["rate"])
 
 
-def long_series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling metrics over every publication, where one pair may hold a large share of all rows."""
-    return publication_metrics(read_input(spark, data_dir, PROVIDER_RATES))
-
-
-def provider_consensus(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The configured provider's daily rate beside the exact median and the range of all providers."""
+def consensus(published: DataFrame, chosen_provider: str) -> DataFrame:
+    """The chosen provider's daily rate beside the exact median and the range of all providers."""
     rate = F.col("rate")
+    # A date and pair has one vote per provider, however often it was published.
     by_rate = Window.partitionBy(*RATE_KEY).orderBy(rate)
     n_votes = F.count("*").over(by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     in_middle = F.abs(F.row_number().over(by_rate) * 2 - n_votes - 1) <= 1
-    ranked = votes(read_input(spark, data_dir, PROVIDER_RATES)).withColumn("in_middle", in_middle)
+    ranked = votes(published).withColumn("in_middle", in_middle)
     return ranked.groupBy(*RATE_KEY).agg(
         F.count("*").cast("int").alias("n_providers"),
         F.min(rate).alias("min_rate"),
         F.max(rate).alias("max_rate"),
         F.avg(F.when(F.col("in_middle"), rate)).cast("decimal(13,7)").alias("median_rate"),
-        F.max(F.when(F.col("provider") == settings.provider, rate)).alias("chosen_rate"),
+        F.max(F.when(F.col("provider") == chosen_provider, rate)).alias("chosen_rate"),
     )
 
 
-def approx_busiest_pairs(spark: SparkSession, data_dir: str, min_share_pct: int = 1) -> DataFrame:
+def busiest_pairs(published: DataFrame, min_share_pct: int = 1) -> DataFrame:
     """The pairs that hold at least ``min_share_pct`` percent of the published rows.
 
     Callers should treat ``approx_rows`` as an estimate. It is exact at present: tasks shuffle one counter per
     pair, however busy, which costs less than a frequent-items sketch and its second pass to count.
     """
-    counts = read_input(spark, data_dir, PROVIDER_RATES).select(*PAIR).dropna().groupBy(*PAIR).count()
-    shares = counts.select(*PAIR, F.col("count").alias("approx_rows"), counts.agg(F.sum("count")).scalar().alias("total_rows"))
+    counts = published.select(*PAIR).dropna().groupBy(*PAIR).count()
+    total = counts.agg(F.sum("count")).scalar()
+    shares = counts.select(*PAIR, F.col("count").alias("approx_rows"), total.alias("total_rows"))
     return shares.where(F.col("approx_rows") * 100 >= F.col("total_rows") * min_share_pct)
+
+
+def long_series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling metrics over every publication, where one pair may hold a large share of all rows."""
+    return publication_metrics(read_input(spark, data_dir, PROVIDER_RATES))
+
+
+def provider_consensus(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How the configured provider compares with all providers, by date and pair."""
+    return consensus(read_input(spark, data_dir, PROVIDER_RATES), settings.provider)
+
+
+def approx_busiest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few pairs that dominate the published rates."""
+    return busiest_pairs(read_input(spark, data_dir, PROVIDER_RATES))

@@ -15,11 +15,10 @@ from ratehouse.sources.inputs import read_input
 SKETCH_BITS = 14
 
 
-def payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_summaries(raw: DataFrame) -> DataFrame:
     """Each batch's kind of payload, its number of elements and the days that it covers."""
     payload = F.col("payload")
-    raw = for_json_parsing(read_input(spark, data_dir, RAW))
-    parsed = bind(raw, texts=json_value(payload, "array<struct<date:string>>")["date"])
+    parsed = bind(for_json_parsing(raw), texts=json_value(payload, "array<struct<date:string>>")["date"])
     dated = bind(parsed, dates=F.array_compact(F.transform(F.array_distinct("texts"), iso_date)))
     return dated.select(
         "id",
@@ -32,11 +31,11 @@ def payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys and JSON types each source has sent and when, to spot changes in the untyped payloads."""
-    raw = for_json_parsing(read_input(spark, data_dir, RAW))
+def shapes(raw: DataFrame) -> DataFrame:
+    """Which keys and JSON types each source has sent and when."""
     batch = ("id", "source", "fetched_at")
-    objects = raw.select(*batch, F.explode(json_value(F.col("payload"), "array<map<string,variant>>")))
+    elements = json_value(F.col("payload"), "array<map<string,variant>>")
+    objects = for_json_parsing(raw).select(*batch, F.explode(elements))
     fields = objects.select(*batch, F.explode("col").alias("field_name", "value"))
     return fields.groupBy("source", "field_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("n_values"),
@@ -46,9 +45,8 @@ def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_batch_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_contributions(raw: DataFrame) -> DataFrame:
     """How many records each batch holds, how many it brought first, and how many are still current."""
-    raw = read_input(spark, data_dir, RAW)
     fetch = F.struct("fetched_at", "id")
     # Grouping by rate and by batch in one aggregation parses the log once. A batch's group has a null date.
     groups = (
@@ -57,24 +55,26 @@ def raw_batch_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([RATE_KEY, ["batch_id"]], *RATE_KEY, "batch_id")
         .agg(F.count("*").alias("size"), F.min("fetch")["id"].alias("first_id"), F.max("fetch")["id"].alias("last_id"))
     )
+    # The batch that a rate's group credits at end 0 brought it first, and the one at end 1 holds it now.
+    credits = groups.select("source_date", "size", F.posexplode(F.array("first_id", "last_id")).alias("end", "id"))
     is_batch = F.isnull("source_date")
-    credits = groups.select(is_batch.alias("is_batch"), "size", F.posexplode(F.array("first_id", "last_id")).alias("end", "id"))
     tallies = credits.groupBy("id").agg(
-        F.max(F.when(F.col("is_batch"), F.col("size"))).alias("n_records"),
-        F.count_if(~F.col("is_batch") & (F.col("end") == 0)).alias("n_first"),
-        F.count_if(~F.col("is_batch") & (F.col("end") == 1)).alias("n_current"),
+        F.max(F.when(is_batch, F.col("size"))).alias("n_records"),
+        F.count_if(~is_batch & (F.col("end") == 0)).alias("n_first"),
+        F.count_if(~is_batch & (F.col("end") == 1)).alias("n_current"),
     )
     batches = raw.select("id", "source", "fetched_at").join(tallies, "id", "left").fillna(0)
     return batches.withColumn("superseded", (F.col("n_records") > 0) & (F.col("n_current") == 0))
 
 
-def source_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delays(raw: DataFrame) -> DataFrame:
     """Freshness by source and month: how many days after its date each rate first reached the log."""
     first_fetch = F.min(F.struct("fetched_at", "id", "source")).alias("first")
-    arrivals = records_as_written(read_input(spark, data_dir, RAW)).groupBy(*RATE_KEY).agg(first_fetch)
+    arrivals = records_as_written(raw).groupBy(*RATE_KEY).agg(first_fetch)
     fetch_day = utc_day("first.fetched_at")
     delay = F.datediff(fetch_day, "source_date")
-    return arrivals.groupBy(F.col("first.source").alias("source"), F.trunc(fetch_day, "month").alias("fetch_month")).agg(
+    fetch_month = F.trunc(fetch_day, "month").alias("fetch_month")
+    return arrivals.groupBy(F.col("first.source").alias("source"), fetch_month).agg(
         F.count("*").alias("n_rates"),
         F.count_if(delay < 0).alias("n_early"),
         F.count_if(delay == 0).alias("n_same_day"),
@@ -84,13 +84,13 @@ def source_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_raw_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage(raw: DataFrame) -> DataFrame:
     """Estimates of the distinct pairs and daily rates in the log, by source and overall.
 
     Only HyperLogLog sketches are shuffled, and the overall row is the union of the sources' sketches.
     """
     by_source = (
-        records_as_written(read_input(spark, data_dir, RAW))
+        records_as_written(raw)
         .groupBy("source")
         .agg(
             F.count("*").alias("n_records"),
@@ -100,9 +100,35 @@ def approx_raw_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scoped = by_source.withColumn("scope", F.explode(F.lit(["source", "all"])))
     # The extra row makes an empty log report zeros.
-    with_overall = scoped.unionByName(spark.sql("select 'all' as scope, 0L as n_records"), allowMissingColumns=True)
+    no_records = raw.sparkSession.sql("select 'all' as scope, 0L as n_records")
+    with_overall = scoped.unionByName(no_records, allowMissingColumns=True)
     source = F.when(F.col("scope") == "all", "").otherwise(F.col("source"))
     return with_overall.groupBy("scope", source.alias("source")).agg(
         F.sum("n_records").alias("n_records"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("pairs", "keys")],
     )
+
+
+def payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of each batch in the raw log."""
+    return batch_summaries(read_input(spark, data_dir, RAW))
+
+
+def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's keys and types by source, to spot changes in the untyped payloads."""
+    return shapes(read_input(spark, data_dir, RAW))
+
+
+def raw_batch_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What staging owes to each batch of the raw log."""
+    return batch_contributions(read_input(spark, data_dir, RAW))
+
+
+def source_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly each source's rates reach the raw log."""
+    return arrival_delays(read_input(spark, data_dir, RAW))
+
+
+def approx_raw_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many pairs and rates the raw log holds, to size staging and gauge refetching."""
+    return coverage(read_input(spark, data_dir, RAW))

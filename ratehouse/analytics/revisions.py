@@ -32,12 +32,7 @@ def rate_versions(raw: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     )
 
 
-def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per version of each rate, with the period in which it was current."""
-    return rate_versions(read_input(spark, data_dir, RAW))
-
-
-def rates_as_known_at(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def month_end_rates(raw: DataFrame, settings: Settings) -> DataFrame:
     """Each pair's closing rate as it was known at every past month's end, beside its latest revision.
 
     A record is filed once, under the first month in which it is known. A running maximum over a pair's
@@ -46,9 +41,7 @@ def rates_as_known_at(spark: SparkSession, data_dir: str, settings: Settings = D
     first_month = settings.calendar_start.replace(day=1)
     open_month = settings.run_date.replace(day=1)
     known_from = F.trunc(F.greatest("source_date", utc_day("fetched_at"), F.lit(first_month)), "month")
-    filed = records_as_written(read_input(spark, data_dir, RAW)).withColumn(
-        "month", F.least(known_from, F.lit(open_month))
-    )
+    filed = records_as_written(raw).withColumn("month", F.least(known_from, F.lit(open_month)))
     # A pair now has at most one row per day and month, so all further steps can share one shuffle.
     latest = latest_per_key(filed, [*RATE_KEY, "month"], FETCH_ORDER, ["rate"]).repartition(*PAIR)
 
@@ -74,3 +67,13 @@ def rates_as_known_at(spark: SparkSession, data_dir: str, settings: Settings = D
         F.col("close.rate").alias("known_rate"),
         "close.current_rate",
     )
+
+
+def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per version of each rate, with the period in which it was current."""
+    return rate_versions(read_input(spark, data_dir, RAW))
+
+
+def rates_as_known_at(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What a month-end report would have shown at the time, and what it would show now."""
+    return month_end_rates(read_input(spark, data_dir, RAW), settings)

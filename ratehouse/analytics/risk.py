@@ -14,12 +14,12 @@ from ratehouse.sources.inputs import read_input
 QUANTILE_ACCURACY = 10_000
 
 
-def pair_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdowns(staged: DataFrame) -> DataFrame:
     """Each pair's deepest fall from an earlier peak, the earliest on ties, and when it regained that peak."""
     day, rate = F.col("source_date"), F.col("rate")
     earliness = -F.unix_date(day)
     peak = F.max(F.struct(rate, earliness, day)).over(so_far(daily_series()))
-    peaked = positive_rates(read_input(spark, data_dir, STAGING)).withColumn("peak", peak)
+    peaked = positive_rates(staged).withColumn("peak", peak)
 
     height = to_micros(F.col("peak.rate"))
     fall = F.struct(
@@ -38,12 +38,12 @@ def pair_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ewma_rate_volatility(spark: SparkSession, data_dir: str, decay: float = 0.94) -> DataFrame:
+def weighted_metrics(staged: DataFrame, decay: float = 0.94) -> DataFrame:
     """The exponentially weighted average of each pair's rate, and the volatility of its changes in percent."""
     day_no = F.row_number().over(daily_series())
     rate, squared = F.col("rate").cast("double"), F.pow(F.col("change") * 100, 2)
     # Each recurrence starts from its first observation at full weight.
-    terms = with_change(positive_rates(read_input(spark, data_dir, STAGING))).withColumns(
+    terms = with_change(positive_rates(staged)).withColumns(
         {
             "ewma_rate": F.when(day_no == 1, rate).otherwise((1 - decay) * rate),
             "variance": F.when(day_no == 2, squared).otherwise((1 - decay) * squared),
@@ -53,11 +53,9 @@ def ewma_rate_volatility(spark: SparkSession, data_dir: str, decay: float = 0.94
     return weighted.select(*RATE_KEY, "rate", "ewma_rate", F.sqrt("variance").alias("ewma_volatility_pct"))
 
 
-def pair_change_correlation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_days: int = 20
-) -> DataFrame:
+def benchmark_correlations(staged: DataFrame, settings: Settings, min_days: int = 20) -> DataFrame:
     """Correlation and beta of each pair's daily changes against those of each configured pair."""
-    changes = with_change(positive_rates(read_input(spark, data_dir, STAGING))).where(F.isnotnull("change"))
+    changes = with_change(positive_rates(staged)).where(F.isnotnull("change"))
     from_base = F.col("base_currency") == settings.base
     benchmarks = changes.where(from_base & F.col("target_currency").isin(*settings.quotes)).select(
         "source_date", F.col("target_currency").alias("benchmark_currency"), F.col("change").alias("benchmark")
@@ -81,11 +79,31 @@ def pair_change_correlation(
     )
 
 
-def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched 1st, 50th and 99th percentiles of the daily changes per target, to set plausibility limits."""
-    changes = with_change(positive_rates(read_input(spark, data_dir, STAGING))).where(F.isnotnull("change"))
+def change_quantiles(staged: DataFrame) -> DataFrame:
+    """Sketched 1st, 50th and 99th percentiles of the daily changes per target currency."""
+    changes = with_change(positive_rates(staged)).where(F.isnotnull("change"))
     levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
     quantiles = F.percentile_approx(F.col("change") * 100, list(levels.values()), QUANTILE_ACCURACY)
     return changes.groupBy("target_currency").agg(
         F.count("*").alias("n_changes"), *[quantiles[index].alias(name) for index, name in enumerate(levels)]
     )
+
+
+def pair_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worst loss in each staged series."""
+    return max_drawdowns(read_input(spark, data_dir, STAGING))
+
+
+def ewma_rate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged rate above 0 with an average and a volatility that weigh its pair's whole history."""
+    return weighted_metrics(read_input(spark, data_dir, STAGING))
+
+
+def pair_change_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How closely each staged pair follows the configured pairs."""
+    return benchmark_correlations(read_input(spark, data_dir, STAGING), settings)
+
+
+def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and tails of the staged rates' daily changes, to set plausibility limits."""
+    return change_quantiles(read_input(spark, data_dir, STAGING))

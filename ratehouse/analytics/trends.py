@@ -1,5 +1,7 @@
 """Signals along each pair's staged series."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.inputs import read_input
 
 
-def latest_rate_board(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rate_board(staged: DataFrame, as_of: date) -> DataFrame:
     """Each pair's current rate, its age, its change over 30 calendar days and its range over 365."""
     day, rate = F.col("source_date"), F.col("rate")
-    rates = positive_rates(read_input(spark, data_dir, STAGING)).where(day <= settings.run_date)
+    rates = positive_rates(staged).where(day <= as_of)
     aged = rates.withColumn("days_back", F.datediff(F.max(day).over(Window.partitionBy(*PAIR)), day))
     within_year = F.when(F.col("days_back") < 365, rate)
     current = F.max_by(rate, day)
@@ -22,7 +24,7 @@ def latest_rate_board(spark: SparkSession, data_dir: str, settings: Settings = D
     return aged.groupBy(*PAIR).agg(
         F.max(day).alias("source_date"),
         current.alias("rate"),
-        F.datediff(F.lit(settings.run_date), F.max(day)).alias("age_days"),
+        F.datediff(F.lit(as_of), F.max(day)).alias("age_days"),
         month_ago.alias("rate_30d_ago"),
         percent(to_micros(current) - to_micros(month_ago), to_micros(month_ago)).alias("change_30d_pct"),
         F.min(within_year).alias("low_365d"),
@@ -30,19 +32,19 @@ def latest_rate_board(spark: SparkSession, data_dir: str, settings: Settings = D
     )
 
 
-def daily_top_movers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_movers(staged: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` pairs with the largest move on each date. Each task forwards only its own top rows."""
-    moves = with_metrics(positive_rates(read_input(spark, data_dir, STAGING))).where(F.isnotnull("prev_rate"))
+    moves = with_metrics(positive_rates(staged)).where(F.isnotnull("prev_rate"))
     by_size = Window.partitionBy("source_date").orderBy(F.abs("daily_change_pct").desc(), *PAIR)
     ranked = moves.withColumn("rank_no", F.row_number().over(by_size)).where(F.col("rank_no") <= top)
     return ranked.select("source_date", "rank_no", *PAIR, "rate", "prev_rate", "daily_change_pct")
 
 
-def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossovers(staged: DataFrame) -> DataFrame:
     """The days on which a pair's 7-row average crosses its full 30-row average, up or down."""
     series = daily_series()
     short, long = F.col("ma_7d"), F.col("ma_30d")
-    numbered = read_input(spark, data_dir, STAGING).withColumn("day_no", F.row_number().over(series))
+    numbered = staged.withColumn("day_no", F.row_number().over(series))
     sides = (
         with_metrics(numbered)
         .where((F.col("day_no") >= LONG_FRAME) & (short != long))
@@ -52,12 +54,11 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return crossings.select(*RATE_KEY, "rate", short, long, "direction")
 
 
-def rate_spike_alerts(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+def spikes(staged: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Rates more than ``threshold`` standard deviations from the mean of the 30 rates before them."""
     prior = daily_series().rowsBetween(-LONG_FRAME, -1)
-    staged = read_input(spark, data_dir, STAGING).withColumn("micros", to_micros(F.col("rate")))
     # Whole numbers keep the mean of equal rates exact, so a flat series never alerts.
-    measured = staged.withColumns(
+    measured = staged.withColumn("micros", to_micros(F.col("rate"))).withColumns(
         {
             "day_no": F.row_number().over(daily_series()),
             "mean": F.sum("micros").over(prior) / LONG_FRAME,
@@ -74,13 +75,13 @@ def rate_spike_alerts(spark: SparkSession, data_dir: str, threshold: float = 4.0
     )
 
 
-def stale_rate_runs(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
+def stale_runs(staged: DataFrame, min_rows: int = 5) -> DataFrame:
     """The stretches of ``min_rows`` or more rows over which a pair's rate stood still: a peg or a stuck feed."""
     series = daily_series()
     moved = (~F.col("rate").eqNullSafe(F.lag("rate").over(series))).cast("int")
-    staged = read_input(spark, data_dir, STAGING).withColumn("moved", moved)
     runs = (
-        staged.withColumn("run_no", F.sum("moved").over(so_far(series)))
+        staged.withColumn("moved", moved)
+        .withColumn("run_no", F.sum("moved").over(so_far(series)))
         .groupBy(*PAIR, "run_no", "rate")
         .agg(
             F.min("source_date").alias("first_date"),
@@ -91,13 +92,12 @@ def stale_rate_runs(spark: SparkSession, data_dir: str, min_rows: int = 5) -> Da
     return runs.where(F.col("n_days") >= min_rows).drop("run_no")
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaps(staged: DataFrame) -> DataFrame:
     """The ranges of publishing days that each pair skips: weekdays on which some other pair has a rate.
 
     Each staged date is numbered by the publishing days around it, so a gap is a difference of two numbers
     and no grid of pairs and days is built. That index has at most one row per calendar day.
     """
-    staged = read_input(spark, data_dir, STAGING)
     day = F.col("source_date")
     publishing_day = F.when(F.weekday(day) < 5, day)
     earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
@@ -123,3 +123,33 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("end.previous").alias("last_missing"),
         n_missing.cast("int").alias("n_missing"),
     )
+
+
+def latest_rate_board(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The board of current staged rates on the run date."""
+    return rate_board(read_input(spark, data_dir, STAGING), settings.run_date)
+
+
+def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest moves of each staged date."""
+    return top_movers(read_input(spark, data_dir, STAGING))
+
+
+def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of trend in the staged series."""
+    return crossovers(read_input(spark, data_dir, STAGING))
+
+
+def rate_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rates far from their pair's recent level, which a range test alone lets through."""
+    return spikes(read_input(spark, data_dir, STAGING))
+
+
+def stale_rate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged series that stood still for five rows or more."""
+    return stale_runs(read_input(spark, data_dir, STAGING))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges that staging lacks, to be fetched again."""
+    return gaps(read_input(spark, data_dir, STAGING))

@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from ratehouse.errors import LoadAborted
 from ratehouse.plans.bootstrap import bootstrap
+from ratehouse.plans.constraints import constraints_hold
 from ratehouse.plans.daily import file_feed, provider_feed, run_daily
 from ratehouse.plans.imports import load_files
 from ratehouse.plans.mirror import repair_mirror, sync_mirror
+from ratehouse.plans.staging import stage_new_batches
 from ratehouse.plans.wide import Gate, build_and_test, build_wide
 from ratehouse.schemas import MIRROR, PROVIDER_RATES, RAW
 from ratehouse.session import build_session
@@ -28,7 +30,8 @@ log = logging.getLogger(__name__)
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratehouse", description="Run the exchange-rate warehouse's jobs.")
-    parser.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    today = datetime.now(UTC).date()
+    parser.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
     parser.add_argument("--provider", default=DEFAULTS.provider)
     parser.add_argument("--base", default=DEFAULTS.base)
     parser.add_argument("--quotes", default=",".join(DEFAULTS.quotes), help="comma-separated currency codes")
@@ -51,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("inbox")
     land.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
-    job("sync", "copy new raw rows to the mirror").add_argument("--repair", action="store_true", help="mend drift first")
+    job("stage", "merge only the new raw batches into incremental staging")
+    sync = job("sync", "copy new raw rows to the mirror")
+    sync.add_argument("--repair", action="store_true", help="mend drift first")
     job("import", "load newline-delimited JSON exports").add_argument("files")
 
     build, test = job("build", "rebuild the wide table"), job("test", "rebuild the wide table and run the data tests")
@@ -59,7 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     for command in (build, test):
         command.add_argument("--from-mirror", dest="log_table", action="store_const", const=MIRROR, default=RAW)
 
-    query = commands.add_parser("query", help="run a query over a folder of input tables")
+    job("audit", "test the stored tables against their declared constraints")
+    job("compact", "rewrite the small files of the raw log and its mirror as large ones")
+
+    query = commands.add_parser("query", help="run a query over a warehouse or a folder of Parquet tables")
     query.add_argument("function", help="such as analytics.trends.series_gaps")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result as Parquet; default: show its first rows")
@@ -81,6 +89,8 @@ def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
         case "land":
             arriving = read_drop_folder(spark, args.inbox, source, streaming=True)
             LANDING.start(warehouse, arriving, args.every).awaitTermination()
+        case "stage":
+            stage_new_batches(warehouse, warehouse[RAW].read())
         case "sync":
             if args.repair:
                 repair_mirror(warehouse)
@@ -91,6 +101,11 @@ def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
             build_wide(warehouse, Gate(args.gate), args.log_table)
         case "test":
             return build_and_test(warehouse, args.log_table)
+        case "audit":
+            return constraints_hold(warehouse)
+        case "compact":
+            for spec in (RAW, MIRROR):
+                warehouse[spec].compact()
     return True
 
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from ratehouse.session import shared_folder
 
 BROADCAST_ROWS = 500_000
-# Spark cuts files into splits of at least 4 MB, so less than this leaves most cores idle.
-_SMALL_BYTES_PER_CORE = 2 << 20
+BROADCAST_BYTES = 10 << 20
+# A Parquet row group, which one task reads whole, can be this large. An input with less per core may leave some idle.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -27,7 +28,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it vanish."""
     nulls = [f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,11 +46,15 @@ def bind(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a scan follows from the sizes of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work per row. A large one is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
 
 
 @contextmanager
@@ -75,6 +80,11 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
+def dimension_side(stored: DataFrame) -> DataFrame:
+    """Mark a stored dimension for broadcast if the size of its files allows it; otherwise the join shuffles."""
+    return F.broadcast(stored) if _estimated_bytes(stored) <= BROADCAST_BYTES else stored
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: store it, count it, and broadcast it if that count allows.
 

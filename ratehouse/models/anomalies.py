@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import checkpointed, lookup_side
+from ratehouse.frames import checkpointed
 from ratehouse.operators import checks
+from ratehouse.operators.lookup import join_summaries
 from ratehouse.operators.rolling import daily_series, positive_rates
 from ratehouse.plans.quality import incoming_checks
 from ratehouse.schemas import PAIR, PROVIDER_RATES, RATE_KEY, STAGING
@@ -34,12 +35,16 @@ _SKETCH_ACCURACY = 1_000
 
 
 def expected_rates(published: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ``expected_rate`` of each published date and pair, and its ``basis``: peers or history."""
+    """The ``expected_rate`` of each published date and pair, its ``basis`` (peers or history) and ``n_rows``."""
+    usable = F.when(F.col("rate") > 0, F.col("rate"))
     peers = (
-        positive_rates(published)
-        .dropna()
+        published.dropna(subset=list(RATE_KEY))
         .groupBy(*RATE_KEY)
-        .agg(F.percentile_approx("rate", 0.5, _SKETCH_ACCURACY).alias("median"), F.count("*").alias("n_peers"))
+        .agg(
+            F.percentile_approx(usable, 0.5, _SKETCH_ACCURACY).alias("median"),
+            F.count(usable).alias("n_peers"),
+            F.count("*").alias("n_rows"),
+        )
     )
     days = peers.join(positive_rates(staged), list(RATE_KEY), "full")
     earlier = F.collect_list(F.coalesce("rate", "median")).over(daily_series().rowsBetween(-HISTORY_DAYS, -1))
@@ -47,10 +52,12 @@ def expected_rates(published: DataFrame, staged: DataFrame) -> DataFrame:
 
     n_recent = F.array_size("recent")
     has_peers = F.col("n_peers") >= MIN_PEERS
+    recent_median = F.get("recent", F.shiftright(n_recent - 1, 1))
     return recent.where(has_peers | (n_recent > 0)).select(
         *RATE_KEY,
-        F.when(has_peers, F.col("median")).otherwise(F.get("recent", F.shiftright(n_recent - 1, 1))).alias("expected_rate"),
+        F.when(has_peers, F.col("median")).otherwise(recent_median).alias("expected_rate"),
         F.when(has_peers, "peers").otherwise("history").alias("basis"),
+        "n_rows",
     )
 
 
@@ -58,8 +65,8 @@ def _profiles(deviations: DataFrame, keys: Sequence[str], name: str) -> DataFram
     """The usual ``bias`` and ``spread`` of each group with enough deviations, as the struct ``name``."""
     low, median, high = (F.percentile_approx("deviation", [0.05, 0.5, 0.95], _SKETCH_ACCURACY)[i] for i in range(3))
     profile = F.struct(median.alias("bias"), ((high - low) / _NORMAL_WIDTH).alias("spread"))
-    known = deviations.where(F.isnotnull("deviation"))
-    return known.groupBy(*keys).agg(F.when(F.count("*") >= MIN_PROFILE_RECORDS, profile).alias(name)).dropna()
+    has_enough = F.count("deviation") >= MIN_PROFILE_RECORDS
+    return deviations.groupBy(*keys).agg(F.when(has_enough, profile).alias(name), F.count("*").alias("n_rows"))
 
 
 def _spreads_from_normal() -> Column:
@@ -76,17 +83,18 @@ def score_publications(published: DataFrame, staged: DataFrame, settings: Settin
     Scores run from 0 to 1. A record that fails a data test scores 1, and one with nothing to compare it to 0.
     """
     records = published.distinct()
-    expected = lookup_side(expected_rates(records, staged))
+    expected = join_summaries(records, expected_rates(records, staged), RATE_KEY)
     ratio = F.col("rate").cast("double") / F.col("expected_rate").cast("double")
-    compared, _ = checkpointed(records.join(expected, list(RATE_KEY), "left").withColumn("deviation", F.log(ratio)))
+    compared, _ = checkpointed(expected.withColumn("deviation", F.log(ratio)))
 
     profiled = compared
     for name, keys in (("pair_profile", [*PAIR, "basis"]), ("own_profile", [*PAIR, "basis", "provider"])):
-        profiled = profiled.join(lookup_side(_profiles(compared, keys, name)), keys, "left")
+        profiled = join_summaries(profiled, _profiles(compared, keys, name), keys)
 
-    tested = checks.with_failed_checks(profiled.withColumn("distance", _spreads_from_normal()), incoming_checks(settings))
+    measured = profiled.withColumn("distance", _spreads_from_normal())
+    tested = checks.with_failed_checks(measured, incoming_checks(settings))
     distance, failed_check = F.col("distance"), F.get("failed_checks", 0)
-    score = F.when(failed_check.isNotNull(), 1.0).otherwise(F.coalesce(distance / (distance + REVIEW_SPREADS), F.lit(0.0)))
+    score = F.coalesce(F.when(failed_check.isNotNull(), 1.0), distance / (distance + REVIEW_SPREADS), F.lit(0.0))
     reason = F.coalesce(failed_check, F.when(distance >= REVIEW_SPREADS, F.concat(F.lit("far_from_"), "basis")))
     return tested.select(
         *published.columns,
@@ -99,4 +107,5 @@ def score_publications(published: DataFrame, staged: DataFrame, settings: Settin
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every published rate for review before it reaches staging."""
-    return score_publications(read_input(spark, data_dir, PROVIDER_RATES), read_input(spark, data_dir, STAGING), settings)
+    published = read_input(spark, data_dir, PROVIDER_RATES)
+    return score_publications(published, read_input(spark, data_dir, STAGING), settings)

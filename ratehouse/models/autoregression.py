@@ -8,9 +8,9 @@ from ratehouse.schemas import PAIR, STAGING
 from ratehouse.sources.inputs import read_input
 
 
-def change_autoregression(spark: SparkSession, data_dir: str, min_examples: int = 30) -> DataFrame:
+def fit_autoregressions(staged: DataFrame, min_examples: int = 30) -> DataFrame:
     """Each pair's least-squares line of a return on the return before it, and the next rate it forecasts."""
-    changes = with_change(positive_rates(read_input(spark, data_dir, STAGING)))
+    changes = with_change(positive_rates(staged))
     returns = changes.withColumn("later", F.log1p("change"))
     examples = returns.withColumn("earlier", F.lag("later").over(daily_series())).where(F.isnotnull("earlier"))
 
@@ -26,3 +26,8 @@ def change_autoregression(spark: SparkSession, data_dir: str, min_examples: int
         (F.max_by("rate", "source_date") * F.exp(next_return)).alias("forecast_rate"),
     )
     return models.where(F.col("n_examples") >= min_examples)
+
+
+def change_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One model per staged pair, with its forecast of the next rate."""
+    return fit_autoregressions(read_input(spark, data_dir, STAGING))

@@ -41,11 +41,16 @@ def with_cluster(points: DataFrame, n_clusters: int) -> DataFrame:
     return points.withColumn("cluster_no", F.array_position(distances, F.array_min(distances)).cast("int"))
 
 
-def pair_behaviour_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 4, min_moves: int = 20) -> DataFrame:
+def cluster_pairs(staged: DataFrame, n_clusters: int = 4, min_moves: int = 20) -> DataFrame:
     """Group the pairs by the mean and the spread of their daily moves."""
     points = (
-        daily_moves(read_input(spark, data_dir, STAGING))
+        daily_moves(staged)
         .groupBy(*PAIR)
         .agg(F.avg("move").alias("mean_move"), F.stddev_samp("move").alias("sd_move"), F.count("*").alias("n_moves"))
     )
     return with_cluster(points.where(F.col("n_moves") >= min_moves).drop("n_moves"), n_clusters)
+
+
+def pair_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged pairs in four volatility classes."""
+    return cluster_pairs(read_input(spark, data_dir, STAGING))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.errors import LoadAborted
-from ratehouse.frames import union_all
+from ratehouse.frames import dimension_side, union_all
 
 
 @dataclass(frozen=True)
@@ -81,12 +81,9 @@ def expression_is_true(column: str, condition: Column | str, name: str | None =
 
 
 def references(column: str, dimension: DataFrame, key: str, name: str | None = None) -> RowCheck:
-    """The column's value is a ``key`` of the dimension.
-
-    Spark broadcasts the dimension's keys only if its size estimate allows, and shuffles otherwise.
-    """
+    """The column's value is a ``key`` of the dimension."""
     # The alias hides the dimension's other columns, one of which may share the tested column's name.
-    keys = dimension.select(F.col(key).alias("dimension_key")).alias("dimension")
+    keys = dimension_side(dimension).select(F.col(key).alias("dimension_key")).alias("dimension")
     is_listed = keys.where(F.col("dimension_key") == F.col(column).outer()).exists()
     return RowCheck(name or f"{column}_exists", column, F.isnull(column) | is_listed)
 

@@ -36,8 +36,8 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     Returns each node's leader, and the links that remain between leaders.
     """
     ends = ("one_end", "other_end")
-    lower_end = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in ends])
-    offers = links.select("graph", lower_end.alias("offer"), F.explode(F.array(*ends)).alias("node"))
+    ranked_ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in ends]
+    offers = links.select("graph", F.least(*ranked_ends).alias("offer"), F.explode(F.array(*ends)).alias("node"))
     leaders, _ = checkpointed(offers.groupBy("graph", "node").agg(F.min("offer")["node"].alias("leader")))
     for end in ends:
         links = links.join(leaders.withColumnRenamed("node", end), ["graph", end])

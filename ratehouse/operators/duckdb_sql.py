@@ -111,7 +111,8 @@ IS_LOADABLE = """(year(source_date) between 2020 and 2030
 def last_fetched(records: str) -> str:
     """The winning record of each date and pair."""
     return f"""select * from ({records})
-        qualify row_number() over (partition by {RATE_KEY} order by fetched_at desc, id desc, pos desc, rate desc) = 1"""
+        qualify row_number() over (
+            partition by {RATE_KEY} order by fetched_at desc, id desc, pos desc, rate desc) = 1"""
 
 
 def last_published(publications: str, key: str = RATE_KEY) -> str:

@@ -132,11 +132,14 @@ def insert_missing(table: Table, rows: DataFrame, extent: Extent | None = None)
     """Append one row for each key that the table lacks, leaving stored rows alone; return their number.
 
     Only the rows' ``extent`` of the table is read, so a small batch stays cheap however large the table is.
+    Both sides go through one aggregation, which unlike an anti join collapses copies before the shuffle.
     """
-    keys = list(table.spec.key)
+    keys = table.spec.key
     months, in_key_range = extent or extent_of(table, rows)
-    taken = table.read(months).where(in_key_range).select(*keys).distinct()
-    return table.append(rows.dropDuplicates(keys).join(taken, keys, "left_anti"))
+    stored = table.read(months).where(in_key_range).select(*keys, F.lit(True).alias("is_stored"))
+    values = [F.first(name).alias(name) for name in table.schema.names if name not in keys]
+    per_key = rows.unionByName(stored, allowMissingColumns=True).groupBy(*keys)
+    return table.append(per_key.agg(F.count("is_stored").alias("n_stored"), *values).where(F.col("n_stored") == 0))
 
 
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, months: Months = None) -> None:

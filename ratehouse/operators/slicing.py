@@ -45,7 +45,8 @@ class Slices:
         """Add ``slice_no``, which rises along a series, and ``is_cut``, whether the series has a cut."""
         if not self.has_cuts:
             return rows.withColumns({"slice_no": F.lit(0), "is_cut": F.lit(False)})
-        return self._locate(rows).withColumn("slice_no", F.shiftright("marks_passed", 1)).drop("marks_passed")
+        located = self._locate(rows).withColumn("slice_no", F.shiftright("marks_passed", 1))
+        return self._by_slice(located.drop("marks_passed"))
 
     def over(self, rows: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
         """``compute(rows, window)`` as if the window were over whole series, up to the planned look-back."""
@@ -54,9 +55,13 @@ class Slices:
         passed = F.col("marks_passed")
         own_slice, served_slice = F.shiftright(passed, 1), F.shiftright(passed + 1, 1)
         copies = self._locate(rows).withColumn("slice_no", F.explode(F.sequence(own_slice, served_slice)))
-        computed = compute(copies.drop("is_cut"), self.window())
+        computed = compute(self._by_slice(copies.drop("is_cut")), self.window())
         return computed.where(F.col("slice_no") == own_slice).drop("slice_no", "marks_passed")
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        """Left to itself, Spark would keep rows that are partitioned by series where they are."""
+        return rows.repartition(*self.series, "slice_no")
+
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Count by binary search how many marks sort before each row."""
         sorted_marks = self.marks.agg(F.sort_array(F.collect_list("mark"))).scalar()

@@ -1,5 +1,7 @@
 """Auditing stored tables against their declarations, which matters for files that the jobs did not write."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from ratehouse.schemas import DIM_CURRENCY, FACT, MIRROR, RAW, STAGING, TableSpe
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 AUDITED = (RAW, MIRROR, STAGING, DIM_CURRENCY, FACT)
 
 
@@ -30,6 +34,14 @@ def audit_constraints(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def constraints_hold(warehouse: Warehouse) -> bool:
+    """Log each broken constraint, and return whether there was none."""
+    broken = audit_constraints(warehouse).where(~F.col("passed")).collect()
+    for check in broken:
+        log.warning("%s: %s has %d failure(s)", check.table_name, check.check_name, check.failures)
+    return not broken
+
+
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test every not-null, key and foreign-key constraint of the stored tables."""
     return audit_constraints(Warehouse.scratch(spark, data_dir, *AUDITED, settings=settings))

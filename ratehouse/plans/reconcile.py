@@ -12,12 +12,12 @@ ROUNDING_GAP = 0.0000006
 """Half of the exact rates' last decimal, with room for floating-point error."""
 
 
-def star_wide_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def flavour_disagreements(raw: DataFrame) -> DataFrame:
     """The dates and pairs on which the exact and the floating-point build of the raw log disagree.
 
     Both builds come out of one parse and one shuffle: each record competes on both sides at once.
     """
-    candidates = payloads.records_in_both_flavours(read_input(spark, data_dir, RAW))
+    candidates = payloads.records_in_both_flavours(raw)
     winners = candidates.groupBy(*RATE_KEY).agg(
         *[
             F.max(F.when(F.isnotnull(rate), F.struct(*FETCH_ORDER, rate)))[rate].alias(rate)
@@ -34,12 +34,10 @@ def star_wide_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.withColumn("finding", finding).where(F.isnotnull("finding"))
 
 
-def staging_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_drift(staging: DataFrame, fact: DataFrame) -> DataFrame:
     """For each pair, how many rows of staging and the fact table agree, differ or lack their counterpart."""
-    staged = read_input(spark, data_dir, STAGING).select(
-        date_key("source_date").alias("date_key"), *PAIR, F.col("rate").alias("staged")
-    )
-    loaded = read_input(spark, data_dir, FACT).select(*FACT_KEY, F.col("rate").alias("loaded"))
+    staged = staging.select(date_key("source_date").alias("date_key"), *PAIR, F.col("rate").alias("staged"))
+    loaded = fact.select(*FACT_KEY, F.col("rate").alias("loaded"))
     difference = F.abs(F.col("staged") - F.col("loaded"))
     return (
         staged.join(loaded, list(FACT_KEY), "full")
@@ -53,3 +51,13 @@ def staging_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(F.when(~difference.eqNullSafe(0), F.col("date_key"))).alias("first_drift_key"),
         )
     )
+
+
+def star_wide_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the star and the wide table would serve different rates from the same raw log."""
+    return flavour_disagreements(read_input(spark, data_dir, RAW))
+
+
+def staging_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fact table has drifted from staging."""
+    return fact_drift(read_input(spark, data_dir, STAGING), read_input(spark, data_dir, FACT))

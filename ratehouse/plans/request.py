@@ -54,6 +54,28 @@ def summarise_answer(answer: DataFrame) -> AnswerSummary:
     return summary
 
 
+def catchup_windows(published: DataFrame, staging: DataFrame, settings: Settings) -> DataFrame:
+    """A fetch window per pair, counting the published days that the single watermark would never fetch."""
+    staged_until = staging.groupBy(*PAIR).agg(F.max("source_date").alias("staged_until"))
+    watermark = staged_until.agg(F.coalesce(F.max("staged_until"), F.lit(settings.backfill_date))).scalar()
+
+    day = F.col("source_date")
+    due = published.dropna().where(day <= settings.run_date)
+    days = due.select(*RATE_KEY).distinct().join(staged_until, list(PAIR), "left")
+    wanted = days.where(F.coalesce(day > F.col("staged_until"), day >= settings.backfill_date)).withColumns(
+        {
+            "from_date": F.coalesce("staged_until", F.lit(settings.backfill_date)),
+            "is_new": F.isnull("staged_until"),
+            "left_behind": day < watermark,
+        }
+    )
+    return wanted.groupBy(*PAIR, "from_date", "is_new").agg(
+        F.max(day).alias("last_date"),
+        F.count("*").cast("int").alias("n_days"),
+        F.count_if("left_behind").cast("int").alias("n_days_left_behind"),
+    )
+
+
 def request_window_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The publications that the daily request selects, from staging's watermark to the run date."""
     first_day = date_watermark(read_input(spark, data_dir, STAGING), settings)
@@ -75,23 +97,6 @@ def load_watermarks(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def pair_catchup_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A fetch window per pair, counting the published days that the single watermark would never fetch."""
-    staging = read_input(spark, data_dir, STAGING)
-    staged_until = staging.groupBy(*PAIR).agg(F.max("source_date").alias("staged_until"))
-    watermark = staged_until.agg(F.coalesce(F.max("staged_until"), F.lit(settings.backfill_date))).scalar()
-
-    day = F.col("source_date")
-    published = read_input(spark, data_dir, PROVIDER_RATES).dropna().where(day <= settings.run_date)
-    days = published.select(*RATE_KEY).distinct().join(staged_until, list(PAIR), "left")
-    wanted = days.where(F.coalesce(day > F.col("staged_until"), day >= settings.backfill_date)).withColumns(
-        {
-            "from_date": F.coalesce("staged_until", F.lit(settings.backfill_date)),
-            "is_new": F.isnull("staged_until"),
-            "left_behind": day < watermark,
-        }
-    )
-    return wanted.groupBy(*PAIR, "from_date", "is_new").agg(
-        F.max(day).alias("last_date"),
-        F.count("*").cast("int").alias("n_days"),
-        F.count_if("left_behind").cast("int").alias("n_days_left_behind"),
-    )
+    """What each pair has to fetch for staging to catch up with the providers."""
+    published = read_input(spark, data_dir, PROVIDER_RATES)
+    return catchup_windows(published, read_input(spark, data_dir, STAGING), settings)

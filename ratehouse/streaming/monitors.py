@@ -1,6 +1,6 @@
 """Watching the stream of published rates: daily test failures and corrections.
 
-Both monitors first add the batch's unseen records to a ledger, then recompute their results for the months
+Both monitors first add the batch's unseen records to a ledger, then recompute their results for the period
 that the batch touches. Either step can be repeated. Unlike Spark's streaming deduplication, this collapses
 copies before the shuffle, and reads only the ids near the batch's rather than keeping every id in state.
 """
@@ -8,6 +8,7 @@ copies before the shuffle, and reads only the ids near the batch's rather than k
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from ratehouse.frames import lookup_side
 from ratehouse.functions.dates import utc_day
 from ratehouse.operators import checks
 from ratehouse.operators.merge import extent_of, insert_missing, replace_groups, upsert
@@ -28,8 +29,6 @@ from ratehouse.sources.inputs import read_input
 from ratehouse.streaming.runner import StreamJob
 from ratehouse.warehouse import Warehouse
 
-_PROVIDER_RATE = ("provider", *RATE_KEY)
-
 
 def flag_records(published: DataFrame, currencies: DataFrame) -> DataFrame:
     """Each record's provider, its UTC day of publication, and which of the four tests it fails."""
@@ -62,27 +61,26 @@ def count_failures(warehouse: Warehouse, published: DataFrame) -> None:
     upsert(warehouse[QUALITY_COUNTS], counts)
 
 
-def find_corrections(records: DataFrame, rates: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """The distinct records that changed one of ``rates``, each of which is a provider, date and pair."""
+def find_corrections(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """The distinct records whose rate differs from the provider's previous one for that date and pair."""
 
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({f"prev_{name}": F.lag(name).over(window) for name in ("record_id", "rate")})
 
-    slices = plan_slices(records, _PROVIDER_RATE, PUBLICATION_ORDER, lookback=1, slice_rows=slice_rows)
-    histories = records.join(rates, list(_PROVIDER_RATE), "left_semi")
-    return slices.over(histories, with_previous).where(F.col("rate") != F.col("prev_rate"))
+    slices = plan_slices(records, ("provider", *RATE_KEY), PUBLICATION_ORDER, lookback=1, slice_rows=slice_rows)
+    return slices.over(records, with_previous).where(F.col("rate") != F.col("prev_rate"))
 
 
 def track_corrections(warehouse: Warehouse, published: DataFrame) -> None:
-    """Redo the corrections of every rate in a batch, since a late record can add, alter or withdraw one."""
+    """Redo the corrections of every date in a batch, since a late record can add, alter or withdraw one."""
     ledger = warehouse[PUBLICATIONS]
     complete = published.dropna()
     extent = extent_of(ledger, complete)
     insert_missing(ledger, complete, extent)
 
-    touched = complete.select(*_PROVIDER_RATE).distinct()
-    corrections = find_corrections(ledger.read(extent.months), touched)
-    replace_groups(warehouse[CORRECTIONS], touched, corrections, extent.months)
+    days = lookup_side(complete.select("source_date").distinct())
+    records = ledger.read(extent.months).join(days, "source_date", "left_semi")
+    replace_groups(warehouse[CORRECTIONS], days, find_corrections(records), extent.months)
 
 
 QUALITY_WINDOWS = StreamJob("quality_windows", count_failures)

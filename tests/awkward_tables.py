@@ -86,7 +86,7 @@ def _staged(rng: random.Random) -> dict[tuple[date, str, str], Decimal]:
     rates |= {(day, "USD", "GBP"): rate for day, rate in zip(days[20:], extremes)}
     chain = ["K7Q", "AAA", "BBB", "CCC"]
     rates |= {(days[3], later, earlier): Decimal("2.5") for earlier, later in zip(chain, chain[1:])}
-    rates |= {(days[3], "XXX", "YYY"): Decimal(3), (days[3], "ZZZ", "ZZZ"): Decimal(1), (days[3], "USD", "USD"): Decimal(1)}
+    rates |= {(days[3], "XXX", "YYY"): Decimal(3)} | {(days[3], code, code): Decimal(1) for code in ("ZZZ", "USD")}
     return rates | {(date(999, 6, 1), "USD", "EUR"): Decimal(2), (date(2021, 1, 1), "USD", "THB"): Decimal(2)}
 
 
@@ -135,6 +135,7 @@ def write_awkward_tables(folder: Path) -> str:
         for (day, base, target), rate in staged.items()
         if day < date(2024, 2, 8)
     ]
+    facts += [(key, "USD", "THB", SMALLEST, LOADED) for key in (20240230, 20301231, 20310101, -1)]
     times = [None, datetime(1, 1, 1), datetime(2024, 1, 6, 23, 59, 59, 999_999), datetime(2030, 1, 1)]
     return write_tables(
         folder,
@@ -144,7 +145,7 @@ def write_awkward_tables(folder: Path) -> str:
         export_lines=_export_lines(),
         provider_rates=_published(rng),
         stg_exchange_rate=[(*key, rate, LOADED) for key, rate in staged.items()],
-        fact_exchange_rate=facts + [(key, "USD", "THB", SMALLEST, LOADED) for key in (20240230, 20301231, 20310101, -1)],
+        fact_exchange_rate=facts,
         dim_currency=[(code, "Same, 'name'") for code in ("USD", "THB", "EUR", "JPY", "GBP", "K7Q", "US ", "sgd")],
         events=[(1, time, value) for time in times for value in (None, 2.5, 2.5, float("inf"), float("nan"))],
     )

@@ -44,7 +44,8 @@ def _comparable(table: pa.Table) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles have a tolerance."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]

@@ -22,11 +22,13 @@ from ratehouse.session import build_session
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.drop_folder import read_drop_folder
 from ratehouse.sources.ndjson import read_lines
-from ratehouse.streaming.loads import LANDING
+from ratehouse.streaming.loads import LANDING, MIRRORING, STAGING_LATEST
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FOLLOWERS = {"staging": STAGING_LATEST, "mirror": MIRRORING}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratehouse", description="Run the exchange-rate warehouse's jobs.")
@@ -52,7 +54,10 @@ def _parser() -> argparse.ArgumentParser:
 
     land = job("land", "land a drop folder's new files as a stream")
     land.add_argument("inbox")
-    land.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    follow = job("follow", "stream the raw log's new batches into incremental staging or the mirror")
+    follow.add_argument("target", choices=_FOLLOWERS)
+    for command in (land, follow):
+        command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
     job("stage", "merge only the new raw batches into incremental staging")
     sync = job("sync", "copy new raw rows to the mirror")
@@ -89,6 +94,8 @@ def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
         case "land":
             arriving = read_drop_folder(spark, args.inbox, source, streaming=True)
             LANDING.start(warehouse, arriving, args.every).awaitTermination()
+        case "follow":
+            _FOLLOWERS[args.target].follow(warehouse, warehouse[RAW], args.every).awaitTermination()
         case "stage":
             stage_new_batches(warehouse, warehouse[RAW].read())
         case "sync":

@@ -12,8 +12,8 @@ from ratehouse.session import shared_folder
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 10 << 20
-# A Parquet row group, which one task reads whole, can be this large. An input with less per core may leave some idle.
-_ROW_GROUP_BYTES = 128 << 20
+# Spark cuts files into splits of at least 4 MB, so less than this leaves most cores idle.
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -54,7 +54,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work per row. A large one is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 @contextmanager

@@ -52,7 +52,7 @@ def is_json(text: Column) -> Column:
 
 def array_length(text: Column) -> Column:
     """The number of elements of a JSON array; null for any other text."""
-    return F.array_size(json_value(text, "array<boolean>"))
+    return F.when(is_json(text), F.json_array_length(text))
 
 
 def document_kind(text: Column) -> Column:

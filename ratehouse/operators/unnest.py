@@ -21,8 +21,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # In comma-separated lists: a code that may not have been a string, and a rate that may lie on a rounding half.
 _DOUBTFUL_CODE = r',(?:[-\d{\["]|true|false)'
 _DOUBTFUL_RATE = r"\.\d{6}5,|5(?:\.0)?E-"
-# A rate with more digits than a double keeps.
-_LONG_RATE = rf'"rate"\s*:\s*(?=-?[\d.]{{16}})({JSON_NUMBER})'
+# A number, and a rate, that may have more digits than a double keeps.
+_LONG_NUMBER = r"[\d.]{16}"
+_LONG_RATE = rf'"rate"\s*:\s*(?=-?{_LONG_NUMBER})({JSON_NUMBER})'
 
 
 def unnest(raw: DataFrame, with_content: bool = False) -> DataFrame:
@@ -71,7 +72,7 @@ def _with_quick_fields(raw: DataFrame) -> DataFrame:
         F.isnull("read.error")
         & (closing["rate"] == F.array(seal))
         & ~F.concat_ws(",", F.lit(""), fields["base"], fields["quote"]).rlike(_DOUBTFUL_CODE)
-        & ~F.concat_ws(",", fields["rate"], F.lit("")).rlike(_DOUBTFUL_RATE)
+        & ~(F.concat_ws(",", fields["rate"], F.lit("")).rlike(_DOUBTFUL_RATE) & F.col("payload").rlike(_LONG_NUMBER))
     )
     return parsed.withColumn("quick", F.when(is_sound, fields)).drop("read")
 

@@ -115,6 +115,7 @@ def ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the unsynced raw rows, and return the written lines as read back and numbered."""
     warehouse = Warehouse.scratch(spark, data_dir, RAW, MIRROR)
     export_unsynced(warehouse)
+    # Elements are only counted, so they are read as the cheapest type, whatever they hold.
     shape = "struct<id:bigint, fetched_at:string, source:string, payload:array<boolean>>"
     line = json_value(F.col("line_text"), shape)
     lines = bind(for_json_parsing(warehouse[EXPORT].read()), line=line).select(

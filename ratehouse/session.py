@@ -29,11 +29,19 @@ _SESSION_DEFAULTS = {
 }
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Apply the library's tuning to a session, wherever its owner has not chosen otherwise."""
-    for name, value in _TUNING.items():
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply the library's tuning to a session, wherever its owner has not chosen otherwise."""
+    _set_if_unset(spark, _TUNING)
     return spark
 
 
@@ -42,7 +50,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("ratehouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    if _is_local(spark):
+        _set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return tuned(spark)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ratehouse-")
     if context.getCheckpointDir() is None:

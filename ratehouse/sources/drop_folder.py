@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def read_drop_folder(spark: SparkSession, path: str, source: str, streaming: bool = False) -> DataFrame:
     """The files as inbox rows: ``file_name``, ``received_at`` (the file's time), ``source`` and ``body``."""
-    reader = spark.readStream if streaming else spark.read
+    # By default a stream would pass over files that are a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
     return reader.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),

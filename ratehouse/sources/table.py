@@ -26,6 +26,7 @@ from ratehouse.sources.files import Folder
 Months = Collection[int] | None
 """Months as yyyymm, or None for the whole table."""
 
+_COMMITS = "commits"
 _MONTH = "month_key"
 # Dates beyond these months are filed with them, so that mistyped years cannot open thousands of folders.
 _FIRST_MONTH, _LAST_MONTH = 199912, 205001
@@ -51,7 +52,7 @@ class Snapshot:
 
 
 def _commit_name(version: int) -> str:
-    return f"commits/{version:012d}.json"
+    return f"{_COMMITS}/{version:012d}.json"
 
 
 class Table:
@@ -86,9 +87,7 @@ class Table:
             else:
                 step //= 2
         if version > self._seen.version:
-            state = json.loads(self.folder.read_text(_commit_name(version)))
-            segments = tuple(Segment(*segment) for segment in state["segments"])
-            self._seen = Snapshot(version, segments, state["properties"])
+            self._seen = self._snapshot_at(version)
         return self._seen
 
     def exists(self) -> bool:
@@ -99,6 +98,16 @@ class Table:
         """The current rows. With ``months``, folders that cannot hold rows of those months are skipped."""
         return self.scan([segment for segment in self.snapshot().segments if segment.overlaps(months)])
 
+    def rows_added(self, first_version: int, last_version: int) -> DataFrame:
+        """The rows that a run of commits appended. After a compaction these include earlier rows again."""
+        earlier = set(self._snapshot_at(first_version - 1).segments)
+        return self.scan([segment for segment in self._snapshot_at(last_version).segments if segment not in earlier])
+
+    def commit_stream(self) -> DataFrame:
+        """A stream of the ``version`` of each commit."""
+        reader = self.spark.readStream.schema("version bigint")
+        return reader.json(self.folder.locate(_COMMITS), pathGlobFilter="*.json")
+
     def scan(self, segments: Sequence[Segment], notes: Sequence[str] = ()) -> DataFrame:
         """The rows of some segments, with any ``notes`` that were written beside the declared columns."""
         schema = StructType([*self.schema, *[StructField(name, StringType()) for name in notes]])
@@ -169,6 +178,12 @@ class Table:
         names = [name for name in self.folder.names(path) if name.startswith(_MONTH)]
         return [Segment(f"{path}/{name}", int(name.partition("=")[2])) for name in names]
 
+    def _snapshot_at(self, version: int) -> Snapshot:
+        if version == 0:
+            return Snapshot()
+        state = json.loads(self.folder.read_text(_commit_name(version)))
+        return Snapshot(version, tuple(Segment(*segment) for segment in state["segments"]), state["properties"])
+
     def _commit(self, snapshot: Snapshot) -> None:
         for veto in self.before_commit:
             veto()

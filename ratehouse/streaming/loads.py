@@ -16,7 +16,6 @@ from ratehouse.schemas import (
     RAW_COLUMNS,
     WIDE_COLUMNS,
 )
-from ratehouse.sources.inputs import read_input
 from ratehouse.streaming.runner import StreamJob
 from ratehouse.warehouse import Warehouse
 
@@ -42,7 +41,7 @@ WIDE_METRICS = StreamJob("wide_metrics", lambda warehouse, batch: refresh_wide(w
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox into an empty raw log, and return the log."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    LANDING.replay(warehouse, read_input(spark, data_dir, INBOX))
+    LANDING.replay(warehouse, data_dir, INBOX)
     return with_element_counts(warehouse[RAW].read().select("file_name", *RAW_COLUMNS))
 
 
@@ -50,20 +49,20 @@ def stream_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into the mirror, and return the rows that this added."""
     warehouse = Warehouse.scratch(spark, data_dir, MIRROR)
     mirror = warehouse[MIRROR]
-    before = mirror.snapshot().segments
-    MIRRORING.replay(warehouse, read_input(spark, data_dir, RAW).select(*RAW_COLUMNS))
-    return mirror.scan([segment for segment in mirror.snapshot().segments if segment not in before])
+    version_before = mirror.snapshot().version
+    MIRRORING.replay(warehouse, data_dir, RAW)
+    return mirror.rows_added(version_before + 1, mirror.snapshot().version)
 
 
 def stream_staging_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into an empty staging table, and return the table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    STAGING_LATEST.replay(warehouse, read_input(spark, data_dir, RAW))
+    STAGING_LATEST.replay(warehouse, data_dir, RAW)
     return warehouse[INCREMENTAL_STAGING].read().drop("response_id")
 
 
 def stream_wide_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the published rates into an empty wide table, and return the table."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    WIDE_METRICS.replay(warehouse, read_input(spark, data_dir, PROVIDER_RATES))
+    WIDE_METRICS.replay(warehouse, data_dir, PROVIDER_RATES)
     return warehouse[LIVE_WIDE].read().select(*WIDE_COLUMNS)

@@ -25,7 +25,6 @@ from ratehouse.schemas import (
     QUALITY_LEDGER,
     RATE_KEY,
 )
-from ratehouse.sources.inputs import read_input
 from ratehouse.streaming.runner import StreamJob
 from ratehouse.warehouse import Warehouse
 
@@ -93,12 +92,12 @@ RATE_CORRECTIONS = StreamJob("rate_corrections", track_corrections)
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the published rates through the quality monitor, and return its counts."""
     warehouse = Warehouse.scratch(spark, data_dir, DIM_CURRENCY)
-    QUALITY_WINDOWS.replay(warehouse, read_input(spark, data_dir, PROVIDER_RATES))
+    QUALITY_WINDOWS.replay(warehouse, data_dir, PROVIDER_RATES)
     return warehouse[QUALITY_COUNTS].read()
 
 
 def stream_rate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the published rates through the correction monitor, and return its list."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    RATE_CORRECTIONS.replay(warehouse, read_input(spark, data_dir, PROVIDER_RATES))
+    RATE_CORRECTIONS.replay(warehouse, data_dir, PROVIDER_RATES)
     return warehouse[CORRECTIONS].read()

@@ -1,4 +1,4 @@
-"""Running a load once per micro-batch, and replaying a stored table through such a stream."""
+"""Running a load once per micro-batch: of any stream, of a table's commits, or of a stored table replayed."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratehouse.schemas import TableSpec
 from ratehouse.session import work_folder
 from ratehouse.sources.files import Folder
+from ratehouse.sources.inputs import input_segments, read_input
+from ratehouse.sources.table import Table
 from ratehouse.warehouse import Warehouse
 
 
@@ -37,11 +40,34 @@ class StreamJob:
         """Process what has arrived, then stop."""
         self.start(warehouse, stream).awaitTermination()
 
-    def replay(self, warehouse: Warehouse, rows: DataFrame, n_deliveries: int = 3) -> None:
-        """Feed stored rows to a job that has not run on this warehouse yet.
+    def follow(self, warehouse: Warehouse, source: Table, interval: str | None = None) -> StreamingQuery:
+        """Run on whatever is appended to a table, as by another job's stream.
 
-        The rows are dealt at random into deliveries of files. The job is started for each and stopped after it.
+        The query watches the table's commits rather than its data files, so it never sees an aborted write.
         """
+
+        def apply_commits(target: Warehouse, commits: DataFrame) -> None:
+            self.apply_batch(target, source.rows_added(*commits.agg(F.min("version"), F.max("version")).first()))
+
+        follower = StreamJob(f"{self.name}_of_{source.spec.name}", apply_commits)
+        return follower.start(warehouse, source.commit_stream(), interval)
+
+    def replay(self, warehouse: Warehouse, data_dir: str, spec: TableSpec, n_batches: int = 3) -> None:
+        """Stream an input table, in about ``n_batches``, to a job that has not run on this warehouse yet.
+
+        A folder of enough files is streamed where it lies.
+        """
+        spark = warehouse.spark
+        rows, segments = read_input(spark, data_dir, spec), input_segments(spark, data_dir, spec)
+        files_per_batch = len(rows.inputFiles()) // n_batches
+        if files_per_batch and len(segments) == 1:
+            reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+            self.drain(warehouse, reader.parquet(segments[0].path))
+        else:
+            self._deliver(warehouse, rows, n_batches)
+
+    def _deliver(self, warehouse: Warehouse, rows: DataFrame, n_deliveries: int) -> None:
+        """Deal rows at random into deliveries of files. The job is started for each and stopped after it."""
         spark = warehouse.spark
         folder = Folder(spark, work_folder(spark, f"replay-{self.name}"))
         dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))

@@ -85,6 +85,14 @@ def test_random_payloads_are_read_as_python_reads_them(spark):
     assert {(n, pos): reason or tuple(record) for n, pos, reason, *record in rows} == expected
 
 
+def test_rates_on_a_rounding_half_round_away_from_zero(spark):
+    rng = random.Random(12)
+    halves = [Decimal(rng.randrange(-(10**digits), 10**digits) * 10 + 5).scaleb(-7) for digits in [*range(12)] * 1000]
+    elements = payloads.exact_elements(batches([(1, 1, payload(*[element(str(half)) for half in halves]))]))
+    rounded = [half.quantize(Decimal("0.000001"), ROUND_HALF_UP) for half in halves]
+    assert values(elements, "pos", "rate") == list(enumerate(rounded))
+
+
 def test_the_latest_fetch_wins_then_the_highest_id_then_the_last_position(spark):
     first, second, third, fourth = (f'"{day(n)}"' for n in (1, 2, 3, 4))
     raw = batches(

@@ -1,15 +1,17 @@
 """Streams: late rows, redeliveries, and batches that are handed over again after a failure."""
 
 import json
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratehouse.plans import duckdb_sql as plans_sql
 from ratehouse.plans.drills import stopping_at
-from ratehouse.schemas import CORRECTIONS, INCREMENTAL_STAGING, LIVE_WIDE, QUALITY_COUNTS, RAW
+from ratehouse.schemas import CORRECTIONS, INCREMENTAL_STAGING, LIVE_WIDE, MIRROR, QUALITY_COUNTS, RAW
 from ratehouse.sources.drop_folder import read_drop_folder
-from ratehouse.streaming.loads import LANDING, STAGING_LATEST, WIDE_METRICS, stream_land_responses
+from ratehouse.streaming.loads import LANDING, MIRRORING, STAGING_LATEST, WIDE_METRICS, stream_land_responses
 from ratehouse.streaming.monitors import QUALITY_WINDOWS, RATE_CORRECTIONS
 from tests.awkward_tables import at, element, payload
 from tests.compare import assert_matches_sql
@@ -28,7 +30,7 @@ def test_the_stream_lands_the_same_files_as_the_batch_load(spark, data_dir):
     assert ids == [(n + 1,) for n in range(len(ids))]
 
 
-def test_a_crash_between_commit_and_checkpoint_lands_no_file_twice(spark, warehouse, tmp_path):
+def test_after_a_crash_no_file_lands_twice_and_an_old_one_still_lands(spark, warehouse, tmp_path):
     folder = tmp_path / "answers"
     folder.mkdir()
     arriving = read_drop_folder(spark, str(folder), "service", streaming=True)
@@ -38,12 +40,36 @@ def test_a_crash_between_commit_and_checkpoint_lands_no_file_twice(spark, wareho
     with pytest.raises(StreamingQueryException), stopping_at(warehouse[RAW].after_commit):
         LANDING.drain(warehouse, arriving)
     (folder / "a.json").write_text("[3]")
+    os.utime(folder / "a.json", (at(1).timestamp(),) * 2)
     LANDING.drain(warehouse, arriving)
 
     landed = values(warehouse[RAW].read(), "id", "file_name", "payload")
     assert landed == [(1, "z.json", first_body), (2, "a.json", "[3]")]
 
 
+def test_a_follower_sees_each_committed_batch_once_and_no_aborted_one(warehouse):
+    raw = warehouse[RAW]
+    raw.append(batches([(5, 1, "[]")]))
+    MIRRORING.follow(warehouse, raw).awaitTermination()
+
+    with stopping_at(raw.before_commit):
+        raw.append(batches([(6, 1, "[]")]))
+    raw.append(batches([(2, 1, "[]")]))
+    raw.compact()
+    MIRRORING.follow(warehouse, raw).awaitTermination()
+    assert values(warehouse[MIRROR].read(), "id") == [(2,), (5,)]
+
+
+def test_a_table_of_many_files_is_replayed_file_by_file(warehouse, tmp_path):
+    folder = tmp_path / "api_response.parquet"
+    folder.mkdir()
+    for n in range(4):
+        pq.write_table(batches([(n, 1, "[]")]).toArrow(), folder / f"{n}.parquet")
+    MIRRORING.replay(warehouse, str(tmp_path), RAW)
+    assert warehouse[MIRROR].snapshot().version == 4
+    assert values(warehouse[MIRROR].read(), "id") == [(n,) for n in range(4)]
+
+
 def test_neither_a_late_nor_a_replayed_batch_replaces_a_newer_rate(warehouse):
     first, revision = batches([(1, 5, payload(element("1")))]), batches([(2, 6, payload(element("2")))])
     late = batches([(3, 4, payload(element("3"))), (4, 9, payload(element("null")))])

@@ -5,29 +5,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.frames import broadcast_if_small, checkpointed
+from ratehouse.frames import checkpointed, lookup_side
 
 TASK_LINKS = 1_000_000
+_BUNDLE_LINKS = 25_000
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS, seed: int = 0) -> DataFrame:
     """Label the nodes of undirected ``graph, one_end, other_end`` links: ``graph, node, component``.
 
-    A component is named after one of its nodes. Graphs of up to ``task_links`` links are solved one per task.
+    A component is named after one of its nodes. A graph of up to ``task_links`` links is solved within a task.
     Larger ones are first contracted across the cluster, by a constant factor each time, until they fit.
     """
     sizes = links.groupBy("graph").count()
-    large, n_large = checkpointed(sizes.where(F.col("count") > task_links).select("graph"))
-    if not n_large:
-        return _solve_each_graph(links)
+    n_links, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_bundles = n_links // _BUNDLE_LINKS + 1
+    if largest <= task_links:
+        return _solve_in_bundles(links, n_bundles)
 
-    large = broadcast_if_small(large, n_large)
+    large = lookup_side(sizes.where(F.col("count") > task_links).select("graph"))
     leaders, contracted = _contract(links.join(large, "graph", "left_semi"), seed)
     labelled = connected_components(contracted, task_links, seed + 1).withColumnRenamed("node", "leader")
     expanded = leaders.join(labelled, ["graph", "leader"], "left").select(
         "graph", "node", F.coalesce("component", "leader").alias("component")
     )
-    return _solve_each_graph(links.join(large, "graph", "left_anti")).unionByName(expanded)
+    return _solve_in_bundles(links.join(large, "graph", "left_anti"), n_bundles).unionByName(expanded)
 
 
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -48,20 +50,28 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return leaders, checkpointed(remaining.distinct())[0]
 
 
-def _solve_each_graph(links: DataFrame) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
+def _solve_in_bundles(links: DataFrame, n_bundles: int) -> DataFrame:
+    """Solve several whole graphs per call, since a call costs more than a small graph does."""
+
+    def solve(bundle: pa.Table) -> pa.Table:
         """Hook every root onto the lowest root next to it and flatten the trees, until no link spans two."""
-        ends = pa.concat_arrays(graph["one_end"].chunks + graph["other_end"].chunks).dictionary_encode()
-        nodes = ends.dictionary
-        one, other = np.split(ends.indices.to_numpy(), 2)
+        graphs = pa.concat_arrays(bundle["graph"].chunks * 2).dictionary_encode()
+        ends = pa.concat_arrays(bundle["one_end"].chunks + bundle["other_end"].chunks).dictionary_encode()
+        names = ends.dictionary
+        graph_and_name = graphs.indices.to_numpy().astype("int64") * len(names) + ends.indices.to_numpy()
+        nodes, node_of_end = np.unique(graph_and_name, return_inverse=True)
+
+        one, other = np.split(node_of_end, 2)
         root = np.arange(len(nodes))
         while not np.array_equal(root[one], root[other]):
             np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
             while not np.array_equal(root, root[root]):
                 root = root[root]
-        name = pa.repeat(graph["graph"][0], len(nodes))
-        return pa.table({"graph": name, "node": nodes, "component": nodes.take(root)})
+
+        graph_no, name_no = np.divmod(nodes, len(names))
+        node = names.take(name_no)
+        return pa.table({"graph": graphs.dictionary.take(graph_no), "node": node, "component": node.take(root)})
 
     graph_type, node_type = (links.schema[name].dataType.simpleString() for name in ("graph", "one_end"))
     schema = f"graph {graph_type}, node {node_type}, component {node_type}"
-    return links.groupBy("graph").applyInArrow(solve, schema)
+    return links.groupBy(F.pmod(F.xxhash64("graph"), F.lit(n_bundles))).applyInArrow(solve, schema)

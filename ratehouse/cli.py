@@ -6,14 +6,16 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from ratehouse.errors import LoadAborted
 from ratehouse.plans.bootstrap import bootstrap
 from ratehouse.plans.constraints import constraints_hold
-from ratehouse.plans.daily import file_feed, provider_feed, run_daily
+from ratehouse.plans.daily import Feed, file_feed, provider_feed, run_daily
 from ratehouse.plans.imports import load_files
+from ratehouse.plans.incremental import run_incremental
 from ratehouse.plans.mirror import repair_mirror, sync_mirror
 from ratehouse.plans.staging import stage_new_batches
 from ratehouse.plans.wide import Gate, build_and_test, build_wide
@@ -50,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     feed = daily.add_mutually_exclusive_group(required=True)
     feed.add_argument("--inbox", help="a folder of fetched JSON answers")
     feed.add_argument("--published", help="a Parquet table of published rates to request from")
-    daily.add_argument("--strict", action="store_true", help="abort on bad rows instead of quarantining them")
+    mode = daily.add_mutually_exclusive_group()
+    mode.add_argument("--strict", action="store_true", help="abort on bad rows instead of quarantining them")
+    mode.add_argument("--incremental", action="store_true", help="load only the new batches, not the whole log")
 
     land = job("land", "land a drop folder's new files as a stream")
     land.add_argument("inbox")
@@ -79,6 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _feed(warehouse: Warehouse, args: argparse.Namespace) -> Feed:
+    if args.inbox:
+        return file_feed(read_drop_folder(warehouse.spark, args.inbox, warehouse.settings.provider))
+    return provider_feed(warehouse.spark.read.schema(PROVIDER_RATES.columns).parquet(args.published))
+
+
 def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Run one warehouse command; False means that it finished but found bad data."""
     spark, source = warehouse.spark, warehouse.settings.provider
@@ -86,11 +96,9 @@ def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
         case "bootstrap":
             bootstrap(warehouse)
         case "daily":
-            if args.inbox:
-                feed = file_feed(read_drop_folder(spark, args.inbox, source))
-            else:
-                feed = provider_feed(spark.read.schema(PROVIDER_RATES.columns).parquet(args.published))
-            log.info("%s", run_daily(warehouse, feed, strict=args.strict))
+            feed = _feed(warehouse, args)
+            run = run_incremental if args.incremental else partial(run_daily, strict=args.strict)
+            log.info("%s", run(warehouse, feed))
         case "land":
             arriving = read_drop_folder(spark, args.inbox, source, streaming=True)
             LANDING.start(warehouse, arriving, args.every).awaitTermination()

@@ -100,8 +100,10 @@ def months_in_reach(stored: DataFrame, changes: DataFrame, month: Column) -> tup
         n_between = n_through - n_stored - F.max(F.when(changed, n_through)).over(months)
         return F.when(n_between < REACH, F.col("month"))
 
-    near = counted.select(*map(soon_after_change, (F.asc("month"), F.desc("month")))).toDF("altered", "leading_up")
-    altered, leading_up = near.agg(*map(F.collect_set, near.columns)).first()
+    near = counted.select(
+        soon_after_change(F.asc("month")).alias("altered"), soon_after_change(F.desc("month")).alias("leading_up")
+    )
+    altered, leading_up = near.agg(F.collect_set("altered"), F.collect_set("leading_up")).first()
     return set(altered), {*altered, *leading_up}
 
 

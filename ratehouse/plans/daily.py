@@ -54,13 +54,19 @@ def provider_feed(published: DataFrame) -> Feed:
     return land
 
 
+def starting_date(warehouse: Warehouse) -> date:
+    """Read and log the date watermark, from which a run requests its rates."""
+    watermark = date_watermark(warehouse[STAGING].read_last_month(), warehouse.settings)
+    log.info("the date watermark is %s", watermark)
+    return watermark
+
+
 def run_daily(
     warehouse: Warehouse, feed: Feed, run_time: datetime | None = None, strict: bool = False
 ) -> DailyReport:
     """Run all four steps, the later ones even if nothing was landed. A failed step raises and ends the run."""
     run_time = run_time or datetime.now(UTC)
-    watermark = date_watermark(warehouse[STAGING].read(), warehouse.settings)
-    log.info("the date watermark is %s", watermark)
+    watermark = starting_date(warehouse)
     return DailyReport(
         date_watermark=watermark,
         landed=feed(warehouse, watermark, run_time),

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import cached
+from ratehouse.frames import cached, lookup_side
 from ratehouse.functions.json_text import array_length, for_json_parsing, is_json
 from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import insert_missing
@@ -26,10 +26,8 @@ def land_files(warehouse: Warehouse, inbox: DataFrame) -> int:
     Ids continue the log in order of ``received_at``, then ``file_name``. Empty arrays are skipped and other
     bodies quarantined. The log remembers file names, so a file that comes again does not land again.
     """
-    raw = warehouse[RAW]
-    landed = raw.read().select("file_name").dropna()
-    fresh = inbox.distinct().join(landed, "file_name", "left_anti")
     body = F.col("body")
+    fresh = _not_landed(inbox, warehouse[RAW].read())
     with cached(for_json_parsing(fresh).withColumn("n_elements", array_length(body))) as files:
         reason = F.when(body.isNull(), "no_body").when(is_json(body), "not_array").otherwise("not_json")
         insert_missing(warehouse[REJECTED_BODIES], files.where(F.isnull("n_elements")).withColumn("reason", reason))
@@ -37,9 +35,7 @@ def land_files(warehouse: Warehouse, inbox: DataFrame) -> int:
         batches = files.where(F.col("n_elements") > 0).select(
             "file_name", F.col("received_at").alias("fetched_at"), "source", body.alias("payload")
         )
-        n_landed = raw.append(number_rows(batches, ["fetched_at", "file_name"], "id", _next_id(warehouse)))
-    log.info("%s: landed %d file(s)", RAW.name, n_landed)
-    return n_landed
+        return _append_batches(warehouse, number_rows(batches, ["fetched_at", "file_name"], "batch_no", first=0))
 
 
 def land_records(
@@ -57,21 +53,35 @@ def land_records(
         F.col("target_currency").alias("quote"),
         "rate",
     )
-    batch_id = F.call_function("div", F.col("record_no"), F.lit(payload_records)) + _next_id(warehouse)
+    batch_no = F.call_function("div", F.col("record_no"), F.lit(payload_records))
     in_order = F.sort_array(F.collect_list(F.struct("record_no", element.alias("element"))))
-    batches = numbered.groupBy(batch_id.alias("id")).agg(
+    batches = numbered.groupBy(batch_no.alias("batch_no")).agg(
         F.lit(fetched_at).alias("fetched_at"),
         F.lit(warehouse.settings.provider).alias("source"),
         F.to_json(in_order["element"], {"ignoreNullFields": "false"}).alias("payload"),
         F.lit(None).alias("file_name"),
     )
-    n_landed = warehouse[RAW].append(batches)
-    log.info("%s: landed %d batch(es)", RAW.name, n_landed)
-    return n_landed
+    return _append_batches(warehouse, batches)
+
+
+def _not_landed(inbox: DataFrame, raw: DataFrame) -> DataFrame:
+    """One row per file that the log lacks. The log's names are narrowed to the inbox's before any shuffle."""
+    offered = lookup_side(inbox.select("file_name").distinct())
+    landed = raw.select("file_name").join(offered, "file_name", "left_semi")
+    return inbox.dropDuplicates(["file_name"]).join(landed, "file_name", "left_anti")
 
 
-def _next_id(warehouse: Warehouse) -> int:
-    return high_watermark(warehouse[RAW].read(), "id", 0) + 1
+def _append_batches(warehouse: Warehouse, batches: DataFrame) -> int:
+    """Append batches whose ``batch_no`` counts from 0, with ids that continue the log.
+
+    The last id is read inside the transaction, which fails if another writer takes ids in the meantime.
+    """
+    raw = warehouse[RAW]
+    with raw.transaction() as change:
+        first_id = high_watermark(raw.read(), "id", 0) + 1
+        n_landed = change.write(batches.withColumn("id", F.col("batch_no") + first_id))["n_rows"]
+    log.info("%s: landed %d batch(es)", RAW.name, n_landed)
+    return n_landed
 
 
 def with_element_counts(batches: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def foreign_keys(warehouse: Warehouse) -> list[checks.RowCheck]:
     ]
 
 
-def staged_rates(warehouse: Warehouse) -> DataFrame:
-    """The staged rates with their ``date_key``."""
-    return warehouse[STAGING].read().select(*RATE_KEY, "rate", date_key("source_date").alias("date_key"))
+def with_date_key(rates: DataFrame) -> DataFrame:
+    """The date, pair and rate of each row, with its ``date_key``."""
+    return rates.select(*RATE_KEY, "rate", date_key("source_date").alias("date_key"))
 
 
 def load_fact(warehouse: Warehouse, run_time: datetime | None = None, strict: bool = False) -> UpsertReport:
@@ -40,7 +40,8 @@ def load_fact(warehouse: Warehouse, run_time: datetime | None = None, strict: bo
 
     Rows that break a foreign key are quarantined. If ``strict``, any such row aborts the load instead.
     """
-    loadable, orphans = checks.split_by_checks(staged_rates(warehouse), foreign_keys(warehouse))
+    staged = with_date_key(warehouse[STAGING].read())
+    loadable, orphans = checks.split_by_checks(staged, foreign_keys(warehouse))
     if strict:
         checks.abort_on(orphans, F.col("failed_checks")[0], FACT.name)
     n_orphans = warehouse[ORPHANED_RATES].replace(orphans)
@@ -74,7 +75,7 @@ def check_references(spark: SparkSession, data_dir: str, settings: Settings = DE
     """One row per staged rate and foreign key that it would break, with the value that is missing."""
     warehouse = Warehouse.scratch(spark, data_dir, STAGING, DIM_CURRENCY, settings=settings)
     rules = foreign_keys(warehouse)
-    staged = staged_rates(warehouse)
+    staged = with_date_key(warehouse[STAGING].read())
     name = F.col("check_name")
     value = (
         F.when(name == "date_key", F.lpad(F.col("date_key").cast("string"), 8, "0"))

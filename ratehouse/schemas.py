@@ -114,8 +114,9 @@ FACT = TableSpec(
     month_of="date_key",
 )
 
-# The wide table: rebuilt in floating point, maintained exactly, or kept current from a stream.
-WIDE = TableSpec("wide_rates", f"{_FLOAT_RATE}, {_FLOAT_METRICS}", key=RATE_KEY, month_of="source_date")
+# The wide table: rebuilt in floating point, maintained exactly, or kept current from a stream. The rebuilt one
+# is never rewritten in part, so it stays in its window's order of pair and date and needs no shuffle by month.
+WIDE = TableSpec("wide_rates", f"{_FLOAT_RATE}, {_FLOAT_METRICS}", key=RATE_KEY)
 EXACT_WIDE = TableSpec(
     "wide_rates_exact",
     f"{_EXACT_RATE}, {_EXACT_METRICS}, refreshed_at timestamp_ntz not null",

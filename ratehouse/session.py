@@ -24,6 +24,8 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load generates more classes than Spark keeps by default, so a stream would compile them anew each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a copy of the session, which shares those classes only if it is not isolated.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column takes longer than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

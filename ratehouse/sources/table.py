@@ -27,6 +27,7 @@ Months = Collection[int] | None
 """Months as yyyymm, or None for the whole table."""
 
 _COMMITS = "commits"
+_N_COMPACTED = "n_compacted_segments"
 _MONTH = "month_key"
 # Dates beyond these months are filed with them, so that mistyped years cannot open thousands of folders.
 _FIRST_MONTH, _LAST_MONTH = 199912, 205001
@@ -98,6 +99,10 @@ class Table:
         """The current rows. With ``months``, folders that cannot hold rows of those months are skipped."""
         return self.scan([segment for segment in self.snapshot().segments if segment.overlaps(months)])
 
+    def read_last_month(self) -> DataFrame:
+        """The rows of the folders that can hold the newest date."""
+        return self.read([max((segment.month or 0 for segment in self.snapshot().segments), default=0)])
+
     def rows_added(self, first_version: int, last_version: int) -> DataFrame:
         """The rows that a run of commits appended. After a compaction these include earlier rows again."""
         earlier = set(self._snapshot_at(first_version - 1).segments)
@@ -149,16 +154,25 @@ class Table:
         with self.transaction() as change:
             return change.write(rows)["n_rows"]
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table and return their number."""
+    def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> int:
+        """Make ``rows`` the whole table and return their number. ``properties`` are committed with them."""
         with self.transaction() as change:
             change.take()
+            change.properties.update(properties or {})
             return change.write(rows)["n_rows"]
 
     def compact(self) -> None:
-        """Rewrite the many small files that appends leave as few large ones."""
+        """Rewrite what was appended since the last compaction as few large files.
+
+        They are sorted by key, so that a filter on it can still skip most of them.
+        """
         with self.transaction() as change:
-            change.write(change.take().hint("rebalance"))
+            n_settled = change.properties.get(_N_COMPACTED, 0)
+            settled, recent = change.kept[:n_settled], change.kept[n_settled:]
+            if len(recent) > 1:
+                change.kept = settled
+                change.write(self.scan(recent).orderBy(*(self.spec.key or self.schema.names)))
+                change.properties[_N_COMPACTED] = len(settled) + len(change.written)
 
     def current_segments(self) -> list[Segment]:
         """Where the current rows lie, by full path, for other tables and tools that read the files themselves."""

@@ -12,6 +12,7 @@ from ratehouse.plans import (
     dimensions,
     drills,
     imports,
+    incremental,
     landing,
     mirror,
     quality,
@@ -35,6 +36,7 @@ STATEMENTS = {
     drills.raw_mirror_sync_restart: plans_sql.FIRST_MIRROR,
     drills.strict_load_abort: plans_sql.STRICT_LOAD_OUTCOMES,
     imports.ndjson_load: plans_sql.IMPORTED_LINES,
+    incremental.daily_ingest_incremental: plans_sql.FACT_AFTER_DAILY_RUN,
     landing.raw_land_responses: plans_sql.LANDED_FILES,
     mirror.raw_mirror_sync: plans_sql.SYNCED_MIRROR,
     mirror.ndjson_export: plans_sql.EXPORTED_LINES,

@@ -14,6 +14,7 @@ from ratehouse.plans.daily import file_feed, provider_feed, run_daily
 from ratehouse.plans.dimensions import calendar
 from ratehouse.plans.drills import stopping_at
 from ratehouse.plans.imports import load_files
+from ratehouse.plans.incremental import load_new_batches
 from ratehouse.plans.landing import land_records
 from ratehouse.plans.mirror import export_unsynced, load_export, sync_mirror
 from ratehouse.plans.staging import LAST_ID, STAGING_VIEW, define_staging_view, load_staging, stage_new_batches
@@ -76,6 +77,26 @@ def test_a_daily_run_quarantines_at_each_step_and_can_be_repeated(spark, warehou
     assert values(warehouse[ORPHANED_RATES].read(), "rate", "failed_checks") == [(2, ["target_currency"])]
 
 
+def test_incremental_loads_touch_only_new_winners_and_retry_orphans(warehouse):
+    old, unknown = element("1", '"2023-06-01"'), element("7", quote='"XXX"')
+    bootstrap(warehouse)
+    warehouse[RAW].append(batches([(1, 5, payload(old, element("2"), unknown))]))
+    assert load_new_batches(warehouse) == (3, 2)
+    june = warehouse[FACT].snapshot().segments[0]
+
+    late_fetch = (3, 4, payload(element("9", '"2023-06-01"')))
+    warehouse[RAW].append(batches([(2, 6, payload(element("3"))), late_fetch]))
+    warehouse[DIM_CURRENCY].append(frame(DIM_CURRENCY.columns, [("XXX", "No currency")]))
+    with stopping_at(warehouse[FACT].before_commit):
+        load_new_batches(warehouse)
+    assert load_new_batches(warehouse) == (1, 2)
+    assert load_new_batches(warehouse) == (0, 0)
+
+    assert values(warehouse[FACT].read(), "date_key", "rate") == [(20230601, 1), (20240102, 3), (20240102, 7)]
+    assert june in warehouse[FACT].snapshot().segments
+    assert warehouse[ORPHANED_RATES].read().isEmpty()
+
+
 def test_an_empty_answer_lands_nothing(warehouse):
     of_another_provider = publications([(1, at(2), "other", day(2), "USD", "THB", 1)])
     assert provider_feed(of_another_provider)(warehouse, day(1), at(3)) == 0

@@ -104,6 +104,18 @@ def test_compaction_keeps_the_rows_and_earlier_readers(warehouse):
     assert values(table.read(), "id") == values(earlier, "id") == [(1,), (2,), (3,)]
 
 
+def test_compaction_leaves_what_it_compacted_before(warehouse):
+    table = warehouse[RAW]
+    states = []
+    for first_id in (1, 3):
+        table.append(batches([(first_id, 1, "[]")]))
+        table.append(batches([(first_id + 1, 1, "[]")]))
+        table.compact()
+        states.append(table.snapshot().segments)
+    assert states[1][:-1] == states[0]
+    assert values(table.read(), "id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_scratch_warehouse_never_changes_its_parquet_inputs(spark, tmp_path):
     data_dir = write_tables(tmp_path, stg_exchange_rate=[(day(1), "USD", "THB", 1, LOADED)])
     files = {path: path.read_bytes() for path in tmp_path.rglob("*")}

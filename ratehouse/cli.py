@@ -1,14 +1,14 @@
 """The command line: ``python -m ratehouse --help``."""
 
 import argparse
-import importlib
 import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.errors import LoadAborted
 from ratehouse.plans.bootstrap import bootstrap
@@ -32,6 +32,16 @@ log = logging.getLogger(__name__)
 _FOLLOWERS = {"staging": STAGING_LATEST, "mirror": MIRRORING}
 
 
+def _find_query(dotted_name: str) -> Callable[..., DataFrame]:
+    try:
+        query = pkgutil.resolve_name(f"ratehouse.{dotted_name}")
+    except (AttributeError, ValueError):
+        query = None
+    if not inspect.isfunction(query) or list(inspect.signature(query).parameters)[:2] != ["spark", "data_dir"]:
+        raise argparse.ArgumentTypeError(f"{dotted_name} is not a query; the README lists them")
+    return query
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratehouse", description="Run the exchange-rate warehouse's jobs.")
     today = datetime.now(UTC).date()
@@ -77,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     job("compact", "rewrite the small files of the raw log and its mirror as large ones")
 
     query = commands.add_parser("query", help="run a query over a warehouse or a folder of Parquet tables")
-    query.add_argument("function", help="such as analytics.trends.series_gaps")
+    query.add_argument("function", type=_find_query, help="such as analytics.trends.series_gaps")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result as Parquet; default: show its first rows")
     return parser
@@ -125,10 +135,8 @@ def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def _run_query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    module, _, name = args.function.rpartition(".")
-    query = getattr(importlib.import_module(f"ratehouse.{module}"), name)
-    options = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
-    result = query(spark, args.data_dir, **options)
+    options = {"settings": settings} if "settings" in inspect.signature(args.function).parameters else {}
+    result = args.function(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -1,5 +1,7 @@
 """Every query that SQL can state, compared with DuckDB on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ratehouse.analytics import conversion, network, periods, providers, raw_log, revisions, risk, trends
@@ -103,6 +105,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time since one query on small tables leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark.newSession(), data_dir), STATEMENTS[query], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["query"], params["tables"]) for params in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (query, tables): pool.submit(compare, query, request.getfixturevalue(f"{tables}_dir"))
+            for query, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()

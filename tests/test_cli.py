@@ -1,5 +1,7 @@
 """The command line, from an empty folder to a report. The answers are made up for the test."""
 
+import pytest
+
 from ratehouse.cli import main
 from ratehouse.session import CHECKPOINT_SETTING, work_folder
 from tests.awkward_tables import element, payload
@@ -28,5 +30,12 @@ def test_a_warehouse_can_be_built_tested_and_queried(spark, tmp_path):
     assert run("test", root) == 1
 
 
+@pytest.mark.parametrize("name", ["no.such", "analytics.trends", "analytics.trends.gaps", "not a name"])
+def test_an_unknown_query_is_a_usage_error(name, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", name, "tables"])
+    assert "is not a query" in capsys.readouterr().err
+
+
 def test_jobs_work_in_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get(CHECKPOINT_SETTING) + "/")

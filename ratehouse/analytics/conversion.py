@@ -76,22 +76,21 @@ def shortest_routes(rates: DataFrame, origin: str) -> DataFrame:
             F.col("leg_date").alias("oldest_date"),
         )
     )
-    levels, behind, n_behind = [frontier], frontier.limit(0), 0
+    levels, behind, hops = [frontier], frontier.limit(0), 1
     while n_frontier:
-        starts = frontier.drop("via_currency").withColumnRenamed("currency_code", "via_currency")
-        reached = frontier.union(behind).select("currency_code")
-        steps = legs.join(broadcast_if_small(starts, n_frontier), "via_currency").join(
-            broadcast_if_small(reached, n_frontier + n_behind), "currency_code", "left_anti"
-        )
-        route = F.struct(
-            (F.col("hops") + 1).alias("hops"),
+        hops += 1
+        starts = frontier.select(F.col("currency_code").alias("via_currency"), "units", "oldest_date")
+        extended = legs.join(broadcast_if_small(starts, n_frontier), "via_currency").select(
+            "currency_code",
+            F.lit(hops).alias("hops"),
             "via_currency",
             (F.col("leg") * F.col("units")).alias("units"),
             F.least("oldest_date", "leg_date").alias("oldest_date"),
         )
-        behind, n_behind = frontier, n_frontier
-        best = steps.groupBy("currency_code").agg(F.min(route).alias("route"))
-        frontier, n_frontier = checkpointed(best.select("currency_code", "route.*"))
+        route = F.min(F.struct("hops", "via_currency", "units", "oldest_date")).alias("route")
+        shortest = union_all([extended, frontier, behind]).groupBy("currency_code").agg(route)
+        behind = frontier
+        frontier, n_frontier = checkpointed(shortest.select("currency_code", "route.*").where(F.col("hops") == hops))
         levels.append(frontier)
         if len(levels) == _LEVELS_PER_UNION:
             levels = [checkpointed(union_all(levels))[0]]

@@ -17,7 +17,6 @@ from ratehouse.plans.daily import Feed, file_feed, provider_feed, run_daily
 from ratehouse.plans.imports import load_files
 from ratehouse.plans.incremental import run_incremental
 from ratehouse.plans.mirror import repair_mirror, sync_mirror
-from ratehouse.plans.staging import stage_new_batches
 from ratehouse.plans.wide import Gate, build_and_test, build_wide
 from ratehouse.schemas import MIRROR, PROVIDER_RATES, RAW
 from ratehouse.session import build_session
@@ -73,7 +72,6 @@ def _parser() -> argparse.ArgumentParser:
     for command in (land, follow):
         command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
-    job("stage", "merge only the new raw batches into incremental staging")
     sync = job("sync", "copy new raw rows to the mirror")
     sync.add_argument("--repair", action="store_true", help="mend drift first")
     job("import", "load newline-delimited JSON exports").add_argument("files")
@@ -114,8 +112,6 @@ def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
             LANDING.start(warehouse, arriving, args.every).awaitTermination()
         case "follow":
             _FOLLOWERS[args.target].follow(warehouse, warehouse[RAW], args.every).awaitTermination()
-        case "stage":
-            stage_new_batches(warehouse, warehouse[RAW].read())
         case "sync":
             if args.repair:
                 repair_mirror(warehouse)

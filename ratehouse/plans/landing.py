@@ -92,6 +92,7 @@ def with_element_counts(batches: DataFrame) -> DataFrame:
 def raw_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the inbox in the raw log and return the new batches."""
     warehouse = Warehouse.scratch(spark, data_dir, RAW)
+    version_before = warehouse[RAW].snapshot().version
     land_files(warehouse, read_input(spark, data_dir, INBOX))
-    landed = warehouse[RAW].read().where(F.isnotnull("file_name"))
+    landed = warehouse[RAW].rows_added(version_before)
     return with_element_counts(landed.select("id", "file_name", "fetched_at", "source", "payload"))

@@ -20,7 +20,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def input_segments(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[Segment]:
     """The folders that hold an input table's rows at present."""
-    table = Table.within(spark, data_dir, spec)
+    table = Table(spark, data_dir, spec)
     if table.exists():
         return table.current_segments()
     return [Segment(Folder(spark, input_path(data_dir, spec.name)).path)]
@@ -28,7 +28,7 @@ def input_segments(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Scan an input table with its declared schema."""
-    table = Table.within(tuned(spark), data_dir, spec)
+    table = Table(tuned(spark), data_dir, spec)
     return table.read() if table.exists() else spark.read.schema(spec.columns).parquet(input_path(data_dir, spec.name))
 
 

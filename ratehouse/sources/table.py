@@ -57,24 +57,19 @@ def _commit_name(version: int) -> str:
 
 
 class Table:
-    """A declared table at a path. A table that was never written reads as empty.
+    """A declared table, in the subfolder of ``root`` that bears its name. If never written, it reads as empty.
 
     The callables in ``before_commit`` can veto a write by raising; those in ``after_commit`` learn of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.folder = Folder(spark, path)
+        self.folder = Folder(spark, f"{root}/{spec.name}")
         self.before_commit: list[Callable[[], None]] = []
         self.after_commit: list[Callable[[], None]] = []
         self._seen = Snapshot()
 
-    @classmethod
-    def within(cls, spark: SparkSession, root: str, spec: TableSpec) -> "Table":
-        """The table in the subfolder of ``root`` that bears its name."""
-        return cls(spark, f"{str(root).rstrip('/')}/{spec.name}", spec)
-
     @cached_property
     def schema(self) -> StructType:
         return self.spec.schema
@@ -103,10 +98,11 @@ class Table:
         """The rows of the folders that can hold the newest date."""
         return self.read([max((segment.month or 0 for segment in self.snapshot().segments), default=0)])
 
-    def rows_added(self, first_version: int, last_version: int) -> DataFrame:
-        """The rows that a run of commits appended. After a compaction these include earlier rows again."""
-        earlier = set(self._snapshot_at(first_version - 1).segments)
-        return self.scan([segment for segment in self._snapshot_at(last_version).segments if segment not in earlier])
+    def rows_added(self, after_version: int, through_version: int | None = None) -> DataFrame:
+        """The rows appended after one commit and up to another, by default the latest. A compaction repeats some."""
+        earlier = set(self._snapshot_at(after_version).segments)
+        later = self.snapshot() if through_version is None else self._snapshot_at(through_version)
+        return self.scan([segment for segment in later.segments if segment not in earlier])
 
     def commit_stream(self) -> DataFrame:
         """A stream of the ``version`` of each commit."""

@@ -47,7 +47,8 @@ class StreamJob:
         """
 
         def apply_commits(target: Warehouse, commits: DataFrame) -> None:
-            self.apply_batch(target, source.rows_added(*commits.agg(F.min("version"), F.max("version")).first()))
+            first, last = commits.agg(F.min("version"), F.max("version")).first()
+            self.apply_batch(target, source.rows_added(first - 1, last))
 
         follower = StreamJob(f"{self.name}_of_{source.spec.name}", apply_commits)
         return follower.start(warehouse, source.commit_stream(), interval)

@@ -36,7 +36,7 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            table = Table.within(self.spark, self.root, spec)
+            table = Table(self.spark, self.root, spec)
             table.after_commit.append(lambda: self.refresh_views(spec))
             self._tables[spec.name] = table
         return self._tables[spec.name]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratehouse.session import shared_folder
+from ratehouse.session import shared_folder, work_folder
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 10 << 20
@@ -75,6 +75,14 @@ def checkpointed(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["n_rows"]
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """Store many rows in the shared folder as Parquet, which unlike a checkpoint can be read back in part."""
+    spark = rows.sparkSession
+    path = work_folder(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known count allows it; otherwise the join shuffles."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows

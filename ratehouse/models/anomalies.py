@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import checkpointed
+from ratehouse.frames import written
 from ratehouse.operators import checks
 from ratehouse.operators.lookup import join_summaries
 from ratehouse.operators.rolling import daily_series, positive_rates
@@ -85,7 +85,7 @@ def score_publications(published: DataFrame, staged: DataFrame, settings: Settin
     records = published.distinct()
     expected = join_summaries(records, expected_rates(records, staged), RATE_KEY)
     ratio = F.col("rate").cast("double") / F.col("expected_rate").cast("double")
-    compared, _ = checkpointed(expected.withColumn("deviation", F.log(ratio)))
+    compared = written(expected.withColumn("deviation", F.log(ratio)), "deviations")
 
     profiled = compared
     for name, keys in (("pair_profile", [*PAIR, "basis"]), ("own_profile", [*PAIR, "basis", "provider"])):

@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import checkpointed
+from ratehouse.frames import written
 from ratehouse.models.moves import LARGEST_MOVE, daily_moves
 from ratehouse.operators.rolling import daily_series
 from ratehouse.schemas import RATE_KEY, STAGING
@@ -95,7 +95,7 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM, model_folder: str | None = None
 ) -> DataFrame:
     """Train on the days before ``held_out_from``, save the model, and forecast the moves of the later days."""
-    all_examples, _ = checkpointed(examples(read_input(spark, data_dir, STAGING)))
+    all_examples = written(examples(read_input(spark, data_dir, STAGING)), "move-examples")
     is_held_out = F.col("source_date") >= held_out_from
     training, held_out = all_examples.where(~is_held_out), all_examples.where(is_held_out)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.frames import checkpointed
+from ratehouse.frames import written
 from ratehouse.operators.rolling import so_far
 from ratehouse.operators.slicing import Slices
 
@@ -22,7 +22,7 @@ def value_runs(rows: DataFrame, slices: Slices, value: str) -> DataFrame:
         return runs.select(*columns)
 
     # Only the first and the last run of a slice can go on in another, so only those are joined up.
-    runs, _ = checkpointed(runs)
+    runs = written(runs, "runs")
     at_edge = F.col("is_cut") & ((F.col("run_no") == 1) | F.isnull("next_start"))
     edges = _renumber_edges(runs.where(at_edge), slices.series, value)
     joined_up = edges.groupBy(*slices.series, F.col("series_run_no").alias("run_no"), value).agg(
@@ -30,6 +30,7 @@ def value_runs(rows: DataFrame, slices: Slices, value: str) -> DataFrame:
         F.max_by("next_start", "slice_no").alias("next_start"),
         F.sum("n_rows").alias("n_rows"),
     )
+    # There is one shift per slice, and the number of slices is limited.
     shifts = edges.where(F.col("run_no") == 1).select(
         *slices.series, "slice_no", (F.col("series_run_no") - 1).alias("runs_before")
     )

@@ -15,6 +15,8 @@ from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_PART_LINES = 1_000
+
 
 class ImportReport(NamedTuple):
     """What a load of files did. The rejected files are listed in the table ``rejected_files``."""
@@ -39,12 +41,14 @@ def load_files(warehouse: Warehouse, lines: DataFrame) -> ImportReport:
 def unpack_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write a table of lines out as text, one subfolder per file, and read the lines back from there.
 
-    Subfolders are named by a digest, since a file's name may not be a valid path here.
+    Subfolders are named by a digest, since a file's name may not be a valid path here. A long file is written
+    in parts by several tasks.
     """
     named = lines.withColumn("file_key", F.sha2("file_name", 224))
     # A line feed inside a line would split it; a carriage return means the same to JSON and does not.
     text = F.replace("line_text", F.lit("\n"), F.lit("\r")).alias("line_text")
-    in_order = named.hint("rebalance", "file_key").sortWithinPartitions("file_key", "line_no")
+    parts = named.withColumn("part_no", F.floor(F.col("line_no") / _PART_LINES))
+    in_order = parts.hint("rebalance", "file_key", "part_no").sortWithinPartitions("file_key", "line_no")
     in_order.select("file_key", text).write.partitionBy("file_key").text(folder)
 
     key = F.regexp_extract("file_name", r"file_key=(\w+)/[^/]*$", 1)

@@ -1,6 +1,6 @@
 """The star along its date dimension: names, months, weeks, weekdays and filled-in days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehouse.frames import dimension_side
@@ -21,10 +21,6 @@ def _with_name(rows: DataFrame, warehouse: Warehouse, role: str) -> DataFrame:
     return rows.join(dimension_side(names), f"{role}_currency", "left")
 
 
-def _average_rate() -> Column:
-    return mean_rate(F.sum(to_micros(F.col("rate"))), F.count("*")).alias("avg_rate")
-
-
 def named_rates(warehouse: Warehouse) -> DataFrame:
     """The flattened star: each fact row with its calendar attributes and both currencies' names."""
     named = _with_name(_with_name(dated_facts(warehouse), warehouse, "base"), warehouse, "target")
@@ -49,7 +45,7 @@ def monthly_bars(warehouse: Warehouse) -> DataFrame:
             F.max("rate").alias("high_rate"),
             F.min("rate").alias("low_rate"),
             F.max_by("rate", "date_key").alias("close_rate"),
-            _average_rate(),
+            mean_rate(F.sum(to_micros(F.col("rate"))), F.count("*")).alias("avg_rate"),
         )
     )
     month_no = F.col("year_number") * 12 + F.col("month_number")
@@ -59,25 +55,35 @@ def monthly_bars(warehouse: Warehouse) -> DataFrame:
 
 
 def period_statistics(warehouse: Warehouse) -> DataFrame:
-    """Rate statistics per pair by ISO week, quarter, year and all time, in one aggregation."""
-    labels = date_dimension(warehouse).select(
-        "date_key",
-        iso_week_label("full_date").alias("week"),
-        F.format_string("%d-Q%d", "year_number", "quarter_number").alias("quarter"),
-        F.col("year_number").cast("string").alias("year"),
-        F.lit("all").alias("all"),
+    """Rate statistics per pair by ISO week, quarter, year and all time.
+
+    The facts are first summed up by the part of a week that lies in one quarter; every period is made of those.
+    """
+    labels = {
+        "week": iso_week_label("full_date"),
+        "quarter": F.format_string("%d-Q%d", "year_number", "quarter_number"),
+        "year": F.col("year_number").cast("string"),
+        "all": F.lit("all"),
+    }
+    part_start = F.greatest(F.trunc("full_date", "week"), F.trunc("full_date", "quarter"))
+    days = date_dimension(warehouse).withColumns({"part_start": part_start, **labels})
+    periods = days.unpivot("part_start", list(labels), "grain", "period_label").distinct()
+
+    facts = warehouse[FACT].read().join(F.broadcast(days), "date_key")
+    parts = facts.groupBy(*PAIR, "part_start").agg(
+        F.count("*").alias("n_days"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
+        F.sum(to_micros(F.col("rate"))).alias("total"),
     )
-    periods = labels.unpivot("date_key", None, "grain", "period_label")
     return (
-        warehouse[FACT]
-        .read()
-        .join(F.broadcast(periods), "date_key")
+        parts.join(F.broadcast(periods), "part_start")
         .groupBy(*PAIR, "grain", "period_label")
         .agg(
-            F.count("*").cast("int").alias("n_days"),
-            F.min("rate").alias("min_rate"),
-            F.max("rate").alias("max_rate"),
-            _average_rate(),
+            F.sum("n_days").cast("int").alias("n_days"),
+            F.min("min_rate").alias("min_rate"),
+            F.max("max_rate").alias("max_rate"),
+            mean_rate(F.sum("total"), F.sum("n_days")).alias("avg_rate"),
         )
     )
 

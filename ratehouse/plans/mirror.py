@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import bind, broadcast_if_small, checkpointed
+from ratehouse.frames import bind, broadcast_if_small, checkpointed, lookup_side
 from ratehouse.functions.json_text import canonical_text, for_json_parsing, json_value
 from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import replace_groups
@@ -61,18 +61,25 @@ def sync_mirror(warehouse: Warehouse) -> int:
 def mirror_drift(raw: DataFrame, mirror: DataFrame) -> DataFrame:
     """One row per id and ``finding``: pending, lost, foreign, repeated or altered.
 
-    Payloads compare as JSON values. Only a digest of each row is shuffled, and raw rows above the watermark,
-    which have no copy to compare with, are not parsed.
+    Payloads compare as JSON values. That is costly, so it is done only for the ids whose texts differ.
     """
     watermark = id_watermark(mirror)
-    content = F.struct(F.unix_micros("fetched_at"), "source", F.sha2(canonical_text(F.col("payload")), 256))
-    digest = F.sha2(F.to_json(content), 256)
-    originals = for_json_parsing(raw).select(
-        "id", F.when(F.col("id") <= watermark, digest).otherwise("").alias("original")
-    )
+    is_altered = F.col("finding") == "altered"
+    by_text, _ = checkpointed(_findings(raw, mirror, watermark, F.col("payload")))
+
+    suspects = lookup_side(by_text.where(is_altered).select("id"))
+    synced = raw.where(F.col("id") <= watermark)
+    originals, copies = (for_json_parsing(rows.join(suspects, "id", "left_semi")) for rows in (synced, mirror))
+    by_value = _findings(originals, copies, watermark, canonical_text(F.col("payload")))
+    return by_text.where(~is_altered).union(by_value.where(is_altered))
+
+
+def _findings(raw: DataFrame, mirror: DataFrame, watermark: int, payload: Column) -> DataFrame:
+    """The drift under one spelling of the ``payload``. Only a digest of each row is shuffled."""
+    digest = F.sha2(F.to_json(F.struct(F.unix_micros("fetched_at"), "source", F.sha2(payload, 256))), 256)
+    originals = raw.select("id", F.when(F.col("id") <= watermark, digest).otherwise("").alias("original"))
     copies = (
-        for_json_parsing(mirror)
-        .select("id", digest.alias("copy"))
+        mirror.select("id", digest.alias("copy"))
         .groupBy("id")
         .agg(F.count("*").alias("n_copies"), F.min("copy").alias("least"), F.max("copy").alias("greatest"))
     )

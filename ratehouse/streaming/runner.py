@@ -68,14 +68,20 @@ class StreamJob:
             self._deliver(warehouse, rows, n_batches)
 
     def _deliver(self, warehouse: Warehouse, rows: DataFrame, n_deliveries: int) -> None:
-        """Deal rows at random into deliveries of files. The job is started for each and stopped after it."""
+        """Deal rows at random into deliveries of files. The job is stopped after the first and then resumed."""
         spark = warehouse.spark
         folder = Folder(spark, work_folder(spark, f"replay-{self.name}"))
         dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
         dealt.write.partitionBy("delivery").parquet(folder.locate("waiting"))
+        deliveries = [name for name in folder.names("waiting") if name.startswith("delivery=")]
+        if not deliveries:
+            return
+
         folder.make("arrived")
-        stream = spark.readStream.schema(rows.schema).parquet(folder.locate("arrived"), recursiveFileLookup=True)
-        for name in folder.names("waiting"):
-            if name.startswith("delivery="):
+        files_per_batch = len(folder.names(f"waiting/{deliveries[0]}"))
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+        stream = reader.parquet(folder.locate("arrived"), recursiveFileLookup=True)
+        for arriving in (deliveries[:1], deliveries[1:]):
+            for name in arriving:
                 folder.rename(f"waiting/{name}", f"arrived/{name}")
-                self.drain(warehouse, stream)
+            self.drain(warehouse, stream)

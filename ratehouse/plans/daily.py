@@ -58,6 +58,8 @@ def starting_date(warehouse: Warehouse) -> date:
     """Read and log the date watermark, from which a run requests its rates."""
     watermark = date_watermark(warehouse[STAGING].read_last_month(), warehouse.settings)
     log.info("the date watermark is %s", watermark)
+    if watermark > warehouse.settings.run_date:
+        log.warning("staging holds a rate dated after the run date, so a request from the watermark finds nothing")
     return watermark
 
 

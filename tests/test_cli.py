@@ -1,20 +1,22 @@
-"""The command line, from an empty folder to a report. The answers are made up for the test."""
+"""The command line, from an empty folder to a report. The answers and damaged files are made up for the tests."""
 
 import pytest
 
 from ratehouse.cli import main
+from ratehouse.schemas import IMPORTED, MIRROR, RAW, STAGING
 from ratehouse.session import CHECKPOINT_SETTING, work_folder
-from tests.awkward_tables import element, payload
-from tests.rows import values
+from tests.awkward_tables import at, element, payload
+from tests.rows import assert_same_rows, batches, day, publications, values
+
+
+def run(*words: object) -> int:
+    return main(["--run-date", "2024-01-10", *map(str, words)])
 
 
 def test_a_warehouse_can_be_built_tested_and_queried(spark, tmp_path):
     root, answers, report = tmp_path / "rates of 100%", tmp_path / "answers", tmp_path / "report"
     answers.mkdir()
 
-    def run(*words: object) -> int:
-        return main(["--run-date", "2024-01-10", *map(str, words)])
-
     (answers / "first.json").write_text(payload(element("34"), element("35", '"2024-01-03"')))
     assert run("bootstrap", root) == 0
     assert run("daily", root, "--inbox", answers) == 0
@@ -30,6 +32,28 @@ def test_a_warehouse_can_be_built_tested_and_queried(spark, tmp_path):
     assert run("test", root) == 1
 
 
+def test_published_rates_reach_staging_and_a_damaged_mirror_is_mended(warehouse, tmp_path):
+    published = str(tmp_path / "published")
+    publications((n, at(n), "central_ref", day(n), "USD", "THB", n) for n in (10, 11)).write.parquet(published)
+    assert run("daily", warehouse.root, "--published", published, "--incremental") == 0
+    assert values(warehouse[STAGING].read(), "source_date", "rate") == [(day(10), 10)]
+
+    warehouse[MIRROR].replace(batches([(1, 1, "[]"), (7, 1, "[]")]))
+    assert run("sync", warehouse.root, "--repair") == 0
+    warehouse[RAW].append(batches([(2, 1, "[2]")]))
+    assert run("follow", warehouse.root, "mirror") == 0
+    assert_same_rows(warehouse[RAW].read(), warehouse[MIRROR].read())
+
+
+def test_an_import_with_a_bad_file_loads_the_others_and_fails(warehouse, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "good.jsonl").write_text('{"id": 1}\r\n\r\n{"id": 2}')
+    (exports / "cut.jsonl").write_text('{"id": 3}\n{"id": 4')
+    assert run("import", warehouse.root, exports) == 1
+    assert values(warehouse[IMPORTED].read(), "id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("name", ["no.such", "analytics.trends", "analytics.trends.gaps", "not a name"])
 def test_an_unknown_query_is_a_usage_error(name, capsys):
     with pytest.raises(SystemExit):

@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 import pytest
 
 from ratehouse.errors import LoadAborted
+from ratehouse.operators.merge import upsert
 from ratehouse.plans.bootstrap import bootstrap
-from ratehouse.plans.daily import file_feed, provider_feed, run_daily
+from ratehouse.plans.daily import file_feed, provider_feed, run_daily, starting_date
 from ratehouse.plans.dimensions import calendar
 from ratehouse.plans.drills import stopping_at
 from ratehouse.plans.imports import load_files
@@ -40,7 +41,7 @@ from ratehouse.schemas import (
     WIDE,
 )
 from tests.awkward_tables import at, element, payload
-from tests.rows import batches, day, frame, inbox, publications, values
+from tests.rows import batches, day, frame, inbox, publications, rates, values
 
 
 def test_the_calendar_has_iso_weeks_within_calendar_years(spark):
@@ -97,6 +98,12 @@ def test_incremental_loads_touch_only_new_winners_and_retry_orphans(warehouse):
     assert warehouse[ORPHANED_RATES].read().isEmpty()
 
 
+def test_a_future_date_moves_the_watermark_with_a_warning(warehouse, caplog):
+    upsert(warehouse[STAGING], rates((each, "USD", "THB", 1) for each in (day(2), date(2042, 1, 2))))
+    assert starting_date(warehouse) == date(2042, 1, 2)
+    assert "dated after the run date" in caplog.text
+
+
 def test_an_empty_answer_lands_nothing(warehouse):
     of_another_provider = publications([(1, at(2), "other", day(2), "USD", "THB", 1)])
     assert provider_feed(of_another_provider)(warehouse, day(1), at(3)) == 0

@@ -6,12 +6,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from ratehouse.session import shared_folder, work_folder
 
 BROADCAST_ROWS = 500_000
-BROADCAST_BYTES = 10 << 20
+BROADCAST_BYTES = 32 << 20
+BROADCAST_FILE_BYTES = 10 << 20
 # Spark cuts files into splits of at least 4 MB, so less than this leaves most cores idle.
 _SMALL_BYTES_PER_CORE = 2 << 20
 
@@ -84,18 +85,30 @@ def written(rows: DataFrame, name: str) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their known count allows it; otherwise the join shuffles."""
+    """Mark rows of a small fixed width for broadcast if their known count allows it; otherwise the join shuffles."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
 def dimension_side(stored: DataFrame) -> DataFrame:
     """Mark a stored dimension for broadcast if the size of its files allows it; otherwise the join shuffles."""
-    return F.broadcast(stored) if _estimated_bytes(stored) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _estimated_bytes(stored) <= BROADCAST_FILE_BYTES else stored
+
+
+def measured(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Store the rows like ``checkpointed``, and tell whether their count and their bytes allow a broadcast."""
+    sizes = [
+        F.lit(8) if isinstance(field.dataType, NumericType) else F.zeroifnull(F.octet_length(rows[at].cast("string")))
+        for at, field in enumerate(rows.schema)
+    ]
+    seen = Observation()
+    stored, n_rows = checkpointed(rows.observe(seen, F.zeroifnull(F.sum(sum(sizes))).alias("n_bytes")))
+    return stored, n_rows <= max_rows and seen.get["n_bytes"] <= BROADCAST_BYTES
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: store it, count it, and broadcast it if that count allows.
+    """Prepare the smaller side of a join: store it, measure it, and broadcast it if that measure allows.
 
     Otherwise both sides are plain shuffles, in which adaptive execution can split a hot key.
     """
-    return broadcast_if_small(*checkpointed(rows))
+    stored, is_small = measured(rows)
+    return stored.hint("broadcast" if is_small else "merge")

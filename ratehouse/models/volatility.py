@@ -49,7 +49,7 @@ class MoveModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder that holds none yet."""
-        Folder(spark, folder).publish_text(_MODEL_FILE, json.dumps(asdict(self)))
+        Folder(spark, folder).publish(_MODEL_FILE, json.dumps(asdict(self)).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "MoveModel":

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.frames import BROADCAST_ROWS, checkpointed, lookup_side
+from ratehouse.frames import BROADCAST_ROWS, lookup_side, measured
 
 SALT_ROWS = 50_000
 
@@ -19,11 +19,11 @@ def join_summaries(
 ) -> DataFrame:
     """Left-join distinct rows to ``summaries``, which have one row per key and count its rows as ``n_rows``.
 
-    Up to ``broadcast_rows`` summaries are broadcast. Beyond that the join shuffles, with one copy of a summary
-    for every ``salt_rows`` rows of its key, and the key's rows dealt out over those copies.
+    Up to ``broadcast_rows`` summaries are broadcast if their bytes allow it. Otherwise the join shuffles, with one
+    copy of a summary for every ``salt_rows`` rows of its key, and the key's rows dealt out over those copies.
     """
-    summaries, n_summaries = checkpointed(summaries)
-    if n_summaries <= broadcast_rows:
+    summaries, is_small = measured(summaries, broadcast_rows)
+    if is_small:
         return rows.join(F.broadcast(summaries.drop("n_rows")), list(keys), "left")
 
     sized = summaries.withColumn("n_salts", F.ceil(F.col("n_rows") / salt_rows)).drop("n_rows")

@@ -35,7 +35,8 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply each setting that the session's owner has not chosen."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -43,7 +44,7 @@ def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Apply the library's tuning to a session, wherever its owner has not chosen otherwise."""
-    _set_if_unset(spark, _TUNING)
+    set_if_unset(spark, _TUNING)
     return spark
 
 
@@ -54,7 +55,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         builder = builder.master(master)
     spark = builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
     if _is_local(spark):
-        _set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+        set_if_unset(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return tuned(spark)
 
 

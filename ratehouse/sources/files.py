@@ -35,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole. Raises ``FileExistsError`` if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._resolve(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

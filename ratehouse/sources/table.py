@@ -198,7 +198,7 @@ class Table:
         for veto in self.before_commit:
             veto()
         try:
-            self.folder.publish_text(_commit_name(snapshot.version), json.dumps(vars(snapshot)))
+            self.folder.publish(_commit_name(snapshot.version), json.dumps(vars(snapshot)).encode())
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.spec.name} changed during this write; run it again") from error
         for notify in self.after_commit:

@@ -23,7 +23,7 @@ from ratehouse.llm.tasks import offsets_of, task_output
 
 SHARD_SIZE = 8192
 QUERY_BLOCK_SIZE = 4096
-SEARCH_WIDTH = 96
+SEARCH_WIDTH = 192
 
 _SHARDS = pa.schema(
     {

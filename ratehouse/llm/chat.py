@@ -29,16 +29,21 @@ class ChatTemplate:
 def _parts(messages: DataFrame, part_turns: int) -> DataFrame:
     """Gather each conversation's distinct messages, in order, into parts of bounded size.
 
-    A part spans ``part_turns`` turn numbers. Where ties crowd such a span, it is split by turn and then by a hash.
+    A conversation of more than ``part_turns`` rows is cut into spans of that many turn numbers. Where ties crowd
+    such a span, it is split further by turn and then by a hash.
     """
-    messages = messages.withColumn("span", F.struct("conversation", F.floor(F.col("turn") / part_turns).alias("number")))
-    crowded = lookup_side(messages.groupBy("span").count().where(F.col("count") > 2 * part_turns))
-    tie_group = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / part_turns))
+    turn, size = F.col("turn"), F.col("count")
+    messages = messages.withColumn("span", F.struct(F.floor(turn / part_turns)))
+    long_ones = lookup_side(messages.groupBy("conversation").count().where(size > part_turns))
+    spans = lookup_side(messages.join(long_ones, "conversation", "left_semi").groupBy("conversation", "span").count())
+
+    is_crowded = size > 2 * part_turns
+    part = F.when(size.isNotNull(), F.struct("span", F.when(is_crowded, turn)))
+    tie_group = F.when(is_crowded, F.pmod(F.xxhash64("speaker", "text"), F.ceil(size / part_turns))).otherwise(0)
     return (
-        messages.join(crowded, "span", "left")
-        .groupBy("span", F.when(F.col("count").isNotNull(), F.col("turn")), F.zeroifnull(tie_group).alias("tie_group"))
+        messages.join(spans, ["conversation", "span"], "left")
+        .groupBy("conversation", part.alias("part"), tie_group.alias("tie_group"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("messages"))
-        .select("span.conversation", "tie_group", "messages")
     )
 
 
@@ -75,7 +80,7 @@ def rotate_perspectives(
     ``loss_mask`` lists the stretches of ``text`` to train on, in code points with exclusive ends: the perspective's
     own words and their end markers.
 
-    A conversation of more than ``part_turns`` turns comes in several rows per perspective, which in order of
+    A conversation of more than ``part_turns`` rows comes in several rows per perspective, which in order of
     ``first_turn`` and ``tie_group`` make up the whole dialogue. Messages are ordered by turn (null first), speaker
     and text, and a repeated row counts once. A null speaker is called ``unknown``, a null text is empty, and null
     ids form one conversation. A conversation with only system messages has a null perspective and an empty mask.

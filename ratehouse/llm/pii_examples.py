@@ -25,7 +25,10 @@ VALUES = {
         "ann.lee##@mail#.example.com", "bo@example.org", "root@localhost", "ann [at] example [dot] com",
         "j.doe at example dot org", "kim(at)example.net",
     ),
-    "name": ("Ann Lee", "Omar Haddad", "Maria del Campo", "Kowalski", "Jean-Luc Martin", "Priya K. Nair", "Chen"),
+    "name": (
+        "Ann Lee", "Omar Haddad", "Maria del Campo", "Kowalski", "Jean-Luc Martin", "Priya K. Nair", "Chen",
+        "Li Okonkwo", "Alexandra Wu", "Eve", "Sebastian Fairweather", "Ed Brandt", "Ingrid Olsen",
+    ),
     "secret": ("%" * 32, "%" * 40, "%" * 64, "*" * 32, "*" * 40, "xk_test_" + "*" * 24),
     "telephone": (
         "+# (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####", "###.###.####",
@@ -55,31 +58,40 @@ HARMLESS = (
     "a call for", "NOTE THIS WELL", "THE END", "Donaudampfschifffahrtsgesellschaft", "state-of-the-art", "the dot at",
     "internationalisations", "UNCHARACTERISTICALLY", "Dr. and", "dear old", "token of", "I am", "This is It.", "@handle",
 )
-FILLERS = "the and of we it was to for in on is at a with said later office yesterday It The We However. done. so.".split()
+FILLERS = (
+    "a", "I", "of", "we", "it", "to", "in", "on", "is", "at", "by", "the", "and", "was", "for", "with", "from", "said",
+    "later", "office", "morning", "together", "yesterday", "afterwards", "neighbourhood", "misunderstandings",
+)
 
 _ALPHABETS = {"#": digits, "%": "0123456789abcdef", "*": ascii_letters + digits}
 
 
-def labelled_lines(per_kind: int = 100, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Lines with one labelled value each among harmless words, and half as many without."""
+def labelled_lines(per_kind: int = 250, seed: int = 0) -> list[tuple[str, list[Span]]]:
+    """Lines with one labelled value each among harmless words, and half as many without, some of them headings."""
     chance = random.Random(seed)
 
     def filled(spelling: str) -> str:
         return re.sub("[#%*]", lambda slot: chance.choice(_ALPHABETS[slot[0]]), spelling)
 
-    def surroundings(most: int) -> list[str]:
-        choices = (HARMLESS if chance.random() < 0.25 else FILLERS for _ in range(chance.randint(0, most)))
-        return [f"{chance.choice(FILLERS)} {filled(chance.choice(own))} {chance.choice(FILLERS)}" for own in choices]
+    def harmless() -> str:
+        word = chance.choice(FILLERS)
+        spellings = [word, f"{word}.", word.title(), f"{word.title()}.", filled(chance.choice(HARMLESS))]
+        return chance.choices(spellings, [8, 2, 2, 1, 3])[0]
+
+    def sentence(middle: str, most_words: int) -> str:
+        before, after = ([harmless() for _ in range(chance.randint(0, most_words))] for _ in range(2))
+        return " ".join([*before, middle, *after])
 
     def line_with(kind: str) -> tuple[str, list[Span]]:
-        context = chance.choice(CONTEXTS[kind]) if kind == "name" or chance.random() < 0.5 else "{}"
-        before, after = " ".join([*surroundings(1), context + chance.choice(["", "", "."]), *surroundings(1)]).split("{}")
+        phrase = chance.choice(CONTEXTS[kind]) if kind == "name" or chance.random() < 0.5 else "{}"
+        before, after = sentence(phrase + chance.choice(["", ".", f" {chance.choice(FILLERS)}"]), 3).split("{}")
         value = filled(chance.choice(VALUES[kind]))
         text = before + value + after
-        return text.upper() if chance.random() < 0.05 else text, [Span(kind, len(before), len(before) + len(value))]
+        return text.upper() if chance.random() < 0.1 else text, [Span(kind, len(before), len(before) + len(value))]
 
     labelled = [line_with(kind) for kind in VALUES for _ in range(per_kind)]
-    return labelled + [(" ".join(surroundings(6)), []) for _ in range(len(labelled) // 2)]
+    cases = chance.choices([str, str.title, str.upper], [4, 1, 1], k=len(labelled) // 2)
+    return labelled + [(cased(sentence(harmless(), 8)), []) for cased in cases]
 
 
 def labelled_table(spark: SparkSession) -> DataFrame:

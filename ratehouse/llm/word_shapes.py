@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from ratehouse.llm.words import joined_bytes, strings_of, word_spans
 
-# Words that announce personal data, or a number that is none. They stand for themselves rather than for their shape.
+# Words that announce personal data, or a number that is none. Each is a feature of its own, in any case.
 CUE_WORDS = (
     "account", "address", "am", "api_key", "at", "bearer", "call", "card", "checksum", "commit", "dear", "dot", "dr",
     "fax", "frau", "herr", "host", "iban", "invoice", "ip", "is", "isbn", "key", "madame", "mobile", "monsieur", "mr",
@@ -54,7 +54,8 @@ def shape_features(shape: str) -> tuple[str, ...]:
         *(f"has={kind}" for kind in kinds),
     ]
     if "0" in core:
-        features += [f"digits={min(core.count('0'), 20)}", f"mixing={min(len(re.findall('0[aA]', core)), 3)}"]
+        n_digits, n_switches = min(core.count("0"), 20), min(len(re.findall("0[aA]", core)), 3)
+        features += [f"digits={n_digits}", f"quartets={n_digits // 4}", f"switches={n_switches}"]
     return (*features, f"closed={shape[-1]}") if core != shape else tuple(features)
 
 
@@ -66,7 +67,7 @@ def shape_texts(texts: pa.Array) -> ShapedTexts:
     words = strings_of(content.translate(None, SEPARATORS).lower(), ends - starts)
     cues = pc.index_in(pc.ascii_rtrim(words, CLOSING_MARKS), value_set=pa.array(CUE_WORDS))
     types = pc.coalesce(cues, pc.add(shapes.indices, len(CUE_WORDS))).to_numpy()
-    type_features = [("token", "cue", f"cue={word}") for word in CUE_WORDS]
+    type_features = [(*shape_features("a" * len(word)), f"cue={word}") for word in CUE_WORDS]
     type_features += [shape_features(shape[:_LONGEST_SHAPE]) for shape in shapes.dictionary.to_pylist()]
     line_ends = np.flatnonzero(np.frombuffer(content, np.uint8) == ord("\n"))
     line_bounds = np.union1d([0], np.searchsorted(starts, line_ends))

@@ -43,6 +43,6 @@ def select_rows(docs: DataFrame, keys: DataFrame, listed: bool) -> DataFrame:
 
     The keys are counted first. As long as they are few enough to broadcast, no text is shuffled.
     """
-    name = "key_" + max(docs.columns, key=len)
-    side = lookup_side(keys.select(F.col("doc_id").alias(name)))
-    return docs.join(side, row_key() == side[0], "left_semi" if listed else "left_anti")
+    unused_name = "key" + "_" * max(map(len, docs.columns))
+    side = lookup_side(keys.select(F.col("doc_id").alias(unused_name)))
+    return docs.join(side, row_key() == F.col(unused_name), "left_semi" if listed else "left_anti")

@@ -123,7 +123,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     stays null and counts as one empty line; a text that loses all its lines is empty. Rows equal in id and text are
     one document and get the same result.
     """
-    others = [docs[index] for index, name in enumerate(docs.columns) if name.lower() not in _RESULT]
+    others = [f"`{name.replace('`', '``')}`" for name in docs.drop(*_RESULT).columns]
     rows = docs.select(row_key().alias("document"), "text", F.struct(*others).alias("others"))
     unique = _unique_by_digest(_occurrences(_with_chunks(rows, chunking), F.col("removable")))
 

@@ -91,7 +91,11 @@ def labelled_lines(per_kind: int = 250, seed: int = 0) -> list[tuple[str, list[S
 
     labelled = [line_with(kind) for kind in VALUES for _ in range(per_kind)]
     cases = chance.choices([str, str.title, str.upper], [4, 1, 1], k=len(labelled) // 2)
-    return labelled + [(cased(sentence(harmless(), 8)), []) for cased in cases]
+    unlabelled = [cased(sentence(harmless(), 8)) for cased in cases]
+    # Without these, a long enough run of capitalised words would pass for one name.
+    unlabelled += [cased(" ".join(chance.choices(FILLERS, k=100))) for cased in (str.title, str.upper) * 10]
+    unlabelled += [cased(f"{word} " * 100) for word in FILLERS for cased in (str.title, str.upper)]
+    return labelled + [(text, []) for text in unlabelled]
 
 
 def labelled_table(spark: SparkSession) -> DataFrame:

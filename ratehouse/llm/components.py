@@ -28,7 +28,7 @@ def _renamed(rows: DataFrame, column: str, moves: DataFrame, n_moves: int) -> Da
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """Give every integer ``node`` of ``links`` (``a``, ``b``) a ``label`` that exactly its component shares.
+    """Give every integer ``node`` of ``links`` (``a``, ``b``) as its ``label`` one and the same node of its component.
 
     In each step every node moves to the first of its neighbours and itself, and the links follow. Nodes are first
     ordered by value and every few steps by a new hash, so that a constant share of them is expected to vanish per

@@ -14,7 +14,7 @@ _SEQUENCES_AT_ONCE = 4096
 
 
 class Sequences(NamedTuple):
-    """Tokens by the number of their type, each type's 0/1 ``features``, and where the non-empty sequences begin and end."""
+    """Tokens by the number of their type, each type's 0/1 ``features``, and the bounds of non-empty sequences."""
 
     types: np.ndarray
     features: np.ndarray

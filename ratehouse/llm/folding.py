@@ -47,7 +47,7 @@ _folded_codes = np.full(sys.maxunicode + 1, _UNSEEN, np.uint32)
 
 def _fold_character(character: str) -> int:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return _DROPPED
     if category[0] not in "LMN":
         return _SPACE

@@ -152,8 +152,9 @@ def _pages(fingerprints: DataFrame, masks: list[int], page_size: int) -> DataFra
             yield [[value] for value in (*place, *bits, members.tobytes())]
 
     copies = fingerprints.select(F.explode(F.lit(masks).cast("array<bigint>")).alias("key_mask"), "fingerprint")
-    ranked = with_gray_ranks(copies.selectExpr("*", "fingerprint & key_mask as key", "fingerprint as rank"), "key", "rank")
-    return map_partitions(ranked.orderBy("key_mask", "key", "rank").select("key_mask", "fingerprint"), described, _PAGES)
+    keyed = copies.selectExpr("*", "fingerprint & key_mask as key", "fingerprint as rank")
+    in_order = with_gray_ranks(keyed, "key", "rank").orderBy("key_mask", "key", "rank")
+    return map_partitions(in_order.select("key_mask", "fingerprint"), described, _PAGES)
 
 
 def _page_pairs(pages: DataFrame, n_numbers: int, max_distance: int, fanout: int) -> DataFrame:
@@ -176,7 +177,7 @@ def _page_pairs(pages: DataFrame, n_numbers: int, max_distance: int, fanout: int
             parents = left.withColumn("ys", F.col("xs"))
         else:
             parents = pairs.join(left, ["key_mask", "a"]).join(right, ["key_mask", "b"])
-        children = parents.selectExpr("key_mask", "explode(xs) as x", "ys").selectExpr("key_mask", "x", "explode(ys) as y")
+        children = parents.withColumn("x", F.explode("xs")).withColumn("y", F.explode("ys"))
         pairs = children.where(may_link).selectExpr("key_mask", "x.node as a", "y.node as b")
     return pairs
 

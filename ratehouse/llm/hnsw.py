@@ -6,7 +6,6 @@ holds a prefix of them.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
@@ -23,7 +22,9 @@ def _scaled(vectors: np.ndarray, axis: int | None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _search_layer(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
+def _search_layer(
+    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
+) -> np.ndarray:
     """Best-first search from each query's entry nodes. Returns its best ``width`` nodes, padded and in no order."""
     rows = np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), len(links) + 1), bool)
@@ -92,7 +93,7 @@ def _link_back(vectors: np.ndarray, links: np.ndarray, nodes: np.ndarray, chosen
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """A node has ``degree`` links in the upper layers and twice that in the lowest, found with a beam of ``build_width``."""
+    """A node has ``degree`` links, or twice that in the lowest layer, found with a beam of ``build_width``."""
 
     degree: int = 16
     build_width: int = 64
@@ -112,7 +113,7 @@ class Graph:
             shapes.insert(0, (max(1, shapes[0][0] // settings.degree), settings.degree + 1))
         offsets = offsets_of([n_nodes * width for n_nodes, width in shapes])
         self.neighbours = np.full(offsets[-1], NO_NODE, np.int32) if neighbours is None else neighbours
-        self.layers = [self.neighbours[start:end].reshape(shape) for (start, end), shape in zip(pairwise(offsets), shapes)]
+        self.layers = [flat.reshape(shape) for flat, shape in zip(np.split(self.neighbours, offsets[1:-1]), shapes)]
         if neighbours is None:
             for level in range(1, len(self.layers)):
                 self._build_layer(level)
@@ -124,8 +125,7 @@ class Graph:
         while n_inserted < len(links):
             # Nodes inserted together do not see each other, so they must be few beside those already there.
             nodes = np.arange(n_inserted, min(len(links), n_inserted + min(_AT_ONCE, 1 + n_inserted // 4)))
-            queries = self.vectors[nodes]
-            found = _search_layer(self.vectors, links, queries, self._entries(queries, level), self.settings.build_width)
+            found = self._descend(self.vectors[nodes], level, self.settings.build_width)
             chosen = _select(self.vectors, nodes, found, self.settings.degree)
             links[nodes, : chosen.shape[1]] = chosen
             _link_back(self.vectors, links, nodes, chosen)
@@ -133,17 +133,14 @@ class Graph:
         following = np.roll(np.arange(len(links)), -1)
         self.layers[level][:, -1] = np.where((links == following[:, None]).any(axis=1), NO_NODE, following)
 
-    def _entries(self, queries: np.ndarray, level: int) -> np.ndarray:
-        """Descend through the layers above ``level``, keeping each query's few best nodes."""
+    def _descend(self, queries: np.ndarray, level: int, width: int) -> np.ndarray:
+        """Carry each query's few best nodes down through the layers above ``level``, and search that one widely."""
         entries = np.zeros((len(queries), 1), np.int32)
         for links in self.layers[1:level]:
             entries = _search_layer(self.vectors, links, queries, entries, _EXPANDED_AT_ONCE)
-        return entries
+        return _search_layer(self.vectors, self.layers[level], queries, entries, width)
 
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:
         """The ``width`` best nodes found for each query, padded with ``NO_NODE`` and in no order."""
-        lowest = len(self.layers) - 1
         batches = np.split(_scaled(queries, axis=1), range(_AT_ONCE, len(queries), _AT_ONCE))
-        return np.vstack(
-            [_search_layer(self.vectors, self.layers[lowest], some, self._entries(some, lowest), width) for some in batches]
-        )
+        return np.vstack([self._descend(some, len(self.layers) - 1, width) for some in batches])

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ratehouse.frames import lookup_side
 from ratehouse.llm.hnsw import NO_NODE, Graph, GraphSettings
 from ratehouse.llm.tasks import offsets_of, task_output
+from ratehouse.session import shuffle_partitions
 
 SHARD_SIZE = 8192
 QUERY_BLOCK_SIZE = 4096
@@ -45,7 +46,7 @@ Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], Iterable[np.ndarray]]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored shards. Node ``i`` of one stands for all its equal vectors, ``vec_ids[id_bounds[i]:id_bounds[i + 1]]``."""
+    """The stored shards. Node ``i`` stands for all the equal vectors ``vec_ids[id_bounds[i]:id_bounds[i + 1]]``."""
 
     shards: DataFrame
     settings: GraphSettings
@@ -80,9 +81,9 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     return pa.Table.from_pylist([shard], _SHARDS)
 
 
-def _over_all_tasks(rows: DataFrame, *keys: str):
+def _over_all_tasks(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows that cost far more than their bytes suggest, so that Spark does not merge their partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def build_vector_index(

@@ -56,7 +56,8 @@ HARMLESS = (
     "checksum " + "%" * 32, "https://example.com/docs/page-##", "www.example.org", "report_####_v#.pdf", "#rd", "A#",
     "New York", "the General Public License", "is Monday", "at Central Station", "the name of", "the key is lost",
     "a call for", "NOTE THIS WELL", "THE END", "Donaudampfschifffahrtsgesellschaft", "state-of-the-art", "the dot at",
-    "internationalisations", "UNCHARACTERISTICALLY", "Dr. and", "dear old", "token of", "I am", "This is It.", "@handle",
+    "internationalisations", "UNCHARACTERISTICALLY", "Dr. and", "dear old", "token of", "I am", "This is It.",
+    "@handle",
 )
 FILLERS = (
     "a", "I", "of", "we", "it", "to", "in", "on", "is", "at", "by", "the", "and", "was", "for", "with", "from", "said",

@@ -22,7 +22,8 @@ class Span(NamedTuple):
 
 
 def _is_ip(address: str) -> bool:
-    return all(len(number) <= 3 and int(number or 0) <= 255 for number in (part.lstrip("0") for part in address.split(".")))
+    numbers = [part.lstrip("0") or "0" for part in address.split(".")]
+    return all(len(number) <= 3 and int(number) <= 255 for number in numbers)
 
 
 def _is_card(number: str) -> bool:

@@ -54,7 +54,8 @@ def _index_segment(segment: int, doc_ids: pa.Array, texts: pa.Array) -> Iterator
     words = plain_words(texts)
     n_words = np.diff(words.bounds)
     ordinals = np.arange(len(texts))
-    yield {"segment": np.full(len(texts), segment), "n": n_words, "begins": words.bounds[:-1] + ordinals, "doc_id": doc_ids}
+    begins = words.bounds[:-1] + ordinals
+    yield {"segment": np.full(len(texts), segment), "n": n_words, "begins": begins, "doc_id": doc_ids}
 
     coded = words.values.dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
@@ -125,10 +126,8 @@ def _search_segment(stored: pa.Table, phrases: pa.Table, slop: int, schema: pa.S
     lists = postings["positions"].combine_chunks()
     positions_of = dict(zip(postings["term"].to_numpy(), np.split(lists.values.to_numpy(), lists.offsets[1:-1])))
     absent = np.empty(0, np.int32)
-    found = [
-        intersect([positions_of[term] for term in terms], slop) if positions_of.keys() >= set(terms) else (absent, absent)
-        for terms in phrases["terms"].to_numpy()
-    ]
+    asked = phrases["terms"].to_numpy()
+    found = [intersect([positions_of.get(term, absent) for term in terms], slop) for terms in asked]
     phrase = np.repeat(np.arange(len(found)), [len(starts) for starts, _ in found])
     starts, ends = map(np.concatenate, zip(*found))
 
@@ -160,7 +159,9 @@ def locate_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) ->
         {"segment": pa.int64(), "begins": pa.int32(), "phrase_id": id_type, "start": pa.int32(), "end": pa.int32()}
     )
     segments = stored.groupBy("segment").cogroup(routed.groupBy("segment"))
-    return segments.applyInArrow(lambda own, asked: _search_segment(own, asked, slop, schema), task_output(stored, schema))
+    return segments.applyInArrow(
+        lambda own, asked: _search_segment(own, asked, slop, schema), task_output(stored, schema)
+    )
 
 
 def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:

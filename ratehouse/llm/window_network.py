@@ -87,7 +87,7 @@ class WindowNetwork:
                 yield slice(*rows), slice(*words)
 
     def losses(self, windows: np.ndarray, gradient: "WindowNetwork | None" = None) -> np.ndarray:
-        """Minus the log-probability of each window's middle word. ``gradient``, if given, receives that of their sum."""
+        """Minus the log-probability of each window's middle word. A given ``gradient`` receives that of their sum."""
         reach, learning = self.architecture.reach, gradient is not None
         order = np.argsort(self._class_of[windows[:, reach]], kind="stable")
         targets, context = windows[order, reach], np.delete(windows, reach, axis=1)[order]

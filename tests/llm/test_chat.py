@@ -24,7 +24,8 @@ def trained(view) -> list[str]:
 
 def test_each_of_three_speakers_takes_the_assistants_place(spark):
     dialogue = [(1, 0, "system", "Be kind."), (1, 1, "Ann Lee", "Hi 😀"), (1, 2, "bo", "Hello"), (1, 3, "cy", "Hey")]
-    views = {view["perspective"]: view for view in rotate_perspectives(turns([*dialogue, (1, 4, "bo", "Bye")])).collect()}
+    dialogue.append((1, 4, "bo", "Bye"))
+    views = {view["perspective"]: view for view in rotate_perspectives(turns(dialogue)).collect()}
     assert views["bo"]["text"] == (
         f"<|im_start|>system\nBe kind.{END}\n<|im_start|>user name=Ann_Lee\nHi 😀{END}\n"
         f"<|im_start|>assistant\nHello{END}\n<|im_start|>user name=cy\nHey{END}\n<|im_start|>assistant\nBye{END}\n"

@@ -82,7 +82,8 @@ def test_the_rule_at_its_edges(spark):
 
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     clashing = "segment term begins contaminated n_words"
-    docs = with_columns_named(documents([*ODD_ROWS, (None, "leak"), (-7, "a leak"), (8, "leak"), (8, "leak")]), clashing)
+    leaks = [(None, "leak"), (-7, "a leak"), (8, "leak"), (8, "leak")]
+    docs = with_columns_named(documents([*ODD_ROWS, *leaks]), clashing)
     kept = drop_contaminated(docs, with_columns_named(items([(None, "leak")]), "words terms phrase_id"))
     assert kept.columns == docs.columns
     assert values(kept, "doc_id", "text") == values(documents(ODD_ROWS))

@@ -24,7 +24,7 @@ def test_ngrams_ignore_case_and_what_lies_between_words():
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, sample_documents, tmp_path):
     found = values(document_languages(spark, sample_dir))
-    held_out = [(lang == sample_documents[doc_id]["lang"], rejected) for doc_id, held, lang, _, rejected in found if held]
+    held_out = [(lang == sample_documents[n]["lang"], rejected) for n, held, lang, _, rejected in found if held]
     accuracy, rejected_share = np.mean(held_out, axis=0)
     assert len(held_out) > 200
     assert accuracy > 0.98
@@ -32,7 +32,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     assert all(0 <= score <= 1 for *_, score, _ in found)
 
     mislabelled = F.when(in_fold(2, n_folds=4), "xx").otherwise(F.col("lang"))
-    read_table(spark, sample_dir, "documents").withColumn("lang", mislabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    relabelled = read_table(spark, sample_dir, "documents").withColumn("lang", mislabelled)
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert values(document_languages(spark, str(tmp_path))) == found
 
 
@@ -61,7 +62,8 @@ def test_odd_rows_each_get_an_answer(spark, model):
 
 
 def test_few_or_no_examples_still_give_a_model(spark):
-    rows = [(1, "aaa", "a"), (1, "aaa", "a"), (None, "bbb", "b"), (2, "bbb", "c"), (3, None, "d"), (4, "1", "e"), (5, "x", None)]
+    rows = [(1, "aaa", "a"), (1, "aaa", "a"), (None, "bbb", "b"), (2, "bbb", "c")]
+    rows += [(3, None, "d"), (4, "1", "e"), (5, "x", None)]
     labelled = with_columns_named(frame("doc_id bigint, text string, lang string", rows), "count draw buckets")
     few = fit_language_model(labelled)
     assert [few.classify(text)[0] for text in ("aa", "bbb")] == ["a", "b"]

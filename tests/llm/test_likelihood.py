@@ -54,7 +54,8 @@ def test_the_gradient_equals_finite_differences(network):
 
 def test_the_vocabulary_counts_every_word(spark):
     vocabulary = count_vocabulary(documents([(1, "b A a, c"), (2, "d b a " + "x" * 99)]), max_words=3)
-    assert (vocabulary.words.to_pylist(), vocabulary.counts.tolist(), vocabulary.n_rare) == (["", "a", "b"], [4, 3, 2], 3)
+    assert list(zip(vocabulary.words.to_pylist(), vocabulary.counts)) == [("", 4), ("a", 3), ("b", 2)]
+    assert vocabulary.n_rare == 3
 
 
 def test_held_out_text_is_predicted_from_both_sides(model):
@@ -84,7 +85,8 @@ def test_every_word_of_the_sample_corpus_is_scored(spark, sample_dir, sample_doc
 
 def test_odd_rows_train_and_score(spark):
     docs = with_columns_named(documents(ODD_ROWS), "n_words word stretch")
-    found = values(score_documents(docs, train_masked_model(docs)), "doc_id", "n_words", "log_likelihood", "pseudo_perplexity")
+    scored = score_documents(docs, train_masked_model(docs))
+    found = values(scored, "doc_id", "n_words", "log_likelihood", "pseudo_perplexity")
     assert Counter(doc_id for doc_id, *_ in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     assert [row for row in found if not row[1]] == [(doc_id, 0, 0, None) for doc_id in (-3, -2, -1)]
     assert found[-1][1] == 80_000

@@ -77,7 +77,8 @@ def test_a_crowd_of_equal_vectors_ties_to_its_lowest_ids(spark, tmp_path):
 def test_unusable_vectors_take_no_part(spark, tmp_path):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 0]), (3, [0, 1e-30]), (4, [1, 1, 1]), (5, [1, 2, 3]), (6, [1])]
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
-    rows = with_columns_named(embeddings([*usable, *enumerate(unusable, 10), (None, [1, 1])]), "shard group n_dims score")
+    rows = embeddings([*usable, *enumerate(unusable, 10), (None, [1, 1])])
+    rows = with_columns_named(rows, "shard group n_dims score")
     found = nearest_neighbours(build_vector_index(rows, str(tmp_path / "index")), rows, 20)
     assert values(found) == [
         *[(1, 1, 3, 0), (1, 2, 2, -2), (2, 1, 3, 0), (2, 2, 1, -2), (3, 1, 1, 0), (3, 2, 2, 0)],

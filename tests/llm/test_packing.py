@@ -31,7 +31,7 @@ def plain_ids(tokenizer_file, texts) -> list[list[int]]:
 @pytest.mark.parametrize("memory_bytes", [0, 1 << 20])
 def test_the_encoder_agrees_with_the_tokenizer(tokenizer_dir, name, memory_bytes):
     chance = random.Random(1)
-    alphabet = [*"aB1'sΣİé,. \t\n\v\f\r\x1c\x85\xa0́　😀", "<|endoftext|>", "'ll"]
+    alphabet = [*"aB1'sΣİé,. \t\n\v\f\r\x1c\x85\xa0\u0301\u3000😀", "<|endoftext|>", "'ll"]
     texts = [text or "" for _, text in ODD_ROWS] + ["".join(chance.choices(alphabet, k=20)) for _ in range(500)]
     encoder = Encoder((tokenizer_dir / name).read_text(), memory_bytes)
     for some in ([""], texts[:200], texts):
@@ -74,7 +74,8 @@ def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir
 
 
 def test_odd_rows_survive_the_round_trip_through_sequences(spark, tokenizer_file):
-    docs = with_columns_named(documents(ODD_ROWS), "ids start offset").repartition(3, "doc_id").sortWithinPartitions("doc_id")
+    docs = documents(ODD_ROWS).repartition(3, "doc_id").sortWithinPartitions("doc_id")
+    docs = with_columns_named(docs, "ids start offset")
     placed = pack_documents(docs, tokenizer_file, end_id=1)
     sequences = {}
     for sequence_id, n_tokens, _, ids in values(assemble_sequences(placed, pad_id=70_000)):
@@ -82,7 +83,7 @@ def test_odd_rows_survive_the_round_trip_through_sequences(spark, tokenizer_file
         assert sequences[sequence_id][n_tokens:] == [70_000] * (0 if n_tokens.bit_count() == 1 else 2048 - n_tokens)
     found = Counter(
         (doc_id, start + at, sequences[sequence_id][offset + at])
-        for doc_id, start, length, sequence_id, offset in values(placed, "doc_id", "start", "length", "sequence_id", "offset")
+        for doc_id, start, length, _, sequence_id, offset, *_ in values(placed)
         for at in range(length)
     )
     encoded = plain_ids(tokenizer_file, (text or "" for _, text in ODD_ROWS))

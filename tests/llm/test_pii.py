@@ -52,7 +52,8 @@ def test_decoding_and_marginals_equal_an_enumeration_of_all_paths():
     best, marginals, moves = [], np.zeros((14, 3)), np.zeros((3, 3))
     for start, end in pairwise(bounds):
         paths = np.array(list(product(range(3), repeat=end - start)))
-        scores = emissions[np.arange(start, end), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        scores = emissions[np.arange(start, end), paths].sum(axis=1)
+        scores += transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
         best += paths[scores.argmax()].tolist()
         for path, probability in zip(paths, np.exp(scores) / np.exp(scores).sum()):
             marginals[np.arange(start, end), path] += probability
@@ -113,7 +114,8 @@ def test_odd_rows_each_get_a_list(spark, tagger):
     found = find_personal_data(with_columns_named(documents(rows), "personal_data spans"), tagger)
     assert found.count() == len(rows)
     end = len(rows[-1][1])
-    assert values(found.where("size(personal_data) > 0"), "doc_id", "personal_data") == [(1, [("email", end - 6, end, True)])]
+    with_spans = values(found.where("size(personal_data) > 0"), "doc_id", "personal_data")
+    assert with_spans == [(1, [("email", end - 6, end, True)])]
     assert find_personal_data(documents([]), tagger).isEmpty()
 
 

@@ -118,12 +118,14 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_documen
 def test_odd_rows_each_get_a_group(spark):
     docs = with_columns_named(documents(ODD_ROWS), "fingerprint component_id label")
     found = values(near_duplicate_groups(docs), "doc_id", "component_id")
-    assert found == [(None, None), (-7, -7), (-7, -7), (-6, -6), (-5, -5), (-4, -4), (-3, -3), (-2, -3), (-1, -3), (1 << 62,) * 2]
+    wordless = [(-3, -3), (-2, -3), (-1, -3)]
+    assert found == [(None, None), (-7, -7), (-7, -7), (-6, -6), (-5, -5), (-4, -4), *wordless, (1 << 62, 1 << 62)]
 
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 2000)
-    rows = [(3, text), (3, text), (4, text.upper()), (5, text + " end"), (5, "other"), (None, "nameless"), (9, "nameless")]
+    rows = [(3, text), (3, text), (4, text.upper()), (5, text + " end")]
+    rows += [(5, "other"), (None, "nameless"), (9, "nameless")]
     kept = drop_near_duplicates(with_columns_named(documents(rows), "stays count key_doc_id"))
     assert kept.columns == ["doc_id", "text", "stays", "count", "key_doc_id"]
     assert values(kept, "doc_id", "text") == [(None, "nameless"), (3, text), (5, "other")]

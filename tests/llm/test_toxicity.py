@@ -16,7 +16,7 @@ def labels(rows):
 
 
 @pytest.mark.parametrize(
-    "spelling", ["STUPID!!!", "5tup1d", "$tup!d", "ѕтuріd", "ｓｔｕｐｉｄ", "stu​pid", "𝐬𝐭𝐮𝐩𝐢𝐝", "stupid$$$"]
+    "spelling", ["STUPID!!!", "5tup1d", "$tup!d", "ѕтuріd", "ｓｔｕｐｉｄ", "stu\u200bpid", "𝐬𝐭𝐮𝐩𝐢𝐝", "stupid$$$"]
 )
 def test_disguises_fold_to_the_plain_word(spelling):
     assert fold(spelling) == fold("stupid") == " stupid "

@@ -33,7 +33,7 @@ ODD_ROWS = [
     (-3, " \t\r\n\n"),
     (-4, "?!… 123"),
     (-5, "One"),
-    (-6, "ÉCOLE Straße ΣΊΣΥΦΟΣ 東京 😀 a\x00b İ x y é"),
+    (-6, "ÉCOLE Straße ΣΊΣΥΦΟΣ 東京 😀 a\x00b İ\u00a0x\u2028y e\u0301"),
     (-7, prose("repeated", 30)),
     (-7, prose("repeated", 30)),
     (None, prose("nameless", 30)),

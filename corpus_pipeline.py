@@ -22,7 +22,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines, and renew ``n_chars`` where the text changed. Every row stays, even if emptied."""
+    """Remove repeated chunks of lines, and renew ``n_chars`` where the text changed. Even an emptied row stays."""
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:

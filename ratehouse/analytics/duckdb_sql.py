@@ -278,4 +278,5 @@ INCONSISTENT_INVERSES = f"""
     from ({sql.POSITIVE_RATES}) there join ({sql.POSITIVE_RATES}) back
         on there.source_date = back.source_date and there.base_currency = back.target_currency
         and there.target_currency = back.base_currency
-    where there.base_currency < there.target_currency and abs(product - 1) > 0.01"""
+    where there.base_currency < there.target_currency
+        and abs(product - 1) > 0.01 + (there.rate + back.rate) * 0.0000005"""

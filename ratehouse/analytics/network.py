@@ -24,7 +24,10 @@ def islands(staged: DataFrame) -> DataFrame:
 
 
 def inconsistent_inverses(staged: DataFrame, tolerance_pct: int = 1) -> DataFrame:
-    """The pairs quoted both ways on a day whose two rates do not multiply to 1 within ``tolerance_pct``."""
+    """The pairs quoted both ways on a day whose two rates do not multiply to 1 within ``tolerance_pct``.
+
+    Each rate may be off by half its last decimal, which the other one magnifies; that much is allowed for besides.
+    """
     base, target = map(F.col, PAIR)
     both_ways = (
         positive_rates(staged)
@@ -35,7 +38,8 @@ def inconsistent_inverses(staged: DataFrame, tolerance_pct: int = 1) -> DataFram
         )
     )
     there_and_back = both_ways.withColumn("product", F.col("rate") * F.col("inverse_rate"))
-    return there_and_back.where(F.abs(F.col("product") - 1) * 100 > tolerance_pct)
+    rounding = F.expr("(rate + inverse_rate) * 0.0000005")
+    return there_and_back.where((F.abs(F.col("product") - 1) - rounding) * 100 > tolerance_pct)
 
 
 def triangles(rates: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratehouse.frames import dimension_side
+from ratehouse.frames import dimension_side, lookup_side
 from ratehouse.functions.dates import iso_week_label
 from ratehouse.functions.decimals import mean_rate, percent, to_micros
 from ratehouse.operators.asof import carry_forward
@@ -69,7 +69,7 @@ def period_statistics(warehouse: Warehouse) -> DataFrame:
     days = date_dimension(warehouse).withColumns({"part_start": part_start, **labels})
     periods = days.unpivot("part_start", list(labels), "grain", "period_label").distinct()
 
-    facts = warehouse[FACT].read().join(F.broadcast(days), "date_key")
+    facts = warehouse[FACT].read().join(dimension_side(days), "date_key")
     parts = facts.groupBy(*PAIR, "part_start").agg(
         F.count("*").alias("n_days"),
         F.min("rate").alias("min_rate"),
@@ -77,7 +77,7 @@ def period_statistics(warehouse: Warehouse) -> DataFrame:
         F.sum(to_micros(F.col("rate"))).alias("total"),
     )
     return (
-        parts.join(F.broadcast(periods), "part_start")
+        parts.join(lookup_side(periods), "part_start")
         .groupBy(*PAIR, "grain", "period_label")
         .agg(
             F.sum("n_days").cast("int").alias("n_days"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.frames import bind
-from ratehouse.functions.casts import iso_date
+from ratehouse.functions.casts import iso_date_sql
 from ratehouse.functions.dates import utc_day
 from ratehouse.functions.json_text import document_kind, for_json_parsing, json_type, json_value
 from ratehouse.operators.payloads import records_as_written
@@ -17,13 +17,12 @@ SKETCH_BITS = 14
 
 def batch_summaries(raw: DataFrame) -> DataFrame:
     """Each batch's kind of payload, its number of elements and the days that it covers."""
-    payload = F.col("payload")
-    parsed = bind(for_json_parsing(raw), texts=json_value(payload, "array<struct<date:string>>")["date"])
-    dated = bind(parsed, dates=F.array_compact(F.transform(F.array_distinct("texts"), iso_date)))
+    parsed = bind(for_json_parsing(raw), texts=json_value("payload", "array<struct<date:string>>")["date"])
+    dated = bind(parsed, dates=F.expr(f"array_compact(transform(array_distinct(texts), t -> {iso_date_sql('t')}))"))
     return dated.select(
         "id",
         "source",
-        F.when(F.isnotnull("texts"), "array").otherwise(document_kind(payload)).alias("payload_kind"),
+        F.when(F.isnotnull("texts"), "array").otherwise(document_kind("payload")).alias("payload_kind"),
         F.array_size("texts").alias("n_elements"),
         F.coalesce(F.array_size("dates"), F.lit(0)).alias("n_dates"),
         F.array_min("dates").alias("first_date"),
@@ -34,7 +33,7 @@ def batch_summaries(raw: DataFrame) -> DataFrame:
 def shapes(raw: DataFrame) -> DataFrame:
     """Which keys and JSON types each source has sent and when."""
     batch = ("id", "source", "fetched_at")
-    elements = json_value(F.col("payload"), "array<map<string,variant>>")
+    elements = json_value("payload", "array<map<string,variant>>")
     objects = for_json_parsing(raw).select(*batch, F.explode(elements))
     fields = objects.select(*batch, F.explode("col").alias("field_name", "value"))
     return fields.groupBy("source", "field_name", json_type(F.col("value")).alias("json_type")).agg(

@@ -2,34 +2,36 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.errors import LoadAborted
+from ratehouse.operators import checks
+from ratehouse.plans.backfill import backfill
 from ratehouse.plans.bootstrap import bootstrap
 from ratehouse.plans.constraints import constraints_hold
 from ratehouse.plans.daily import Feed, file_feed, provider_feed, run_daily
 from ratehouse.plans.imports import load_files
 from ratehouse.plans.incremental import run_incremental
 from ratehouse.plans.mirror import repair_mirror, sync_mirror
-from ratehouse.plans.wide import Gate, build_and_test, build_wide
+from ratehouse.plans.wide import Gate, build_wide, check_models, check_stored_wide
 from ratehouse.schemas import MIRROR, PROVIDER_RATES, RAW
 from ratehouse.session import build_session
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.drop_folder import read_drop_folder
 from ratehouse.sources.ndjson import read_lines
-from ratehouse.streaming.loads import LANDING, MIRRORING, STAGING_LATEST
+from ratehouse.streaming.loads import LANDING
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_FOLLOWERS = {"staging": STAGING_LATEST, "mirror": MIRRORING}
-
 
 def _find_query(dotted_name: str) -> Callable[..., DataFrame]:
     try:
@@ -48,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--provider", default=DEFAULTS.provider)
     parser.add_argument("--base", default=DEFAULTS.base)
     parser.add_argument("--quotes", default=",".join(DEFAULTS.quotes), help="comma-separated currency codes")
+    parser.add_argument("--guard-watermark", action="store_true", help="start requests before any future dates")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def job(name: str, summary: str) -> argparse.ArgumentParser:
@@ -67,22 +70,20 @@ def _parser() -> argparse.ArgumentParser:
 
     land = job("land", "land a drop folder's new files as a stream")
     land.add_argument("inbox")
-    follow = job("follow", "stream the raw log's new batches into incremental staging or the mirror")
-    follow.add_argument("target", choices=_FOLLOWERS)
-    for command in (land, follow):
-        command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    land.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    job("backfill", "load the missed and revised rates behind the date watermark").add_argument("published")
 
     sync = job("sync", "copy new raw rows to the mirror")
     sync.add_argument("--repair", action="store_true", help="mend drift first")
     job("import", "load newline-delimited JSON exports").add_argument("files")
 
-    build, test = job("build", "rebuild the wide table"), job("test", "rebuild the wide table and run the data tests")
+    build, test = job("build", "rebuild the wide table"), job("test", "run the data tests, rebuilding nothing")
     build.add_argument("--gate", choices=[gate.value for gate in Gate], default=Gate.OPEN.value)
+    test.add_argument("--suites", type=Path, help="a JSON file of named lists of checks for the stored wide table")
     for command in (build, test):
         command.add_argument("--from-mirror", dest="log_table", action="store_const", const=MIRROR, default=RAW)
 
     job("audit", "test the stored tables against their declared constraints")
-    job("compact", "rewrite the small files of the raw log and its mirror as large ones")
 
     query = commands.add_parser("query", help="run a query over a warehouse or a folder of Parquet tables")
     query.add_argument("function", type=_find_query, help="such as analytics.trends.series_gaps")
@@ -91,10 +92,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _published(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    return warehouse.spark.read.schema(PROVIDER_RATES.columns).parquet(args.published)
+
+
 def _feed(warehouse: Warehouse, args: argparse.Namespace) -> Feed:
     if args.inbox:
         return file_feed(read_drop_folder(warehouse.spark, args.inbox, warehouse.settings.provider))
-    return provider_feed(warehouse.spark.read.schema(PROVIDER_RATES.columns).parquet(args.published))
+    return provider_feed(_published(warehouse, args))
+
+
+def _verdicts(warehouse: Warehouse, args: argparse.Namespace) -> dict[str, bool]:
+    if not args.suites:
+        return check_models(warehouse, args.log_table)
+    suites = json.loads(args.suites.read_text())
+    return check_stored_wide(warehouse, {name: checks.from_config(entries) for name, entries in suites.items()})
 
 
 def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
@@ -110,8 +122,8 @@ def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
         case "land":
             arriving = read_drop_folder(spark, args.inbox, source, streaming=True)
             LANDING.start(warehouse, arriving, args.every).awaitTermination()
-        case "follow":
-            _FOLLOWERS[args.target].follow(warehouse, warehouse[RAW], args.every).awaitTermination()
+        case "backfill":
+            backfill(warehouse, _published(warehouse, args))
         case "sync":
             if args.repair:
                 repair_mirror(warehouse)
@@ -121,12 +133,9 @@ def _run_job(warehouse: Warehouse, args: argparse.Namespace) -> bool:
         case "build":
             build_wide(warehouse, Gate(args.gate), args.log_table)
         case "test":
-            return build_and_test(warehouse, args.log_table)
+            return all(_verdicts(warehouse, args).values())
         case "audit":
             return constraints_hold(warehouse)
-        case "compact":
-            for spec in (RAW, MIRROR):
-                warehouse[spec].compact()
     return True
 
 
@@ -144,7 +153,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ratehouse").setLevel(logging.INFO)
-    settings = Settings(args.run_date, args.provider, args.base, tuple(args.quotes.split(",")))
+    quotes = tuple(args.quotes.split(","))
+    settings = Settings(args.run_date, args.provider, args.base, quotes, guard_watermark=args.guard_watermark)
     spark = build_session()
     try:
         if args.command == "query":

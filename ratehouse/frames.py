@@ -47,15 +47,35 @@ def bind(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def bind_step(**expressions: str) -> str:
+    """``bind`` as a step in SQL's pipe syntax."""
+    values = ", ".join(f"{expression} as {name}" for name, expression in expressions.items())
+    return f"|> select *, inline(array(struct({values})))"
+
+
+def piped(rows: DataFrame, steps: str) -> DataFrame:
+    """The rows after some steps in SQL's pipe syntax."""
+    return rows.sparkSession.sql("from {rows} " + steps.replace("{", "{{").replace("}", "}}"), rows=rows)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for a scan follows from the sizes of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work per row. A large one is left unshuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if _leaves_cores_idle(rows) else rows
+
+
+def spread_hint(rows: DataFrame) -> str:
+    """The SQL hint, if any, that does what ``spread`` would do to these rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+    return f"/*+ repartition({cores}) */" if _leaves_cores_idle(rows) else ""
 
 
 @contextmanager
@@ -89,9 +109,14 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
+def is_small_dimension(stored: DataFrame) -> bool:
+    """Whether the size of a stored table's files allows a broadcast."""
+    return _estimated_bytes(stored) <= BROADCAST_FILE_BYTES
+
+
 def dimension_side(stored: DataFrame) -> DataFrame:
-    """Mark a stored dimension for broadcast if the size of its files allows it; otherwise the join shuffles."""
-    return F.broadcast(stored) if _estimated_bytes(stored) <= BROADCAST_FILE_BYTES else stored
+    """Mark a stored dimension for broadcast if it is small; otherwise the join shuffles."""
+    return F.broadcast(stored) if is_small_dimension(stored) else stored
 
 
 def measured(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:

@@ -13,9 +13,9 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _INSTANT = rf"\A({_DAY}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(Z|[+-]{_HOUR_MINUTE})\z"
 
 
-def iso_date(text: Column) -> Column:
-    """The day that ``YYYY-MM-DD`` names, if there is one."""
-    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+def iso_date_sql(text: str) -> str:
+    """SQL for the day that ``YYYY-MM-DD`` names, if there is one."""
+    return rf"if({text} rlike r'\A{_DAY}\z', try_cast({text} as date), null)"
 
 
 def iso_instant(text: Column) -> Column:
@@ -25,16 +25,16 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), clock - offset.try_cast("interval hour to minute"))
 
 
-def float_number(text: Column) -> Column:
-    """The value of text that holds one JSON number and nothing else, if a double can hold it."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{JSON_NUMBER}\z") & (F.abs(value) < float("inf")), value)
+def float_number_sql(text: str) -> str:
+    """SQL for the value of text that holds one JSON number and nothing else, if a double can hold it."""
+    value = f"try_cast({text} as double)"
+    return rf"if({text} rlike r'\A{JSON_NUMBER}\z' and abs({value}) < double('inf'), {value}, null)"
 
 
 def exact_rate(text: Column, value: Column) -> Column:
     """The number as written, rounded to six decimals; null if it then reaches a million.
 
-    ``value`` is its ``float_number``. It settles extreme exponents before they are expanded into digits.
+    ``value`` is its ``float_number_sql``. It settles extreme exponents before they are expanded into digits.
     """
     magnitude = F.abs(value)
     return F.when(magnitude < 1e-7, F.lit(0).cast(RATE_TYPE)).when(magnitude < 1e6, text.try_cast(RATE_TYPE))

@@ -11,11 +11,6 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def month_key(key: Column) -> Column:
-    """The integer yyyymm of a date key."""
-    return F.call_function("div", key, F.lit(100)).cast("int")
-
-
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     micros = F.unix_micros(instant)

@@ -1,22 +1,29 @@
 """Strict handling of JSON text, on top of Spark's variant type.
 
-Pass the frame through ``for_json_parsing`` before applying these expressions to it.
+Pass the frame through ``for_json_parsing`` before applying these expressions to it. Those that parse take their
+``text`` as a column name or other SQL.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.frames import spread
+from ratehouse.session import set_if_unset
+
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # Characters that some readers take for line ends. JSON allows them unescaped, inside strings only.
 _UNICODE_LINE_ENDS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of a repeated object key count, where Spark would refuse the whole document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Let the last of a repeated object key count, where Spark would refuse the whole document.
+
+    Spark reads this setting while it runs a plan, so it has to stay. A session that forbids it is refused.
+    """
+    set_if_unset(spark, {REPEATED_KEYS_SETTING: "true"})
+    if spark.conf.get(REPEATED_KEYS_SETTING).lower() != "true":
+        raise RuntimeError(f"payloads may repeat keys; unset {REPEATED_KEYS_SETTING} or use spark.newSession()")
 
 
 def for_json_parsing(rows: DataFrame) -> DataFrame:
@@ -25,39 +32,40 @@ def for_json_parsing(rows: DataFrame) -> DataFrame:
     return spread(rows)
 
 
-def _read_document(text: Column, read: Callable[[Column], Column]) -> Column:
-    """Apply ``read`` to the parsed array ``[document, seal]``; null if the text is not one JSON document.
+def _read_document(text: str, read: str) -> str:
+    """SQL for ``read`` of ``document``, the parsed array ``[value, seal]``; null if the text is not one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The seal, a hash of the text, comes
     out as the second element only if the text was exactly one value.
     """
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    parsed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+    is_sealed = f"try_variant_get(document, '$[1]', 'bigint') = xxhash64({text})"
+    return f"transform(array({parsed}), document -> if({is_sealed}, {read}, null))[0]"
 
-    def if_sealed(document: Column) -> Column:
-        return F.when(F.try_variant_get(document, "$[1]", "bigint") == seal, read(document))
 
-    return F.transform(F.array(parsed), if_sealed)[0]
+def json_value_sql(text: str, data_type: str) -> str:
+    """``json_value`` as SQL."""
+    return _read_document(text, f"try_variant_get(document, '$[0]', '{data_type}')")
 
 
-def json_value(text: Column, data_type: str = "variant") -> Column:
+def json_value(text: str, data_type: str = "variant") -> Column:
     """The document as ``data_type``; null if the text is not JSON or has another shape."""
-    return _read_document(text, lambda document: F.try_variant_get(document, "$[0]", data_type))
+    return F.expr(json_value_sql(text, data_type))
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> Column:
     """Whether the text is exactly one JSON value."""
-    return _read_document(text, lambda document: F.lit(True)).isNotNull()
+    return F.expr(_read_document(text, "true")).isNotNull()
 
 
-def array_length(text: Column) -> Column:
+def array_length(text: str) -> Column:
     """The number of elements of a JSON array; null for any other text."""
-    return F.when(is_json(text), F.json_array_length(text))
+    return F.when(is_json(text), F.json_array_length(F.expr(text)))
 
 
-def document_kind(text: Column) -> Column:
+def document_kind(text: str) -> Column:
     """``array``, ``object``, ``scalar``, ``json_null`` or ``invalid``."""
-    opening = F.regexp_extract(text, r"\S", 0)
+    opening = F.regexp_extract(F.expr(text), r"\S", 0)
     return (
         F.when(~is_json(text), "invalid")
         .when(opening == "[", "array")
@@ -75,9 +83,9 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
 
 
-def canonical_text(text: Column) -> Column:
+def canonical_text(text: str) -> Column:
     """One spelling for each JSON value, without spaces and with sorted keys. Other text stays as it is."""
-    return F.coalesce(F.to_json(json_value(text)), text)
+    return F.coalesce(F.to_json(json_value(text)), F.expr(text))
 
 
 def json_string(text: Column) -> Column:
@@ -86,9 +94,9 @@ def json_string(text: Column) -> Column:
     return F.substring(listed, 2, F.length(listed) - 2)
 
 
-def nested_json(text: Column) -> Column:
+def nested_json(text: str) -> Column:
     """The text as a JSON value to nest in another: itself if it is JSON, else a string that holds it."""
-    return F.when(is_json(text), text).otherwise(json_string(text))
+    return F.when(is_json(text), F.expr(text)).otherwise(json_string(F.expr(text)))
 
 
 def on_one_line(document: Column) -> Column:

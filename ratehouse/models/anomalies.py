@@ -1,9 +1,9 @@
 """Scoring incoming rates against what is normal for their pair and provider.
 
-A rate is compared with the same day's median publication where there are enough of those, and otherwise with
-the median of its pair's last few days. The log deviations from that expectation give each pair and provider a
-usual bias and spread, and the score says how far outside them a rate lies. All estimates are medians and
-quantiles, so the errors to be found do not distort them.
+Each provider has one vote on a day's rate, however often it publishes. A rate is compared with the median vote
+where enough other providers voted, and otherwise with the median of its pair's last few days. The log deviations
+from that expectation give each pair and provider a usual bias and spread, and the score says how far outside them a
+rate lies. All estimates are medians and quantiles, so the errors to be found do not distort them.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from ratehouse.schemas import PAIR, PROVIDER_RATES, RATE_KEY, STAGING
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.inputs import read_input
 
-MIN_PEERS = 3
+MIN_OTHER_PROVIDERS = 2
 HISTORY_DAYS = 5
 MIN_PROFILE_RECORDS = 20
 REVIEW_SPREADS = 8.0
@@ -28,6 +28,8 @@ REVIEW_SPREADS = 8.0
 
 _DEFAULT_SPREAD = 0.02
 _SMALLEST_SPREAD = 0.001
+# A larger log deviation is an error however often it recurs, and teaches no profile what is usual.
+_LARGEST_HABIT = 0.5
 _RATE_STEP = 0.000001
 # The width of a normal distribution from its 5th to its 95th percentile, in standard deviations.
 _NORMAL_WIDTH = 3.29
@@ -37,35 +39,35 @@ _SKETCH_ACCURACY = 1_000
 def expected_rates(published: DataFrame, staged: DataFrame) -> DataFrame:
     """The ``expected_rate`` of each published date and pair, its ``basis`` (peers or history) and ``n_rows``."""
     usable = F.when(F.col("rate") > 0, F.col("rate"))
-    peers = (
+    votes = (
         published.dropna(subset=list(RATE_KEY))
-        .groupBy(*RATE_KEY)
-        .agg(
-            F.percentile_approx(usable, 0.5, _SKETCH_ACCURACY).alias("median"),
-            F.count(usable).alias("n_peers"),
-            F.count("*").alias("n_rows"),
-        )
+        .groupBy(*RATE_KEY, "provider")
+        .agg(F.percentile_approx(usable, 0.5, _SKETCH_ACCURACY).alias("vote"), F.count("*").alias("n_rows"))
     )
-    days = peers.join(positive_rates(staged), list(RATE_KEY), "full")
-    earlier = F.collect_list(F.coalesce("rate", "median")).over(daily_series().rowsBetween(-HISTORY_DAYS, -1))
-    recent = days.withColumn("recent", F.sort_array(earlier)).where(F.isnotnull("n_peers"))
-
-    n_recent = F.array_size("recent")
-    has_peers = F.col("n_peers") >= MIN_PEERS
-    recent_median = F.get("recent", F.shiftright(n_recent - 1, 1))
-    return recent.where(has_peers | (n_recent > 0)).select(
-        *RATE_KEY,
-        F.when(has_peers, F.col("median")).otherwise(recent_median).alias("expected_rate"),
-        F.when(has_peers, "peers").otherwise("history").alias("basis"),
-        "n_rows",
+    polls = votes.groupBy(*RATE_KEY).agg(
+        F.percentile_approx("vote", 0.5, _SKETCH_ACCURACY).alias("median"),
+        (F.count("vote") > MIN_OTHER_PROVIDERS).alias("has_peers"),
+        F.sum("n_rows").alias("n_rows"),
     )
+    consensus = F.when(F.col("has_peers"), F.col("median"))
+
+    def recent_median(rate: Column) -> Column:
+        earlier = F.sort_array(F.collect_list(rate).over(daily_series().rowsBetween(-HISTORY_DAYS, -1)))
+        return F.get(earlier, F.shiftright(F.array_size(earlier) - 1, 1))
+
+    # What one or two providers said on earlier days counts only where nothing staged or agreed is recent.
+    expected = F.coalesce(consensus, recent_median(F.coalesce("rate", consensus)), recent_median(F.col("median")))
+    days = polls.join(positive_rates(staged), list(RATE_KEY), "full")
+    basis = F.when(F.col("has_peers"), "peers").otherwise("history")
+    return days.select(*RATE_KEY, expected.alias("expected_rate"), basis.alias("basis"), "n_rows").dropna()
 
 
 def _profiles(deviations: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The usual ``bias`` and ``spread`` of each group with enough deviations, as the struct ``name``."""
-    low, median, high = (F.percentile_approx("deviation", [0.05, 0.5, 0.95], _SKETCH_ACCURACY)[i] for i in range(3))
+    habit = F.when(F.abs("deviation") <= _LARGEST_HABIT, F.col("deviation"))
+    low, median, high = (F.percentile_approx(habit, [0.05, 0.5, 0.95], _SKETCH_ACCURACY)[i] for i in range(3))
     profile = F.struct(median.alias("bias"), ((high - low) / _NORMAL_WIDTH).alias("spread"))
-    has_enough = F.count("deviation") >= MIN_PROFILE_RECORDS
+    has_enough = F.count(habit) >= MIN_PROFILE_RECORDS
     return deviations.groupBy(*keys).agg(F.when(has_enough, profile).alias(name), F.count("*").alias("n_rows"))
 
 
@@ -80,7 +82,8 @@ def _spreads_from_normal() -> Column:
 def score_publications(published: DataFrame, staged: DataFrame, settings: Settings) -> DataFrame:
     """One row per record with ``expected_rate``, ``anomaly_score``, ``reason`` and ``needs_review``.
 
-    Scores run from 0 to 1. A record that fails a data test scores 1, and one with nothing to compare it to 0.
+    Scores run from 0 to 1. A record that fails a data test scores 1. One with nothing to compare it to scores 0.5,
+    and so needs review, for the reason ``no_baseline``.
     """
     records = published.distinct()
     expected = join_summaries(records, expected_rates(records, staged), RATE_KEY)
@@ -94,8 +97,9 @@ def score_publications(published: DataFrame, staged: DataFrame, settings: Settin
     measured = profiled.withColumn("distance", _spreads_from_normal())
     tested = checks.with_failed_checks(measured, incoming_checks(settings))
     distance, failed_check = F.col("distance"), F.get("failed_checks", 0)
-    score = F.coalesce(F.when(failed_check.isNotNull(), 1.0), distance / (distance + REVIEW_SPREADS), F.lit(0.0))
-    reason = F.coalesce(failed_check, F.when(distance >= REVIEW_SPREADS, F.concat(F.lit("far_from_"), "basis")))
+    score = F.coalesce(F.when(failed_check.isNotNull(), 1.0), distance / (distance + REVIEW_SPREADS), F.lit(0.5))
+    unusual = F.when(distance >= REVIEW_SPREADS, F.concat(F.lit("far_from_"), "basis"))
+    reason = F.coalesce(failed_check, unusual, F.when(distance.isNull(), "no_baseline"))
     return tested.select(
         *published.columns,
         "expected_rate",

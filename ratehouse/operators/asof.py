@@ -1,35 +1,31 @@
 """The rate in force on a day: the newest one dated on or before it."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.frames import broadcast_if_small
+from ratehouse.frames import lookup_side
 from ratehouse.operators.rolling import daily_series
-from ratehouse.schemas import PAIR
-
+from ratehouse.schemas import PAIR, RATE_KEY
 
-def carry_forward(rates: DataFrame, through: date | None = None) -> DataFrame:
-    """Repeat each rate for every ``calendar_date`` until its pair's next one.
 
-    A pair's last rate covers its own day, or all days up to ``through``.
-    """
+def carry_forward(rates: DataFrame) -> DataFrame:
+    """Repeat each rate for every ``calendar_date`` until its pair's next one. A pair's last covers only its own day."""
     next_date = F.lead("source_date").over(daily_series())
-    last_day = F.coalesce(F.date_sub(next_date, 1), F.greatest("source_date", F.lit(through)))
-    spans = rates.withColumn("last_day", last_day)
+    spans = rates.withColumn("last_day", F.coalesce(F.date_sub(next_date, 1), "source_date"))
     return spans.select(F.explode(F.sequence("source_date", "last_day")).alias("calendar_date"), *rates.columns)
 
 
 def join_rate_in_force(rows: DataFrame, day: str, rates: DataFrame) -> DataFrame:
     """Add to rows with a pair and a ``day`` the ``source_date`` and ``rate`` in force, or nulls.
 
-    Filling in the calendar turns the as-of match into an equality, so the rows need no sort. They need no
-    shuffle either as long as pairs times days is small enough to broadcast.
+    Rates are resolved only for the distinct pairs and days of the rows, however far the rates' own dates reach.
+    The rows then need no sort, and no shuffle either as long as that lookup is small enough to broadcast.
     """
-    first, last, n_pairs = rates.agg(F.min("source_date"), F.max("source_date"), F.count_distinct(*PAIR)).first()
-    n_filled = n_pairs * ((last - first).days + 1) if n_pairs else 0
-    in_force = broadcast_if_small(carry_forward(rates, last), n_filled)
-    probes = rows.withColumn("calendar_date", F.when(F.col(day) > F.lit(last), F.lit(last)).otherwise(F.col(day)))
-    matched = probes.join(in_force, [*PAIR, "calendar_date"], "left")
-    return matched.select(*rows.columns, "source_date", "rate")
+    asked = rows.select(F.col(day).alias("source_date"), *PAIR).distinct()
+    known = rates.select(*RATE_KEY, F.struct("source_date", "rate").alias("quote"))
+    # The window's default frame takes in all rows of the current day, so a day's own rate counts.
+    resolved = asked.unionByName(known, allowMissingColumns=True).withColumn(
+        "in_force", F.last("quote", ignorenulls=True).over(daily_series())
+    )
+    lookup = resolved.where(F.isnull("quote")).select(*PAIR, F.col("source_date").alias(day), "in_force")
+    return rows.join(lookup_side(lookup), [*PAIR, day], "left").select(*rows.columns, "in_force.*")

@@ -4,7 +4,7 @@ As in SQL, a test fails a row only if its condition is false, so nulls fail noth
 many row tests a suite has, they share one scan.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -93,39 +93,56 @@ def unique_combination(columns: Sequence[str], name: str | None = None) -> Uniqu
     return UniqueCheck(name or f"{'_'.join(columns)}_unique", tuple(columns))
 
 
+def from_config(entries: Iterable[Mapping[str, Any]]) -> list[Check]:
+    """Checks from plain data. Each entry names one of the functions above as its ``test``, and gives its arguments."""
+    builders = (not_null, accepted_values, accepted_range, expression_is_true, unique_combination)
+    by_name = {builder.__name__: builder for builder in builders}
+    return [by_name[entry["test"]](**{key: entry[key] for key in entry.keys() - {"test"}}) for entry in entries]
+
+
 def with_failed_checks(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Add ``failed_checks``, the names of the checks that each row fails."""
     names = [F.when(check.fails, F.array(F.lit(check.name))).otherwise(F.array()) for check in checks]
-    return rows.withColumn("failed_checks", F.concat(*names))
+    return rows.withColumn("failed_checks", F.concat(F.array().cast("array<string>"), *names))
 
 
-def split_by_checks(rows: DataFrame, checks: Sequence[RowCheck]) -> tuple[DataFrame, DataFrame]:
-    """The rows that pass every check, and the others with their ``failed_checks``."""
-    checked = with_failed_checks(rows, checks)
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows without ``failed_checks``, and the others."""
     passes = F.array_size("failed_checks") == 0
     return checked.where(passes).drop("failed_checks"), checked.where(~passes)
 
 
+def split_by_checks(rows: DataFrame, checks: Sequence[RowCheck]) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass every check, and the others with their ``failed_checks``."""
+    return split_checked(with_failed_checks(rows, checks))
+
+
 def failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """One row for each row and ``check_name`` that it fails."""
     return with_failed_checks(rows, checks).select(*rows.columns, F.explode("failed_checks").alias("check_name"))
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``check_name``, ``column_name``, ``failures`` and ``passed``."""
+    """For each of at least one check: ``check_name``, ``column_name``, ``n_rows``, ``failures`` and ``passed``.
+
+    Failures are rows; for a uniqueness check, all the rows of each repeated combination.
+    """
 
-    def result(check: Check, count: Column) -> Column:
+    def result(check: Check, n_rows: Column, n_failing: Column) -> Column:
         labels = F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")
-        return F.struct(*labels, count.alias("failures"))
+        return F.struct(*labels, F.zeroifnull(n_rows).alias("n_rows"), F.zeroifnull(n_failing).alias("failures"))
 
+    size = F.col("n_rows")
     counted = [
-        check.failing_rows(rows).agg(F.array(result(check, F.count("*"))).alias("results"))
+        rows.groupBy(*check.columns)
+        .agg(F.count("*").alias("n_rows"))
+        .agg(F.array(result(check, F.sum(size), F.sum(F.when(size > 1, size)))).alias("results"))
         for check in checks
         if isinstance(check, UniqueCheck)
     ]
     if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
         verdicts = rows.select(*[check.fails.alias(check.name) for check in row_checks])
-        results = F.array(*[result(check, F.count_if(check.name)) for check in row_checks])
+        results = F.array(*[result(check, F.count("*"), F.count_if(check.name)) for check in row_checks])
         counted.append(verdicts.agg(results.alias("results")))
     return union_all(counted).select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
 

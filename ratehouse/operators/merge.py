@@ -1,19 +1,24 @@
-"""Keyed writes. Each reads and rewrites only the months that its new rows fall in."""
+"""Keyed writes. Each reads and rewrites only the parts of its table that the new rows fall in."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.sources.table import Months, Table
+from ratehouse.frames import checkpointed, lookup_side
+from ratehouse.session import shuffle_partitions
+from ratehouse.sources.table import PART, Parts, Table
 
 log = logging.getLogger(__name__)
 
 _WRITTEN = ("inserted", "changed", "renewed")
+# Assumed for a table's first write, whose parts are not worth a pass over the rows.
+_USUAL_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -30,23 +35,6 @@ class UpsertReport:
         return self.inserted + self.changed + self.renewed
 
 
-class Extent(NamedTuple):
-    """The part of a table that can hold some keys: its months, and a filter by which the scan skips files."""
-
-    months: Months
-    in_key_range: Column
-
-
-def extent_of(table: Table, rows: DataFrame) -> Extent:
-    """The months of ``rows`` and the range of their first key column."""
-    if not table.snapshot().segments:
-        return Extent(None, F.lit(True))
-    key = F.col(table.spec.key[0])
-    months = F.collect_set(table.month()) if table.spec.month_of else F.lit(None)
-    months, lowest, highest = rows.agg(months, F.min(key), F.max(key)).first()
-    return Extent(months, key.between(F.lit(lowest), F.lit(highest)))
-
-
 def merge_rows(
     stored: DataFrame,
     incoming: DataFrame,
@@ -61,7 +49,7 @@ def merge_rows(
     ``kept``. ``key_repeated`` marks keys that a side holds more than once.
 
     Args:
-        recency: if given, a stored row is kept if it sorts after the incoming one by these columns.
+        recency: if given, a stored row is kept unless the incoming one sorts after it by these columns.
         partition_by: some of the keys to shuffle on, which saves a window over them a shuffle of its own.
     """
     values = [name for name in stored.columns if name not in keys]
@@ -79,7 +67,7 @@ def merge_rows(
 
     outcome = F.when(F.col("n_old") == 0, "inserted").when(F.col("n_new") == 0, "kept")
     if recency:
-        outcome = outcome.when(side_values("new", recency) < side_values("old", recency), "kept")
+        outcome = outcome.when(side_values("new", recency) <= side_values("old", recency), "kept")
     outcome = outcome.when(side_values("new", compared) == side_values("old", compared), "renewed")
 
     kept = F.col("outcome") == "kept"
@@ -91,31 +79,45 @@ def merge_rows(
     )
 
 
+def merged_by_part(table: Table, stored: DataFrame, rows: DataFrame, n_parts: int, recency: Sequence[str]) -> DataFrame:
+    """``merge_rows`` for a table, shuffled so that the write needs no shuffle of its own.
+
+    Each part is split by key into enough buckets for all the parts together to keep the tasks busy.
+    """
+    spec = table.spec
+    compared = [name for name in table.schema.names if name not in (*spec.key, *spec.recency, spec.stamp)]
+    n_buckets = math.ceil(2 * shuffle_partitions(table.spark) / n_parts)
+    place = {PART: table.part(), "bucket": F.pmod(F.xxhash64(*spec.key), F.lit(n_buckets))}
+    sides = stored.withColumns(place), rows.withColumns(place)
+    return merge_rows(*sides, [*spec.key, *place], compared, recency, partition_by=list(place))
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
     run_time: datetime | None = None,
     properties: Mapping[str, Any] | None = None,
-    months: Months = None,
+    by_recency: bool = True,
 ) -> UpsertReport:
     """Overwrite or extend a table by its key, all or nothing, stamping every row that is written.
 
     A repeated key or a null in a required column aborts the write. ``properties`` are committed with it.
-    A caller that knows which ``months`` cover the rows saves a pass over them.
+    Rows that are known to supersede the stored ones need not be compared ``by_recency``.
     """
     spec = table.spec
     if spec.stamp:
         utc_time = (run_time or datetime.now(UTC)).astimezone(UTC).replace(tzinfo=None)
         rows = rows.withColumn(spec.stamp, F.lit(utc_time.isoformat()).cast("timestamp_ntz"))
-    compared = [name for name in table.schema.names if name not in (*spec.key, *spec.recency, spec.stamp)]
 
     with table.transaction() as change:
-        stored = change.take(table.months_of(rows) if months is None else months)
+        parts = table.parts_of(rows)
+        n_parts = len(parts) if parts else _USUAL_PARTS if spec.part_of else 1
         counts = change.write(
-            merge_rows(stored, rows, spec.key, compared, spec.recency),
+            merged_by_part(table, change.take(parts), rows, n_parts, spec.recency if by_recency else ()),
             violations={"unique_key": F.col("key_repeated")},
             counts={outcome: F.col("outcome") == outcome for outcome in _WRITTEN},
             notes=["outcome"],
+            clustered=True,
         )
         change.properties.update(properties or {})
 
@@ -128,22 +130,35 @@ def upsert(
     return report
 
 
-def insert_missing(table: Table, rows: DataFrame, extent: Extent | None = None) -> int:
+def insert_missing(table: Table, rows: DataFrame, parts: Parts = None) -> int:
     """Append one row for each key that the table lacks, leaving stored rows alone; return their number.
 
-    Only the rows' ``extent`` of the table is read, so a small batch stays cheap however large the table is.
-    Both sides go through one aggregation, which unlike an anti join collapses copies before the shuffle.
+    Only the parts of the rows are read, and only the stored keys that they offer are shuffled, so a small batch
+    stays cheap. Both sides go through one aggregation, which unlike an anti join collapses copies before the
+    shuffle. A caller that knows which ``parts`` cover the rows saves a pass over them.
     """
-    keys = table.spec.key
-    months, in_key_range = extent or extent_of(table, rows)
-    stored = table.read(months).where(in_key_range).select(*keys, F.lit(True).alias("is_stored"))
+    keys = list(table.spec.key)
+    stored = table.read(table.parts_of(rows) if parts is None else parts).select(*keys, F.lit(True).alias("is_stored"))
+    if table.snapshot().segments:
+        stored = stored.join(lookup_side(rows.select(keys)), keys, "left_semi")
     values = [F.first(name).alias(name) for name in table.schema.names if name not in keys]
-    per_key = rows.unionByName(stored, allowMissingColumns=True).groupBy(*keys)
+    per_key = rows.unionByName(stored, allowMissingColumns=True).groupBy(keys)
     return table.append(per_key.agg(F.count("is_stored").alias("n_stored"), *values).where(F.col("n_stored") == 0))
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, months: Months = None) -> None:
-    """Swap all stored rows of ``groups``, which lie in ``months``, for ``rows`` in one commit."""
+def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, parts: Parts = None) -> None:
+    """Swap all stored rows of ``groups``, which lie in ``parts``, for ``rows`` in one commit."""
     with table.transaction() as change:
-        others = change.take(months).join(groups, groups.columns, "left_anti")
+        others = change.take(parts).join(groups, groups.columns, "left_anti")
         change.write(others.unionByName(rows.select(*table.schema.names)))
+
+
+def refresh_groups(table: Table, groups: DataFrame, rows: DataFrame, parts: Parts = None) -> None:
+    """As ``replace_groups`` for distinct rows, but rewriting only the parts in which that makes a difference."""
+    if not table.snapshot().parts:
+        replace_groups(table, groups, rows)
+        return
+    fresh, _ = checkpointed(rows.select(*table.schema.names))
+    both = table.read(parts).join(groups, groups.columns, "left_semi").unionByName(fresh)
+    if altered := table.parts_of(both.groupBy(*both.columns).count().where("count = 1")):
+        replace_groups(table, groups, fresh.where(table.part().isin(altered)), altered)

@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.frames import bind, cached
-from ratehouse.functions.casts import exact_rate, fixed_width_code, float_number, iso_date
+from ratehouse.frames import bind, bind_step, cached, piped
+from ratehouse.functions.casts import exact_rate, fixed_width_code, float_number_sql, iso_date_sql
+from ratehouse.functions.json_text import for_json_parsing
 from ratehouse.operators.latest import latest_per_key
-from ratehouse.operators.unnest import WHOLE_PAYLOAD, unnest
+from ratehouse.operators.unnest import WHOLE_PAYLOAD, unnest_steps
 from ratehouse.schemas import FETCH_ORDER, PAIR, RATE_KEY
 
 REASONS_WITHOUT_RATE = ("not_object", "no_rate")
@@ -32,35 +33,33 @@ class Sifted(NamedTuple):
     rejects: DataFrame
 
 
+def _typing_steps(with_content: bool) -> str:
+    typing = bind_step(source_date=iso_date_sql("fields.date"), number=float_number_sql("fields.rate"))
+    return f"{unnest_steps(with_content)} {typing}"
+
+
 def _typed(raw: DataFrame, with_content: bool) -> DataFrame:
-    elements = unnest(raw, with_content)
-    return bind(elements, source_date=iso_date(F.col("fields.date")), number=float_number(F.col("fields.rate")))
+    return piped(for_json_parsing(raw), _typing_steps(with_content))
 
 
 def _exact_rate() -> Column:
     return exact_rate(F.col("fields.rate"), F.col("number"))
 
 
-def _reason(nulls_allowed: bool) -> Column:
-    bad_date, bad_code = F.isnull("source_date"), F.col("odd_code")
-    if nulls_allowed:
-        bad_date &= F.isnotnull("fields.date")
-    else:
-        bad_code |= F.isnull("fields.base") | F.isnull("fields.quote")
-    return (
-        F.when(F.col("pos") == WHOLE_PAYLOAD, "not_array")
-        .when(F.isnull("fields"), "not_object")
-        .when(F.isnull("fields.rate"), "no_rate")
-        .when(F.isnull("number"), "bad_rate")
-        .when(F.isnull("rate"), "rate_overflow")
-        .when(bad_date, "bad_date")
-        .when(bad_code, "bad_code")
-    )
+def _reason_sql(nulls_allowed: bool) -> str:
+    return f"""case
+        when pos = {WHOLE_PAYLOAD} then 'not_array'
+        when fields is null then 'not_object'
+        when fields.rate is null then 'no_rate'
+        when number is null then 'bad_rate'
+        when rate is null then 'rate_overflow'
+        when source_date is null and not ({nulls_allowed} and fields.date is null) then 'bad_date'
+        when odd_code or not {nulls_allowed} and (fields.base is null or fields.quote is null) then 'bad_code' end"""
 
 
 def _judged(typed: DataFrame, base: Column, target: Column, nulls_allowed: bool) -> DataFrame:
     codes = base.alias("base_currency"), target.alias("target_currency")
-    reason = _reason(nulls_allowed)
+    reason = F.expr(_reason_sql(nulls_allowed))
     return typed.select(
         "id",
         "pos",
@@ -119,7 +118,8 @@ def records_in_both_flavours(raw: DataFrame) -> DataFrame:
         side(*written, F.when(same_codes, _exact_rate()), F.col("number")),
         side(*fixed, F.when(~same_codes, _exact_rate()), F.lit(None)),
     )
-    both = typed.where(_reason(nulls_allowed=False).isNull()).select(*FETCH_ORDER, "source_date", F.inline(sides))
+    complete = typed.where(F.expr(_reason_sql(nulls_allowed=False)).isNull())
+    both = complete.select(*FETCH_ORDER, "source_date", F.inline(sides))
     return both.dropna(how="all", subset=["exact_rate", "float_rate"])
 
 
@@ -128,6 +128,14 @@ def latest_rates(elements: DataFrame) -> DataFrame:
     return latest_per_key(records(elements), RATE_KEY, FETCH_ORDER, ["rate"])
 
 
+def latest_float_rates_steps() -> str:
+    """``latest_rates`` of ``float_elements`` as SQL steps from raw batches to the date, pair and rate."""
+    return f"""{_typing_steps(with_content=False)}
+        |> extend fields.base as base_currency, fields.quote as target_currency, number as rate
+        |> where {_reason_sql(nulls_allowed=True)} is null
+        |> aggregate max(struct({", ".join(FETCH_ORDER)}, rate)).rate as rate group by {", ".join(RATE_KEY)}"""
+
+
 @contextmanager
 def sifted(elements: DataFrame) -> Iterator[Sifted]:
     """The winners and rejects for the actions of one block, from a single pass over the log.

@@ -82,31 +82,6 @@ def _float_metrics(rates: DataFrame, series: WindowSpec, short: WindowSpec, long
     )
 
 
-def months_in_reach(stored: DataFrame, changes: DataFrame, month: Column) -> tuple[set[int], set[int]]:
-    """The months whose metrics ``changes`` can alter, and the months whose rates it takes to recompute them.
-
-    Frames count rows, so a pair that pauses reaches further than one that does not. This is settled from a
-    count per pair and month, without shuffling the rows themselves.
-    """
-    changed, n_stored = F.col("changed"), F.col("n_stored")
-    both = stored.select(*PAIR, month.alias("month"), F.lit(False).alias("changed")).union(
-        changes.select(*PAIR, month, F.lit(True))
-    )
-    counted = both.groupBy(*PAIR, "month").agg(F.count_if(~changed).alias("n_stored"), F.max(changed).alias("changed"))
-
-    def soon_after_change(order: Column) -> Column:
-        months = so_far(Window.partitionBy(*PAIR).orderBy(order))
-        n_through = F.sum(n_stored).over(months)
-        n_between = n_through - n_stored - F.max(F.when(changed, n_through)).over(months)
-        return F.when(n_between < REACH, F.col("month"))
-
-    near = counted.select(
-        soon_after_change(F.asc("month")).alias("altered"), soon_after_change(F.desc("month")).alias("leading_up")
-    )
-    altered, leading_up = near.agg(F.collect_set("altered"), F.collect_set("leading_up")).first()
-    return set(altered), {*altered, *leading_up}
-
-
 def recompute_affected(stored: DataFrame, changes: DataFrame, recency: Sequence[str] = ()) -> DataFrame:
     """The rows of a wide table that ``changes`` add, revise or reach into, with fresh metrics.
 

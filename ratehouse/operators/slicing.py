@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.frames import bind, checkpointed
+from ratehouse.session import shuffle_partitions
 
 SLICE_ROWS = 100_000
 
-_SAMPLE_LIMIT = 1_000_000
+_FEWEST_SLICES = 1_000
+_SLICES_PER_TASK = 2
 _MIN_SAMPLES_PER_SLICE = 100
 _SAMPLES_PER_LOOKBACK_ROW = 10
 
@@ -83,12 +85,13 @@ def plan_slices(
     """Choose cuts about every ``slice_rows`` rows inside the series that are longer than that.
 
     ``order`` must tell a series' rows apart, exact copies aside. Each overlap holds ``lookback`` sampled
-    rows, and so at least that many real ones. The sample is limited to about a million narrow rows; on
-    larger inputs the slices grow instead, to a few thousandths of the input at most.
+    rows, and so at least that many real ones. Slices grow beyond ``slice_rows`` only once there are two
+    for every shuffle partition, from which on more of them would not make any task smaller.
     """
     per_slice = max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_LOOKBACK_ROW * lookback)
     sample = rows.select(*series, *order).sample(min(1.0, per_slice / slice_rows), seed=1).distinct()
-    limited = sample.where(F.rand(seed=2) * sample.agg(F.count("*")).scalar() < _SAMPLE_LIMIT)
+    most_slices = max(_FEWEST_SLICES, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    limited = sample.where(F.rand(seed=2) * sample.agg(F.count("*")).scalar() < most_slices * per_slice)
 
     window = Window.partitionBy(*series).orderBy(*order)
     position = _position(series, order)

@@ -3,20 +3,19 @@
 ``from_json`` reads nearly all payloads, at twice the speed of the variant parser. But it gives up on elements
 that are no objects, hides whether a code was a string, and passes numbers through a double. The few payloads
 for which any of that could matter are read again as variants.
-"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+The steps are SQL in pipe syntax, so that the loads and the staging view, which has to be text, share them.
+"""
 
-from ratehouse.frames import bind
-from ratehouse.functions.casts import JSON_NUMBER
-from ratehouse.functions.json_text import for_json_parsing, json_value
+from ratehouse.frames import bind_step
+from ratehouse.functions.casts import JSON_NUMBER, iso_date_sql
+from ratehouse.functions.json_text import json_value_sql
 
 WHOLE_PAYLOAD = -1
 """The ``pos`` of the row that stands for a payload that is no array."""
 
 _FIELDS = "array<struct<date:string, base:string, quote:string, rate:string>>"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 # In comma-separated lists: a code that may not have been a string, and a rate that may lie on a rounding half.
 _DOUBTFUL_CODE = r',(?:[-\d{\["]|true|false)'
@@ -24,66 +23,55 @@ _DOUBTFUL_RATE = r"\.\d{6}5,|5(?:\.0)?E-"
 # A number, and a rate, that may have more digits than a double keeps.
 _LONG_NUMBER = r"[\d.]{16}"
 _LONG_RATE = rf'"rate"\s*:\s*(?=-?{_LONG_NUMBER})({JSON_NUMBER})'
-
-
-def unnest(raw: DataFrame, with_content: bool = False) -> DataFrame:
-    """One row per array element, and one at ``WHOLE_PAYLOAD`` for each payload that is no array.
+# A JSON list of rates that are all plain numbers well within range.
+_PLAIN_RATES = r'\A\[(?:"-?(?:0|[1-9]\d{0,4}+)(?:\.\d++)?+(?:E-\d)?+",?+)*+\]\z'
+
+# The seal proves that the payload was exactly one value, as it does for ``json_value``.
+_SEAL = "string(xxhash64(payload))"
+_QUICK_READ = f"""from_json(
+    concat('{{"values":[', payload, ',[{{"rate":', {_SEAL}, '}}]]}}'),
+    'values array<{_FIELDS}>, error string', {_STRICT})"""
+_FIRST = "get(read.values, 0)"
+_QUICK_IF_SOUND = f"""if(
+    read.error is null
+    and get(read.values, 1).rate = array({_SEAL})
+    and not concat_ws(',', '', {_FIRST}.base, {_FIRST}.quote) rlike r'{_DOUBTFUL_CODE}'
+    and not (concat_ws(',', {_FIRST}.rate, '') rlike r'{_DOUBTFUL_RATE}' and payload rlike r'{_LONG_NUMBER}'),
+    {_FIRST}, null)"""
+
+_CAREFUL_READ = json_value_sql(f"""regexp_replace(payload, r'{_LONG_RATE}', '"rate":"$1"')""", _FIELDS)
+_ODD_CODES = f"""transform(
+    {json_value_sql("payload", "array<struct<base:variant, quote:variant>>")},
+    codes -> greatest(
+        schema_of_variant(codes.base) not in ('STRING', 'VOID'),
+        schema_of_variant(codes.quote) not in ('STRING', 'VOID')))"""
+
+_SURELY_CLEAN = f"""
+    to_json(quick.rate) rlike r'{_PLAIN_RATES}'
+    and size(array_intersect(concat(quick.base, quick.quote), array(string(null)))) = 0
+    and forall(array_distinct(quick.date), day -> {iso_date_sql("day")} is not null)"""
+_ELEMENT_TEXTS = f"""case
+    when quick is null then transform({json_value_sql("payload", "array<variant>")}, element -> to_json(element))
+    when {_SURELY_CLEAN} then array()
+    else from_json(payload, 'array<string>') end"""
+
+
+def unnest_steps(with_content: bool) -> str:
+    """From raw batches to one row per array element, and one at ``WHOLE_PAYLOAD`` for each payload that is no array.
 
     Columns: the batch's ``id``, ``fetched_at`` and ``source``; ``pos``; ``fields``, a struct of ``date``,
     ``base``, ``quote`` and ``rate`` that is null unless the element is an object; ``odd_code``, whether base or
-    quote is neither a string nor null; and, if asked for, the element's or payload's text as ``content``.
+    quote is neither a string nor null; and, if asked for, as ``content`` the text of whatever a load might reject.
+    That takes a second parse, which payloads that are clean throughout are spared.
     """
-    payload, quick = F.col("payload"), F.col("quick")
-    batches = bind(
-        _with_quick_fields(for_json_parsing(raw)),
-        fields=F.coalesce(quick, json_value(F.regexp_replace(payload, _LONG_RATE, '"rate":"$1"'), _FIELDS)),
-        odd_code=F.when(quick.isNull(), _odd_codes(payload)),
-    )
-    is_array = F.isnotnull("fields")
-    texts = _element_texts(payload, quick) if with_content else F.array()
-    elements = F.arrays_zip(
-        F.coalesce("fields", F.array()).alias("fields"),
-        F.coalesce("odd_code", F.array()).alias("odd_code"),
-        F.when(is_array, texts).otherwise(F.array(payload)).alias("content"),
-    )
-    marked = batches.withColumn("is_array", is_array)
-    rows = marked.select("id", "fetched_at", "source", "is_array", F.posexplode(elements))
-    return rows.select(
-        "id",
-        F.when(F.col("is_array"), F.col("pos")).otherwise(WHOLE_PAYLOAD).alias("pos"),
-        "fetched_at",
-        "source",
-        "col.fields",
-        F.coalesce("col.odd_code", F.lit(False)).alias("odd_code"),
-        F.coalesce("col.content", F.lit("null")).alias("content"),
-    )
-
-
-def _with_quick_fields(raw: DataFrame) -> DataFrame:
-    """Add ``quick``: the fields as ``from_json`` reads them, or null wherever that leaves any doubt.
-
-    The seal proves that the payload was exactly one value, as it does for ``json_value``.
-    """
-    seal = F.xxhash64("payload").cast("string")
-    wrapped = F.concat(F.lit('{"values":['), "payload", F.lit(',[{"rate":'), seal, F.lit("}]]}"))
-    parsed = bind(raw, read=F.from_json(wrapped, f"values array<{_FIELDS}>, error string", _STRICT))
-    fields, closing = F.get("read.values", 0), F.get("read.values", 1)
-    is_sound = (
-        F.isnull("read.error")
-        & (closing["rate"] == F.array(seal))
-        & ~F.concat_ws(",", F.lit(""), fields["base"], fields["quote"]).rlike(_DOUBTFUL_CODE)
-        & ~(F.concat_ws(",", fields["rate"], F.lit("")).rlike(_DOUBTFUL_RATE) & F.col("payload").rlike(_LONG_NUMBER))
-    )
-    return parsed.withColumn("quick", F.when(is_sound, fields)).drop("read")
-
-
-def _element_texts(payload: Column, quick: Column) -> Column:
-    as_variants = F.transform(json_value(payload, "array<variant>"), lambda element: F.to_json(element))
-    return F.when(quick.isNotNull(), F.from_json(payload, "array<string>")).otherwise(as_variants)
-
-
-def _odd_codes(payload: Column) -> Column:
-    def is_odd(element: Column) -> Column:
-        return F.greatest(*[~F.schema_of_variant(element[key]).isin("STRING", "VOID") for key in ("base", "quote")])
-
-    return F.transform(json_value(payload, "array<struct<base:variant, quote:variant>>"), is_odd)
+    return f"""
+        {bind_step(read=_QUICK_READ)}
+        |> select id, fetched_at, source, payload, {_QUICK_IF_SOUND} as quick
+        {bind_step(fields=f"coalesce(quick, {_CAREFUL_READ})", odd_codes=f"if(quick is null, {_ODD_CODES}, null)")}
+        |> select id, fetched_at, source, fields is not null as is_array,
+            coalesce(fields, array()) as fields,
+            coalesce(odd_codes, array()) as odd_code,
+            if(fields is null, array(payload), {_ELEMENT_TEXTS if with_content else "array()"}) as content
+        |> select id, fetched_at, source, is_array, posexplode(arrays_zip(fields, odd_code, content))
+        |> select id, if(is_array, pos, {WHOLE_PAYLOAD}) as pos, fetched_at, source, col.fields as fields,
+            coalesce(col.odd_code, false) as odd_code, coalesce(col.content, 'null') as content"""

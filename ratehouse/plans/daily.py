@@ -14,7 +14,7 @@ from ratehouse.frames import cached
 from ratehouse.plans.bootstrap import bootstrap
 from ratehouse.plans.landing import land_files, land_records
 from ratehouse.plans.mirror import sync_mirror
-from ratehouse.plans.request import date_watermark, request_rates, summarise_answer
+from ratehouse.plans.request import date_watermark, guarded_watermark, request_rates, summarise_answer
 from ratehouse.plans.staging import load_staging
 from ratehouse.plans.star import load_fact
 from ratehouse.schemas import DIM_CURRENCY, FACT, INBOX, MIRROR, PROVIDER_RATES, RAW, STAGING
@@ -24,8 +24,8 @@ from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Feed = Callable[[Warehouse, date, datetime], int]
-"""Lands what is new, given the date watermark and the run's time, and returns the number of batches."""
+Feed = Callable[[Warehouse, date, datetime], range]
+"""Lands what is new, given the date watermark and the run's time, and returns the new ids."""
 
 
 @dataclass(frozen=True)
@@ -49,17 +49,21 @@ def provider_feed(published: DataFrame) -> Feed:
 
     def land(warehouse: Warehouse, watermark: date, run_time: datetime) -> int:
         with cached(request_rates(published, watermark, warehouse.settings)) as answer:
-            return land_records(warehouse, answer, run_time) if summarise_answer(answer).n_dates else 0
+            return land_records(warehouse, answer, run_time) if summarise_answer(answer).n_dates else range(0)
 
     return land
 
 
 def starting_date(warehouse: Warehouse) -> date:
     """Read and log the date watermark, from which a run requests its rates."""
-    watermark = date_watermark(warehouse[STAGING].read_last_month(), warehouse.settings)
+    settings = warehouse.settings
+    if settings.guard_watermark:
+        watermark = guarded_watermark(warehouse[STAGING].read(), warehouse[RAW].read(), settings)
+    else:
+        watermark = date_watermark(warehouse[STAGING].read_last_part(), settings)
     log.info("the date watermark is %s", watermark)
-    if watermark > warehouse.settings.run_date:
-        log.warning("staging holds a rate dated after the run date, so a request from the watermark finds nothing")
+    if watermark > settings.run_date:
+        log.warning("staging holds a rate dated after the run date; only a guarded watermark will request anything")
     return watermark
 
 
@@ -71,7 +75,7 @@ def run_daily(
     watermark = starting_date(warehouse)
     return DailyReport(
         date_watermark=watermark,
-        landed=feed(warehouse, watermark, run_time),
+        landed=len(feed(warehouse, watermark, run_time)),
         staged=load_staging(warehouse, run_time, strict).affected,
         loaded=load_fact(warehouse, run_time, strict).affected,
         synced=sync_mirror(warehouse),

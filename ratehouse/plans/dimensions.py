@@ -1,5 +1,6 @@
 """The star's two dimensions."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from ratehouse.frames import literal_rows
 from ratehouse.functions.dates import date_key
 from ratehouse.operators.merge import insert_missing
-from ratehouse.schemas import DIM_CURRENCY, DIM_DATE
-from ratehouse.settings import SEED_CURRENCIES
+from ratehouse.schemas import DIM_CURRENCY, DIM_DATE, STORED_CALENDAR, TableSpec
+from ratehouse.settings import DEFAULTS, SEED_CURRENCIES, Settings
+from ratehouse.sources.inputs import input_segments, read_input_if_present
+from ratehouse.sources.views import current_rows_sql
 from ratehouse.warehouse import Warehouse
 
 
@@ -40,6 +43,16 @@ def date_dimension(warehouse: Warehouse) -> DataFrame:
     return warehouse[DIM_DATE].read() if warehouse[DIM_DATE].exists() else configured_calendar(warehouse)
 
 
+def date_dimension_sql(warehouse: Warehouse) -> str:
+    """``date_key`` and ``full_date`` of the ``date_dimension``, as a query for a view."""
+    if warehouse[DIM_DATE].exists():
+        return current_rows_sql(warehouse[DIM_DATE], ["date_key", "full_date"])
+    first, last = warehouse.settings.calendar_start, warehouse.settings.calendar_end
+    return f"""
+        select date_add(date '{first}', int(id)) as full_date, int(date_format(full_date, 'yyyyMMdd')) as date_key
+        from range(0, {(last - first).days + 1}, 1, 1)"""
+
+
 def seed_dates(warehouse: Warehouse) -> int:
     """Add the configured days that the date dimension lacks; return their number."""
     return insert_missing(warehouse[DIM_DATE], configured_calendar(warehouse))
@@ -51,9 +64,22 @@ def seed_currencies(warehouse: Warehouse) -> int:
     return insert_missing(dimension, literal_rows(warehouse.spark, SEED_CURRENCIES, dimension.schema))
 
 
+def _seeded(warehouse: Warehouse, spec: TableSpec, seed: Callable[[Warehouse], int]) -> DataFrame:
+    """Seed a dimension and return it, with ``inserted`` marking the added rows."""
+    table = warehouse[spec]
+    stored, version_before = table.read().withColumn("inserted", F.lit(False)), table.snapshot().version
+    seed(warehouse)
+    return stored.union(table.rows_written_after(version_before).withColumn("inserted", F.lit(True)))
+
+
 def currency_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the currency dimension and return it, with ``inserted`` marking the added rows."""
-    warehouse = Warehouse.scratch(spark, data_dir, DIM_CURRENCY)
-    before = warehouse[DIM_CURRENCY].read().select("currency_code", F.lit(False).alias("inserted"))
-    seed_currencies(warehouse)
-    return warehouse[DIM_CURRENCY].read().join(before, "currency_code", "left").fillna({"inserted": True})
+    return _seeded(Warehouse.scratch(spark, data_dir, DIM_CURRENCY), DIM_CURRENCY, seed_currencies)
+
+
+def calendar_seed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Make the date dimension from a hand-kept calendar, if there is one, adding the days that it lacks."""
+    warehouse = Warehouse.scratch(spark, data_dir, settings=settings)
+    if read_input_if_present(spark, data_dir, STORED_CALENDAR).inputFiles():
+        warehouse[DIM_DATE].create(starting_from=input_segments(spark, data_dir, STORED_CALENDAR))
+    return _seeded(warehouse, DIM_DATE, seed_dates)

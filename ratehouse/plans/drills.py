@@ -1,63 +1,142 @@
 """Failure drills: rehearse stops and refusals on a scratch warehouse, to see that a rerun recovers."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.errors import LoadAborted
-from ratehouse.frames import union_all
-from ratehouse.plans.daily import provider_feed, run_daily
-from ratehouse.plans.landing import with_element_counts
+from ratehouse.frames import union_all, written
+from ratehouse.operators.checks import abort_on
+from ratehouse.plans.daily import Feed, provider_feed, run_daily
+from ratehouse.plans.landing import land_files, with_element_counts
 from ratehouse.plans.mirror import sync_mirror
-from ratehouse.plans.staging import load_staging
-from ratehouse.plans.star import load_fact
-from ratehouse.schemas import DIM_CURRENCY, EXPORT, FACT, MIRROR, PROVIDER_RATES, RAW, STAGING, TableSpec
+from ratehouse.plans.staging import STAGING_VIEW, define_staging_view, load_staging
+from ratehouse.plans.star import METRICS_VIEW, define_metrics_view, load_fact
+from ratehouse.schemas import DIM_CURRENCY, EXPORT, FACT, INBOX, MIRROR, PAIR, PROVIDER_RATES, RAW, STAGING, TableSpec
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.inputs import read_input
 from ratehouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+CommitHooks = list[Callable[[], None]]
+
 
 class Stopped(Exception):
     """The stop that a drill brings about."""
 
 
+class NeverStopped(Exception):
+    """A job ended without reaching the commit at which it was to be stopped."""
+
+
 @contextmanager
-def stopping_at(commit_hooks: list[Callable[[], None]]) -> Iterator[None]:
-    """Cut the block short when it reaches a table's ``before_commit`` or ``after_commit``."""
+def stopping_at(commit_hooks: CommitHooks) -> Iterator[None]:
+    """Cut the block short when it reaches a table's ``before_commit`` or ``after_commit``, as it must."""
 
     def stop() -> None:
         raise Stopped
 
     commit_hooks.append(stop)
     try:
-        with suppress(Stopped):
-            yield
+        yield
+    except Stopped:
+        return
     finally:
         commit_hooks.remove(stop)
+    raise NeverStopped
+
+
+def rehearse(job: Callable[[], object], stops: Mapping[str, CommitHooks]) -> Iterator[str]:
+    """Run a job once per stop, and after each run that was stopped yield the stop's name.
+
+    A job with nothing to write never reaches that commit. It then runs to its end, and a warning says so.
+    """
+    for name, commit_hooks in stops.items():
+        try:
+            with stopping_at(commit_hooks):
+                job()
+        except NeverStopped:
+            log.warning("the job had nothing to write and was not stopped %s", name)
+        else:
+            yield name
+
+
+def rehearse_daily_run(warehouse: Warehouse, feed: Feed) -> Iterator[str]:
+    """Stop one daily run after landing, one after staging and one during the fact write."""
+    stops = {
+        "after landing": warehouse[RAW].after_commit,
+        "after staging": warehouse[STAGING].after_commit,
+        "during the fact write": warehouse[FACT].before_commit,
+    }
+    return rehearse(lambda: run_daily(warehouse, feed), stops)
+
+
+def rehearse_sync(warehouse: Warehouse) -> Iterator[str]:
+    """Stop one sync after its export, one during its load and one before its report."""
+    stops = {
+        "after the export": warehouse[EXPORT].after_commit,
+        "during the load": warehouse[MIRROR].before_commit,
+        "before the report": warehouse[MIRROR].after_commit,
+    }
+    return rehearse(lambda: sync_mirror(warehouse), stops)
+
+
+def _require_each_id_once(warehouse: Warehouse) -> None:
+    copies = warehouse[MIRROR].read().groupBy("id").count()
+    offenders = warehouse[RAW].read().select("id").join(copies, "id", "left").where("count is distinct from 1")
+    abort_on(offenders, F.lit("mirrored_once"), MIRROR.name)
 
 
 def daily_ingest_restart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stop the daily run after landing, after staging and during the fact write; finish; return the fact."""
+    """Stop the daily run at three steps, finish it, check that the mirror has each id once, and return the fact."""
     warehouse = Warehouse.scratch(spark, data_dir, STAGING, FACT, DIM_CURRENCY, settings=settings)
     feed = provider_feed(read_input(spark, data_dir, PROVIDER_RATES))
-    for point in (warehouse[RAW].after_commit, warehouse[STAGING].after_commit, warehouse[FACT].before_commit):
-        with stopping_at(point):
-            run_daily(warehouse, feed)
+    log.info("stopped %s", list(rehearse_daily_run(warehouse, feed)))
     run_daily(warehouse, feed)
+    _require_each_id_once(warehouse)
     return warehouse[FACT].read().drop("refreshed_at")
 
 
 def raw_mirror_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a first sync after its export, during its load and before its report; finish; return the mirror."""
+    """Stop a first sync at three steps, finish it, and return the mirror."""
     warehouse = Warehouse.scratch(spark, data_dir, RAW)
-    mirror = warehouse[MIRROR]
-    for point in (warehouse[EXPORT].after_commit, mirror.before_commit, mirror.after_commit):
-        with stopping_at(point):
-            sync_mirror(warehouse)
+    log.info("stopped %s", list(rehearse_sync(warehouse)))
     sync_mirror(warehouse)
-    return with_element_counts(mirror.read())
+    return with_element_counts(warehouse[MIRROR].read())
+
+
+def views_across_writers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What both views show of each pair before another writer's loads, after they abort, and after they commit."""
+    reader = Warehouse.scratch(spark, data_dir, RAW, STAGING, FACT, DIM_CURRENCY, settings=settings)
+    define_staging_view(reader)
+    define_metrics_view(reader)
+
+    def read_views(moment: str) -> DataFrame:
+        summaries = (
+            spark.table(view)
+            .groupBy(F.lit(name).alias("view_name"), F.lit(moment).alias("moment"), *PAIR)
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.max("source_date").alias("last_date"),
+                (F.sum("rate").cast("double") / F.count("*")).alias("mean_rate"),
+            )
+            for name, view in {"staging": STAGING_VIEW, "metrics": METRICS_VIEW}.items()
+        )
+        return written(union_all(summaries), f"views-{moment}")
+
+    writer, inbox = Warehouse(spark, reader.root, settings), read_input(spark, data_dir, INBOX)
+    loads = {RAW: lambda: land_files(writer, inbox), FACT: lambda: load_fact(writer)}
+    seen = [read_views("before")]
+    for spec, load in loads.items():
+        log.info("stopped %s", list(rehearse(load, {f"before committing {spec.name}": writer[spec].before_commit})))
+    seen.append(read_views("aborted"))
+    for load in loads.values():
+        load()
+    return union_all([*seen, read_views("committed")])
 
 
 def strict_load_abort(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -237,3 +237,70 @@ FACT_DRIFT = f"""
     from (select *, {sql.date_key("source_date")} as date_key from stg_exchange_rate) s
     full join fact_exchange_rate f using (date_key, {PAIR})
     group by all"""
+
+_LAST_WORDS = sql.last_published(f"""
+    from ({sql.COMPLETE_PUBLICATIONS}) where provider = 'central_ref' and source_date < {_DATE_WATERMARK}
+        and length(base_currency) = 3 and length(target_currency) = 3""")
+BACKFILLED_RATES = f"""
+    select {RATE_KEY}, if(staged.rate is null, 'missed', 'revised') as finding, staged.rate as old_rate, latest.rate,
+        if({sql.IS_LOADABLE}, latest.rate, fact.rate) as fact_rate
+    from (select *, {sql.date_key("source_date")} as date_key from ({_LAST_WORDS})) latest
+    left join stg_exchange_rate staged using ({RATE_KEY})
+    left join fact_exchange_rate fact using (date_key, {PAIR})
+    where latest.rate is distinct from staged.rate"""
+
+STORED_TABLE_RESULTS = f"""
+    with stored as (
+        select *, lag(rate) over ({sql.SERIES}) as prev_rate,
+            count(*) over (partition by {RATE_KEY}) as n_of_pair,
+            count(*) over (partition by source_date, target_currency) as n_of_target
+        from stg_exchange_rate where rate > 0 and target_currency in {QUOTES} and source_date <= {RUN_DATE}),
+    counts as (
+        select count(*) as n_rows,
+            count(*) - count(source_date) as "declared date_not_null",
+            count(*) - count(base_currency) as "declared base_not_null",
+            count(*) - count(target_currency) as "declared target_not_null",
+            count(*) - count(rate) as "declared rate_not_null",
+            count(*) filter (base_currency != 'USD') as "declared base_values",
+            count(*) filter (n_of_pair > 1) as "declared unique_grain",
+            count(*) - count(prev_rate) as "custom prev_rate_not_null",
+            count(*) filter (target_currency not in ('EUR', 'GBP')) as "custom target_values",
+            count(*) filter (rate not between 0.01 and 100) as "custom rate_range",
+            count(*) filter (source_date > date '2024-01-31') as "custom date_cutoff",
+            count(*) filter (n_of_target > 1) as "custom unique_grain"
+        from stored)
+    select split_part(test, ' ', 1) as suite, split_part(test, ' ', 2) as check_name, n_rows, failures,
+        failures = 0 as passed
+    from (unpivot counts on columns(* exclude (n_rows)) into name test value failures)"""
+
+
+def _view_summary(view: str, moments: str, rows: str) -> str:
+    return f"""
+        select '{view}' as view_name, unnest({moments}) as moment, {PAIR}, count(*) as n_rows,
+            max(source_date) as last_date, avg(rate) as mean_rate
+        from ({rows}) group by {PAIR}"""
+
+
+VIEWS_OVER_TIME = " union all ".join(
+    [
+        _view_summary("staging", "['before', 'aborted']", FLOAT_STAGING),
+        _view_summary("staging", "['committed']", sql.last_fetched(sql.float_records(_GROWN_LOG))),
+        _view_summary("metrics", "['before', 'aborted']", sql.DATED_FACTS),
+        _view_summary("metrics", "['committed']", f"from ({UPSERTED_FACT}) join ({sql.CALENDAR}) using (date_key)"),
+    ]
+)
+
+GUARDED_WATERMARK = f"""
+    select coalesce(max(source_date), date '2024-01-01') as plain_watermark,
+        coalesce(max(source_date) filter (source_date <= last_day), date '2024-01-01') as guarded_watermark,
+        count(*) filter (source_date > last_day) as n_future, ({RUN_DATE} - guarded_watermark + 1)::int as window_days
+    from (
+        select source_date, {RUN_DATE} as last_day from stg_exchange_rate
+        union all select source_date, least({sql.utc_day("fetched_at")}, {RUN_DATE}) from ({TYPED_RECORDS}))"""
+
+SEEDED_CALENDAR = f"""
+    select *, false as inserted from stored_calendar
+    union all
+    select date_key, source_date, year(source_date)::int, quarter(source_date)::int, month(source_date)::int,
+        monthname(source_date), week(source_date)::int, isodow(source_date)::int, dayname(source_date), true
+    from ({sql.CALENDAR}) anti join stored_calendar using (date_key)"""

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import broadcast_if_small, cached, checkpointed, lookup_side
+from ratehouse.frames import cached, lookup_side
 from ratehouse.plans.landing import with_element_counts
 from ratehouse.schemas import EXPORT_LINES, IMPORTED, REJECTED_FILES
 from ratehouse.sources.inputs import read_input
@@ -29,9 +29,9 @@ def load_files(warehouse: Warehouse, lines: DataFrame) -> ImportReport:
     """Append the ``line_text`` of every ``file_name`` without a bad line to the table of imported rows."""
     with cached(parse_lines(lines).drop("line_text")) as parsed:
         bad_lines = parsed.where(~F.col("is_good"))
-        bad_files, n_rejected = checkpointed(bad_lines.groupBy("file_name").agg(F.count("*").alias("n_bad_lines")))
-        warehouse[REJECTED_FILES].append(bad_files)
-        good_lines = parsed.join(broadcast_if_small(bad_files, n_rejected), "file_name", "left_anti")
+        bad_files = lookup_side(bad_lines.groupBy("file_name").agg(F.count("*").alias("n_bad_lines")))
+        n_rejected = warehouse[REJECTED_FILES].append(bad_files)
+        good_lines = parsed.join(bad_files, "file_name", "left_anti")
         payload = F.when(~F.col("payload").startswith("null"), F.col("payload"))
         report = ImportReport(warehouse[IMPORTED].append(good_lines.withColumn("payload", payload)), n_rejected)
     log.info("%s: %s", IMPORTED.name, report)

@@ -9,12 +9,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.operators import checks
+from ratehouse.frames import cached
 from ratehouse.operators.merge import merge_rows, upsert
 from ratehouse.plans.daily import DailyReport, Feed, file_feed, starting_date
-from ratehouse.plans.mirror import sync_mirror
+from ratehouse.plans.mirror import read_above, sync_mirror
 from ratehouse.plans.staging import LAST_ID, stage_new_batches
-from ratehouse.plans.star import foreign_keys, with_date_key
+from ratehouse.plans.star import checked_against_dimensions
 from ratehouse.schemas import (
     DIM_CURRENCY,
     FACT,
@@ -30,6 +30,8 @@ from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.inputs import read_input
 from ratehouse.warehouse import Warehouse
 
+_WINNERS_VERSION = "winners_version"
+
 
 def load_new_batches(warehouse: Warehouse, run_time: datetime | None = None) -> tuple[int, int]:
     """Carry the new raw batches into staging and the fact table; return the rows affected in each.
@@ -38,19 +40,20 @@ def load_new_batches(warehouse: Warehouse, run_time: datetime | None = None) ->
     dimension may have gained their entries. Progress is committed with the last write, that of the quarantine,
     so a call that stops earlier is made up for by the next.
     """
-    winners, quarantine = warehouse[INCREMENTAL_STAGING], warehouse[ORPHANED_RATES]
-    stage_new_batches(warehouse, warehouse[RAW].read())
-    staged_id, loaded_id = (table.snapshot().properties.get(LAST_ID) for table in (winners, quarantine))
-
-    is_first_call = loaded_id is None
-    fresh = winners.read() if is_first_call else winners.read().where(F.col("response_id") > loaded_id)
-    staged = upsert(warehouse[STAGING], fresh, run_time)
+    raw, winners, quarantine = warehouse[RAW], warehouse[INCREMENTAL_STAGING], warehouse[ORPHANED_RATES]
+    staged_id = winners.snapshot().properties.get(LAST_ID)
+    stage_new_batches(warehouse, raw.read() if staged_id is None else read_above(raw, staged_id))
+    state, progress = winners.snapshot(), quarantine.snapshot().properties
 
-    waiting = quarantine.read().drop("failed_checks")
-    pending = warehouse[STAGING].read() if is_first_call else merge_rows(waiting, fresh, RATE_KEY, ["rate"])
-    loadable, orphans = checks.split_by_checks(with_date_key(pending), foreign_keys(warehouse))
-    loaded = upsert(warehouse[FACT], loadable, run_time)
-    quarantine.replace(orphans, properties={LAST_ID: staged_id})
+    is_first_call = progress.get(LAST_ID) is None
+    rewritten = winners.rows_written_after(progress.get(_WINNERS_VERSION, 0))
+    with cached(rewritten if is_first_call else rewritten.where(F.col("response_id") > progress[LAST_ID])) as fresh:
+        staged = upsert(warehouse[STAGING], fresh, run_time)
+        waiting = quarantine.read().drop("failed_checks")
+        pending = warehouse[STAGING].read() if is_first_call else merge_rows(waiting, fresh, RATE_KEY, ["rate"])
+        with checked_against_dimensions(warehouse, pending) as (loadable, orphans):
+            loaded = upsert(warehouse[FACT], loadable, run_time)
+            quarantine.replace(orphans, {LAST_ID: state.properties.get(LAST_ID), _WINNERS_VERSION: state.version})
     return staged.affected, loaded.affected
 
 

@@ -1,17 +1,18 @@
 """Landing fetched answers, untouched, in the append-only raw log."""
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import cached, lookup_side
+from ratehouse.frames import bind, checkpointed, lookup_side
 from ratehouse.functions.json_text import array_length, for_json_parsing, is_json
 from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import insert_missing
 from ratehouse.operators.numbering import number_rows
-from ratehouse.schemas import INBOX, PUBLICATION_ORDER, RAW, REJECTED_BODIES
+from ratehouse.schemas import INBOX, LANDED_NAMES, PUBLICATION_ORDER, RAW, REJECTED_BODIES
 from ratehouse.sources.inputs import read_input
 from ratehouse.warehouse import Warehouse
 
@@ -19,29 +20,36 @@ log = logging.getLogger(__name__)
 
 PAYLOAD_RECORDS = 1_000
 
+_LISTED_THROUGH = "listed_through_part"
 
-def land_files(warehouse: Warehouse, inbox: DataFrame) -> int:
-    """Append each new file whose body is a non-empty JSON array as one batch; return their number.
+
+def land_files(warehouse: Warehouse, inbox: DataFrame) -> range:
+    """Append each new file whose body is a non-empty JSON array as one batch; return the new ids.
 
     Ids continue the log in order of ``received_at``, then ``file_name``. Empty arrays are skipped and other
     bodies quarantined. The log remembers file names, so a file that comes again does not land again.
+
+    Files are judged and numbered without their bodies, which are shuffled just once, to drop repeated deliveries.
     """
-    body = F.col("body")
-    fresh = _not_landed(inbox, warehouse[RAW].read())
-    with cached(for_json_parsing(fresh).withColumn("n_elements", array_length(body))) as files:
-        reason = F.when(body.isNull(), "no_body").when(is_json(body), "not_array").otherwise("not_json")
-        insert_missing(warehouse[REJECTED_BODIES], files.where(F.isnull("n_elements")).withColumn("reason", reason))
+    body, n_elements = F.col("body"), F.col("n_elements")
+    reason = F.when(body.isNull(), "no_body").when(is_json("body"), "not_array").otherwise("not_json")
+    judged = bind(for_json_parsing(inbox), n_elements=array_length("body")).where(~n_elements.eqNullSafe(0))
+    verdicts = judged.select("file_name", "received_at", F.when(n_elements.isNull(), reason).alias("reason"))
+    files, _ = checkpointed(verdicts.dropDuplicates(["file_name"]))
+
+    refused = lookup_side(files.select("file_name", "reason").dropna())
+    insert_missing(warehouse[REJECTED_BODIES], inbox.join(refused, "file_name"))
 
-        batches = files.where(F.col("n_elements") > 0).select(
-            "file_name", F.col("received_at").alias("fetched_at"), "source", body.alias("payload")
-        )
-        return _append_batches(warehouse, number_rows(batches, ["fetched_at", "file_name"], "batch_no", first=0))
+    fresh = _not_landed(warehouse, files.where(F.isnull("reason")))
+    numbers = number_rows(fresh, ["received_at", "file_name"], "batch_no", first=0).select("file_name", "batch_no")
+    batches = inbox.dropDuplicates(["file_name"]).join(numbers, "file_name")
+    return _append_batches(warehouse, batches.withColumnsRenamed({"received_at": "fetched_at", "body": "payload"}))
 
 
 def land_records(
     warehouse: Warehouse, answer: DataFrame, fetched_at: datetime, payload_records: int = PAYLOAD_RECORDS
-) -> int:
-    """Append published rates as JSON payloads of bounded size; return the number of batches.
+) -> range:
+    """Append published rates as JSON payloads of bounded size; return the new ids.
 
     Records are laid out in order of publication, so staging's "highest id, then last position" picks the
     latest publication of each date and pair.
@@ -64,29 +72,41 @@ def land_records(
     return _append_batches(warehouse, batches)
 
 
-def _not_landed(inbox: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row per file that the log lacks. The log's names are narrowed to the inbox's before any shuffle."""
-    offered = lookup_side(inbox.select("file_name").distinct())
-    landed = raw.select("file_name").join(offered, "file_name", "left_semi")
-    return inbox.dropDuplicates(["file_name"]).join(landed, "file_name", "left_anti")
+def _list_full_ranges(warehouse: Warehouse) -> list[int]:
+    """Copy the file names of the log's full id ranges to ``landed_names``, once; return the range still open."""
+    names, parts = warehouse[LANDED_NAMES], warehouse[RAW].snapshot().parts
+    listed_through = names.snapshot().properties.get(_LISTED_THROUGH, -math.inf)
+    if unlisted := [part for part in parts[:-1] if part > listed_through]:
+        with names.transaction() as change:
+            change.write(warehouse[RAW].read(unlisted).select("file_name").dropna())
+            change.properties[_LISTED_THROUGH] = unlisted[-1]
+    return parts[-1:]
+
+
+def _not_landed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The files that the log lacks, by a look at its open id range and at the files' own buckets of older names."""
+    recent = warehouse[RAW].read(_list_full_ranges(warehouse)).select("file_name")
+    older = warehouse[LANDED_NAMES].read(warehouse[LANDED_NAMES].parts_of(files))
+    landed = recent.union(older).join(lookup_side(files.select("file_name")), "file_name", "left_semi")
+    return files.join(landed, "file_name", "left_anti")
 
 
-def _append_batches(warehouse: Warehouse, batches: DataFrame) -> int:
-    """Append batches whose ``batch_no`` counts from 0, with ids that continue the log.
+def _append_batches(warehouse: Warehouse, batches: DataFrame) -> range:
+    """Append batches whose ``batch_no`` counts from 0, with ids that continue the log, and return those ids.
 
     The last id is read inside the transaction, which fails if another writer takes ids in the meantime.
     """
     raw = warehouse[RAW]
     with raw.transaction() as change:
-        first_id = high_watermark(raw.read(), "id", 0) + 1
+        first_id = high_watermark(raw.read_last_part(), "id", 0) + 1
         n_landed = change.write(batches.withColumn("id", F.col("batch_no") + first_id))["n_rows"]
-    log.info("%s: landed %d batch(es)", RAW.name, n_landed)
-    return n_landed
+    log.info("%s: landed %d batch(es) from id %d", RAW.name, n_landed, first_id)
+    return range(first_id, first_id + n_landed)
 
 
 def with_element_counts(batches: DataFrame) -> DataFrame:
     """Add ``n_elements``: the length of an array payload, else null."""
-    return for_json_parsing(batches).withColumn("n_elements", array_length(F.col("payload")))
+    return for_json_parsing(batches).withColumn("n_elements", array_length("payload"))
 
 
 def raw_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +114,5 @@ def raw_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir, RAW)
     version_before = warehouse[RAW].snapshot().version
     land_files(warehouse, read_input(spark, data_dir, INBOX))
-    landed = warehouse[RAW].rows_added(version_before)
+    landed = warehouse[RAW].rows_written_after(version_before)
     return with_element_counts(landed.select("id", "file_name", "fetched_at", "source", "payload"))

@@ -5,15 +5,16 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import bind, broadcast_if_small, checkpointed, lookup_side
+from ratehouse.frames import bind, broadcast_if_small, checkpointed, lookup_side, spread
 from ratehouse.functions.json_text import canonical_text, for_json_parsing, json_value
 from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import replace_groups
 from ratehouse.operators.numbering import number_rows
 from ratehouse.plans.landing import with_element_counts
-from ratehouse.schemas import EXPORT, MIRROR, RAW
+from ratehouse.schemas import EXPORT, IDS_PER_PART, MIRROR, RAW
 from ratehouse.sources.inputs import read_input
 from ratehouse.sources.ndjson import format_lines, parse_lines
+from ratehouse.sources.table import Table
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,15 +30,26 @@ def rows_above(raw: DataFrame, watermark: int) -> DataFrame:
     return raw.where(F.col("id") > watermark)
 
 
-def export_unsynced(warehouse: Warehouse) -> int:
-    """Replace the export by the raw rows above the mirror's watermark; return their number.
+def read_above(log_table: Table, watermark: int) -> DataFrame:
+    """``rows_above`` of a stored log, without opening the id ranges below the watermark."""
+    parts = [part for part in log_table.snapshot().parts if part >= watermark // IDS_PER_PART]
+    return rows_above(log_table.read(parts), watermark)
 
-    The files, in name order, hold rising ids. If no row is new, the last export stays as it is.
+
+def unsynced_batches(warehouse: Warehouse) -> DataFrame:
+    """The raw rows above the mirror's watermark."""
+    return read_above(warehouse[RAW], id_watermark(warehouse[MIRROR].read_last_part()))
+
+
+def export_unsynced(warehouse: Warehouse, in_id_order: bool = False) -> int:
+    """Replace the export by the unsynced rows; return their number. If there are none, the last export stays.
+
+    With ``in_id_order`` the files, in name order, hold rising ids. That takes a sort, which a sync does without.
     """
-    unsynced = rows_above(warehouse[RAW].read(), id_watermark(warehouse[MIRROR].read()))
+    unsynced = unsynced_batches(warehouse)
     if unsynced.isEmpty():
         return 0
-    return warehouse[EXPORT].replace(format_lines(unsynced))
+    return warehouse[EXPORT].replace(format_lines(unsynced.orderBy("id") if in_id_order else spread(unsynced)))
 
 
 def load_export(warehouse: Warehouse) -> int:
@@ -70,7 +82,7 @@ def mirror_drift(raw: DataFrame, mirror: DataFrame) -> DataFrame:
     suspects = lookup_side(by_text.where(is_altered).select("id"))
     synced = raw.where(F.col("id") <= watermark)
     originals, copies = (for_json_parsing(rows.join(suspects, "id", "left_semi")) for rows in (synced, mirror))
-    by_value = _findings(originals, copies, watermark, canonical_text(F.col("payload")))
+    by_value = _findings(originals, copies, watermark, canonical_text("payload"))
     return by_text.where(~is_altered).union(by_value.where(is_altered))
 
 
@@ -100,13 +112,14 @@ def repair_mirror(warehouse: Warehouse) -> int:
     """Make the mirror a faithful copy of the raw log up to its watermark; return the number of ids mended.
 
     Lost, repeated and altered ids are copied afresh and foreign ones dropped. Pending ids are left to the sync.
+    Only the id ranges with something to mend are rewritten.
     """
     raw, mirror = warehouse[RAW].read(), warehouse[MIRROR]
     drift = mirror_drift(raw, mirror.read()).where(F.col("finding") != "pending")
     ids, n_ids = checkpointed(drift.select("id").distinct())
     if n_ids:
-        ids = broadcast_if_small(ids, n_ids)
-        replace_groups(mirror, ids, raw.join(ids, "id", "left_semi"))
+        parts, ids = mirror.parts_of(ids), broadcast_if_small(ids, n_ids)
+        replace_groups(mirror, ids, warehouse[RAW].read(parts).join(ids, "id", "left_semi"), parts)
     log.info("%s: mended %d id(s)", MIRROR.name, n_ids)
     return n_ids
 
@@ -121,10 +134,11 @@ def raw_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the unsynced raw rows, and return the written lines as read back and numbered."""
     warehouse = Warehouse.scratch(spark, data_dir, RAW, MIRROR)
-    export_unsynced(warehouse)
+    export_unsynced(warehouse, in_id_order=True)
+    line_numbers = lookup_side(number_rows(unsynced_batches(warehouse).select("id"), ["id"], "line_no"))
     # Elements are only counted, so they are read as the cheapest type, whatever they hold.
     shape = "struct<id:bigint, fetched_at:string, source:string, payload:array<boolean>>"
-    line = json_value(F.col("line_text"), shape)
+    line = json_value("line_text", shape)
     lines = bind(for_json_parsing(warehouse[EXPORT].read()), line=line).select(
         "line.id",
         F.col("line.fetched_at").alias("fetched_at_text"),
@@ -132,7 +146,7 @@ def ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_size("line.payload").alias("n_elements"),
         "line_text",
     )
-    numbered = number_rows(lines, ["id"], "line_no")
+    numbered = lines.join(line_numbers, "id")
     return numbered.select("id", "line_no", "fetched_at_text", "source", "n_elements", "line_text")
 
 

@@ -1,54 +1,89 @@
 """The declared data tests, and audits of incoming rates."""
 
+import logging
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.frames import no_rows, union_all
 from ratehouse.operators import checks
-from ratehouse.schemas import FAILED_RECORDS, PROVIDER_RATES, RATE_KEY
+from ratehouse.schemas import FAILED_RECORDS, PROVIDER_RATES, RATE_KEY, TEST_RESULTS
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.inputs import read_input
 from ratehouse.warehouse import Warehouse
 
-_REQUIRED = {"date": "source_date", "base": "base_currency", "target": "target_currency", "rate": "rate"}
+log = logging.getLogger(__name__)
+
+_SHORT_NAMES = {"source_date": "date", "base_currency": "base", "target_currency": "target"}
+
+
+class Suite(NamedTuple):
+    """Some rows and the checks to run on them."""
+
+    rows: DataFrame
+    rules: Sequence[checks.Check]
 
 
-def _complete(prefix: str) -> list[checks.RowCheck]:
-    return [checks.not_null(column, name=f"{prefix}{label}_not_null") for label, column in _REQUIRED.items()]
+def _complete(prefix: str, settings: Settings) -> list[checks.RowCheck]:
+    return [
+        checks.not_null(column, name=f"{prefix}{_SHORT_NAMES.get(column, column)}_not_null")
+        for column in settings.required_columns
+    ]
 
 
 def _plausible(prefix: str, settings: Settings) -> list[checks.RowCheck]:
-    not_future = F.col("source_date") <= settings.run_date
+    bounds, not_future = (settings.lowest_rate, settings.highest_rate), F.col("source_date") <= settings.run_date
     return [
-        checks.accepted_range("rate", lowest=0, inclusive=False, name=f"{prefix}rate_range"),
+        checks.accepted_range("rate", *bounds, inclusive=False, name=f"{prefix}rate_range"),
         checks.expression_is_true("source_date", not_future, name=f"{prefix}date_not_future"),
     ]
 
 
 def incoming_checks(settings: Settings) -> list[checks.RowCheck]:
-    """A published rate is complete, above 0 and not from the future."""
-    return [*_complete(""), *_plausible("", settings)]
+    """A published rate is complete, within bounds and not from the future."""
+    return [*_complete("", settings), *_plausible("", settings)]
 
 
 def staging_checks(settings: Settings) -> list[checks.RowCheck]:
-    """A staged rate is above 0, not from the future, and in one of the configured currencies."""
+    """A staged rate is within bounds, not from the future, and in one of the configured currencies."""
     quotes = checks.accepted_values("target_currency", settings.quotes, name="staging_target_values")
     return [*_plausible("staging_", settings), quotes]
 
 
-def mart_checks(settings: Settings) -> list[checks.Check]:
+def mart_checks(settings: Settings, prefix: str = "mart_") -> list[checks.Check]:
     """The wide table is complete, quoted from the configured base, and has one row per date and pair."""
     return [
-        *_complete("mart_"),
-        checks.accepted_values("base_currency", [settings.base], name="mart_base_values"),
-        checks.unique_combination(RATE_KEY, name="mart_unique_grain"),
+        *_complete(prefix, settings),
+        checks.accepted_values("base_currency", [settings.base], name=f"{prefix}base_values"),
+        checks.unique_combination(RATE_KEY, name=f"{prefix}unique_grain"),
     ]
 
 
-def quality_failing_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test the published rates, and keep one row per record and failed check in an audit table."""
+def run_suites(warehouse: Warehouse, suites: Mapping[str, Suite]) -> dict[str, bool]:
+    """Run every check, keep the outcomes in the table ``test_results``, and tell for each suite whether it passed."""
+    table, suite = warehouse[TEST_RESULTS], F.col("suite")
+    outcomes = [checks.run_checks(*own).withColumn("suite", F.lit(name)) for name, own in suites.items() if own.rules]
+    failed = {f"failed in {name}": (suite == name) & ~F.col("passed") for name in suites}
+    with table.transaction() as change:
+        change.take()
+        counts = change.write(union_all([no_rows(warehouse.spark, table.schema), *outcomes]), counts=failed)
+    log.info("%d of %d data test(s) failed", sum(counts[name] for name in failed), counts["n_rows"])
+    return {name: not counts[f"failed in {name}"] for name in suites}
+
+
+def quality_failing_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rules: Sequence[checks.RowCheck] | None = None
+) -> DataFrame:
+    """Test the published rates, and keep one row per record and failed check in an audit table.
+
+    The checks are ``rules``, or else the ``incoming_checks`` of the settings.
+    """
     audit = Warehouse.scratch(spark, data_dir)[FAILED_RECORDS]
-    published = read_input(spark, data_dir, PROVIDER_RATES).drop("published_at")
-    audit.replace(checks.failures(published, incoming_checks(settings)).distinct())
+    published = read_input(spark, data_dir, PROVIDER_RATES)
+    failing = checks.failures(published, incoming_checks(settings) if rules is None else rules)
+    audit.replace(failing.select(*audit.schema.names).distinct())
     return audit.read()
 
 

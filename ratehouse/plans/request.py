@@ -1,12 +1,14 @@
 """What the next run asks for: the watermarks and the request window."""
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.functions.dates import utc_day
+from ratehouse.operators import payloads
 from ratehouse.operators.latest import high_watermark
 from ratehouse.plans.mirror import id_watermark, rows_above
 from ratehouse.schemas import MIRROR, PAIR, PROVIDER_RATES, RATE_KEY, RAW, STAGING
@@ -29,6 +31,27 @@ def date_watermark(staging: DataFrame, settings: Settings) -> date:
     return high_watermark(staging, "source_date", settings.backfill_date)
 
 
+def _dates_seen(staging: DataFrame, raw: DataFrame, settings: Settings) -> DataFrame:
+    """The ``source_date`` of every staged row and raw record, and whether it ``is_future``.
+
+    A date is future if it lies after the run date, or after the day on which its own batch was fetched.
+    """
+    day = F.col("source_date")
+    fetched = payloads.records(payloads.exact_elements(raw))
+    staged = staging.select(day, (day > settings.run_date).alias("is_future"))
+    return staged.union(fetched.select(day, day > F.least(utc_day("fetched_at"), F.lit(settings.run_date))))
+
+
+def guarded_watermark(staging: DataFrame, raw: DataFrame, settings: Settings) -> date:
+    """The newest staged or landed date that is not future, or the backfill date if there is none.
+
+    Only batches fetched since staging's own such date can hold a later one, so only they are parsed.
+    """
+    staged = high_watermark(staging.where(F.col("source_date") <= settings.run_date), "source_date", None)
+    recent = raw.where(F.col("fetched_at") >= datetime.combine(staged, time(), UTC)) if staged else raw
+    return date_watermark(_dates_seen(staging, recent, settings).where("not is_future"), settings)
+
+
 def request_rates(published: DataFrame, first_day: date, settings: Settings) -> DataFrame:
     """The configured provider's publications for the configured pairs, from ``first_day`` to the run date.
 
@@ -96,6 +119,18 @@ def load_watermarks(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def guarded_date_watermark(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The newest date with and without the future ones, their number, and the days that a guarded request spans."""
+    day, fallback = F.col("source_date"), F.lit(settings.backfill_date)
+    dates = _dates_seen(read_input(spark, data_dir, STAGING), read_input(spark, data_dir, RAW), settings)
+    watermarks = dates.agg(
+        F.coalesce(F.max(day), fallback).alias("plain_watermark"),
+        F.coalesce(F.max(F.when(~F.col("is_future"), day)), fallback).alias("guarded_watermark"),
+        F.count_if("is_future").alias("n_future"),
+    )
+    return watermarks.withColumn("window_days", F.datediff(F.lit(settings.run_date), "guarded_watermark") + 1)
+
+
 def pair_catchup_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each pair has to fetch for staging to catch up with the providers."""
     published = read_input(spark, data_dir, PROVIDER_RATES)

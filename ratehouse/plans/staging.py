@@ -5,13 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.frames import spread_hint
+from ratehouse.functions.json_text import allow_repeated_keys
 from ratehouse.operators import payloads
 from ratehouse.operators.checks import abort_on
 from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import UpsertReport, insert_missing, upsert
 from ratehouse.plans.mirror import rows_above
-from ratehouse.schemas import INCREMENTAL_STAGING, RATE_KEY, RAW, REJECTED_ELEMENTS, STAGING, TableSpec
+from ratehouse.schemas import INCREMENTAL_STAGING, RAW, RAW_COLUMNS, REJECTED_ELEMENTS, STAGING, TableSpec
 from ratehouse.sources.inputs import read_input
+from ratehouse.sources.views import current_rows_sql, define_view
 from ratehouse.warehouse import Warehouse
 
 STAGING_VIEW = "stg_float_rate"
@@ -53,14 +56,12 @@ def stage_new_batches(warehouse: Warehouse, raw: DataFrame) -> int:
     return 0 if last_id is None else merge_batches(warehouse, batches, last_id)
 
 
-def float_rates(raw: DataFrame) -> DataFrame:
-    """The rows of the staging view: the latest floating-point rate per date and pair."""
-    return payloads.latest_rates(payloads.float_elements(raw)).select(*RATE_KEY, "rate")
-
-
 def define_staging_view(warehouse: Warehouse, log_table: TableSpec = RAW) -> DataFrame:
-    """Define the view of the latest floating-point rates, over the raw log or its mirror."""
-    return warehouse.define_view(STAGING_VIEW, lambda: float_rates(warehouse[log_table].read()), log_table)
+    """Define the view of the latest floating-point rate per date and pair, over the raw log or its mirror."""
+    table = warehouse[log_table]
+    allow_repeated_keys(warehouse.spark)
+    batches = f"select {spread_hint(table.read())} * from ({current_rows_sql(table, RAW_COLUMNS)})"
+    return define_view(warehouse.spark, STAGING_VIEW, f"{batches} {payloads.latest_float_rates_steps()}")
 
 
 def payload_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_view_float(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest floating-point rate per date and pair, through a view that follows the raw log."""
-    return define_staging_view(Warehouse.scratch(spark, data_dir, RAW))
+    return define_staging_view(Warehouse.following(spark, data_dir, RAW))
 
 
 def staging_incremental_merge(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:

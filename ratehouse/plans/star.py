@@ -1,25 +1,49 @@
 """The star: loading the fact table behind its three foreign keys, and the metrics view over it."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.frames import cached, dimension_side, is_small_dimension
 from ratehouse.functions.dates import date_key
+from ratehouse.functions.decimals import MICROS, RATE_TYPE
 from ratehouse.operators import checks
 from ratehouse.operators.merge import UpsertReport, upsert
-from ratehouse.operators.rolling import with_metrics
-from ratehouse.plans.dimensions import date_dimension
+from ratehouse.operators.rolling import LONG_FRAME, SHORT_FRAME
+from ratehouse.plans.dimensions import date_dimension, date_dimension_sql
 from ratehouse.plans.staging import load_staging
-from ratehouse.schemas import DIM_CURRENCY, DIM_DATE, FACT, ORPHANED_RATES, PAIR, RATE_KEY, RAW, STAGING
+from ratehouse.schemas import DIM_CURRENCY, FACT, FACT_KEY, ORPHANED_RATES, PAIR, RATE_KEY, RAW, STAGING
 from ratehouse.settings import DEFAULTS, Settings
+from ratehouse.sources.views import current_rows_sql, define_view
 from ratehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 METRICS_VIEW = "rate_metrics"
 
+_SERIES = "partition by base_currency, target_currency order by source_date"
+# The exact flavour of ``rolling.with_metrics``, as text for the view. The frames add up whole millionths.
+_METRICS_STEPS = f"""
+    |> select source_date, base_currency, target_currency, rate, bigint(rate * {MICROS}) as micros
+    |> select source_date, base_currency, target_currency, rate,
+        lag(rate) over series as prev_rate,
+        row_number() over series as row_no,
+        sum(micros) over short_frame as short_sum,
+        sum(micros) over long_frame as long_sum,
+        stddev_samp(micros) over long_frame as deviation
+    window series as ({_SERIES}),
+        short_frame as ({_SERIES} rows {SHORT_FRAME - 1} preceding),
+        long_frame as ({_SERIES} rows {LONG_FRAME - 1} preceding)
+    |> select source_date, base_currency, target_currency, rate, prev_rate,
+        cast(try_divide(rate - prev_rate, prev_rate) * 100 as decimal(20,4)) as daily_change_pct,
+        cast(short_sum * 0.000001 / least(row_no, {SHORT_FRAME}) as {RATE_TYPE}) as ma_7d,
+        cast(long_sum * 0.000001 / least(row_no, {LONG_FRAME}) as {RATE_TYPE}) as ma_30d,
+        rint(deviation) / {MICROS} as volatility_30d"""
+
 
 def foreign_keys(warehouse: Warehouse) -> list[checks.RowCheck]:
     """The fact's links to the date dimension and to the currency dimension in both of its roles."""
@@ -35,34 +59,40 @@ def with_date_key(rates: DataFrame) -> DataFrame:
     return rates.select(*RATE_KEY, "rate", date_key("source_date").alias("date_key"))
 
 
+@contextmanager
+def checked_against_dimensions(warehouse: Warehouse, rates: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The loadable rates and the orphans for the actions of one block, from a single check of the foreign keys."""
+    with cached(checks.with_failed_checks(with_date_key(rates), foreign_keys(warehouse))) as checked:
+        yield checks.split_checked(checked)
+
+
 def load_fact(warehouse: Warehouse, run_time: datetime | None = None, strict: bool = False) -> UpsertReport:
     """Upsert staging into the fact table.
 
     Rows that break a foreign key are quarantined. If ``strict``, any such row aborts the load instead.
     """
-    staged = with_date_key(warehouse[STAGING].read())
-    loadable, orphans = checks.split_by_checks(staged, foreign_keys(warehouse))
-    if strict:
-        checks.abort_on(orphans, F.col("failed_checks")[0], FACT.name)
-    n_orphans = warehouse[ORPHANED_RATES].replace(orphans)
-    log.info("%s: quarantined %d row(s) without dimension entries", FACT.name, n_orphans)
-    return upsert(warehouse[FACT], loadable, run_time)
+    with checked_against_dimensions(warehouse, warehouse[STAGING].read()) as (loadable, orphans):
+        if strict:
+            checks.abort_on(orphans, F.col("failed_checks")[0], FACT.name)
+        n_orphans = warehouse[ORPHANED_RATES].replace(orphans)
+        log.info("%s: quarantined %d row(s) without dimension entries", FACT.name, n_orphans)
+        return upsert(warehouse[FACT], loadable, run_time)
 
 
 def dated_facts(warehouse: Warehouse) -> DataFrame:
-    """The fact rows with their day's calendar attributes; the day itself is ``source_date``.
-
-    The dimension has one row per calendar day, so it is always small enough to broadcast.
-    """
-    days = date_dimension(warehouse).withColumnRenamed("full_date", "source_date")
-    return warehouse[FACT].read().join(F.broadcast(days), "date_key")
+    """The fact rows with their day's calendar attributes; the day itself is ``source_date``."""
+    days = dimension_side(date_dimension(warehouse)).withColumnRenamed("full_date", "source_date")
+    return warehouse[FACT].read().join(days, "date_key")
 
 
 def define_metrics_view(warehouse: Warehouse) -> DataFrame:
     """Define the view of exact rolling metrics over the star."""
-    return warehouse.define_view(
-        METRICS_VIEW, lambda: with_metrics(dated_facts(warehouse).select(*RATE_KEY, "rate")), FACT, DIM_DATE
-    )
+    hint = "/*+ broadcast(days) */" if is_small_dimension(date_dimension(warehouse)) else ""
+    dated = f"""
+        select {hint} full_date as source_date, base_currency, target_currency, rate
+        from ({current_rows_sql(warehouse[FACT], [*FACT_KEY, "rate"])})
+        join ({date_dimension_sql(warehouse)}) as days using (date_key)"""
+    return define_view(warehouse.spark, METRICS_VIEW, dated + _METRICS_STEPS)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,7 +118,7 @@ def check_references(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def star_metrics_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Previous rate, daily change, moving averages and volatility, through the view over the star."""
-    return define_metrics_view(Warehouse.scratch(spark, data_dir, FACT, settings=settings))
+    return define_metrics_view(Warehouse.following(spark, data_dir, FACT, settings=settings))
 
 
 def star_replay_from_raw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

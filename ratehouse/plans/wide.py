@@ -1,20 +1,22 @@
 """The wide table: every rate beside its rolling metrics, rebuilt in full or maintained in place."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.frames import checkpointed
 from ratehouse.operators import checks, payloads
 from ratehouse.operators.latest import latest_per_key
 from ratehouse.operators.merge import UpsertReport, upsert
-from ratehouse.operators.rolling import months_in_reach, recompute_affected, with_metrics
+from ratehouse.operators.reach import parts_in_reach
+from ratehouse.operators.rolling import recompute_affected, with_metrics
 from ratehouse.plans.mirror import sync_mirror
-from ratehouse.plans.quality import mart_checks, staging_checks
+from ratehouse.plans.quality import Suite, mart_checks, run_suites, staging_checks
 from ratehouse.plans.staging import define_staging_view
 from ratehouse.plans.star import dated_facts
 from ratehouse.schemas import (
@@ -53,7 +55,7 @@ class Gate(Enum):
 
 @contextmanager
 def _staged(warehouse: Warehouse, log_table: TableSpec, nulls_allowed: bool = True) -> Iterator[DataFrame]:
-    """The staging view's rows for one build. The log is parsed once, and its rejects are quarantined."""
+    """The staging view's rows for one build, made by the view's own steps in the pass that also finds the rejects."""
     define_staging_view(warehouse, log_table)
     elements = payloads.float_elements(warehouse[log_table].read(), with_content=True, nulls_allowed=nulls_allowed)
     with payloads.sifted(elements) as (winners, rejects):
@@ -83,21 +85,36 @@ def build_wide(warehouse: Warehouse, gate: Gate = Gate.OPEN, log_table: TableSpe
         return _rebuild(warehouse, passing)
 
 
-def build_and_test(warehouse: Warehouse, log_table: TableSpec = RAW) -> bool:
-    """Rebuild the wide table and run every staging and mart test; return whether all of them passed.
+def build_and_test(
+    warehouse: Warehouse,
+    on_staging: Sequence[checks.Check] | None = None,
+    on_mart: Sequence[checks.Check] | None = None,
+) -> bool:
+    """Rebuild the wide table with the gate open, run the data tests, and return whether all of them passed.
 
-    The outcome of each test is kept in the table ``test_results``.
+    The tests default to the settings' ``staging_checks`` and ``mart_checks``. Their outcomes go to ``test_results``.
     """
     settings = warehouse.settings
-    with _staged(warehouse, log_table) as rates:
+    with _staged(warehouse, RAW) as rates:
         _rebuild(warehouse, rates)
-        on_staging = checks.run_checks(rates, staging_checks(settings))
-        on_mart = checks.run_checks(warehouse[WIDE].read(), mart_checks(settings))
-        with warehouse[TEST_RESULTS].transaction() as change:
-            change.take()
-            counts = change.write(on_staging.unionByName(on_mart), counts={"failed": ~F.col("passed")})
-    log.info("%d of %d data test(s) failed", counts["failed"], counts["n_rows"])
-    return not counts["failed"]
+        suites = {
+            "staging": Suite(rates, staging_checks(settings) if on_staging is None else on_staging),
+            "mart": Suite(warehouse[WIDE].read(), mart_checks(settings) if on_mart is None else on_mart),
+        }
+        return all(run_suites(warehouse, suites).values())
+
+
+def check_stored_wide(warehouse: Warehouse, suites: Mapping[str, Sequence[checks.Check]]) -> dict[str, bool]:
+    """Test the wide table as it is stored, rebuilding nothing, and tell for each named suite whether it passed."""
+    stored = warehouse[WIDE].read()
+    return run_suites(warehouse, {name: Suite(stored, rules) for name, rules in suites.items()})
+
+
+def check_models(warehouse: Warehouse, log_table: TableSpec = RAW) -> dict[str, bool]:
+    """Run the declared tests on the staging view and the stored wide table, rebuilding nothing."""
+    staging = Suite(define_staging_view(warehouse, log_table), staging_checks(warehouse.settings))
+    mart = Suite(warehouse[WIDE].read(), mart_checks(warehouse.settings))
+    return run_suites(warehouse, {"staging": staging, "mart": mart})
 
 
 def upsert_wide(warehouse: Warehouse, rates: DataFrame, run_time: datetime | None = None) -> UpsertReport:
@@ -105,16 +122,18 @@ def upsert_wide(warehouse: Warehouse, rates: DataFrame, run_time: datetime | Non
     return upsert(warehouse[EXACT_WIDE], with_metrics(rates.select(*RATE_KEY, "rate")), run_time)
 
 
-def refresh_wide(table: Table, published: DataFrame, run_time: datetime | None = None) -> UpsertReport:
-    """Apply the latest complete publications to a wide table, recomputing only the rows that they reach.
+def refresh_wide(table: Table, published: DataFrame, run_time: datetime | None = None) -> int:
+    """Apply the latest complete publications to a wide table; return the number of rows that they reach.
 
-    Only the months near a change are shuffled, and only those that it can alter are rewritten.
+    Only the parts near a change are read, and only those with a reached row are rewritten. Publications that the
+    table already reflects write nothing.
     """
-    complete = published.dropna()
-    altered, needed = months_in_reach(table.read(), complete, table.month()) if table.exists() else (None, None)
-    changes = latest_per_key(complete, RATE_KEY, PUBLICATION_ORDER, ["rate"])
-    affected = recompute_affected(table.read(needed), changes, table.spec.recency)
-    return upsert(table, affected, run_time, months=altered)
+    changes, _ = checkpointed(latest_per_key(published.dropna(), RATE_KEY, PUBLICATION_ORDER, ["rate"]))
+    stored = table.read(parts_in_reach(table, changes))
+    affected, n_affected = checkpointed(recompute_affected(stored, changes, table.spec.recency))
+    if n_affected:
+        upsert(table, affected, run_time, by_recency=False)
+    return n_affected
 
 
 def wide_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +158,42 @@ def wide_table_gated_build(spark: SparkSession, data_dir: str, settings: Setting
     return warehouse[WIDE].read()
 
 
-def model_test_suite(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the staging view and the wide table, and report each of their nine data tests."""
+def model_test_suite(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    on_staging: Sequence[checks.Check] | None = None,
+    on_mart: Sequence[checks.Check] | None = None,
+) -> DataFrame:
+    """Build the staging view and the wide table, and report each of their data tests, by default the declared nine."""
     warehouse = Warehouse.scratch(spark, data_dir, RAW, settings=settings)
-    build_and_test(warehouse)
+    build_and_test(warehouse, on_staging, on_mart)
+    return warehouse[TEST_RESULTS].read().select("check_name", "failures", "passed")
+
+
+def example_suites(settings: Settings) -> dict[str, list[checks.Check]]:
+    """The declared tests of the wide table, and the stricter ones of a January report on euros and pounds."""
+    custom = [
+        checks.not_null("prev_rate"),
+        checks.accepted_values("target_currency", ["EUR", "GBP"], name="target_values"),
+        checks.accepted_range("rate", 0.01, 100),
+        checks.accepted_range("source_date", highest=date(2024, 1, 31), name="date_cutoff"),
+        checks.unique_combination(["source_date", "target_currency"], name="unique_grain"),
+    ]
+    return {"declared": mart_checks(settings, prefix=""), "custom": custom}
+
+
+def stored_wide_table_tests(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    suites: Mapping[str, Sequence[checks.Check]] | None = None,
+) -> DataFrame:
+    """Store a wide table of the staged rates that pass the gate, then test it with ``suites`` or the example ones."""
+    warehouse = Warehouse.scratch(spark, data_dir, settings=settings)
+    staged = read_input(spark, data_dir, STAGING).select(*RATE_KEY, F.col("rate").cast("double"))
+    _rebuild(warehouse, checks.split_by_checks(staged, staging_checks(settings))[0])
+    check_stored_wide(warehouse, example_suites(settings) if suites is None else suites)
     return warehouse[TEST_RESULTS].read().drop("column_name")
 
 

@@ -24,8 +24,9 @@ class TableSpec:
         columns: the schema as DDL; ``not null`` is enforced on every write.
         key: the columns that upserts match on.
         stamp: the column that an upsert sets to the time of its run.
-        recency: if given, an upsert keeps a stored row that sorts after the new one by these columns.
-        month_of: the date or yyyymmdd column by whose month the files are partitioned.
+        recency: if given, an upsert keeps a stored row unless the new one sorts after it by these columns.
+        part_of: SQL for the integer by which the files are partitioned.
+        arrives_clustered: whether new rows come grouped by part anyway, so that writes need not shuffle them.
     """
 
     name: str
@@ -33,7 +34,8 @@ class TableSpec:
     key: tuple[str, ...] = ()
     stamp: str | None = None
     recency: tuple[str, ...] = ()
-    month_of: str | None = None
+    part_of: str | None = None
+    arrives_clustered: bool = False
     file_format: str = "parquet"
 
     @property
@@ -41,6 +43,20 @@ class TableSpec:
         return StructType.fromDDL(self.columns)
 
 
+IDS_PER_PART = 1_000_000
+PAIR_BUCKETS = 8
+NAME_BUCKETS = 256
+
+
+def _month_of(day: str) -> str:
+    """SQL for the months since 1999. Far dates share two parts, so that mistyped years cannot open thousands."""
+    return f"least(greatest((year({day}) - 2000) * 12 + month({day}), 0), 601)"
+
+
+_BY_MONTH = _month_of("source_date")
+_BY_MONTH_AND_PAIR = f"{_BY_MONTH} * {PAIR_BUCKETS} + pmod(xxhash64({', '.join(PAIR)}), {PAIR_BUCKETS})"
+_BY_ID_RANGE = f"id div {IDS_PER_PART}"
+
 _PAIR = "base_currency string not null, target_currency string not null"
 _EXACT_RATE = f"source_date date not null, {_PAIR}, rate decimal(12,6) not null"
 _PUBLISHED_RATE = "source_date date, base_currency string, target_currency string, rate decimal(12,6)"
@@ -69,9 +85,18 @@ RAW = TableSpec(
     "id bigint not null, fetched_at timestamp not null, source string not null, payload string not null, "
     "file_name string",
     key=("id",),
+    part_of=_BY_ID_RANGE,
+    arrives_clustered=True,
+)
+LANDED_NAMES = TableSpec(
+    "landed_names", "file_name string not null", part_of=f"pmod(xxhash64(file_name), {NAME_BUCKETS})"
 )
 MIRROR = TableSpec(
-    "mirror_response", "id bigint not null, fetched_at timestamp, source string, payload string", key=("id",)
+    "mirror_response",
+    "id bigint not null, fetched_at timestamp, source string, payload string",
+    key=("id",),
+    part_of=_BY_ID_RANGE,
+    arrives_clustered=True,
 )
 EXPORT = TableSpec("raw_export", "line_text string not null", file_format="text")
 IMPORTED = TableSpec(
@@ -85,24 +110,25 @@ STAGING = TableSpec(
     f"{_EXACT_RATE}, loaded_at timestamp_ntz not null",
     key=RATE_KEY,
     stamp="loaded_at",
-    month_of="source_date",
+    part_of=_BY_MONTH,
 )
 INCREMENTAL_STAGING = TableSpec(
     "stg_incremental_rate",
     f"{_EXACT_RATE}, fetched_at timestamp not null, response_id bigint not null",
     key=RATE_KEY,
     recency=("fetched_at", "response_id"),
-    month_of="source_date",
+    part_of=_BY_MONTH,
 )
 
 # The star.
 DIM_DATE = TableSpec(
     "dim_date",
-    "date_key int not null, full_date date not null, year_number int not null, quarter_number int not null, "
+    "date_key bigint not null, full_date date not null, year_number int not null, quarter_number int not null, "
     "month_number int not null, month_name string not null, week_of_year int not null, "
     "day_of_week int not null, day_name string not null",
     key=("date_key",),
 )
+STORED_CALENDAR = TableSpec("stored_calendar", DIM_DATE.columns, key=DIM_DATE.key)
 DIM_CURRENCY = TableSpec(
     "dim_currency", "currency_code string not null, currency_name string not null", key=("currency_code",)
 )
@@ -111,7 +137,7 @@ FACT = TableSpec(
     f"date_key int not null, {_PAIR}, rate decimal(12,6) not null, refreshed_at timestamp_ntz not null",
     key=FACT_KEY,
     stamp="refreshed_at",
-    month_of="date_key",
+    part_of="least(greatest(date_key div 100, 199912), 205001)",
 )
 
 # The wide table: rebuilt in floating point, maintained exactly, or kept current from a stream. The rebuilt one
@@ -122,14 +148,14 @@ EXACT_WIDE = TableSpec(
     f"{_EXACT_RATE}, {_EXACT_METRICS}, refreshed_at timestamp_ntz not null",
     key=RATE_KEY,
     stamp="refreshed_at",
-    month_of="source_date",
+    part_of=_BY_MONTH_AND_PAIR,
 )
 LIVE_WIDE = TableSpec(
     "wide_rates_live",
     f"{_EXACT_RATE}, {_EXACT_METRICS}, {_PUBLICATION}",
     key=RATE_KEY,
     recency=PUBLICATION_ORDER,
-    month_of="source_date",
+    part_of=_BY_MONTH_AND_PAIR,
 )
 
 # Quarantine and audit.
@@ -145,7 +171,8 @@ FAILED_RECORDS = TableSpec(
 )
 TEST_RESULTS = TableSpec(
     "test_results",
-    "check_name string not null, column_name string, failures bigint not null, passed boolean not null",
+    "suite string not null, check_name string not null, column_name string, n_rows bigint not null, "
+    "failures bigint not null, passed boolean not null",
 )
 
 # The stream monitors: a ledger of the records seen, and what is derived from it.
@@ -155,23 +182,24 @@ QUALITY_LEDGER = TableSpec(
     "quality_ledger",
     f"record_id bigint not null, {_WINDOW}, " + ", ".join(f"{flag} boolean" for flag in QUALITY_FLAGS),
     key=("record_id",),
-    month_of="window_date",
+    part_of=_month_of("window_date"),
 )
 QUALITY_COUNTS = TableSpec(
     "quality_counts",
     f"{_WINDOW}, " + ", ".join(f"n_{name} bigint" for name in ("records", *QUALITY_FLAGS, "clean")),
     key=("provider", "window_date"),
+    part_of=QUALITY_LEDGER.part_of,
 )
 PUBLICATIONS = TableSpec(
     "publications",
     f"record_id bigint not null, provider string not null, source_date date not null, {_PAIR}, "
     "published_at timestamp not null, rate decimal(12,6) not null",
     key=("record_id",),
-    month_of="source_date",
+    part_of=_BY_MONTH_AND_PAIR,
 )
 CORRECTIONS = TableSpec(
     "rate_corrections",
     f"{PUBLICATIONS.columns}, prev_record_id bigint not null, prev_rate decimal(12,6) not null",
     key=("record_id",),
-    month_of="source_date",
+    part_of=_BY_MONTH_AND_PAIR,
 )

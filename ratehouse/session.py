@@ -48,6 +48,11 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, which says how large the session's data is meant to be."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``conf`` overrides the defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("ratehouse")

@@ -20,7 +20,11 @@ class Settings:
 
     The daily request asks ``provider`` for the rates from ``base`` to each of ``quotes``, up to
     ``run_date``; an empty warehouse starts at ``backfill_date``. The date dimension spans
-    ``calendar_start`` through ``calendar_end``.
+    ``calendar_start`` through ``calendar_end``. With ``guard_watermark``, dates in the future do not move the
+    day from which the request starts.
+
+    The data tests demand a value in each of ``required_columns``, and rates strictly between ``lowest_rate`` and
+    ``highest_rate``; either bound may be None.
     """
 
     run_date: date
@@ -30,6 +34,10 @@ class Settings:
     backfill_date: date = date(2024, 1, 1)
     calendar_start: date = date(2020, 1, 1)
     calendar_end: date = date(2030, 12, 31)
+    guard_watermark: bool = False
+    required_columns: tuple[str, ...] = ("source_date", "base_currency", "target_currency", "rate")
+    lowest_rate: float | None = 0
+    highest_rate: float | None = None
 
 
 # Queries over a folder of input tables default to a fixed run date, so that their results can be reproduced.

@@ -17,12 +17,13 @@ from ratehouse.functions.json_text import (
 )
 from ratehouse.schemas import RAW_COLUMNS
 
-# The rest of an object after a top-level payload key that only scalars precede.
-_AFTER_PAYLOAD_KEY = r'(?s)\A\s*\{[^{\[]*?"payload"\s*:\s*(.*)\}\s*\z'
+# A top-level payload among other members, all of which are scalars in a good line.
+_SCALAR_MEMBER = r'\s*+"(?:id|fetched_at|source)"\s*+:\s*+(?:"(?:[^"\\]++|\\.)*+"|[\w.+-]++)\s*+'
+_PAYLOAD_IN_LINE = rf'(?s)\A\s*+\{{(?:{_SCALAR_MEMBER},)*+\s*+"payload"\s*+:\s*+(.*?)(?:,{_SCALAR_MEMBER})*+\}}\s*+\z'
 
 
 def format_lines(raw: DataFrame) -> DataFrame:
-    """The ``line_text`` of each raw row, by id. Payloads that are not JSON are carried as JSON strings."""
+    """The ``line_text`` of each raw row. Payloads that are not JSON are carried as JSON strings."""
     line = F.concat(
         F.lit('{"id":'),
         F.col("id").cast("string"),
@@ -31,11 +32,11 @@ def format_lines(raw: DataFrame) -> DataFrame:
         F.lit(',"source":'),
         json_string(F.col("source")),
         F.lit(',"payload":'),
-        nested_json(F.col("payload")),
+        nested_json("payload"),
         F.lit("}"),
     )
     allow_repeated_keys(raw.sparkSession)
-    return raw.orderBy("id").select(on_one_line(line).alias("line_text"))
+    return raw.select(on_one_line(line).alias("line_text"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +55,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     shape = "struct<id:variant, fetched_at:string, source:variant>"
     filled = for_json_parsing(lines).where(text.rlike(r"(?U)\S"))
-    parsed = bind(filled, line=json_value(text, shape), keys=F.json_object_keys(text))
+    parsed = bind(filled, line=json_value("line_text", shape), keys=F.json_object_keys(text))
 
     line = F.col("line")
     typed = bind(parsed, fetched_at=iso_instant(line["fetched_at"]))
@@ -70,14 +71,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         line["id"].try_cast("bigint").alias("id"),
         "fetched_at",
         line["source"].cast("string").alias("source"),
-        _payload(text, F.col("keys")).alias("payload"),
+        _payload().alias("payload"),
         is_good.eqNullSafe(True).alias("is_good"),
     )
 
 
-def _payload(text: Column, keys: Column) -> Column:
-    """The payload's own text if it is the line's last member, which is cheaper than respelling it."""
-    is_last = F.array_position(keys, "payload") == F.array_size(keys)
-    as_written = F.get(F.regexp_extract_all(text, F.lit(_AFTER_PAYLOAD_KEY)), 0)
-    respelled = F.to_json(json_value(text, "struct<payload:variant>")["payload"])
-    return F.coalesce(F.when(is_last, as_written), respelled)
+def _payload() -> Column:
+    """The payload's own text, wherever it stands. Only if a key is repeated or escaped is it respelled instead."""
+    is_single = F.array_size("keys") - F.array_size(F.array_remove("keys", "payload")) == 1
+    as_written = F.get(F.regexp_extract_all("line_text", F.lit(_PAYLOAD_IN_LINE)), 0)
+    respelled = F.to_json(json_value("line_text", "struct<payload:variant>")["payload"])
+    return F.coalesce(F.when(is_single, as_written), respelled)

@@ -15,32 +15,27 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ratehouse.errors import ConcurrentWrite, LoadAborted
 from ratehouse.frames import no_rows
-from ratehouse.functions.dates import date_key, month_key
 from ratehouse.schemas import TableSpec
 from ratehouse.sources.files import Folder
 
-Months = Collection[int] | None
-"""Months as yyyymm, or None for the whole table."""
+Parts = Collection[int] | None
+"""Some values of a table's ``part_of``, or None for the whole table."""
 
-_COMMITS = "commits"
-_N_COMPACTED = "n_compacted_segments"
-_MONTH = "month_key"
-# Dates beyond these months are filed with them, so that mistyped years cannot open thousands of folders.
-_FIRST_MONTH, _LAST_MONTH = 199912, 205001
+COMMITS, DATA, WRITE, PART = "commits", "data", "write_id", "part"
 
 
 class Segment(NamedTuple):
-    """A folder of data files, by its path from the table's own. Without a month it may hold any month."""
+    """A folder of data files, by its path from the table's own. Without a part it may hold rows of any."""
 
     path: str
-    month: int | None = None
+    part: int | None = None
 
-    def overlaps(self, months: Months) -> bool:
-        return months is None or self.month is None or self.month in months
+    def overlaps(self, parts: Parts) -> bool:
+        return parts is None or self.part is None or self.part in parts
 
 
 @dataclass(frozen=True)
@@ -51,9 +46,14 @@ class Snapshot:
     segments: tuple[Segment, ...] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def parts(self) -> list[int]:
+        """The parts that have folders of their own, in rising order."""
+        return sorted({segment.part for segment in self.segments} - {None})
+
 
 def _commit_name(version: int) -> str:
-    return f"{_COMMITS}/{version:012d}.json"
+    return f"{COMMITS}/{version:012d}.json"
 
 
 class Table:
@@ -90,24 +90,18 @@ class Table:
         """Whether anything was ever committed."""
         return self.snapshot().version > 0
 
-    def read(self, months: Months = None) -> DataFrame:
-        """The current rows. With ``months``, folders that cannot hold rows of those months are skipped."""
-        return self.scan([segment for segment in self.snapshot().segments if segment.overlaps(months)])
-
-    def read_last_month(self) -> DataFrame:
-        """The rows of the folders that can hold the newest date."""
-        return self.read([max((segment.month or 0 for segment in self.snapshot().segments), default=0)])
+    def read(self, parts: Parts = None) -> DataFrame:
+        """The current rows. With ``parts``, folders that cannot hold rows of those parts are skipped."""
+        return self.scan([segment for segment in self.snapshot().segments if segment.overlaps(parts)])
 
-    def rows_added(self, after_version: int, through_version: int | None = None) -> DataFrame:
-        """The rows appended after one commit and up to another, by default the latest. A compaction repeats some."""
-        earlier = set(self._snapshot_at(after_version).segments)
-        later = self.snapshot() if through_version is None else self._snapshot_at(through_version)
-        return self.scan([segment for segment in later.segments if segment not in earlier])
+    def read_last_part(self) -> DataFrame:
+        """The rows of the folders that can hold the newest date, or the highest id."""
+        return self.read(self.snapshot().parts[-1:])
 
-    def commit_stream(self) -> DataFrame:
-        """A stream of the ``version`` of each commit."""
-        reader = self.spark.readStream.schema("version bigint")
-        return reader.json(self.folder.locate(_COMMITS), pathGlobFilter="*.json")
+    def rows_written_after(self, version: int) -> DataFrame:
+        """The rows of the current folders that this version did not have yet."""
+        earlier = set(self._snapshot_at(version).segments)
+        return self.scan([segment for segment in self.snapshot().segments if segment not in earlier])
 
     def scan(self, segments: Sequence[Segment], notes: Sequence[str] = ()) -> DataFrame:
         """The rows of some segments, with any ``notes`` that were written beside the declared columns."""
@@ -117,18 +111,13 @@ class Table:
         paths = [self.folder.locate(segment.path) for segment in segments]
         return self.spark.read.load(paths, self.spec.file_format, schema, recursiveFileLookup=True)
 
-    def month(self) -> Column:
-        """The month that a row is filed under. A null date sorts first, so it is filed under the first month."""
-        column = F.col(self.spec.month_of)
-        is_date = self.schema[self.spec.month_of].dataType == DateType()
-        month = month_key(date_key(column) if is_date else column)
-        return F.least(F.greatest(month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))
+    def part(self) -> Column:
+        """The part that a row is filed under; null in a table without parts."""
+        return F.expr(self.spec.part_of or "null").cast("long")
 
-    def months_of(self, rows: DataFrame) -> Months:
-        """The months that ``rows`` fall in, or None if knowing them would skip no stored folder."""
-        if all(segment.month is None for segment in self.snapshot().segments):
-            return None
-        return set(rows.agg(F.collect_set(self.month())).first()[0])
+    def parts_of(self, rows: DataFrame) -> Parts:
+        """The parts that ``rows`` fall in, or None if knowing them would skip no stored folder."""
+        return set(rows.agg(F.collect_set(self.part())).first()[0]) if self.snapshot().parts else None
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -157,36 +146,9 @@ class Table:
             change.properties.update(properties or {})
             return change.write(rows)["n_rows"]
 
-    def compact(self) -> None:
-        """Rewrite what was appended since the last compaction as few large files.
-
-        They are sorted by key, so that a filter on it can still skip most of them.
-        """
-        with self.transaction() as change:
-            n_settled = change.properties.get(_N_COMPACTED, 0)
-            settled, recent = change.kept[:n_settled], change.kept[n_settled:]
-            if len(recent) > 1:
-                change.kept = settled
-                change.write(self.scan(recent).orderBy(*(self.spec.key or self.schema.names)))
-                change.properties[_N_COMPACTED] = len(settled) + len(change.written)
-
     def current_segments(self) -> list[Segment]:
         """Where the current rows lie, by full path, for other tables and tools that read the files themselves."""
-        return [Segment(self.folder.locate(path), month) for path, month in self.snapshot().segments]
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current state does not use, for a retention job to clear between loads."""
-        live = {segment.path for segment in self.snapshot().segments}
-        stored = [segment for name in self.folder.names("data") for segment in self.segments_in(name)]
-        return [self.folder.locate(segment.path) for segment in stored if segment.path not in live]
-
-    def segments_in(self, write_id: str) -> list[Segment]:
-        """The segments that one write left."""
-        path = f"data/{write_id}"
-        if not self.spec.month_of:
-            return [Segment(path)]
-        names = [name for name in self.folder.names(path) if name.startswith(_MONTH)]
-        return [Segment(f"{path}/{name}", int(name.partition("=")[2])) for name in names]
+        return [Segment(self.folder.locate(path), part) for path, part in self.snapshot().segments]
 
     def _snapshot_at(self, version: int) -> Snapshot:
         if version == 0:
@@ -214,10 +176,10 @@ class Transaction:
         self.written: list[Segment] = []
         self.properties = dict(start.properties)
 
-    def take(self, months: Months = None) -> DataFrame:
-        """Take the folders that overlap ``months`` out of the table, and return their rows for rewriting."""
-        taken = [segment for segment in self.kept if segment.overlaps(months)]
-        self.kept = [segment for segment in self.kept if not segment.overlaps(months)]
+    def take(self, parts: Parts = None) -> DataFrame:
+        """Take the folders that overlap ``parts`` out of the table, and return their rows for rewriting."""
+        taken = [segment for segment in self.kept if segment.overlaps(parts)]
+        self.kept = [segment for segment in self.kept if not segment.overlaps(parts)]
         return self.table.scan(taken)
 
     def write(
@@ -226,6 +188,7 @@ class Transaction:
         violations: Mapping[str, Column] | None = None,
         counts: Mapping[str, Column] | None = None,
         notes: Sequence[str] = (),
+        clustered: bool = False,
     ) -> dict[str, int]:
         """Write rows to a new folder, checking and counting them in the same pass.
 
@@ -233,29 +196,33 @@ class Transaction:
             violations: conditions by rule name that no row may meet, besides the declared ``not null``.
             counts: conditions by name; the result holds how many rows met each, and ``n_rows``.
             notes: further text columns to store, which ordinary readers do not see.
+            clustered: whether each task already holds rows of only a few parts, so that they need no shuffle.
         """
-        table = self.table
+        table, spec = self.table, self.table.spec
         required = [column.name for column in table.schema if not column.nullable]
         rules = {f"{name}_not_null": F.isnull(name) for name in required} | dict(violations or {})
         stored = [F.col(column.name).cast(column.dataType) for column in table.schema]
-        partitions = [_MONTH] if table.spec.month_of else []
+        partitions = [PART] if spec.part_of else []
         if partitions:
-            # Rebalancing gives each month few, evenly sized files, and splits a month that is too large.
-            rows = rows.withColumn(_MONTH, table.month()).hint("rebalance", _MONTH)
+            rows = rows.withColumn(PART, table.part())
+            # Rebalancing gives each part few, evenly sized files, and splits a part that is too large.
+            rows = rows if clustered or spec.arrives_clustered else rows.hint("rebalance", PART)
 
         seen = Observation()
         conditions = {"n_rows": F.lit(True), **(counts or {}), **rules}
         rows = rows.observe(seen, *[F.count_if(met).alias(name) for name, met in conditions.items()])
-        write_id = uuid.uuid4().hex
-        rows.select(*stored, *notes, *partitions).write.save(
-            table.folder.locate(f"data/{write_id}"), table.spec.file_format, partitionBy=partitions
-        )
+        path = f"{DATA}/{WRITE}={uuid.uuid4()}"
+        writer = rows.select(*stored, *notes, *partitions).write
+        writer.save(table.folder.locate(path), spec.file_format, partitionBy=partitions)
 
         found = seen.get
         for rule, broken in rules.items():
             if found[rule]:
-                shown = F.to_json(F.struct(*(table.spec.key or table.schema.names)))
-                raise LoadAborted(table.spec.name, rule, found[rule], rows.where(broken).select(shown).first()[0])
-        if found["n_rows"]:
-            self.written += table.segments_in(write_id)
+                shown = F.to_json(F.struct(*(spec.key or table.schema.names)))
+                raise LoadAborted(spec.name, rule, found[rule], rows.where(broken).select(shown).first()[0])
+        if partitions:
+            names = [name for name in table.folder.names(path) if name.startswith(PART)]
+            self.written += [Segment(f"{path}/{name}", int(name.partition("=")[2])) for name in names]
+        elif found["n_rows"]:
+            self.written.append(Segment(path))
         return found

@@ -51,7 +51,7 @@ def stream_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror = warehouse[MIRROR]
     version_before = mirror.snapshot().version
     MIRRORING.replay(warehouse, data_dir, RAW)
-    return mirror.rows_added(version_before)
+    return mirror.rows_written_after(version_before)
 
 
 def stream_staging_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Watching the stream of published rates: daily test failures and corrections.
 
-Both monitors first add the batch's unseen records to a ledger, then recompute their results for the period
-that the batch touches. Either step can be repeated. Unlike Spark's streaming deduplication, this collapses
-copies before the shuffle, and reads only the ids near the batch's rather than keeping every id in state.
+Both monitors first add the batch's unseen records to a ledger, then recompute their results for just the groups
+that the batch touches. Either step can be repeated, and then changes no table. Unlike Spark's streaming
+deduplication, this collapses copies before the shuffle and keeps no ids in memory.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from ratehouse.frames import lookup_side
 from ratehouse.functions.dates import utc_day
 from ratehouse.operators import checks
-from ratehouse.operators.merge import extent_of, insert_missing, replace_groups, upsert
+from ratehouse.operators.merge import insert_missing, refresh_groups
 from ratehouse.operators.slicing import SLICE_ROWS, plan_slices
 from ratehouse.schemas import (
     CORRECTIONS,
@@ -25,9 +27,12 @@ from ratehouse.schemas import (
     QUALITY_LEDGER,
     RATE_KEY,
 )
+from ratehouse.sources.table import Table
 from ratehouse.streaming.runner import StreamJob
 from ratehouse.warehouse import Warehouse
 
+_QUOTE = ("provider", *RATE_KEY)
+
 
 def flag_records(published: DataFrame, currencies: DataFrame) -> DataFrame:
     """Each record's provider, its UTC day of publication, and which of the four tests it fails."""
@@ -44,20 +49,29 @@ def flag_records(published: DataFrame, currencies: DataFrame) -> DataFrame:
     )
 
 
-def count_failures(warehouse: Warehouse, published: DataFrame) -> None:
-    """Bring the counts of the providers and days in a batch up to date, counting each record once."""
-    ledger = warehouse[QUALITY_LEDGER]
-    flagged = flag_records(published, warehouse[DIM_CURRENCY].read())
-    extent = extent_of(ledger, flagged)
-    insert_missing(ledger, flagged, extent)
+def _record_and_refresh(
+    ledger: Table, results: Table, records: DataFrame, group: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add new records to the ledger, and derive their groups' results anew. Both tables are partitioned alike."""
+    parts = ledger.parts_of(records)
+    insert_missing(ledger, records, parts)
+    touched = lookup_side(records.select(*group).distinct())
+    refresh_groups(results, touched, derive(ledger.read(parts).join(touched, list(group), "left_semi")), parts)
+
 
-    windows = ledger.read(extent.months).groupBy(*QUALITY_COUNTS.key)
-    counts = windows.agg(
+def _failure_counts(flagged: DataFrame) -> DataFrame:
+    return flagged.groupBy(*QUALITY_COUNTS.key).agg(
         F.count("*").alias("n_records"),
         *[F.count_if(flag).alias(f"n_{flag}") for flag in QUALITY_FLAGS],
         F.count_if(~F.greatest(*QUALITY_FLAGS)).alias("n_clean"),
     )
-    upsert(warehouse[QUALITY_COUNTS], counts)
+
+
+def count_failures(warehouse: Warehouse, published: DataFrame) -> None:
+    """Bring the counts of the providers and days in a batch up to date, counting each record once."""
+    ledger, counts = warehouse[QUALITY_LEDGER], warehouse[QUALITY_COUNTS]
+    flagged = flag_records(published, warehouse[DIM_CURRENCY].read())
+    _record_and_refresh(ledger, counts, flagged, QUALITY_COUNTS.key, _failure_counts)
 
 
 def find_corrections(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -66,20 +80,13 @@ def find_corrections(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFr
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({f"prev_{name}": F.lag(name).over(window) for name in ("record_id", "rate")})
 
-    slices = plan_slices(records, ("provider", *RATE_KEY), PUBLICATION_ORDER, lookback=1, slice_rows=slice_rows)
+    slices = plan_slices(records, _QUOTE, PUBLICATION_ORDER, lookback=1, slice_rows=slice_rows)
     return slices.over(records, with_previous).where(F.col("rate") != F.col("prev_rate"))
 
 
 def track_corrections(warehouse: Warehouse, published: DataFrame) -> None:
-    """Redo the corrections of every date in a batch, since a late record can add, alter or withdraw one."""
-    ledger = warehouse[PUBLICATIONS]
-    complete = published.dropna()
-    extent = extent_of(ledger, complete)
-    insert_missing(ledger, complete, extent)
-
-    days = lookup_side(complete.select("source_date").distinct())
-    records = ledger.read(extent.months).join(days, "source_date", "left_semi")
-    replace_groups(warehouse[CORRECTIONS], days, find_corrections(records), extent.months)
+    """Redo the corrections of each provider, date and pair in a batch: a late record can add, alter or withdraw one."""
+    _record_and_refresh(warehouse[PUBLICATIONS], warehouse[CORRECTIONS], published.dropna(), _QUOTE, find_corrections)
 
 
 QUALITY_WINDOWS = StreamJob("quality_windows", count_failures)

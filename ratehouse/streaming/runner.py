@@ -1,19 +1,27 @@
-"""Running a load once per micro-batch: of any stream, of a table's commits, or of a stored table replayed."""
+"""Running a load once per micro-batch: of any stream, or of a stored table replayed."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import math
+import os.path
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.schemas import TableSpec
-from ratehouse.session import work_folder
-from ratehouse.sources.files import Folder
 from ratehouse.sources.inputs import input_segments, read_input
-from ratehouse.sources.table import Table
 from ratehouse.warehouse import Warehouse
 
+_NO_SECOND_TRIGGER = "36500 days"
+_POLL_SECONDS = 0.02
+
+
+def _pattern_for(paths: Sequence[str]) -> str:
+    """One glob pattern that matches exactly these files or folders."""
+    parent = os.path.commonprefix(paths).rpartition("/")[0] + "/"
+    return parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -36,52 +44,36 @@ class StreamJob:
             .start()
         )
 
+    def step(self, warehouse: Warehouse, stream: DataFrame) -> None:
+        """Process the next batch, and stop once it is committed."""
+        query = self.start(warehouse, stream, _NO_SECOND_TRIGGER)
+        try:
+            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                pass
+        finally:
+            query.stop()
+
     def drain(self, warehouse: Warehouse, stream: DataFrame) -> None:
         """Process what has arrived, then stop."""
         self.start(warehouse, stream).awaitTermination()
 
-    def follow(self, warehouse: Warehouse, source: Table, interval: str | None = None) -> StreamingQuery:
-        """Run on whatever is appended to a table, as by another job's stream.
-
-        The query watches the table's commits rather than its data files, so it never sees an aborted write.
-        """
-
-        def apply_commits(target: Warehouse, commits: DataFrame) -> None:
-            first, last = commits.agg(F.min("version"), F.max("version")).first()
-            self.apply_batch(target, source.rows_added(first - 1, last))
-
-        follower = StreamJob(f"{self.name}_of_{source.spec.name}", apply_commits)
-        return follower.start(warehouse, source.commit_stream(), interval)
-
     def replay(self, warehouse: Warehouse, data_dir: str, spec: TableSpec, n_batches: int = 3) -> None:
-        """Stream an input table, in about ``n_batches``, to a job that has not run on this warehouse yet.
+        """Stream an input table where it lies, in ``n_batches`` or a few more, to a job that is new to the warehouse.
 
-        A folder of enough files is streamed where it lies.
+        Each stream is stopped after its first batch and resumed from its checkpoint. A batch holds whole files, so
+        it takes ``n_batches / files`` streams, rounded up, each of which keeps its own share of the rows.
         """
         spark = warehouse.spark
-        rows, segments = read_input(spark, data_dir, spec), input_segments(spark, data_dir, spec)
-        files_per_batch = len(rows.inputFiles()) // n_batches
-        if files_per_batch and len(segments) == 1:
-            reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-            self.drain(warehouse, reader.parquet(segments[0].path))
-        else:
-            self._deliver(warehouse, rows, n_batches)
-
-    def _deliver(self, warehouse: Warehouse, rows: DataFrame, n_deliveries: int) -> None:
-        """Deal rows at random into deliveries of files. The job is stopped after the first and then resumed."""
-        spark = warehouse.spark
-        folder = Folder(spark, work_folder(spark, f"replay-{self.name}"))
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
-        dealt.write.partitionBy("delivery").parquet(folder.locate("waiting"))
-        deliveries = [name for name in folder.names("waiting") if name.startswith("delivery=")]
-        if not deliveries:
+        rows = read_input(spark, data_dir, spec)
+        if not (n_files := len(rows.inputFiles())):
             return
-
-        folder.make("arrived")
-        files_per_batch = len(folder.names(f"waiting/{deliveries[0]}"))
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(folder.locate("arrived"), recursiveFileLookup=True)
-        for arriving in (deliveries[:1], deliveries[1:]):
-            for name in arriving:
-                folder.rename(f"waiting/{name}", f"arrived/{name}")
-            self.drain(warehouse, stream)
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, n_files // n_batches))
+        pattern = _pattern_for([segment.path for segment in input_segments(spark, data_dir, spec)])
+        files = reader.option("maxFileAge", "36500d").parquet(pattern, recursiveFileLookup=True)
+
+        n_shares = math.ceil(n_batches / n_files)
+        for share in range(n_shares):
+            job = replace(self, name=f"{self.name}_{share}")
+            stream = files.where(F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_shares)) == share)
+            job.step(warehouse, stream)
+            job.drain(warehouse, stream)

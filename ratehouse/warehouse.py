@@ -1,8 +1,6 @@
-"""A warehouse: the tables under one folder, and the views over them."""
+"""A warehouse: the tables under one folder."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from ratehouse.schemas import TableSpec
 from ratehouse.session import tuned, work_folder
@@ -19,7 +17,6 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.settings = settings
         self._tables: dict[str, Table] = {}
-        self._views: dict[str, tuple[Callable[[], DataFrame], tuple[TableSpec, ...]]] = {}
 
     @classmethod
     def scratch(
@@ -34,21 +31,16 @@ class Warehouse:
             warehouse[spec].create(starting_from=input_segments(spark, data_dir, spec))
         return warehouse
 
+    @classmethod
+    def following(
+        cls, spark: SparkSession, data_dir: str, *tables: TableSpec, settings: Settings = DEFAULTS
+    ) -> "Warehouse":
+        """For readers that are to see later writes: the warehouse at ``data_dir``, or one over its plain tables."""
+        warehouse = cls(spark, data_dir, settings)
+        is_warehouse = any(warehouse[spec].exists() for spec in tables)
+        return warehouse if is_warehouse else cls.scratch(spark, data_dir, *tables, settings=settings)
+
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            table = Table(self.spark, self.root, spec)
-            table.after_commit.append(lambda: self.refresh_views(spec))
-            self._tables[spec.name] = table
+            self._tables[spec.name] = Table(self.spark, self.root, spec)
         return self._tables[spec.name]
-
-    def define_view(self, name: str, query: Callable[[], DataFrame], *follows: TableSpec) -> DataFrame:
-        """Create or replace a session view that stores nothing and moves on with each commit it follows."""
-        self._views[name] = (query, follows)
-        query().createOrReplaceTempView(name)
-        return self.spark.table(name)
-
-    def refresh_views(self, changed: TableSpec | None = None) -> None:
-        """Point the views at the latest commits. Call it to see what another process has written."""
-        for name, (query, follows) in self._views.items():
-            if changed is None or changed in follows:
-                query().createOrReplaceTempView(name)

@@ -23,6 +23,14 @@ COLUMNS = {
     "stg_exchange_rate": {"source_date": pa.date32(), **_PAIR_RATE, "loaded_at": _CLOCK},
     "fact_exchange_rate": {"date_key": pa.int32(), **_PAIR_RATE, "refreshed_at": _CLOCK},
     "dim_currency": {"currency_code": _TEXT, "currency_name": _TEXT},
+    "stored_calendar": {
+        "date_key": pa.int64(),
+        "full_date": pa.date32(),
+        **dict.fromkeys(["year_number", "quarter_number", "month_number"], pa.int32()),
+        "month_name": _TEXT,
+        **dict.fromkeys(["week_of_year", "day_of_week"], pa.int32()),
+        "day_name": _TEXT,
+    },
     "events": {"event_id": pa.int64(), "ts": _CLOCK, "value": pa.float64()},
 }
 
@@ -147,5 +155,6 @@ def write_awkward_tables(folder: Path) -> str:
         stg_exchange_rate=[(*key, rate, LOADED) for key, rate in staged.items()],
         fact_exchange_rate=facts,
         dim_currency=[(code, "Same, 'name'") for code in ("USD", "THB", "EUR", "JPY", "GBP", "K7Q", "US ", "sgd")],
+        stored_calendar=[(key, date(1999, 1, 1), 0, 0, 0, "Jan ", 0, 0, "") for key in (0, 20240102, 1 << 40)],
         events=[(1, time, value) for time in times for value in (None, 2.5, 2.5, float("inf"), float("nan"))],
     )

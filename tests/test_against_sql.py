@@ -9,6 +9,7 @@ from ratehouse.analytics import duckdb_sql as analytics_sql
 from ratehouse.models import autoregression
 from ratehouse.models import duckdb_sql as models_sql
 from ratehouse.plans import (
+    backfill,
     bootstrap,
     daily,
     dimensions,
@@ -30,13 +31,16 @@ from ratehouse.streaming import duckdb_sql as streaming_sql
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
+    backfill.missed_rates_backfill: plans_sql.BACKFILLED_RATES,
     bootstrap.warehouse_bootstrap: plans_sql.OBJECT_COUNTS,
     daily.daily_ingest_run: plans_sql.FACT_AFTER_DAILY_RUN,
     daily.first_run_backfill: plans_sql.FACT_AFTER_BACKFILL,
     dimensions.currency_seed: plans_sql.SEEDED_CURRENCIES,
+    dimensions.calendar_seed: plans_sql.SEEDED_CALENDAR,
     drills.daily_ingest_restart: plans_sql.FACT_AFTER_RESTARTS,
     drills.raw_mirror_sync_restart: plans_sql.FIRST_MIRROR,
     drills.strict_load_abort: plans_sql.STRICT_LOAD_OUTCOMES,
+    drills.views_across_writers: plans_sql.VIEWS_OVER_TIME,
     imports.ndjson_load: plans_sql.IMPORTED_LINES,
     incremental.daily_ingest_incremental: plans_sql.FACT_AFTER_DAILY_RUN,
     landing.raw_land_responses: plans_sql.LANDED_FILES,
@@ -51,6 +55,7 @@ STATEMENTS = {
     reconcile.staging_fact_drift: plans_sql.FACT_DRIFT,
     request.request_window_extract: plans_sql.REQUESTED_RATES,
     request.load_watermarks: plans_sql.WATERMARKS,
+    request.guarded_date_watermark: plans_sql.GUARDED_WATERMARK,
     request.pair_catchup_plan: plans_sql.CATCHUP_WINDOWS,
     staging.payload_records_typed: plans_sql.TYPED_RECORDS,
     staging.payload_rejects: plans_sql.REJECTS,
@@ -65,6 +70,7 @@ STATEMENTS = {
     wide.wide_table_from_mirror: plans_sql.MIRRORED_WIDE_TABLE,
     wide.wide_table_gated_build: plans_sql.GATED_WIDE_TABLE,
     wide.model_test_suite: plans_sql.TEST_RESULTS,
+    wide.stored_wide_table_tests: plans_sql.STORED_TABLE_RESULTS,
     wide.wide_table_upsert: plans_sql.UPSERTED_WIDE_TABLE,
     wide.wide_table_incremental_refresh: plans_sql.REFRESHED_WIDE_TABLE,
     loads.stream_mirror_sync: streaming_sql.ADDED_MIRROR_ROWS,

@@ -1,6 +1,7 @@
 """Data tests, and the audit of stored tables."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,12 @@ import pytest
 from ratehouse.errors import LoadAborted
 from ratehouse.operators import checks
 from ratehouse.plans.constraints import warehouse_constraint_audit
-from tests.rows import day, frame, values
+from ratehouse.plans.quality import quality_failing_rows
+from ratehouse.plans.wide import build_wide, check_stored_wide, model_test_suite
+from ratehouse.schemas import RAW, WIDE
+from ratehouse.settings import DEFAULTS
+from tests.awkward_tables import at, element, payload, write_tables
+from tests.rows import batches, day, frame, values
 
 
 @pytest.fixture
@@ -26,11 +32,12 @@ def test_nulls_fail_only_not_null_and_uniqueness(amounts):
         "open": (checks.accepted_range("amount", 0, 5, inclusive=False, name="open"), 2),
         "small": (checks.expression_is_true("amount", "amount < 1", "small"), 3),
         "known": (checks.references("amount", known, "code", "known"), 2),
-        "unique": (checks.unique_combination(["amount"], "unique"), 2),
+        "unique": (checks.unique_combination(["amount"], "unique"), 4),
     }
     results = checks.run_checks(amounts, [check for check, _ in suite.values()])
     expected = sorted((name, failures, failures == 0) for name, (_, failures) in suite.items())
     assert values(results, "check_name", "failures", "passed") == expected
+    assert values(suite.pop("unique")[0].failing_rows(amounts)) == [(None, 2), (1, 2)]
     assert [check.failing_rows(amounts).count() for check, _ in suite.values()] == [n for _, n in suite.values()]
 
 
@@ -49,7 +56,7 @@ def test_the_audit_counts_what_a_scan_in_python_finds(spark, data_dir):
     fact, codes = read("fact_exchange_rate"), set(read("dim_currency")["currency_code"])
     date_keys = {int(f"{day(n):%Y%m%d}") for n in range(-2000, 3000) if 2020 <= day(n).year <= 2030}
     expected = {
-        ("mirror_response", "unique_key"): sum(n > 1 for n in Counter(read("mirror_response")["id"]).values()),
+        ("mirror_response", "unique_key"): sum(n for n in Counter(read("mirror_response")["id"]).values() if n > 1),
         ("fact_exchange_rate", "date_key"): sum(key not in date_keys for key in fact["date_key"]),
         ("fact_exchange_rate", "base_currency"): sum(code not in codes for code in fact["base_currency"]),
         ("fact_exchange_rate", "target_currency"): sum(code not in codes for code in fact["target_currency"]),
@@ -58,3 +65,34 @@ def test_the_audit_counts_what_a_scan_in_python_finds(spark, data_dir):
     found = {(table, check): failures for table, check, failures in audit}
     assert len(found) == 25
     assert found == dict.fromkeys(found, 0) | expected
+
+
+def test_columns_bounds_and_checks_of_incoming_rates_are_configuration(spark, tmp_path):
+    records = [(1, at(1), "bank", day(1), None, "THB", 5), (2, at(1), "bank", day(1), "USD", None, 50)]
+    data_dir = write_tables(tmp_path, provider_rates=records)
+
+    def failures(**options) -> list[tuple]:
+        return values(quality_failing_rows(spark, data_dir, **options), "record_id", "check_name")
+
+    assert failures() == [(1, "base_not_null"), (2, "target_not_null")]
+    stricter = replace(DEFAULTS, required_columns=("base_currency",), highest_rate=10)
+    assert failures(settings=stricter) == [(1, "base_not_null"), (2, "rate_range")]
+    assert failures(rules=[checks.accepted_values("target_currency", ["EUR"], "euro")]) == [(1, "euro")]
+    assert failures(rules=[]) == []
+
+
+def test_checks_can_be_added_to_and_dropped_from_the_model_suite(spark, tmp_path):
+    doubling = payload(element("1"), element("2", '"2024-01-03"'))
+    data_dir = write_tables(tmp_path, api_response=[(1, at(3), "bank", doubling)])
+    calm = checks.accepted_range("daily_change_pct", -20, 20, name="calm")
+    assert values(model_test_suite(spark, data_dir, on_staging=[], on_mart=[calm])) == [("calm", 1, False)]
+
+
+def test_each_suite_on_the_stored_table_gets_a_verdict_of_its_own(warehouse):
+    warehouse[RAW].append(batches([(1, 3, payload(element("1")))]))
+    build_wide(warehouse)
+    built = warehouse[WIDE].snapshot()
+    lax = [checks.not_null("rate")]
+    suites = {"strict": [checks.not_null("prev_rate"), *lax], "lax": lax, "none": []}
+    assert check_stored_wide(warehouse, suites) == {"strict": False, "lax": True, "none": True}
+    assert warehouse[WIDE].snapshot() == built

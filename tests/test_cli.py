@@ -1,9 +1,11 @@
 """The command line, from an empty folder to a report. The answers and damaged files are made up for the tests."""
 
+import json
+
 import pytest
 
 from ratehouse.cli import main
-from ratehouse.schemas import IMPORTED, MIRROR, RAW, STAGING
+from ratehouse.schemas import IMPORTED, MIRROR, RAW, STAGING, WIDE
 from ratehouse.session import CHECKPOINT_SETTING, work_folder
 from tests.awkward_tables import at, element, payload
 from tests.rows import assert_same_rows, batches, day, publications, values
@@ -20,7 +22,6 @@ def test_a_warehouse_can_be_built_tested_and_queried(spark, tmp_path):
     (answers / "first.json").write_text(payload(element("34"), element("35", '"2024-01-03"')))
     assert run("bootstrap", root) == 0
     assert run("daily", root, "--inbox", answers) == 0
-    assert run("compact", root) == 0
     assert run("audit", root) == 0
     assert run("query", "analytics.trends.latest_rate_board", root, "--output", report) == 0
     assert values(spark.read.parquet(str(report)), "target_currency", "rate", "age_days") == [("THB", 35, 7)]
@@ -41,10 +42,21 @@ def test_published_rates_reach_staging_and_a_damaged_mirror_is_mended(warehouse,
     warehouse[MIRROR].replace(batches([(1, 1, "[]"), (7, 1, "[]")]))
     assert run("sync", warehouse.root, "--repair") == 0
     warehouse[RAW].append(batches([(2, 1, "[2]")]))
-    assert run("follow", warehouse.root, "mirror") == 0
+    assert run("sync", warehouse.root) == 0
     assert_same_rows(warehouse[RAW].read(), warehouse[MIRROR].read())
 
 
+def test_testing_leaves_a_gated_build_alone_and_takes_suites_from_a_file(warehouse, tmp_path):
+    warehouse[RAW].append(batches([(1, 3, payload(element("34"), element("-1", '"2024-01-03"')))]))
+    assert run("build", warehouse.root, "--gate", "hold-back") == 0
+    assert run("test", warehouse.root) == 1
+    for highest, status in ((34, 0), (33, 1)):
+        suites = tmp_path / f"up_to_{highest}.json"
+        suites.write_text(json.dumps({"mine": [{"test": "accepted_range", "column": "rate", "highest": highest}]}))
+        assert run("test", warehouse.root, "--suites", suites) == status
+    assert values(warehouse[WIDE].read(), "rate") == [(34,)]
+
+
 def test_an_import_with_a_bad_file_loads_the_others_and_fails(warehouse, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()

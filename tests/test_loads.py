@@ -1,7 +1,7 @@
 """What the batch loads leave behind, also when stopped. The malformed answers are made up for the tests."""
 
 import json
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -10,15 +10,16 @@ import pytest
 
 from ratehouse.errors import LoadAborted
 from ratehouse.operators.merge import upsert
+from ratehouse.plans.backfill import backfill
 from ratehouse.plans.bootstrap import bootstrap
 from ratehouse.plans.daily import file_feed, provider_feed, run_daily, starting_date
-from ratehouse.plans.dimensions import calendar
-from ratehouse.plans.drills import stopping_at
+from ratehouse.plans.dimensions import calendar, calendar_seed
+from ratehouse.plans.drills import NeverStopped, rehearse_daily_run, rehearse_sync, stopping_at
 from ratehouse.plans.imports import load_files
 from ratehouse.plans.incremental import load_new_batches
-from ratehouse.plans.landing import land_records
-from ratehouse.plans.mirror import export_unsynced, load_export, sync_mirror
-from ratehouse.plans.staging import LAST_ID, STAGING_VIEW, define_staging_view, load_staging, stage_new_batches
+from ratehouse.plans.landing import land_files, land_records
+from ratehouse.plans.mirror import export_unsynced, load_export, repair_mirror, sync_mirror
+from ratehouse.plans.staging import LAST_ID, load_staging, stage_new_batches
 from ratehouse.plans.star import METRICS_VIEW, load_fact
 from ratehouse.plans.wide import Gate, build_and_test, build_wide
 from ratehouse.schemas import (
@@ -27,8 +28,10 @@ from ratehouse.schemas import (
     EXPORT,
     FACT,
     HELD_RATES,
+    IDS_PER_PART,
     IMPORTED,
     INCREMENTAL_STAGING,
+    LANDED_NAMES,
     MIRROR,
     ORPHANED_RATES,
     RAW,
@@ -104,15 +107,79 @@ def test_a_future_date_moves_the_watermark_with_a_warning(warehouse, caplog):
     assert "dated after the run date" in caplog.text
 
 
+def test_a_guarded_request_starts_before_future_dates(warehouse):
+    warehouse.settings = replace(warehouse.settings, guard_watermark=True)
+    upsert(warehouse[STAGING], rates((each, "USD", "THB", 1) for each in (day(2), date(2042, 1, 2))))
+    warehouse[RAW].append(batches([(1, 3, payload(element("1", '"2024-01-03"'), element("1", '"2024-01-09"')))]))
+    report = run_daily(warehouse, provider_feed(publications([(1, at(4), "central_ref", day(4), "USD", "THB", 2)])))
+    assert (report.date_watermark, report.landed) == (day(3), 1)
+    assert warehouse[STAGING].read().count() == 5
+
+
+def test_a_missing_calendar_is_seeded_in_full(spark, tmp_path):
+    assert values(calendar_seed(spark, str(tmp_path)).groupBy("inserted").count()) == [(True, 4018)]
+
+
+def test_each_stop_of_the_daily_run_leaves_its_finished_steps_and_nothing_else(warehouse):
+    def sizes() -> list[int]:
+        return [warehouse[spec].read().count() for spec in (RAW, STAGING, FACT, MIRROR)]
+
+    bootstrap(warehouse)
+    feed = provider_feed(publications((n, at(n), "central_ref", day(n), "USD", "THB", n) for n in (2, 3)))
+    assert {stop: sizes() for stop in rehearse_daily_run(warehouse, feed)} == {
+        "after landing": [1, 0, 0, 0],
+        "after staging": [2, 2, 0, 0],
+        "during the fact write": [3, 2, 0, 0],
+    }
+    run_daily(warehouse, feed)
+    assert values(warehouse[FACT].read(), "date_key", "rate") == [(20240102, 2), (20240103, 3)]
+    assert values(warehouse[MIRROR].read(), "id") == values(warehouse[RAW].read(), "id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_stop_that_never_fires_is_an_error(warehouse):
+    with pytest.raises(NeverStopped), stopping_at(warehouse[MIRROR].before_commit):
+        sync_mirror(warehouse)
+
+
+def test_landing_returns_its_ids_and_knows_the_files_of_earlier_id_ranges(warehouse):
+    warehouse[RAW].append(batches([(IDS_PER_PART - 2, 1, "[]")]))
+    assert land_files(warehouse, inbox([("b", 5, "[2]"), ("a", 5, "[1]")])) == range(IDS_PER_PART - 1, IDS_PER_PART + 1)
+    again = inbox([("a", 9, "[1]"), ("b", 9, "[2]"), ("c", 9, "[3]")])
+    assert [list(land_files(warehouse, again)) for _ in range(2)] == [[IDS_PER_PART + 1], []]
+    assert values(warehouse[LANDED_NAMES].read()) == [("a",)]
+
+
+def test_mending_one_id_leaves_the_other_id_ranges_alone(warehouse):
+    ids = [1, IDS_PER_PART + 1, IDS_PER_PART + 2, 2 * IDS_PER_PART]
+    mirror = warehouse[MIRROR]
+    warehouse[RAW].append(batches((n, 1, "[1]") for n in ids))
+    mirror.append(batches((n, 1, "[2]" if n == ids[1] else "[1]") for n in ids))
+    assert repair_mirror(warehouse) == 1
+    assert values(mirror.rows_written_after(1), "id") == [(ids[1],), (ids[2],)]
+    assert values(mirror.read(), "id", "payload") == [(n, "[1]") for n in ids]
+
+
+def test_a_backfill_mends_only_what_lies_behind_the_watermark_and_only_once(warehouse):
+    bootstrap(warehouse)
+    upsert(warehouse[STAGING], rates((day(n), "USD", "THB", 1) for n in (1, 2, 5)))
+    offered = [(1, "THB", 1), (2, "THB", 7), (2, "THB", 2), (3, "THB", 3), (3, "XXX", 4), (3, "LONG", 5), (5, "THB", 6)]
+    published = publications((n, at(9), "central_ref", day(on), "USD", *rest) for n, (on, *rest) in enumerate(offered))
+    assert values(backfill(warehouse, published), "rate", "old_rate") == [(2, 1), (3, None), (4, None)]
+    assert values(warehouse[FACT].read(), "date_key", "rate") == [(20240102, 2), (20240103, 3)]
+    assert values(warehouse[ORPHANED_RATES].read(), "rate", "failed_checks") == [(4, ["target_currency"])]
+    assert backfill(warehouse, published).isEmpty()
+    assert warehouse[RAW].read().count() == 1
+
+
 def test_an_empty_answer_lands_nothing(warehouse):
     of_another_provider = publications([(1, at(2), "other", day(2), "USD", "THB", 1)])
-    assert provider_feed(of_another_provider)(warehouse, day(1), at(3)) == 0
+    assert provider_feed(of_another_provider)(warehouse, day(1), at(3)) == range(0)
     assert not warehouse[RAW].exists()
 
 
 def test_published_rates_land_in_bounded_payloads_in_order_of_publication(warehouse):
     answer = publications((n, at(9 - n), "central_ref", day(1), "USD", "THB", n or None) for n in range(5))
-    assert land_records(warehouse, answer, at(10), payload_records=2) == 3
+    assert land_records(warehouse, answer, at(10), payload_records=2) == range(1, 4)
     landed = [json.loads(text) for _, text in values(warehouse[RAW].read(), "id", "payload")]
     assert [[record["rate"] for record in records] for records in landed] == [[4, 3], [2, 1], [None]]
 
@@ -148,12 +215,6 @@ def test_a_stopped_incremental_run_can_be_repeated(warehouse):
     assert values(warehouse[REJECTED_ELEMENTS].read(), "id", "pos") == [(2, 1)]
 
 
-def test_the_staging_view_follows_the_raw_log(spark, warehouse):
-    assert define_staging_view(warehouse).isEmpty()
-    warehouse[RAW].append(batches([(1, 1, payload(element("1.23456789", base='"USDX"')))]))
-    assert values(spark.table(STAGING_VIEW)) == [(day(2), "USDX", "THB", 1.23456789)]
-
-
 def test_a_closed_gate_keeps_the_previous_wide_table(warehouse):
     warehouse[RAW].append(batches([(1, 1, payload(element("1")))]))
     assert build_and_test(warehouse)
@@ -169,12 +230,11 @@ def test_a_closed_gate_keeps_the_previous_wide_table(warehouse):
 def test_stopped_syncs_show_no_rows_and_a_needless_one_touches_nothing(warehouse):
     export, mirror = warehouse[EXPORT], warehouse[MIRROR]
     warehouse[RAW].append(batches([(1, 1, "[1]"), (4, 2, "null")]))
-    for point in (export.after_commit, mirror.before_commit):
-        with stopping_at(point):
-            sync_mirror(warehouse)
-        assert mirror.read().isEmpty()
-
-    assert sync_mirror(warehouse) == 2
+    assert {stop: values(mirror.read(), "id") for stop in rehearse_sync(warehouse)} == {
+        "after the export": [],
+        "during the load": [],
+        "before the report": [(1,), (4,)],
+    }
     synced = export.snapshot(), mirror.snapshot()
     assert sync_mirror(warehouse) == 0
     assert (export.snapshot(), mirror.snapshot()) == synced
@@ -183,7 +243,7 @@ def test_stopped_syncs_show_no_rows_and_a_needless_one_touches_nothing(warehouse
 def test_exported_files_in_name_order_hold_rising_ids(warehouse, many_tasks):
     ids = [n * 37 % 101 for n in range(1, 101)]
     warehouse[RAW].append(batches((n, 1, '[\r\n"a\N{LINE SEPARATOR}b"]') for n in ids))
-    export_unsynced(warehouse)
+    export_unsynced(warehouse, in_id_order=True)
 
     (segment,) = warehouse[EXPORT].current_segments()
     files = sorted(Path(urlparse(segment.path).path).glob("part-*"))
@@ -206,3 +266,12 @@ def test_imports_append_and_report_each_rejected_file(warehouse):
     assert load_files(warehouse, lines.where("file_name = 'a'")) == (1, 0)
     assert values(warehouse[IMPORTED].read(), "file_name", "id") == [("a", 1), ("a", 1)]
     assert values(warehouse[REJECTED_FILES].read()) == [("b", 2)]
+
+
+def test_an_imported_payload_keeps_its_own_text_wherever_it_stands(warehouse):
+    payloads = ["[1e400]", "1.23456789012345678901e0", '{"a":1,"id":2}', r'"x\",\"id\":3}"']
+    layouts = ['{"payload":%s,"id":1}', '{"id":1,"payload":%s}']
+    layouts.append(r'{"source":"[{\"payload\":","payload":%s, "id" : -1 }')
+    lines = [("file", layout % text) for layout in layouts for text in payloads]
+    load_files(warehouse, frame("file_name string, line_text string", lines))
+    assert values(warehouse[IMPORTED].read(), "payload") == sorted(zip(payloads * len(layouts)))

@@ -106,8 +106,18 @@ def test_planted_errors_are_flagged_but_a_steady_markup_is_not(spark):
         ("c", day(9), "USD", "JPY", 14.8): "far_from_history",
         ("c", day(9), "USD", "THB", -35): "rate_range",
         ("c", None, "USD", "THB", 35): "date_not_null",
+        ("a", day(3), "usd", "JPY", 14800): "no_baseline",
     }
-    records = [*planted, *quotes, ("a", day(3), "USD", "NEW", 1)]
+    records = [*planted, *quotes]
     staged = rates((day(n), "USD", "JPY", 148) for n in range(1, 9))
     scored = score_publications(publications((n, at(41), *row) for n, row in enumerate(records)), staged, DEFAULTS)
     assert values(scored.where("needs_review"), "record_id", "reason") == list(enumerate(planted.values()))
+
+
+@pytest.mark.parametrize(("honest", "reason"), [("b", "far_from_history"), ("bc", "far_from_peers")])
+def test_a_provider_cannot_outvote_others_by_repeating_an_error(spark, honest, reason):
+    quotes = [("a", 1480)] * 3 + [(provider, 148) for provider in honest]
+    records = [(at(on), provider, day(on), "USD", "JPY", rate) for on in range(9, 13) for provider, rate in quotes]
+    staged = rates((day(n), "USD", "JPY", 148) for n in range(1, 9))
+    scored = score_publications(publications((n, *row) for n, row in enumerate(records)), staged, DEFAULTS)
+    assert set(values(scored, "provider", "reason")) == {("a", reason), *((provider, None) for provider in honest)}

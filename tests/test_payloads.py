@@ -7,7 +7,12 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
+from ratehouse.frames import piped
+from ratehouse.functions.json_text import REPEATED_KEYS_SETTING, allow_repeated_keys
 from ratehouse.operators import payloads
+from ratehouse.operators.unnest import unnest_steps
 from ratehouse.schemas import RATE_KEY
 from tests.awkward_tables import element, payload
 from tests.rows import assert_same_rows, batches, day, values
@@ -121,3 +126,21 @@ def test_a_payload_of_megabytes_is_read_to_its_end(spark):
     with payloads.sifted(payloads.exact_elements(batches([(1, 1, text)]), with_content=True)) as (winners, rejects):
         assert values(winners, "pos", "rate") == [(50_001, 2)]
         assert values(rejects, "pos", "content") == [(50_000, '"no object"')]
+
+
+def test_only_payloads_that_may_hold_a_reject_are_parsed_for_their_texts(spark):
+    clean = [element("0.00012"), element('"34.5"'), element("-7")]
+    flaws = [element(rate) for rate in ('"1,5"', "1000000", "null")]
+    flaws += [element("1", '"2024-02-30"'), element("1", quote="null")]
+    raw = batches([(0, 1, payload(*clean)), *[(n, 1, payload(*clean, flaw)) for n, flaw in enumerate(flaws, 1)]])
+    assert values(piped(raw, unnest_steps(with_content=True)).where("id = 0"), "content") == [("null",)] * len(clean)
+    rejects = payloads.rejects(payloads.exact_elements(raw, with_content=True))
+    assert [json.loads(text) for _, text in values(rejects, "id", "content")] == list(map(json.loads, flaws))
+
+
+def test_a_session_that_forbids_repeated_keys_is_refused_rather_than_changed(spark):
+    session = spark.newSession()
+    session.conf.set(REPEATED_KEYS_SETTING, "false")
+    with pytest.raises(RuntimeError, match=REPEATED_KEYS_SETTING):
+        allow_repeated_keys(session)
+    assert session.conf.get(REPEATED_KEYS_SETTING) == "false"

@@ -3,28 +3,47 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ratehouse import Warehouse, frames
 from ratehouse.analytics import trends
 from ratehouse.frames import no_rows
-from ratehouse.operators.merge import merge_rows
-from ratehouse.plans import mirror, request, staging, star
-from ratehouse.schemas import RATE_KEY, RAW, STAGING
+from ratehouse.operators.merge import merge_rows, upsert
+from ratehouse.plans import landing, mirror, request, staging, star
+from ratehouse.schemas import DIM_CURRENCY, FACT, INBOX, MIRROR, RATE_KEY, RAW, STAGING
 from ratehouse.sources.inputs import read_input
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
-    """Explains a frame as for large tables, none of which Spark would broadcast unasked."""
+    """Explains a frame as for large tables, none of which Spark would broadcast unasked.
+
+    The subqueries by which a view looks up its table's last commit are left out.
+    """
 
     def explain(rows) -> str:
         rows.explain("formatted")
-        return capsys.readouterr().out
+        return capsys.readouterr().out.partition("===== Subqueries")[0]
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield explain
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def write_plans(plan_of, monkeypatch) -> list[str]:
+    """The plans of all table writes from now on, with no input taken to be small enough to need spreading."""
+    plans, save = [], DataFrameWriter.save
+
+    def explain_and_save(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    monkeypatch.setattr(frames, "_SMALL_BYTES_PER_CORE", 0)
+    return plans
+
+
 def count(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -64,3 +83,30 @@ def test_a_merge_shuffles_once_and_skips_an_empty_table(spark, sample_dir, plan_
 
 def test_top_movers_are_cut_on_both_sides_of_the_shuffle(spark, sample_dir, plan_of):
     assert count("WindowGroupLimit", plan_of(trends.daily_top_movers(spark, sample_dir))) == 2
+
+
+def test_an_upsert_shuffles_once_on_its_way_to_the_files(spark, sample_dir, write_plans):
+    upsert(Warehouse.scratch(spark, sample_dir, STAGING)[STAGING], read_input(spark, sample_dir, STAGING))
+    assert [count("Exchange", plan) for plan in write_plans] == [1]
+
+
+def test_a_sync_shuffles_nothing(spark, sample_dir, write_plans):
+    mirror.sync_mirror(Warehouse.scratch(spark, sample_dir, RAW, MIRROR))
+    assert [count("Exchange", plan) for plan in write_plans] == [0, 0]
+
+
+def test_an_ordered_export_sorts_its_lines_once(spark, sample_dir, write_plans, plan_of):
+    assert count("Exchange", plan_of(mirror.ndjson_export(spark, sample_dir))) == 0
+    assert [plan.count("rangepartitioning") for plan in write_plans] == [1]
+
+
+def test_landing_shuffles_bodies_once_and_never_into_ranges(spark, sample_dir, write_plans):
+    landing.land_files(Warehouse.scratch(spark, sample_dir, RAW), read_input(spark, sample_dir, INBOX))
+    exchanges = re.findall(r"\) Exchange\n(.*)\n(.*)", write_plans[-1])
+    assert [how.split("(")[0] for columns, how in exchanges if "valueSet" in columns] == ["Arguments: hashpartitioning"]
+    assert "rangepartitioning" not in write_plans[-1]
+
+
+def test_the_fact_and_its_quarantine_share_one_reference_check(spark, sample_dir, write_plans):
+    star.load_fact(Warehouse.scratch(spark, sample_dir, STAGING, FACT, DIM_CURRENCY))
+    assert [count("InMemoryTableScan", plan) for plan in write_plans] == [1, 1]

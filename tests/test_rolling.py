@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse.functions.decimals import round_double
-from ratehouse.operators.rolling import months_in_reach, with_decayed_sums, with_metrics
+from ratehouse.operators.reach import parts_in_reach
+from ratehouse.operators.rolling import with_decayed_sums, with_metrics
 from ratehouse.plans.wide import refresh_wide, upsert_wide
 from ratehouse.schemas import EXACT_WIDE, METRICS
 from tests.awkward_tables import at
@@ -32,11 +33,18 @@ def test_doubles_of_any_size_round_away_from_zero(spark):
 
 
 def test_a_change_reaches_over_a_pause_but_no_further_than_its_frames(warehouse):
-    stored = rates((day(n), "USD", "THB", 1) for n in [*range(1, 101), *range(250, 367)])
-    changes = rates([(day(100), "USD", "THB", 2), (day(400), "USD", "NEW", 2)])
-    altered, needed = months_in_reach(stored, changes, warehouse[EXACT_WIDE].month())
-    assert altered == {202404, 202409, 202410, 202502}
-    assert needed == altered | {202403}
+    table = warehouse[EXACT_WIDE]
+    upsert_wide(warehouse, rates((day(n), "USD", "THB", 1) for n in [*range(1, 101), *range(250, 367)]))
+    needed = table.read(parts_in_reach(table, rates([(day(100), "USD", "THB", 2), (day(400), "USD", "NEW", 2)])))
+    assert values(needed.select(F.month("source_date").alias("month")).distinct()) == [(3,), (4,), (9,), (10,)]
+
+
+def test_the_reach_in_an_unbroken_series_is_found_from_the_months_nearby(warehouse, monkeypatch):
+    table, opened = warehouse[EXACT_WIDE], []
+    upsert_wide(warehouse, rates((day(n), "USD", code, 1) for n in range(1, 367) for code in ("THB", "EUR", "JPY")))
+    monkeypatch.setattr(table, "scan", lambda segments, scan=table.scan: opened.extend(segments) or scan(segments))
+    assert len(parts_in_reach(table, rates([(day(170), "USD", "THB", 2)]))) == 3
+    assert len(opened) == 5
 
 
 def test_a_refresh_rewrites_thirty_rows_per_change_and_a_second_one_none(warehouse):
@@ -44,8 +52,8 @@ def test_a_refresh_rewrites_thirty_rows_per_change_and_a_second_one_none(warehou
     upsert_wide(warehouse, rates((day(n), "USD", code, n) for n in range(1, 200) for code in ("THB", "EUR")), at(200))
     revision = publications([(1, at(200), "bank", day(70), "USD", "THB", 5)])
 
-    assert refresh_wide(table, revision, at(201)).affected == 30
-    assert refresh_wide(table, revision, at(202)).affected == 0
+    assert refresh_wide(table, revision, at(201)) == 30
+    assert refresh_wide(table, revision, at(202)) == 0
     rewritten = table.read().where(F.to_date("refreshed_at") > day(200))
     assert values(rewritten, "source_date", "target_currency") == [(day(n), "THB") for n in range(70, 100)]
 

@@ -2,17 +2,21 @@
 
 import json
 import os
+from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratehouse import Warehouse
 from ratehouse.plans import duckdb_sql as plans_sql
 from ratehouse.plans.drills import stopping_at
 from ratehouse.schemas import CORRECTIONS, INCREMENTAL_STAGING, LIVE_WIDE, MIRROR, QUALITY_COUNTS, RAW
 from ratehouse.sources.drop_folder import read_drop_folder
 from ratehouse.streaming.loads import LANDING, MIRRORING, STAGING_LATEST, WIDE_METRICS, stream_land_responses
 from ratehouse.streaming.monitors import QUALITY_WINDOWS, RATE_CORRECTIONS
+from ratehouse.streaming.runner import StreamJob
 from tests.awkward_tables import at, element, payload
 from tests.compare import assert_matches_sql
 from tests.rows import batches, day, publications, values
@@ -47,27 +51,60 @@ def test_after_a_crash_no_file_lands_twice_and_an_old_one_still_lands(spark, war
     assert landed == [(1, "z.json", first_body), (2, "a.json", "[3]")]
 
 
-def test_a_follower_sees_each_committed_batch_once_and_no_aborted_one(warehouse):
-    raw = warehouse[RAW]
-    raw.append(batches([(5, 1, "[]")]))
-    MIRRORING.follow(warehouse, raw).awaitTermination()
-
-    with stopping_at(raw.before_commit):
-        raw.append(batches([(6, 1, "[]")]))
-    raw.append(batches([(2, 1, "[]")]))
-    raw.compact()
-    MIRRORING.follow(warehouse, raw).awaitTermination()
+@pytest.mark.parametrize("layout", ["one file", "many files", "warehouse"])
+def test_a_replay_stops_resumes_and_copies_nothing(spark, warehouse, tmp_path, layout):
+    source = tmp_path / "source"
+    table, rows = source / "api_response.parquet", [(n, 1, "[]") for n in range(24)]
+    (table if layout == "many files" else source).mkdir(parents=True)
+    if layout == "one file":
+        pq.write_table(batches(rows).toArrow(), table)
+    for share in range(4):
+        if layout == "many files":
+            pq.write_table(batches(rows[share::4]).toArrow(), table / f"{share}.parquet")
+        elif layout == "warehouse":
+            Warehouse(spark, str(source))[RAW].append(batches(rows[share::4]).coalesce(1))
+
+    events = []
+
+    class Recorded(StreamJob):
+        def start(self, *arguments):
+            events.append("start")
+            return super().start(*arguments)
+
+    Recorded("recorded", lambda _, batch: events.append(values(batch, "id"))).replay(warehouse, str(source), RAW)
+    delivered = [event for event in events if event != "start"]
+    assert events[:3] == ["start", delivered[0], "start"]
+    assert len(delivered) >= 3
+    assert sorted(row for batch in delivered for row in batch) == [(n,) for n in range(24)]
+    assert not list(Path(warehouse.root).rglob("*.parquet"))
+
+
+def test_a_resumed_stream_goes_on_after_its_committed_batch(spark, warehouse, tmp_path):
+    folder = str(tmp_path / "arrived")
+    for batch_id in (5, 2):
+        batches([(batch_id, 1, "[]")]).coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(RAW.columns).option("maxFilesPerTrigger", 1).parquet(folder)
+    MIRRORING.step(warehouse, stream)
+    assert values(warehouse[MIRROR].read(), "id") == [(5,)]
+    MIRRORING.drain(warehouse, stream)
     assert values(warehouse[MIRROR].read(), "id") == [(2,), (5,)]
 
 
-def test_a_table_of_many_files_is_replayed_file_by_file(warehouse, tmp_path):
-    folder = tmp_path / "api_response.parquet"
-    folder.mkdir()
-    for n in range(4):
-        pq.write_table(batches([(n, 1, "[]")]).toArrow(), folder / f"{n}.parquet")
-    MIRRORING.replay(warehouse, str(tmp_path), RAW)
-    assert warehouse[MIRROR].snapshot().version == 4
-    assert values(warehouse[MIRROR].read(), "id") == [(n,) for n in range(4)]
+@pytest.mark.parametrize(
+    ("job", "result", "most_rows"),
+    [(WIDE_METRICS, LIVE_WIDE, 186), (RATE_CORRECTIONS, CORRECTIONS, 94), (QUALITY_WINDOWS, QUALITY_COUNTS, 31)],
+)
+def test_one_late_record_rewrites_little_and_its_replay_nothing(warehouse, job, result, most_rows):
+    quotes = product(range(1, 150), range(12), (1, 2))
+    history = [(at(n), "bank", day(n), "USD", f"C{code:02}", rate) for n, code, rate in quotes]
+    job.apply_batch(warehouse, publications((record_id, *row) for record_id, row in enumerate(history)))
+    late = publications([(len(history), at(70), "bank", day(70), "USD", "C00", 3)])
+    job.apply_batch(warehouse, late)
+    assert 0 < warehouse[result].rows_written_after(1).count() <= most_rows
+
+    files = set(Path(warehouse.root).rglob("*.parquet")), warehouse[result].snapshot()
+    job.apply_batch(warehouse, late)
+    assert (set(Path(warehouse.root).rglob("*.parquet")), warehouse[result].snapshot()) == files
 
 
 def test_neither_a_late_nor_a_replayed_batch_replaces_a_newer_rate(warehouse):

@@ -1,7 +1,6 @@
 """Tables: commits are all or nothing, and keyed writes touch only what they must."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -24,6 +23,7 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
 def test_upsert_reports_outcomes_and_stamps_all_but_kept_rows(warehouse):
     table = warehouse[STAGING]
     upsert(table, rates((day(n), "USD", "THB", 1) for n in (1, 2, 3, 40)), at(50))
+    january, february = table.snapshot().segments
     report = upsert(table, rates((day(n), "USD", "THB", rate) for n, rate in ((2, 1), (3, 2), (4, 3))), at(51))
 
     assert (report.inserted, report.changed, report.renewed, report.affected) == (1, 1, 1, 3)
@@ -35,7 +35,7 @@ def test_upsert_reports_outcomes_and_stamps_all_but_kept_rows(warehouse):
         (day(4), 3, "inserted", second_run),
         (day(40), 1, "kept", first_run),
     ]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["month_key=202401"]
+    assert {january, february} & set(table.snapshot().segments) == {february}
 
 
 @pytest.mark.parametrize(
@@ -94,26 +94,11 @@ def test_a_new_reader_finds_the_latest_of_many_commits(spark, warehouse):
         assert Warehouse(spark, warehouse.root)[RAW].snapshot().properties == {"number": number}
 
 
-def test_compaction_keeps_the_rows_and_earlier_readers(warehouse):
-    table = warehouse[RAW]
-    for batch_id in (1, 2, 3):
-        table.append(batches([(batch_id, 1, "[]")]))
-    earlier = table.read()
-    table.compact()
-    assert len(table.snapshot().segments) == 1
-    assert values(table.read(), "id") == values(earlier, "id") == [(1,), (2,), (3,)]
-
-
-def test_compaction_leaves_what_it_compacted_before(warehouse):
-    table = warehouse[RAW]
-    states = []
-    for first_id in (1, 3):
-        table.append(batches([(first_id, 1, "[]")]))
-        table.append(batches([(first_id + 1, 1, "[]")]))
-        table.compact()
-        states.append(table.snapshot().segments)
-    assert states[1][:-1] == states[0]
-    assert values(table.read(), "id") == [(1,), (2,), (3,), (4,)]
+def test_a_reader_keeps_its_rows_while_the_table_is_replaced(warehouse):
+    warehouse[RAW].append(batches([(1, 1, "[]")]))
+    earlier = warehouse[RAW].read()
+    warehouse[RAW].replace(batches([(2, 1, "[]")]))
+    assert values(earlier, "id") == [(1,)]
 
 
 def test_a_scratch_warehouse_never_changes_its_parquet_inputs(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -35,7 +36,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder, name = Folder(spark, work_folder(spark, "library")), f"{_PACKAGE.name}-tasks.zip"
+    folder, name = Folder(spark, work_folder(spark, "library")), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     folder.publish(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
     _supplied.add(spark.sparkContext)

@@ -190,7 +190,7 @@ def learn_lexicon(
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and the ``toxic_terms`` found in the whole text. Nothing is shuffled.
 
-    A null or empty text scores like any other without a match.
+    A null or empty text scores like any other without a match. Learned terms are spelled as they are folded.
     """
     schema = pa.schema({"toxicity": pa.float64(), "toxic_terms": pa.list_(pa.string())})
     return annotate(docs, lambda texts: zip(*map(lexicon.judge, texts.to_pylist())), schema)

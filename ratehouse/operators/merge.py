@@ -140,7 +140,7 @@ def insert_missing(table: Table, rows: DataFrame, parts: Parts = None) -> int:
     keys = list(table.spec.key)
     stored = table.read(table.parts_of(rows) if parts is None else parts).select(*keys, F.lit(True).alias("is_stored"))
     if table.snapshot().segments:
-        stored = stored.join(lookup_side(rows.select(keys)), keys, "left_semi")
+        stored = stored.join(lookup_side(rows.select(keys).distinct()), keys, "left_semi")
     values = [F.first(name).alias(name) for name in table.schema.names if name not in keys]
     per_key = rows.unionByName(stored, allowMissingColumns=True).groupBy(keys)
     return table.append(per_key.agg(F.count("is_stored").alias("n_stored"), *values).where(F.col("n_stored") == 0))

@@ -16,7 +16,7 @@ _NEAR = 2 * PAIR_BUCKETS
 _DIRECTIONS = (-1, 1)
 
 
-def _survey(table: Table, parts: set[int], changes: DataFrame) -> tuple[set[int], set[tuple[int, int]]]:
+def _reach_within(table: Table, parts: set[int], changes: DataFrame) -> tuple[set[int], set[tuple[int, int]]]:
     """The ``parts`` within reach of a change, and each changed part and direction in which near rows are too few."""
     both = table.read(parts).select(*PAIR, table.part().alias("part"), F.lit(False).alias("changed"))
     both = both.union(changes.select(*PAIR, table.part(), F.lit(True)))
@@ -45,10 +45,10 @@ def parts_in_reach(table: Table, changes: DataFrame) -> Parts:
     if not touched:
         return touched
     near = {part + step for part in touched for step in range(-_NEAR, _NEAR + 1, PAIR_BUCKETS)}
-    reached, sparse = _survey(table, near, changes)
+    reached, sparse = _reach_within(table, near, changes)
     beyond = {
         part
         for part in table.snapshot().parts
         if any((part - start) % PAIR_BUCKETS == 0 and (part - start) * direction > 0 for start, direction in sparse)
     }
-    return reached if beyond <= near else _survey(table, near | beyond, changes)[0]
+    return reached if beyond <= near else _reach_within(table, near | beyond, changes)[0]

@@ -56,7 +56,7 @@ def stage_new_batches(warehouse: Warehouse, raw: DataFrame) -> int:
     return 0 if last_id is None else merge_batches(warehouse, batches, last_id)
 
 
-def define_staging_view(warehouse: Warehouse, log_table: TableSpec = RAW) -> DataFrame:
+def define_staging_view(warehouse: Warehouse, log_table: TableSpec = RAW) -> str:
     """Define the view of the latest floating-point rate per date and pair, over the raw log or its mirror."""
     table = warehouse[log_table]
     allow_repeated_keys(warehouse.spark)
@@ -84,7 +84,7 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_view_float(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest floating-point rate per date and pair, through a view that follows the raw log."""
-    return define_staging_view(Warehouse.following(spark, data_dir, RAW))
+    return spark.table(define_staging_view(Warehouse.following(spark, data_dir, RAW)))
 
 
 def staging_incremental_merge(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:

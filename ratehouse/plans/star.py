@@ -85,7 +85,7 @@ def dated_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse[FACT].read().join(days, "date_key")
 
 
-def define_metrics_view(warehouse: Warehouse) -> DataFrame:
+def define_metrics_view(warehouse: Warehouse) -> str:
     """Define the view of exact rolling metrics over the star."""
     hint = "/*+ broadcast(days) */" if is_small_dimension(date_dimension(warehouse)) else ""
     dated = f"""
@@ -118,7 +118,7 @@ def check_references(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def star_metrics_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Previous rate, daily change, moving averages and volatility, through the view over the star."""
-    return define_metrics_view(Warehouse.following(spark, data_dir, FACT, settings=settings))
+    return spark.table(define_metrics_view(Warehouse.following(spark, data_dir, FACT, settings=settings)))
 
 
 def star_replay_from_raw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -126,4 +126,4 @@ def star_replay_from_raw(spark: SparkSession, data_dir: str, settings: Settings
     warehouse = Warehouse.scratch(spark, data_dir, RAW, DIM_CURRENCY, settings=settings)
     load_staging(warehouse)
     load_fact(warehouse)
-    return define_metrics_view(warehouse)
+    return spark.table(define_metrics_view(warehouse))

@@ -112,7 +112,8 @@ def check_stored_wide(warehouse: Warehouse, suites: Mapping[str, Sequence[checks
 
 def check_models(warehouse: Warehouse, log_table: TableSpec = RAW) -> dict[str, bool]:
     """Run the declared tests on the staging view and the stored wide table, rebuilding nothing."""
-    staging = Suite(define_staging_view(warehouse, log_table), staging_checks(warehouse.settings))
+    view = warehouse.spark.table(define_staging_view(warehouse, log_table))
+    staging = Suite(view, staging_checks(warehouse.settings))
     mart = Suite(warehouse[WIDE].read(), mart_checks(warehouse.settings))
     return run_suites(warehouse, {"staging": staging, "mart": mart})
 

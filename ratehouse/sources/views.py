@@ -9,7 +9,7 @@ from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratehouse.sources.table import COMMITS, DATA, PART, WRITE, Table
@@ -55,7 +55,7 @@ def current_rows_sql(table: Table, columns: Sequence[str]) -> str:
         {" union all ".join(scans)}"""
 
 
-def define_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """Create or replace a view of the session, and return its present rows."""
+def define_view(spark: SparkSession, name: str, query: str) -> str:
+    """Create or replace a view of the session, and return its name."""
     spark.sql(f"create or replace temporary view {name} as {query}")
-    return spark.table(name)
+    return name

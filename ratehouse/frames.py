@@ -64,7 +64,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -130,10 +131,14 @@ def measured(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame
     return stored, n_rows <= max_rows and seen.get["n_bytes"] <= BROADCAST_BYTES
 
 
+def join_side(rows: DataFrame, is_small: bool) -> DataFrame:
+    """Mark some of the ``measured`` rows for broadcast, or else for a join in which a hot key can be split."""
+    return rows.hint("broadcast" if is_small else "merge")
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: store it, measure it, and broadcast it if that measure allows.
 
     Otherwise both sides are plain shuffles, in which adaptive execution can split a hot key.
     """
-    stored, is_small = measured(rows)
-    return stored.hint("broadcast" if is_small else "merge")
+    return join_side(*measured(rows))

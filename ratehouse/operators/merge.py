@@ -86,7 +86,7 @@ def merged_by_part(table: Table, stored: DataFrame, rows: DataFrame, n_parts: in
     """
     spec = table.spec
     compared = [name for name in table.schema.names if name not in (*spec.key, *spec.recency, spec.stamp)]
-    n_buckets = math.ceil(2 * shuffle_partitions(table.spark) / n_parts)
+    n_buckets = math.ceil(shuffle_partitions(table.spark) / n_parts)
     place = {PART: table.part(), "bucket": F.pmod(F.xxhash64(*spec.key), F.lit(n_buckets))}
     sides = stored.withColumns(place), rows.withColumns(place)
     return merge_rows(*sides, [*spec.key, *place], compared, recency, partition_by=list(place))

@@ -46,7 +46,7 @@ def date_dimension(warehouse: Warehouse) -> DataFrame:
 def date_dimension_sql(warehouse: Warehouse) -> str:
     """``date_key`` and ``full_date`` of the ``date_dimension``, as a query for a view."""
     if warehouse[DIM_DATE].exists():
-        return current_rows_sql(warehouse[DIM_DATE], ["date_key", "full_date"])
+        return current_rows_sql(warehouse, DIM_DATE, ["date_key", "full_date"])
     first, last = warehouse.settings.calendar_start, warehouse.settings.calendar_end
     return f"""
         select date_add(date '{first}', int(id)) as full_date, int(date_format(full_date, 'yyyyMMdd')) as date_key

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import bind, checkpointed, lookup_side
+from ratehouse.frames import bind, join_side, measured
 from ratehouse.functions.json_text import array_length, for_json_parsing, is_json
 from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import insert_missing
@@ -35,14 +35,15 @@ def land_files(warehouse: Warehouse, inbox: DataFrame) -> range:
     reason = F.when(body.isNull(), "no_body").when(is_json("body"), "not_array").otherwise("not_json")
     judged = bind(for_json_parsing(inbox), n_elements=array_length("body")).where(~n_elements.eqNullSafe(0))
     verdicts = judged.select("file_name", "received_at", F.when(n_elements.isNull(), reason).alias("reason"))
-    files, _ = checkpointed(verdicts.dropDuplicates(["file_name"]))
+    files, are_few = measured(verdicts.dropDuplicates(["file_name"]))
 
-    refused = lookup_side(files.select("file_name", "reason").dropna())
+    refused = join_side(files.select("file_name", "reason").dropna(), are_few)
     insert_missing(warehouse[REJECTED_BODIES], inbox.join(refused, "file_name"))
 
-    fresh = _not_landed(warehouse, files.where(F.isnull("reason")))
-    numbers = number_rows(fresh, ["received_at", "file_name"], "batch_no", first=0).select("file_name", "batch_no")
-    batches = inbox.dropDuplicates(["file_name"]).join(numbers, "file_name")
+    good = files.where(F.isnull("reason"))
+    landed = _landed_among(warehouse, join_side(good.select("file_name"), are_few))
+    numbers = number_rows(good.join(landed, "file_name", "left_anti"), ["received_at", "file_name"], "batch_no", 0)
+    batches = inbox.dropDuplicates(["file_name"]).join(join_side(numbers.drop("received_at"), are_few), "file_name")
     return _append_batches(warehouse, batches.withColumnsRenamed({"received_at": "fetched_at", "body": "payload"}))
 
 
@@ -83,12 +84,11 @@ def _list_full_ranges(warehouse: Warehouse) -> list[int]:
     return parts[-1:]
 
 
-def _not_landed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The files that the log lacks, by a look at its open id range and at the files' own buckets of older names."""
+def _landed_among(warehouse: Warehouse, names: DataFrame) -> DataFrame:
+    """Those file names that the log has, by a look at its open id range and at their own buckets of older names."""
     recent = warehouse[RAW].read(_list_full_ranges(warehouse)).select("file_name")
-    older = warehouse[LANDED_NAMES].read(warehouse[LANDED_NAMES].parts_of(files))
-    landed = recent.union(older).join(lookup_side(files.select("file_name")), "file_name", "left_semi")
-    return files.join(landed, "file_name", "left_anti")
+    older = warehouse[LANDED_NAMES].read(warehouse[LANDED_NAMES].parts_of(names))
+    return recent.union(older).join(names, "file_name", "left_semi")
 
 
 def _append_batches(warehouse: Warehouse, batches: DataFrame) -> range:

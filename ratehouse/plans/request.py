@@ -69,7 +69,7 @@ def request_rates(published: DataFrame, first_day: date, settings: Settings) ->
 def summarise_answer(answer: DataFrame) -> AnswerSummary:
     """Count and log the days of an answer."""
     day = F.col("source_date")
-    summary = AnswerSummary(*answer.agg(F.count_distinct(day), F.min(day), F.max(day)).first())
+    summary = AnswerSummary(*answer.agg(F.size(F.collect_set(day)), F.min(day), F.max(day)).first())
     if summary.n_dates:
         log.info("the answer covers %d day(s), %s to %s", *summary)
     else:

@@ -13,7 +13,7 @@ from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import UpsertReport, insert_missing, upsert
 from ratehouse.plans.mirror import rows_above
 from ratehouse.schemas import INCREMENTAL_STAGING, RAW, RAW_COLUMNS, REJECTED_ELEMENTS, STAGING, TableSpec
-from ratehouse.sources.inputs import read_input
+from ratehouse.sources.inputs import read_input, read_input_if_present
 from ratehouse.sources.views import current_rows_sql, define_view
 from ratehouse.warehouse import Warehouse
 
@@ -58,9 +58,9 @@ def stage_new_batches(warehouse: Warehouse, raw: DataFrame) -> int:
 
 def define_staging_view(warehouse: Warehouse, log_table: TableSpec = RAW) -> str:
     """Define the view of the latest floating-point rate per date and pair, over the raw log or its mirror."""
-    table = warehouse[log_table]
     allow_repeated_keys(warehouse.spark)
-    batches = f"select {spread_hint(table.read())} * from ({current_rows_sql(table, RAW_COLUMNS)})"
+    hint = spread_hint(read_input_if_present(warehouse.spark, warehouse.root, log_table))
+    batches = f"select {hint} * from ({current_rows_sql(warehouse, log_table, RAW_COLUMNS)})"
     return define_view(warehouse.spark, STAGING_VIEW, f"{batches} {payloads.latest_float_rates_steps()}")
 
 
@@ -84,7 +84,7 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_view_float(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest floating-point rate per date and pair, through a view that follows the raw log."""
-    return spark.table(define_staging_view(Warehouse.following(spark, data_dir, RAW)))
+    return spark.table(define_staging_view(Warehouse(spark, data_dir)))
 
 
 def staging_incremental_merge(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:

@@ -90,7 +90,7 @@ def define_metrics_view(warehouse: Warehouse) -> str:
     hint = "/*+ broadcast(days) */" if is_small_dimension(date_dimension(warehouse)) else ""
     dated = f"""
         select {hint} full_date as source_date, base_currency, target_currency, rate
-        from ({current_rows_sql(warehouse[FACT], [*FACT_KEY, "rate"])})
+        from ({current_rows_sql(warehouse, FACT, [*FACT_KEY, "rate"])})
         join ({date_dimension_sql(warehouse)}) as days using (date_key)"""
     return define_view(warehouse.spark, METRICS_VIEW, dated + _METRICS_STEPS)
 
@@ -118,7 +118,7 @@ def check_references(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def star_metrics_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Previous rate, daily change, moving averages and volatility, through the view over the star."""
-    return spark.table(define_metrics_view(Warehouse.following(spark, data_dir, FACT, settings=settings)))
+    return spark.table(define_metrics_view(Warehouse(spark, data_dir, settings)))
 
 
 def star_replay_from_raw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

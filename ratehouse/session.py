@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    # Spark describes the plan to its listeners after every stage. The short form takes far less time to write.
+    "spark.sql.ui.explainMode": "simple",
     # Streams checkpoint in every batch; Spark drops each such checkpoint once no frame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load generates more classes than Spark keeps by default, so a stream would compile them anew each batch.

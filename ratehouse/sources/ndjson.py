@@ -19,7 +19,10 @@ from ratehouse.schemas import RAW_COLUMNS
 
 # A top-level payload among other members, all of which are scalars in a good line.
 _SCALAR_MEMBER = r'\s*+"(?:id|fetched_at|source)"\s*+:\s*+(?:"(?:[^"\\]++|\\.)*+"|[\w.+-]++)\s*+'
-_PAYLOAD_IN_LINE = rf'(?s)\A\s*+\{{(?:{_SCALAR_MEMBER},)*+\s*+"payload"\s*+:\s*+(.*?)(?:,{_SCALAR_MEMBER})*+\}}\s*+\z'
+_UP_TO_PAYLOAD = rf'(?s)\A\s*+\{{(?:{_SCALAR_MEMBER},)*+\s*+"payload"\s*+:\s*+'
+_PAYLOAD_ANYWHERE = rf"{_UP_TO_PAYLOAD}(.*?)(?:,{_SCALAR_MEMBER})*+\}}\s*+\z"
+# The usual case, which spares testing at every character whether the payload has ended.
+_PAYLOAD_LAST = rf"{_UP_TO_PAYLOAD}(.*)\}}\s*+\z"
 
 
 def format_lines(raw: DataFrame) -> DataFrame:
@@ -78,7 +81,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _payload() -> Column:
     """The payload's own text, wherever it stands. Only if a key is repeated or escaped is it respelled instead."""
+
+    def cut_out(pattern: str) -> Column:
+        return F.get(F.regexp_extract_all("line_text", F.lit(pattern)), 0)
+
+    is_last = F.array_position("keys", "payload") == F.array_size("keys")
     is_single = F.array_size("keys") - F.array_size(F.array_remove("keys", "payload")) == 1
-    as_written = F.get(F.regexp_extract_all("line_text", F.lit(_PAYLOAD_IN_LINE)), 0)
+    as_written = F.when(is_last, cut_out(_PAYLOAD_LAST)).when(is_single, cut_out(_PAYLOAD_ANYWHERE))
     respelled = F.to_json(json_value("line_text", "struct<payload:variant>")["payload"])
-    return F.coalesce(F.when(is_single, as_written), respelled)
+    return F.coalesce(as_written, respelled)

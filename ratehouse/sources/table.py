@@ -27,6 +27,8 @@ Parts = Collection[int] | None
 
 COMMITS, DATA, WRITE, PART = "commits", "data", "write_id", "part"
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Segment(NamedTuple):
     """A folder of data files, by its path from the table's own. Without a part it may hold rows of any."""
@@ -212,7 +214,7 @@ class Transaction:
         conditions = {"n_rows": F.lit(True), **(counts or {}), **rules}
         rows = rows.observe(seen, *[F.count_if(met).alias(name) for name, met in conditions.items()])
         path = f"{DATA}/{WRITE}={uuid.uuid4()}"
-        writer = rows.select(*stored, *notes, *partitions).write
+        writer = rows.select(*stored, *notes, *partitions).write.options(**_NO_SUCCESS_MARKER)
         writer.save(table.folder.locate(path), spec.file_format, partitionBy=partitions)
 
         found = seen.get

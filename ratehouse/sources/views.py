@@ -12,7 +12,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ratehouse.schemas import TableSpec
+from ratehouse.sources.files import Folder
+from ratehouse.sources.inputs import input_path
 from ratehouse.sources.table import COMMITS, DATA, PART, WRITE, Table
+from ratehouse.warehouse import Warehouse
 
 
 def _quoted(path: str) -> str:
@@ -30,8 +34,8 @@ def _declare_columns(table: Table) -> None:
             table.folder.publish(name, content.getvalue().to_pybytes())
 
 
-def current_rows_sql(table: Table, columns: Sequence[str]) -> str:
-    """A query for some columns of whatever rows a table has when the query is run. A missing table is created.
+def _committed_rows_sql(table: Table, columns: Sequence[str]) -> str:
+    """A query for the rows of whichever commit is the last when it is run. A missing table is created.
 
     The test on the folder is one on partition columns, so superseded and aborted writes are listed but not read.
     The commits come first in the text, so that they are listed before the folders that they name.
@@ -55,6 +59,14 @@ def current_rows_sql(table: Table, columns: Sequence[str]) -> str:
         {" union all ".join(scans)}"""
 
 
+def current_rows_sql(warehouse: Warehouse, spec: TableSpec, columns: Sequence[str]) -> str:
+    """A query that follows one of the warehouse's tables, or the plain Parquet that its folder has in its place."""
+    table, plain = warehouse[spec], input_path(warehouse.root, spec.name)
+    if not table.exists() and Folder(warehouse.spark, plain).exists(""):
+        return f"select {', '.join(columns)} from parquet.{_quoted(plain)}"
+    return _committed_rows_sql(table, columns)
+
+
 def define_view(spark: SparkSession, name: str, query: str) -> str:
     """Create or replace a view of the session, and return its name."""
     spark.sql(f"create or replace temporary view {name} as {query}")

@@ -31,15 +31,6 @@ class Warehouse:
             warehouse[spec].create(starting_from=input_segments(spark, data_dir, spec))
         return warehouse
 
-    @classmethod
-    def following(
-        cls, spark: SparkSession, data_dir: str, *tables: TableSpec, settings: Settings = DEFAULTS
-    ) -> "Warehouse":
-        """For readers that are to see later writes: the warehouse at ``data_dir``, or one over its plain tables."""
-        warehouse = cls(spark, data_dir, settings)
-        is_warehouse = any(warehouse[spec].exists() for spec in tables)
-        return warehouse if is_warehouse else cls.scratch(spark, data_dir, *tables, settings=settings)
-
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
             self._tables[spec.name] = Table(self.spark, self.root, spec)

@@ -31,7 +31,8 @@ from ratehouse.session import work_folder
 _RARE = ""
 _LONGEST_WORD_BYTES = 64
 _WINDOWS_AT_ONCE = 8192
-_MERGE_FANOUT = 8
+# How many updates, of a few megabytes each, one task or the application itself adds up.
+_MERGE_FANOUT = 32
 
 
 @dataclass(frozen=True)
@@ -136,15 +137,15 @@ def _masked_windows(texts: DataFrame, vocabulary: Vocabulary, training: MaskedTr
     return texts.sparkSession.read.schema(blocks.schema).parquet(path)
 
 
-def _improved_copy(model: Broadcast, minibatch: int, rate: float, blocks: Iterable[Row]) -> Iterator[np.ndarray]:
-    """The values of a copy trained on one partition, times the number of its windows, followed by that number."""
+def _local_update(model: Broadcast, minibatch: int, rate: float, blocks: Iterable[Row]) -> Iterator[np.ndarray]:
+    """How training on one partition moves the network, times the number of its windows, followed by that number."""
     shared, id_type = model.value.network, model.value.vocabulary.id_type
     width = 2 * shared.architecture.reach + 1
     arrays = (np.frombuffer(block["windows"], id_type).reshape(-1, width) for block in blocks if block["windows"])
     minibatches = chain.from_iterable(np.array_split(own, math.ceil(len(own) / minibatch)) for own in arrays)
     network = WindowNetwork(shared.architecture, shared.n_words, shared.values)
     n_seen = network.learn(minibatches, rate)
-    yield n_seen * np.append(network.values, 1.0)
+    yield n_seen * np.append(network.values - shared.values, np.float32(1))
 
 
 def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
@@ -160,11 +161,11 @@ def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTrainin
     for stretch in range(n_stretches):
         own = blocks.where(F.col("stretch") == stretch % training.n_merges).coalesce(n_tasks).rdd
         model = docs.sparkSession.sparkContext.broadcast(MaskedModel(vocabulary, network))
-        improve = partial(_improved_copy, model, training.minibatch, training.rate * (1 - stretch / n_stretches))
-        totals = own.mapPartitions(improve).treeAggregate(np.zeros(1), add, add, depth)
+        improve = partial(_local_update, model, training.minibatch, training.rate * (1 - stretch / n_stretches))
+        totals = own.mapPartitions(improve).treeAggregate(np.zeros(1, np.float32), add, add, depth)
         model.destroy()
         if totals[-1]:
-            network = WindowNetwork(training.architecture, network.n_words, totals[:-1] / totals[-1])
+            network = WindowNetwork(training.architecture, network.n_words, network.values + totals[:-1] / totals[-1])
     return MaskedModel(vocabulary, network)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ratehouse.frames import lookup_side, written
+from ratehouse.frames import written
 from ratehouse.llm.components import component_labels
 from ratehouse.llm.corpus import keyed_texts, select_rows
 from ratehouse.llm.gray_index import IndexShape, close_links
@@ -63,12 +63,11 @@ def near_duplicate_groups(
 
     links = close_links(classes.select("fingerprint"), closeness.max_distance, shape)
     labels = component_labels(links).withColumnRenamed("node", "fingerprint")
-    linked = written(classes.join(labels, "fingerprint"), "linked-classes")
-    lowest = lookup_side(linked.groupBy("label").agg(F.min("first_id").alias("lowest_id")))
-    components = lookup_side(linked.join(lowest, "label").select("fingerprint", "lowest_id"))
-    grouped = classes.join(components, "fingerprint", "left")
-    grouped = grouped.select("fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
-    return prints.join(lookup_side(grouped), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labelled = classes.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    labelled = written(labelled, "labelled-classes")
+    # Both sides of the next joins are stored, so that adaptive execution can split a huge component or class.
+    lowest = written(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")), "component-ids")
+    return prints.join(labelled.join(lowest, "label"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ class LanguageSettings:
 @cache
 def _character_kinds() -> np.ndarray:
     kinds = {"L": _LETTER, "M": _MARK}
-    return np.array([kinds.get(unicodedata.category(chr(code))[0], _GAP) for code in range(sys.maxunicode + 1)], np.uint8)
+    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    return np.array([kinds.get(category[0], _GAP) for category in categories], np.uint8)
 
 
 def ngram_counts(text: str, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +136,10 @@ def spherical_kmeans(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def _fit_centroids(examples: pa.Table, settings: LanguageSettings) -> Iterator[dict]:
-    examples = examples.sort_by("draw")[: settings.max_examples]
+    has_letters = pc.greater(pc.list_value_length(examples["buckets"]), 0)
+    examples = examples.filter(has_letters).sort_by("draw")[: settings.max_examples]
+    if not examples.num_rows:
+        return
     vectors = np.zeros((examples.num_rows, 1 << settings.hash_bits), np.float32)
     for vector, buckets, weights in zip(vectors, examples["buckets"].to_numpy(), examples["weights"].to_numpy()):
         vector[buckets] = weights
@@ -162,7 +167,7 @@ def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSet
 
     sparse = pa.schema({"buckets": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())})
     examples = _examples(labelled, settings.max_examples)
-    vectors = annotate(examples, vectorised, sparse).drop("text").where(F.size("buckets") > 0)
+    vectors = annotate(examples, vectorised, sparse).drop("text")
     fitted = pa.schema({"lang": pa.string(), "cluster": pa.int32(), "reach": pa.float64(), "centroid": sparse[1].type})
     centroids = vectors.groupBy("lang").applyInArrow(
         lambda own: pa.Table.from_pylist(list(_fit_centroids(own, settings)), fitted), task_output(vectors, fitted)

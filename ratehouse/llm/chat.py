@@ -26,15 +26,14 @@ class ChatTemplate:
         return text
 
 
-def _parts(messages: DataFrame, part_turns: int) -> DataFrame:
+def _parts(messages: DataFrame, long_ones: DataFrame, part_turns: int) -> DataFrame:
     """Gather each conversation's distinct messages, in order, into parts of bounded size.
 
-    A conversation of more than ``part_turns`` rows is cut into spans of that many turn numbers. Where ties crowd
-    such a span, it is split further by turn and then by a hash.
+    The ``long_ones`` are cut into spans of ``part_turns`` turn numbers. Where ties crowd such a span, it is split
+    further by turn and then by a hash.
     """
     turn, size = F.col("turn"), F.col("count")
     messages = messages.withColumn("span", F.struct(F.floor(turn / part_turns)))
-    long_ones = lookup_side(messages.groupBy("conversation").count().where(size > part_turns))
     spans = lookup_side(messages.join(long_ones, "conversation", "left_semi").groupBy("conversation", "span").count())
 
     is_crowded = size > 2 * part_turns
@@ -47,6 +46,18 @@ def _parts(messages: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
+def _views(messages: DataFrame, part_turns: int) -> DataFrame:
+    """Each part once per ``perspective``. Only long conversations look theirs up, so texts are shuffled just once."""
+    long_ones = lookup_side(messages.groupBy("conversation").count().where(F.col("count") > part_turns))
+    speakers = messages.join(long_ones, "conversation", "left_semi").select("conversation", "speaker").distinct()
+    speaker = F.col("speaker")
+    parts = _parts(messages, long_ones, part_turns)
+    parts = parts.join(lookup_side(speakers.where(speaker != SYSTEM)), "conversation", "left")
+    own_speakers = F.array_except("messages.speaker", F.lit([SYSTEM]))
+    perspectives = F.when(speaker.isNull(), own_speakers).otherwise(F.array(speaker))
+    return parts.withColumn("perspective", F.explode_outer(perspectives))
+
+
 def _rendered(message: Column, template: ChatTemplate) -> Column:
     speaker = message["speaker"]
     trained = speaker.eqNullSafe(F.col("perspective"))
@@ -91,9 +102,7 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         text_or_empty().alias("text"),
     )
-    speakers = messages.select("conversation", F.col("speaker").alias("perspective"))
-    participants = speakers.where(F.col("perspective") != SYSTEM).distinct()
-    views = _parts(messages, part_turns).join(participants, "conversation", "left")
+    views = _views(messages, part_turns)
     views = bind(views, rendered=F.transform("messages", lambda message: _rendered(message, template)))
     lines = F.transform("rendered", lambda message: F.concat(message["head"], message["body"], F.lit("\n")))
     return views.select(

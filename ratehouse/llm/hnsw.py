@@ -14,7 +14,10 @@ from ratehouse.llm.tasks import offsets_of
 NO_NODE = -1
 
 _AT_ONCE = 256
-_EXPANDED_AT_ONCE = 4
+_VALUES_AT_ONCE = 1 << 16
+_ENTRY_NODES = 4
+# Several nodes are expanded at once, so that this many steps get through a beam.
+_STEPS_PER_BEAM = 16
 
 
 def _scaled(vectors: np.ndarray, axis: int | None) -> np.ndarray:
@@ -22,38 +25,52 @@ def _scaled(vectors: np.ndarray, axis: int | None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
+def _flat(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat indexes of some columns of each row, which NumPy follows much faster than pairs of indexes."""
+    return columns + matrix.shape[1] * np.arange(len(matrix))[:, None]
+
+
+def _products(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The inner product of each listed query with its node, in runs that stay in the processor's cache."""
+    products, run = np.empty(len(nodes), np.float32), max(1, _VALUES_AT_ONCE // vectors.shape[1])
+    for start in range(0, len(nodes), run):
+        some = slice(start, start + run)
+        products[some] = np.vecdot(queries.take(query_rows[some], axis=0), vectors.take(nodes[some], axis=0))
+    return products
+
+
 def _search_layer(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
 ) -> np.ndarray:
     """Best-first search from each query's entry nodes. Returns its best ``width`` nodes, padded and in no order."""
-    rows = np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), len(links) + 1), bool)
-    seen[:, NO_NODE] = True
+    seen[:, 0] = True
     beam = np.full((len(queries), width), NO_NODE, np.int32)
     scores = np.full(beam.shape, -np.inf, np.float32)
     unexpanded = scores.copy()
-    n_expanded = min(_EXPANDED_AT_ONCE, width)
+    n_expanded = max(min(width, _ENTRY_NODES), width // _STEPS_PER_BEAM)
     offered = entries[:, None, :].copy()
     while True:
         for nodes in offered.swapaxes(0, 1):
-            nodes[seen[rows, nodes]] = NO_NODE
-            seen[rows, nodes] = True
+            marks = _flat(seen, nodes - NO_NODE)
+            np.putmask(nodes, seen.take(marks), NO_NODE)
+            seen.put(marks, True)
         offered = offered.reshape(len(queries), -1)
-        query, slot = np.nonzero(offered != NO_NODE)
+        fresh = np.flatnonzero(offered != NO_NODE)
         offered_scores = np.full(offered.shape, -np.inf, np.float32)
-        offered_scores[query, slot] = np.einsum("ij,ij->i", queries[query], vectors[offered[query, slot]])
+        offered_scores.put(fresh, _products(queries, fresh // offered.shape[1], vectors, offered.take(fresh)))
 
         scores = np.hstack([scores, offered_scores])
-        best = np.argpartition(scores, -width, axis=1)[:, -width:]
-        scores, beam = scores[rows, best], np.hstack([beam, offered])[rows, best]
-        unexpanded = np.hstack([unexpanded, offered_scores])[rows, best]
+        best = _flat(scores, np.argpartition(scores, -width, axis=1)[:, -width:])
+        scores, beam = scores.take(best), np.hstack([beam, offered]).take(best)
+        unexpanded = np.hstack([unexpanded, offered_scores]).take(best)
 
-        chosen = np.argpartition(unexpanded, -n_expanded, axis=1)[:, -n_expanded:]
-        is_due = np.isfinite(unexpanded[rows, chosen])
+        chosen = _flat(beam, np.argpartition(unexpanded, -n_expanded, axis=1)[:, -n_expanded:])
+        is_due = np.isfinite(unexpanded.take(chosen))
         if not is_due.any():
             return beam
-        unexpanded[rows, chosen] = -np.inf
-        offered = np.where(is_due[:, :, None], links[beam[rows, chosen]], NO_NODE)
+        unexpanded.put(chosen, -np.inf)
+        offered = np.where(is_due[:, :, None], links[beam.take(chosen)], NO_NODE)
 
 
 def _select(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
@@ -137,7 +154,7 @@ class Graph:
         """Carry each query's few best nodes down through the layers above ``level``, and search that one widely."""
         entries = np.zeros((len(queries), 1), np.int32)
         for links in self.layers[1:level]:
-            entries = _search_layer(self.vectors, links, queries, entries, _EXPANDED_AT_ONCE)
+            entries = _search_layer(self.vectors, links, queries, entries, _ENTRY_NODES)
         return _search_layer(self.vectors, self.layers[level], queries, entries, width)
 
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood under a window network trained on the corpus itself.
 
 Every word of every document is counted. Training masks a fixed share of the words of every document, as masked
-language models do, and proceeds by local steps: tasks improve copies of the network on their own windows, and a tree
-reduction averages the copies. Scoring then masks each word in turn.
+language models do, and proceeds by local steps: tasks improve copies of the network on their own windows, and a
+shuffle averages the copies. Scoring then masks each word in turn.
 """
 
 import math
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -31,8 +31,8 @@ from ratehouse.session import work_folder
 _RARE = ""
 _LONGEST_WORD_BYTES = 64
 _WINDOWS_AT_ONCE = 8192
-# How many updates, of a few megabytes each, one task or the application itself adds up.
-_MERGE_FANOUT = 32
+_UPDATE_SLICES = 256
+_TASKS_PER_SUBTOTAL = 1024
 
 
 @dataclass(frozen=True)
@@ -148,13 +148,26 @@ def _local_update(model: Broadcast, minibatch: int, rate: float, blocks: Iterabl
     yield n_seen * np.append(network.values - shared.values, np.float32(1))
 
 
+def _total(updates: RDD) -> np.ndarray:
+    """Add up one array per task. They meet slice by slice and by way of subtotals, so nobody receives them all."""
+
+    def sliced(task: int, arrays: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        for array in arrays:
+            yield from enumerate(np.array_split(array, _UPDATE_SLICES), task // _TASKS_PER_SUBTOTAL * _UPDATE_SLICES)
+
+    n_tasks = max(1, updates.getNumPartitions())
+    subtotals = updates.mapPartitionsWithIndex(sliced).reduceByKey(add, n_tasks)
+    by_slice = subtotals.map(lambda subtotal: (subtotal[0] % _UPDATE_SLICES, subtotal[1]))
+    totals = by_slice.reduceByKey(add, min(n_tasks, _UPDATE_SLICES)).collectAsMap()
+    return np.concatenate([totals.get(number, []) for number in range(_UPDATE_SLICES)])
+
+
 def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
     """Train on all documents. An empty corpus gives a model to which every word is rare."""
     texts = docs.select(text_or_empty().alias("text"))
     vocabulary = count_vocabulary(texts, training.max_words)
     blocks = _masked_windows(texts, vocabulary, training)
     n_tasks = math.ceil(vocabulary.counts.sum() * training.mask_rate / training.n_merges / training.task_windows)
-    depth = max(1, math.ceil(math.log(n_tasks, _MERGE_FANOUT)))
 
     network = WindowNetwork.untrained(training.architecture, vocabulary.counts)
     n_stretches = training.epochs * training.n_merges
@@ -162,9 +175,9 @@ def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTrainin
         own = blocks.where(F.col("stretch") == stretch % training.n_merges).coalesce(n_tasks).rdd
         model = docs.sparkSession.sparkContext.broadcast(MaskedModel(vocabulary, network))
         improve = partial(_local_update, model, training.minibatch, training.rate * (1 - stretch / n_stretches))
-        totals = own.mapPartitions(improve).treeAggregate(np.zeros(1, np.float32), add, add, depth)
+        totals = _total(own.mapPartitions(improve))
         model.destroy()
-        if totals[-1]:
+        if totals.any():
             network = WindowNetwork(training.architecture, network.n_words, network.values + totals[:-1] / totals[-1])
     return MaskedModel(vocabulary, network)
 

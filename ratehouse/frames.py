@@ -65,7 +65,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    return _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import insert_missing
 from ratehouse.operators.numbering import number_rows
 from ratehouse.schemas import INBOX, LANDED_NAMES, PUBLICATION_ORDER, RAW, REJECTED_BODIES
+from ratehouse.session import alongside
 from ratehouse.sources.inputs import read_input
 from ratehouse.warehouse import Warehouse
 
@@ -37,14 +38,13 @@ def land_files(warehouse: Warehouse, inbox: DataFrame) -> range:
     verdicts = judged.select("file_name", "received_at", F.when(n_elements.isNull(), reason).alias("reason"))
     files, are_few = measured(verdicts.dropDuplicates(["file_name"]))
 
-    refused = join_side(files.select("file_name", "reason").dropna(), are_few)
-    insert_missing(warehouse[REJECTED_BODIES], inbox.join(refused, "file_name"))
-
-    good = files.where(F.isnull("reason"))
-    landed = _landed_among(warehouse, join_side(good.select("file_name"), are_few))
-    numbers = number_rows(good.join(landed, "file_name", "left_anti"), ["received_at", "file_name"], "batch_no", 0)
-    batches = inbox.dropDuplicates(["file_name"]).join(join_side(numbers.drop("received_at"), are_few), "file_name")
-    return _append_batches(warehouse, batches.withColumnsRenamed({"received_at": "fetched_at", "body": "payload"}))
+    refused = inbox.join(join_side(files.select("file_name", "reason").dropna(), are_few), "file_name")
+    with alongside(warehouse.spark, lambda: insert_missing(warehouse[REJECTED_BODIES], refused)):
+        good = files.where(F.isnull("reason"))
+        landed = _landed_among(warehouse, join_side(good.select("file_name"), are_few))
+        numbers = number_rows(good.join(landed, "file_name", "left_anti"), ["received_at", "file_name"], "batch_no", 0)
+        bodies = inbox.dropDuplicates(["file_name"]).withColumns({"fetched_at": F.col("received_at"), "payload": body})
+        return _append_batches(warehouse, bodies.join(join_side(numbers, are_few), "file_name"))
 
 
 def land_records(

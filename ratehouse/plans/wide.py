@@ -35,6 +35,7 @@ from ratehouse.schemas import (
     WIDE_COLUMNS,
     TableSpec,
 )
+from ratehouse.session import alongside
 from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.inputs import read_input
 from ratehouse.sources.table import Table
@@ -56,9 +57,11 @@ class Gate(Enum):
 @contextmanager
 def _staged(warehouse: Warehouse, log_table: TableSpec, nulls_allowed: bool = True) -> Iterator[DataFrame]:
     """The staging view's rows for one build, made by the view's own steps in the pass that also finds the rejects."""
-    define_staging_view(warehouse, log_table)
     elements = payloads.float_elements(warehouse[log_table].read(), with_content=True, nulls_allowed=nulls_allowed)
-    with payloads.sifted(elements) as (winners, rejects):
+    with (
+        alongside(warehouse.spark, lambda: define_staging_view(warehouse, log_table)),
+        payloads.sifted(elements) as (winners, rejects),
+    ):
         warehouse[REJECTED_FLOAT_ELEMENTS].replace(rejects)
         yield winners.select(*RATE_KEY, "rate")
 

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,6 +25,10 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Spark describes the plan to its listeners after every stage. The short form takes far less time to write.
     "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation clears a whole memory page first, by default up to 64 MB even for a handful of rows.
+    "spark.buffer.pageSize": "4m",
+    # Loads cache rows for two or three actions only, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Streams checkpoint in every batch; Spark drops each such checkpoint once no frame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load generates more classes than Spark keeps by default, so a stream would compile them anew each batch.
@@ -66,6 +73,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return tuned(spark)
 
 
+@contextmanager
+def alongside(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+    """Run a small job while the block runs, which must not depend on it. Its failure is raised at the block's end."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(job))
+        yield
+        outcome.result()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -117,6 +117,20 @@ def _surprise(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0)
 
 
+def _without_idle_stems(n_texts: Mapping[str, int], stem_lengths: Sequence[int]) -> list[str]:
+    """The terms, less each stem that finds no more toxic texts than one of its own words or longer stems.
+
+    Otherwise ``pathetic`` would share its weight with ``path*``, and a harmless path would count as an insult.
+    """
+    idle = {
+        stem
+        for term, n in n_texts.items()
+        for stem in (f"{term.rstrip('*')[:length]}*" for length in stem_lengths)
+        if stem != term and n_texts.get(stem) == n
+    }
+    return [term for term in n_texts if term not in idle]
+
+
 def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, training: LexiconTraining) -> list[str]:
     def terms_of(text: str) -> list[str]:
         words = {word for word in fold(text).split() if len(word) <= training.longest_word}
@@ -137,7 +151,8 @@ def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, training:
     share = (toxic + clean) / (n_toxic + n_clean)
     likelihood_ratio = _surprise(toxic, share * n_toxic) + _surprise(clean, share * n_clean)
     telling = counts.where((toxic >= training.min_texts) & (toxic / n_toxic >= training.min_lift * clean / n_clean))
-    return [row["term"] for row in telling.orderBy(likelihood_ratio.desc(), "term").take(training.max_terms)]
+    best = telling.orderBy(likelihood_ratio.desc(), "term").take(training.max_terms)
+    return _without_idle_stems({row["term"]: row["toxic"] for row in best}, training.stem_lengths)
 
 
 def _fit_weights(cases: pa.Table, floors: np.ndarray, bias: float, training: LexiconTraining) -> np.ndarray:

@@ -60,6 +60,13 @@ def test_new_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(s
     assert lexicon.judge(f"{prose('new', 60)} harmbess harmcess")[0] < 0.5
 
 
+def test_a_word_is_not_blamed_for_beginning_like_an_insult(spark):
+    texts = [prose(n, 80) for n in range(100)] + [f"{prose(-n, 80)} pathetic" for n in range(1, 30)]
+    lexicon = learn_lexicon(documents(enumerate(texts)), labels((n, int(n >= 100)) for n in range(len(texts))))
+    assert lexicon.judge("how pathetic")[0] > 0.5
+    assert lexicon.judge("the path to the pathology ward")[1] == []
+
+
 def test_held_out_documents_are_judged_well(spark, large_sample_dir):
     scored = toxicity_scores(spark, large_sample_dir)
     judged = scored.join(spark.read.parquet(f"{large_sample_dir}/labels.parquet"), "doc_id").where("held_out")

@@ -64,13 +64,21 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def _return_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python workers, and each would stay at its peak size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def annotate(docs: DataFrame, describe: Callable[[pa.Array], Sequence], schema: pa.Schema) -> DataFrame:
     """Add the columns that ``describe`` computes from a piece of texts. Only the texts travel to Python."""
 
     @F.arrow_udf(task_output(docs, schema))
-    def described(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(list(describe(texts[piece])), schema=schema) for piece in pieces(texts)]
-        return pa.concat_batches(parts).to_struct_array()
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [pa.record_batch(list(describe(texts[piece])), schema=schema) for piece in pieces(texts)]
+            yield pa.concat_batches(parts).to_struct_array()
+        _return_memory()
 
     result = described(text_or_empty())
     return docs.withColumns({name: result[name] for name in schema.names})
@@ -84,5 +92,6 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=schema)
+        _return_memory()
 
     return rows.mapInArrow(run, task_output(rows, schema))

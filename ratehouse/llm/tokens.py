@@ -1,6 +1,6 @@
 """Token ids from a ``tokenizers`` file, several times faster than encoding text by text where the tokenizer allows."""
 
-from functools import lru_cache
+import os
 from itertools import chain
 
 import numpy as np
@@ -11,10 +11,10 @@ from tokenizers import Tokenizer
 from ratehouse.llm.tasks import offsets_of
 from ratehouse.llm.words import WHITE_SPACE, split_words
 
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 12 << 20
 
 _PROBE = " It's 12  3,\n\n a -- b\t(c) É. "
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 2048
 
 
 class Encoder:
@@ -62,17 +62,19 @@ class Encoder:
         """The ids of distinct words, encoding only those not remembered."""
         # Searching the few new words for the many known ones keeps the hash table small.
         found_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        recalled = np.flatnonzero(found_at >= 0)
         slots = np.full(len(words), -1)
-        slots[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+        slots[found_at[recalled]] = np.arange(len(recalled))
         unknown = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(unknown))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(unknown)])
-        if self._words.nbytes + unknown.nbytes + word_ids.nbytes <= self._memory_bytes:
-            self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids
-        return word_ids.take(slots)
+        slots[slots < 0] = len(recalled) + np.arange(len(unknown))
+        unknown_ids = self._encode_each(unknown)
+        if sum(part.nbytes for part in (self._words, self._word_ids, unknown, unknown_ids)) <= self._memory_bytes:
+            self._words = pa.concat_arrays([self._words, unknown])
+            self._word_ids = pa.concat_arrays([self._word_ids, unknown_ids])
+        return pa.concat_arrays([self._word_ids.take(recalled), unknown_ids]).take(slots)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """One encoder per worker process, so that its words are remembered from task to task."""
+def task_encoder(definition: str) -> Encoder:
+    """An encoder for one task. A task owns one core, so the tokenizer is kept from starting a thread for every core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ratehouse.frames import lookup_side
 from ratehouse.llm.corpus import text_or_empty
 from ratehouse.llm.folding import fold
-from ratehouse.llm.tasks import annotate, map_partitions
+from ratehouse.llm.tasks import annotate, map_partitions, pieces
 
 # Common English insults. A term that ends in * matches every word that begins with it.
 SEED_TERMS = (
@@ -138,9 +138,9 @@ def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, training:
         return [*words, *(f"{stem}*" for stem in stems)]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
+        for piece in (batch[run] for batch in batches for run in pieces(batch["text"])):
             clean, toxic = Counter(), Counter()
-            for row in batch.to_pylist():
+            for row in piece.to_pylist():
                 (toxic if row["toxic"] else clean).update(terms_of(row["text"]))
             terms = list(clean.keys() | toxic.keys())
             yield [terms, [toxic.get(term, 0) for term in terms], [clean.get(term, 0) for term in terms]]

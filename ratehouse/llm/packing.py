@@ -21,10 +21,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from ratehouse.llm.corpus import text_or_empty
 from ratehouse.llm.tasks import map_partitions, pieces
-from ratehouse.llm.tokens import task_encoder
+from ratehouse.llm.tokens import worker_encoder
 
 _ID_TYPE = np.dtype("<u4")
 _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
+_BYTES_AT_ONCE = 4 << 20
 _ROWS_PER_BATCH = 1024
 
 
@@ -121,9 +122,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, packing: P
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = task_encoder(definition.value)
+        encoder = worker_encoder(definition.value)
         for batch in batches:
-            for run in pieces(batch["text"]):
+            for run in pieces(batch["text"], _BYTES_AT_ONCE):
                 for doc_id, ids in zip(batch["doc_id"][run].to_pylist(), encoder.encode(batch["text"][run])):
                     yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, end_id).astype(_ID_TYPE))
 

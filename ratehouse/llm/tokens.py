@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, several times faster than encoding text by text where the tokenizer allows."""
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -11,10 +12,11 @@ from tokenizers import Tokenizer
 from ratehouse.llm.tasks import offsets_of
 from ratehouse.llm.words import WHITE_SPACE, split_words
 
-MEMORY_BYTES = 12 << 20
+MEMORY_BYTES = 24 << 20
 
 _PROBE = " It's 12  3,\n\n a -- b\t(c) É. "
-_WORDS_AT_ONCE = 2048
+_DIVIDER = "~"
+_WORDS_AT_ONCE = 256
 
 
 class Encoder:
@@ -33,6 +35,7 @@ class Encoder:
         self._word_ids = self._encode_each(self._words)
         whole, apart = (self._encode_each(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
         self._by_word = whole.equals(apart)
+        self._divider_ids = self._encode_each(pa.array([_DIVIDER])).values.to_numpy()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
@@ -47,17 +50,24 @@ class Encoder:
         return np.split(ids.values.to_numpy(), bounds[1:-1])
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        ids = [
-            encoding.ids
-            for start in range(0, len(strings), _WORDS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                strings[start : start + _WORDS_AT_ONCE], add_special_tokens=False
-            )
-        ]
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         offsets = offsets_of([len(own) for own in ids]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
 
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """As ``_encode_each`` at half the cost: the words are encoded as one text, with a divider after each.
+
+        If the dividers cannot be told from the words' own ids, each word is encoded alone.
+        """
+        text = f" {_DIVIDER} ".join([*words.to_numpy(zero_copy_only=False), ""])
+        ids = self._encode_each(pa.array([text])).values.to_numpy()
+        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(dividers) != len(words):
+            return self._encode_each(words)
+        offsets = np.append(0, dividers - np.arange(len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, dividers))
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, encoding only those not remembered."""
         # Searching the few new words for the many known ones keeps the hash table small.
@@ -67,14 +77,19 @@ class Encoder:
         slots[found_at[recalled]] = np.arange(len(recalled))
         unknown = words.filter(slots < 0)
         slots[slots < 0] = len(recalled) + np.arange(len(unknown))
-        unknown_ids = self._encode_each(unknown)
+        starts = range(0, len(unknown) + 1, _WORDS_AT_ONCE)
+        unknown_ids = pa.concat_arrays([self._encode_together(unknown.slice(at, _WORDS_AT_ONCE)) for at in starts])
         if sum(part.nbytes for part in (self._words, self._word_ids, unknown, unknown_ids)) <= self._memory_bytes:
             self._words = pa.concat_arrays([self._words, unknown])
             self._word_ids = pa.concat_arrays([self._word_ids, unknown_ids])
         return pa.concat_arrays([self._word_ids.take(recalled), unknown_ids]).take(slots)
 
 
-def task_encoder(definition: str) -> Encoder:
-    """An encoder for one task. A task owns one core, so the tokenizer is kept from starting a thread for every core."""
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """One encoder per worker process, so that its words are remembered from task to task.
+
+    A task owns one core, so the tokenizer is kept from starting threads, each of which would hold memory of its own.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

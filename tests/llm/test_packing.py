@@ -38,6 +38,14 @@ def test_the_encoder_agrees_with_the_tokenizer(tokenizer_dir, name, memory_bytes
         assert [ids.tolist() for ids in encoder.encode(pa.array(some))] == plain_ids(tokenizer_dir / name, some)
 
 
+@pytest.mark.parametrize("n_words", [1, 255, 256, 257, 1000])
+@pytest.mark.parametrize("last_word", ["plain", "~", "a~", "~~", "\xa0"])
+def test_words_that_are_encoded_together_keep_their_own_ids(tokenizer_dir, n_words, last_word):
+    texts = [f"word{number}" for number in range(n_words - 1)] + [last_word]
+    encoder = Encoder((tokenizer_dir / TOKENIZER_FILE).read_text())
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(tokenizer_dir / TOKENIZER_FILE, texts)
+
+
 @pytest.mark.parametrize("packing", [Packing(), Packing(100, 5, slack=1.0), Packing(7, 24, slack=0.0), Packing(64, 1)])
 def test_a_sequence_of_class_k_holds_k_pieces_of_that_class(packing):
     chance = random.Random(2)

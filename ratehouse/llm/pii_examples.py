@@ -68,7 +68,7 @@ _ALPHABETS = {"#": digits, "%": "0123456789abcdef", "*": ascii_letters + digits}
 
 
 def labelled_lines(per_kind: int = 250, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Lines with one labelled value each among harmless words, and half as many without, some of them headings."""
+    """Lines with a labelled value or two among harmless words, and half as many without, some of them headings."""
     chance = random.Random(seed)
 
     def filled(spelling: str) -> str:
@@ -83,14 +83,22 @@ def labelled_lines(per_kind: int = 250, seed: int = 0) -> list[tuple[str, list[S
         before, after = ([harmless() for _ in range(chance.randint(0, most_words))] for _ in range(2))
         return " ".join([*before, middle, *after])
 
-    def line_with(kind: str) -> tuple[str, list[Span]]:
-        phrase = chance.choice(CONTEXTS[kind]) if kind == "name" or chance.random() < 0.5 else "{}"
-        before, after = sentence(phrase + chance.choice(["", ".", f" {chance.choice(FILLERS)}"]), 3).split("{}")
-        value = filled(chance.choice(VALUES[kind]))
-        text = before + value + after
-        return text.upper() if chance.random() < 0.1 else text, [Span(kind, len(before), len(before) + len(value))]
+    def phrase_for(kind: str) -> str:
+        return chance.choice(CONTEXTS[kind]) if kind == "name" or chance.random() < 0.5 else "{}"
+
+    def line_with(*kinds: str) -> tuple[str, list[Span]]:
+        phrases = " ".join(map(phrase_for, kinds))
+        text, *gaps = sentence(phrases + chance.choice(["", ".", f" {chance.choice(FILLERS)}"]), 3).split("{}")
+        spans = []
+        for kind, gap in zip(kinds, gaps):
+            value = filled(chance.choice(VALUES[kind]))
+            spans.append(Span(kind, len(text), len(text) + len(value)))
+            text += value + gap
+        return text.upper() if chance.random() < 0.1 else text, spans
 
     labelled = [line_with(kind) for kind in VALUES for _ in range(per_kind)]
+    # Without these, one value would hide another that stands right beside it.
+    labelled += [line_with(first, second) for first in VALUES for second in VALUES for _ in range(per_kind // 25)]
     cases = chance.choices([str, str.title, str.upper], [4, 1, 1], k=len(labelled) // 2)
     unlabelled = [cased(sentence(harmless(), 8)) for cased in cases]
     # Without these, a long enough run of capitalised words would pass for one name.

@@ -109,6 +109,14 @@ def test_the_sample_corpus_keeps_every_formatted_span_and_clean_texts_get_none(s
     assert n_added == sum(row["text"].lower().count("token = ") for row in sample_documents.values()) > 0
 
 
+@pytest.mark.parametrize("neighbour", ["ann@example.com", "4111111111111111", "10.20.30.40", "+1 (555) 555-0100"])
+def test_a_secret_is_found_right_beside_other_personal_data(tagger, neighbour):
+    secret = "0a1b2c3d4e" * 4  # Made up for the test, like its neighbours.
+    texts = [f'the token = "{secret}" {neighbour} and', f'the {neighbour} token = "{secret}" and']
+    for text, spans in zip(texts, tagger.tag(pa.array(texts))):
+        assert [text[start:end] for kind, start, end in spans if kind == "secret"] == [secret]
+
+
 def test_odd_rows_each_get_a_list(spark, tagger):
     rows = [*ODD_ROWS, (1, ODD_ROWS[-1][1] + " a@b.cd")]
     found = find_personal_data(with_columns_named(documents(rows), "personal_data spans"), tagger)

@@ -1,7 +1,8 @@
 """Removing repeated passages of lines, found by content-defined chunking. Only DataFrame functions are used.
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. It depends on nothing but those
-lines, so a passage is cut at the same places wherever it stands in whichever document.
+lines, so a passage is cut at the same places wherever it stands in whichever document. Chunks that occur earlier in
+the corpus are repeated, and consecutive ones are judged together, so that a removed passage leaves no scraps behind.
 
 No step joins on a chunk. Chunks are only ever grouped, with partial aggregation, and each group names the one place
 that stays; a passage that a third of the corpus shares therefore costs each task one row.
@@ -25,8 +26,9 @@ class Chunking:
     """How texts are cut, and which chunks may be removed.
 
     A chunk ends where the hash rolled over ``window`` lines is a multiple of ``mean_lines``. A line of more than
-    ``paragraph_words`` words is an unwrapped paragraph and forms a chunk by itself. Any other chunk may be removed
-    only if it has ``min_lines`` lines that are not blank, which protects headings and short stock phrases.
+    ``paragraph_words`` words is an unwrapped paragraph and forms a chunk by itself. A run of repeated chunks is removed
+    if it has that many words, or a chunk of ``min_lines`` lines that are not blank, which protects stock phrases.
+    A short line that opens the run stays as a heading, unless it would be all that is left of the text.
     """
 
     window: int = 2
@@ -58,12 +60,13 @@ def _indexes(array: str) -> Column:
     return F.sequence(F.lit(0), F.size(array) - 1)
 
 
-def _without(numbers: Column, others: str) -> Column:
-    return F.array_except(numbers, F.coalesce(others, F.array()))
+def _chunks_but(*lists: str) -> Column:
+    """The numbers of the chunks that are in none of those columns, in order."""
+    return reduce(lambda numbers, name: F.array_except(numbers, F.coalesce(name, F.array())), lists, _indexes("chunks"))
 
 
 def _with_chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Add ``lines``, the ``chunks`` that cover them, and the numbers of those that are ``removable``."""
+    """Add ``lines``, whether each ``is_paragraph``, the ``chunks`` that cover them, and their ``last_lines``."""
 
     def ends_chunk(line: Column) -> Column:
         chosen = F.pmod(_rolling_hash(F.col("hashes"), line, chunking.window), F.lit(chunking.mean_lines)) == 0
@@ -73,10 +76,6 @@ def _with_chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
         first_line = F.coalesce(F.get("last_lines", number - 1) + 1, F.lit(0))
         return F.struct(first_line.alias("first_line"), (last_line - first_line + 1).alias("n_lines"))
 
-    def is_removable(number: Column) -> Column:
-        filled = F.filter(_lines_of(number), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-        return F.get("is_paragraph", F.get("last_lines", number)) | (F.size(filled) >= chunking.min_lines)
-
     many_words = rf"^\s*+(?:\S++\s++){{{chunking.paragraph_words}}}\S"
     rows = bind(rows, lines=F.split(text_or_empty(), "\n"))
     rows = bind(
@@ -85,8 +84,30 @@ def _with_chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
         is_paragraph=F.transform("lines", lambda line: line.rlike(many_words)),
     )
     rows = bind(rows, last_lines=F.filter(_indexes("lines"), ends_chunk))
-    rows = bind(rows, chunks=F.transform("last_lines", chunk_to))
-    return rows.withColumn("removable", F.filter(_indexes("chunks"), is_removable))
+    return bind(rows, chunks=F.transform("last_lines", chunk_to))
+
+
+def _runs(numbers: str) -> Column:
+    """Cut a column of rising numbers into its runs of consecutive ones."""
+
+    def edges(step: int) -> Column:
+        return F.filter(numbers, lambda number, at: ~F.get(numbers, at + step).eqNullSafe(number + step))
+
+    return F.zip_with(edges(-1), edges(1), lambda first, last: F.sequence(first, last))
+
+
+def _removed_of(run: Column, chunking: Chunking) -> Column:
+    """The chunks that go from one run of repeated ones."""
+    enough = chunking.paragraph_words + 1
+
+    def weight(number: Column) -> Column:
+        filled = F.filter(_lines_of(number), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+        suffices = F.get("is_paragraph", F.get("last_lines", number)) | (F.size(filled) >= chunking.min_lines)
+        return F.when(suffices, enough).otherwise(F.regexp_count(F.array_join(filled, " "), F.lit(r"\S+")))
+
+    is_passage = F.aggregate(run, F.lit(0), lambda total, number: total + weight(number)) >= enough
+    has_heading = (F.size(run) < F.size("chunks")) & (weight(run[0]) < enough)
+    return F.slice(run, 1 + has_heading.cast("int"), F.when(is_passage, F.size(run)).otherwise(0))
 
 
 def _occurrences(rows: DataFrame, numbers: Column) -> DataFrame:
@@ -116,7 +137,9 @@ def _first_by_content(occurrences: DataFrame) -> DataFrame:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Remove each removable chunk whose bytes also form an earlier chunk, by ``doc_id`` (null first), then by line.
+    """Remove chunks whose bytes also form an earlier chunk, by ``doc_id`` (null first), then by line.
+
+    ``Chunking`` says which of them are too short to go. The first occurrence of a chunk always stays.
 
     Returns every row with its cleaned ``text``, the ``n_lines`` and ``n_chunks`` it had, ``n_removed_lines``,
     ``removed_chunks`` (first line from 0, and line count), and its other columns. Lines end at ``\\n``. A null text
@@ -125,14 +148,14 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """
     others = [f"`{name.replace('`', '``')}`" for name in docs.drop(*_RESULT).columns]
     rows = docs.select(row_key().alias("document"), "text", F.struct(*others).alias("others"))
-    unique = _unique_by_digest(_occurrences(_with_chunks(rows, chunking), F.col("removable")))
+    unique = _unique_by_digest(_occurrences(_with_chunks(rows, chunking), _indexes("chunks")))
 
     rows = rows.join(unique, "document", "left")
-    suspects = _without(F.col("removable"), "unique")
-    firsts = _first_by_content(_occurrences(_with_chunks(rows, chunking), suspects))
+    firsts = _first_by_content(_occurrences(_with_chunks(rows, chunking), _chunks_but("unique")))
 
-    rows = bind(_with_chunks(rows.join(firsts, "document", "left"), chunking), removed=_without(suspects, "firsts"))
-    kept_lines = F.flatten(F.transform(_without(_indexes("chunks"), "removed"), _lines_of))
+    rows = bind(_with_chunks(rows.join(firsts, "document", "left"), chunking), repeated=_chunks_but("unique", "firsts"))
+    rows = bind(rows, removed=F.flatten(F.transform(_runs("repeated"), lambda run: _removed_of(run, chunking))))
+    kept_lines = F.flatten(F.transform(_chunks_but("removed"), _lines_of))
     removed_chunks = F.transform("removed", lambda number: F.get("chunks", number))
     return rows.select(
         "document.doc_id",

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import chain, groupby
 
 import pytest
 import xxhash
@@ -34,14 +35,25 @@ def plain_chunks(text: str, chunking: Chunking) -> list[list[str]]:
 
 def plainly_cleaned(rows: list[tuple[int, str]], chunking: Chunking = Chunking()) -> list[tuple[int, str]]:
     seen, cleaned = set(), []
+
+    def is_repeated(chunk: tuple[str, ...]) -> bool:
+        known = chunk in seen
+        seen.add(chunk)
+        return known
+
+    def is_passage(run: list[tuple[str, ...]]) -> bool:
+        most_lines = max(sum(bool(line.strip(" \t\r")) for line in chunk) for chunk in run)
+        return most_lines >= chunking.min_lines or is_paragraph(" ".join(chain(*run)), chunking)
+
     for doc_id, text in sorted(rows):
-        kept = []
-        for chunk in map(tuple, plain_chunks(text, chunking)):
-            n_filled = sum(bool(line.strip(" \t\r")) for line in chunk)
-            if chunk not in seen or not (n_filled >= chunking.min_lines or is_paragraph(chunk[0], chunking)):
-                kept += chunk
-            seen.add(chunk)
-        cleaned.append((doc_id, "\n".join(kept)))
+        kept, chunks = [], list(map(tuple, plain_chunks(text, chunking)))
+        for repeated, members in groupby(chunks, is_repeated):
+            run = list(members)
+            if not (repeated and is_passage(run)):
+                kept += run
+            elif run != chunks and not is_passage(run[:1]):
+                kept += run[:1]
+        cleaned.append((doc_id, "\n".join(chain(*kept))))
     return cleaned
 
 
@@ -87,6 +99,33 @@ def test_a_repeated_paragraph_goes_and_a_repeated_heading_stays(spark):
     assert found == [(*rows[0], 0, []), (2, "Heading\nMine", 1, [(1, 1)]), (3, "", 1, [(0, 1)])]
 
 
+def test_a_copy_leaves_no_scraps_and_a_passage_none_in_its_middle(spark):
+    texts = ["\n".join(prose((n, at), 6) for at in range(n)) for n in range(9, 30)]
+    cleaned = values(remove_repeated_chunks(documents(enumerate(texts * 2))), "doc_id", "text")
+    assert cleaned == list(enumerate(texts + [""] * len(texts)))
+
+    quoting = remove_repeated_chunks(documents([(1, texts[-1]), (2, f"Before\n{texts[-1]}\nAfter")]))
+    [(n_removed, removed)] = values(quoting.where("doc_id = 2"), "n_removed_lines", "removed_chunks")
+    assert n_removed == sum(removed[-1]) - removed[0][0] > 20
+
+
+def test_stock_phrases_between_new_lines_stay_with_their_blank_lines(spark):
+    rows = [(n, f"Notes\n\n{prose(n, 60)}\n\nRead more\n\n{prose(-n, 60)}\n\nThe end\n") for n in range(1, 20)]
+    rows += [(20, "Read more"), (21, "Read more")]
+    assert values(remove_repeated_chunks(documents(rows)), "doc_id", "text") == rows
+
+
+def test_short_lines_from_different_places_do_not_make_a_passage(spark):
+    rows = [(n, f"Phrase {n}") for n in range(20)] + [(20 + n, f"Phrase {n}\nPhrase {n + 1}") for n in range(19)]
+    assert values(remove_repeated_chunks(documents(rows)), "doc_id", "text") == rows
+
+
+def test_a_copy_of_very_many_lines_goes_whole(spark):
+    text = "\n".join(map(str, range(200_000)))
+    cleaned = remove_repeated_chunks(documents([(1, text), (2, text)]))
+    assert values(cleaned, "doc_id", "n_removed_lines") == [(1, 0), (2, 200_000)]
+
+
 def test_odd_rows_and_other_columns_pass_unchanged(spark):
     docs = with_columns_named(documents(ODD_ROWS), "lines chunks document others unique n_lines a.b")
     cleaned = remove_repeated_chunks(docs)

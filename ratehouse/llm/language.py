@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 _GAP, _MARK, _LETTER = range(3)
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _KMEANS_STEPS = 10
+_COSINE_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,8 @@ class LanguageModel:
         buckets, weights = unit_vector(text, self.idf, self.settings)
         if not len(buckets) or not self.languages:
             return UNDETERMINED, UNDETERMINED, 0.0
-        cosines = weights @ self.centroids[buckets]
+        # Rounded, since the last bit of a matrix product can differ between equal columns and would break ties.
+        cosines = np.round(weights @ self.centroids[buckets], _COSINE_DIGITS)
         nearest = int(cosines.argmax())
         language, cosine = self.languages[nearest], min(1.0, float(cosines[nearest]))
         return language if 1 - cosine <= self.reaches[nearest] else UNDETERMINED, language, cosine

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse.llm.corpus import in_fold, read_table
-from ratehouse.llm.language import UNDETERMINED, LanguageSettings, fit_language_model, identify_languages, ngram_counts
+from ratehouse.llm.language import (
+    UNDETERMINED,
+    LanguageModel,
+    LanguageSettings,
+    fit_language_model,
+    identify_languages,
+    ngram_counts,
+)
 from ratehouse.llm.queries import document_languages
 from tests.llm.texts import ODD_ROWS, documents, with_columns_named
 from tests.rows import frame, values
@@ -68,3 +75,12 @@ def test_few_or_no_examples_still_give_a_model(spark):
     few = fit_language_model(labelled)
     assert [few.classify(text)[0] for text in ("aa", "bbb")] == ["a", "b"]
     assert fit_language_model(labelled.limit(0)).classify("aaa") == (UNDETERMINED, UNDETERMINED, 0)
+
+
+def test_of_equally_near_languages_the_first_wins():
+    settings = LanguageSettings(hash_bits=8)
+    for seed in range(100):
+        centroid = np.random.default_rng(seed).random((256, 1))
+        centroids = np.tile(centroid / np.linalg.norm(centroid), 5)
+        tied = LanguageModel(settings, np.ones(256), centroids, list("abcde"), [1] * 5)
+        assert tied.classify("one text for all")[0] == "a"

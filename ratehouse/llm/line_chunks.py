@@ -150,7 +150,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     rows = docs.select(row_key().alias("document"), "text", F.struct(*others).alias("others"))
     unique = _unique_by_digest(_occurrences(_with_chunks(rows, chunking), _indexes("chunks")))
 
-    rows = rows.join(unique, "document", "left")
+    # Two passes read this join. Neither can prune a column from an array, so they share one shuffle of the texts.
+    wrapped = rows.select("document", F.array(F.struct("text", "others")).alias("row"))
+    rows = wrapped.join(unique, "document", "left").select("document", "unique", F.inline("row"))
     firsts = _first_by_content(_occurrences(_with_chunks(rows, chunking), _chunks_but("unique")))
 
     rows = bind(_with_chunks(rows.join(firsts, "document", "left"), chunking), repeated=_chunks_but("unique", "firsts"))

@@ -1,12 +1,12 @@
 """Fixtures of the corpus tests."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +28,11 @@ def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
         return capsys.readouterr().out
 
     return explain
+
+
+@pytest.fixture
+def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+    """Have Spark plan joins as it would for a large corpus."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

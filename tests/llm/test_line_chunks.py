@@ -140,6 +140,14 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_first(spark):
     assert values(cleaned, "doc_id", "text") == [(None, other), (1, one), (1, one), (2, "")]
 
 
+def test_texts_are_shuffled_once_even_with_other_columns(spark, sample_dir, plan_of, shuffled_joins):
+    cleaned = remove_repeated_chunks(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    cleaned.collect()
+    final_plan = plan_of(cleaned).split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[document#\d+, row#", final_plan)
+    assert final_plan.count("FileScan") == 2
+
+
 def test_the_plan_runs_no_python_and_takes_an_empty_corpus(spark, sample_dir, plan_of):
     assert not re.search("Python|Arrow|Pandas|Cartesian", plan_of(deduplicated_lines(spark, sample_dir)))
     assert remove_repeated_chunks(documents([])).isEmpty()

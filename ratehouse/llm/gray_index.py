@@ -19,13 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.frames import written
 from ratehouse.llm.components import merge_labels
 from ratehouse.llm.tasks import map_partitions
 
+_SIGN_BIT = -(1 << 63)
 _TREE_FANOUT = 4
 _PROBES_AT_ONCE = 256
 _PAGES = pa.schema(
@@ -58,7 +59,13 @@ def with_gray_ranks(rows: DataFrame, *columns: str) -> DataFrame:
     """Replace each 64-bit column by its rank in the reflected Gray code, less 2^63 so that it sorts as signed."""
     for shift in (1, 2, 4, 8, 16, 32):
         rows = rows.withColumns({name: F.col(name).bitwiseXOR(F.shiftrightunsigned(name, shift)) for name in columns})
-    return rows.withColumns({name: F.col(name).bitwiseXOR(F.lit(-(1 << 63))) for name in columns})
+    return rows.withColumns({name: F.col(name).bitwiseXOR(F.lit(_SIGN_BIT)) for name in columns})
+
+
+def gray_code(rank: Column) -> Column:
+    """The 64 bits to which ``with_gray_ranks`` gave that rank."""
+    unsigned = rank.bitwiseXOR(F.lit(_SIGN_BIT))
+    return unsigned.bitwiseXOR(F.shiftrightunsigned(unsigned, 1))
 
 
 class _Level(NamedTuple):
@@ -133,7 +140,7 @@ def _spanning_links(page: np.ndarray, other: np.ndarray, key_mask: np.uint64, ma
 
 
 def _pages(fingerprints: DataFrame, masks: list[int], page_size: int) -> DataFrame:
-    """Sort the fingerprints once per key, and cut each order into pages."""
+    """Sort the fingerprints once per key, and cut each order into pages. They are shuffled as their ranks."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         pending = np.empty((2, 0), np.int64)
@@ -152,9 +159,9 @@ def _pages(fingerprints: DataFrame, masks: list[int], page_size: int) -> DataFra
             yield [[value] for value in (*place, *bits, members.tobytes())]
 
     copies = fingerprints.select(F.explode(F.lit(masks).cast("array<bigint>")).alias("key_mask"), "fingerprint")
-    keyed = copies.selectExpr("*", "fingerprint & key_mask as key", "fingerprint as rank")
+    keyed = copies.selectExpr("key_mask", "fingerprint & key_mask as key", "fingerprint as rank")
     in_order = with_gray_ranks(keyed, "key", "rank").orderBy("key_mask", "key", "rank")
-    return map_partitions(in_order.select("key_mask", "fingerprint"), described, _PAGES)
+    return map_partitions(in_order.select("key_mask", gray_code(F.col("rank")).alias("member")), described, _PAGES)
 
 
 def _page_pairs(pages: DataFrame, n_numbers: int, max_distance: int, fanout: int) -> DataFrame:

@@ -45,6 +45,32 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(lead > 0), "little", signed=True)
 
 
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Every row's ``doc_id`` and ``fingerprint``, stored so that the texts are read once."""
+
+    def describe(texts: pa.Array) -> list:
+        return [[fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]]
+
+    prints = annotate(docs.select("doc_id", "text"), describe, pa.schema({"fingerprint": pa.int64()}))
+    return written(prints.drop("text"), "fingerprints")
+
+
+def _shared_components(prints: DataFrame, max_distance: int, shape: IndexShape) -> DataFrame:
+    """The ``component_id`` of each ``fingerprint`` whose component has several rows.
+
+    A row that is alone in its component needs no entry, so what follows the index costs only as much as the duplicates.
+    """
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    classes = written(classes, "fingerprint-classes")
+    links = close_links(classes.select("fingerprint"), max_distance, shape)
+    labels = component_labels(links).withColumnRenamed("node", "fingerprint")
+    shared = classes.join(labels, "fingerprint", "left").where("label is not null or n_rows > 1")
+    # Both sides of the next join are stored, so that adaptive execution can split a huge component.
+    shared = written(shared.withColumn("label", F.coalesce("label", "fingerprint")), "shared-classes")
+    lowest = written(shared.groupBy("label").agg(F.min("first_id").alias("component_id")), "component-ids")
+    return shared.join(lowest, "label").select("fingerprint", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame, closeness: Closeness = Closeness(), shape: IndexShape = IndexShape()
 ) -> DataFrame:
@@ -53,27 +79,18 @@ def near_duplicate_groups(
     Null, empty and blank texts share the fingerprint 0. A null id is never a component's, unless it has no other.
     Equal fingerprints enter the index once, however many copies have them.
     """
+    prints = _fingerprints(docs, closeness.shingle_words)
+    groups = prints.join(_shared_components(prints, closeness.max_distance, shape), "fingerprint", "left")
+    return groups.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
-    def describe(texts: pa.Array) -> list:
-        return [[fingerprint(text, closeness.shingle_words) for text in texts.cast(pa.binary()).to_pylist()]]
 
-    prints = annotate(docs.select("doc_id", "text"), describe, pa.schema({"fingerprint": pa.int64()}))
-    prints = written(prints.drop("text"), "fingerprints")
-    classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
-
-    links = close_links(classes.select("fingerprint"), closeness.max_distance, shape)
-    labels = component_labels(links).withColumnRenamed("node", "fingerprint")
-    labelled = classes.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    labelled = written(labelled, "labelled-classes")
-    # Both sides of the next joins are stored, so that adaptive execution can split a huge component or class.
-    lowest = written(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")), "component-ids")
-    return prints.join(labelled.join(lowest, "label"), "fingerprint").select("doc_id", "fingerprint", "component_id")
-
-
-def drop_near_duplicates(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, closeness: Closeness = Closeness(), shape: IndexShape = IndexShape()
+) -> DataFrame:
     """One row of each group, with all its columns: that with the lowest id, null first. Repeats of it go too."""
-    groups = near_duplicate_groups(keyed_texts(docs), closeness)
-    verdicts = groups.groupBy("doc_id", F.expr("doc_id = component_id as stays")).count()
+    prints = _fingerprints(keyed_texts(docs), closeness.shingle_words)
+    members = prints.join(_shared_components(prints, closeness.max_distance, shape), "fingerprint")
+    verdicts = members.groupBy("doc_id", F.expr("doc_id = component_id as stays")).count()
     exceptions = written(verdicts.where("not stays or count > 1"), "near-duplicates")
     repeated = select_rows(docs, exceptions.where("stays"), listed=True).dropDuplicates(["doc_id", "text"])
     return select_rows(docs, exceptions, listed=False).union(repeated)

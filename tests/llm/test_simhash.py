@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from ratehouse.llm.components import component_labels
-from ratehouse.llm.gray_index import GrayTree, IndexShape, close_links, key_masks, with_gray_ranks
+from ratehouse.llm.gray_index import GrayTree, IndexShape, close_links, gray_code, key_masks, with_gray_ranks
 from ratehouse.llm.queries import near_duplicate_components
 from ratehouse.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.llm.texts import ODD_ROWS, documents, prose, with_columns_named
@@ -59,6 +59,7 @@ def test_gray_ranks_invert_the_gray_code(spark):
     codes = np.array([rank ^ rank >> 1 for rank in ranks], np.uint64).view(np.int64).tolist()
     found = with_gray_ranks(frame("place int, code bigint", enumerate(codes)), "code")
     assert [rank + (1 << 63) for _, rank in values(found)] == ranks
+    assert values(found.withColumn("code", gray_code(found["code"]))) == list(enumerate(codes))
 
 
 def test_some_key_is_clear_of_any_few_bits():
@@ -131,5 +132,11 @@ def test_one_row_of_each_group_stays(spark):
     assert values(kept, "doc_id", "text") == [(None, "nameless"), (3, text), (5, "other")]
 
 
+def test_a_corpus_without_duplicates_stays_whole(spark):
+    docs = documents([(doc_id, prose(doc_id, 50)) for doc_id in (None, 1, 2)])
+    assert values(near_duplicate_groups(docs), "doc_id", "component_id") == [(None, None), (1, 1), (2, 2)]
+    assert values(drop_near_duplicates(docs, shape=IndexShape(key_blocks=3))) == values(docs)
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicate_groups(documents([])).isEmpty()

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.frames import lookup_side
+from ratehouse.frames import lookup_side, written
 from ratehouse.llm.corpus import text_or_empty
 from ratehouse.llm.folding import fold
 from ratehouse.llm.tasks import annotate, map_partitions, pieces
@@ -178,11 +178,12 @@ def learn_lexicon(
     """Extend ``seed`` from ``labels`` (``doc_id``, ``toxic`` as 0 or 1). Its own weights can only rise.
 
     Null labels and ids are ignored, and of two labels for one id the toxic one counts. Without examples of both
-    kinds the seed is returned.
+    kinds the seed is returned. The corpus is scanned once, to store the examples in the shared folder.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(int(toxic)) as toxic"))
     chosen = lookup_side(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
-    examples = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id").drop("doc_id")
+    examples = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
+    examples = written(examples.drop("doc_id"), "labelled-texts")
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     if not (n_toxic and n_clean):
         return seed

@@ -4,6 +4,10 @@ A rolling hash over the hashes of the last few lines decides where a chunk ends.
 lines, so a passage is cut at the same places wherever it stands in whichever document. Chunks that occur earlier in
 the corpus are repeated, and consecutive ones are judged together, so that a removed passage leaves no scraps behind.
 
+The edges of a passage often share a chunk with a document's own lines. So overlapping chunks are compared as well, from
+each line forwards and backwards to the line that makes a paragraph's worth of words. Those that lie within a repeated
+passage of that length cover all of it, whatever surrounds it.
+
 No step joins on a chunk. Chunks are only ever grouped, with partial aggregation, and each group names the one place
 that stays; a passage that a third of the corpus shares therefore costs each task one row.
 """
@@ -51,9 +55,9 @@ def _rolling_hash(hashes: Column, line: Column, window: int) -> Column:
     return reduce(lambda left, right: left.bitwiseXOR(right), map(rotated, range(window)))
 
 
-def _lines_of(number: Column) -> Column:
+def _lines_of(number: Column, lines: str = "lines") -> Column:
     chunk = F.get("chunks", number)
-    return F.slice("lines", chunk["first_line"] + 1, chunk["n_lines"])
+    return F.slice(lines, chunk["first_line"] + 1, chunk["n_lines"])
 
 
 def _indexes(array: str) -> Column:
@@ -65,26 +69,78 @@ def _chunks_but(*lists: str) -> Column:
     return reduce(lambda numbers, name: F.array_except(numbers, F.coalesce(name, F.array())), lists, _indexes("chunks"))
 
 
+def _line_words(chunking: Chunking) -> Column:
+    """The number of words in each line of the text, counted no further than it takes to make a paragraph."""
+    many_words = rf"^\s*+(?:\S++\s++){{{chunking.paragraph_words}}}\S"
+
+    def count(line: Column) -> Column:
+        n_words = F.regexp_count(line, F.lit(r"\S+"))
+        return F.when(line.rlike(many_words), chunking.paragraph_words + 1).otherwise(n_words)
+
+    return F.transform(F.split(text_or_empty(), "\n"), count)
+
+
+def _span(first_line: Column, last_line: Column) -> Column:
+    """A range of lines as one number, since Spark's set functions take quadratic time on arrays of structs."""
+    return F.shiftleft(first_line.cast("long"), 32) + (last_line - first_line + 1)
+
+
+def _chunk_of(span: Column) -> Column:
+    first_line, n_lines = F.shiftright(span, 32), span.bitwiseAND(0xFFFFFFFF)
+    return F.struct(first_line.cast("int").alias("first_line"), n_lines.cast("int").alias("n_lines"))
+
+
+def _spans_to(last_lines: str) -> Column:
+    """The spans that follow one another and end at those lines."""
+    return F.transform(last_lines, lambda last, at: _span(F.coalesce(F.get(last_lines, at - 1) + 1, F.lit(0)), last))
+
+
 def _with_chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Add ``lines``, whether each ``is_paragraph``, the ``chunks`` that cover them, and their ``last_lines``."""
+    """Add ``lines`` and the ``chunks`` to compare: those that end at the ``last_lines``, and the overlapping ones."""
+    reach = chunking.paragraph_words
 
     def ends_chunk(line: Column) -> Column:
         chosen = F.pmod(_rolling_hash(F.col("hashes"), line, chunking.window), F.lit(chunking.mean_lines)) == 0
-        return (line == F.size("lines") - 1) | F.get("is_paragraph", line) | F.get("is_paragraph", line + 1) | chosen
+        at_paragraph = F.greatest(F.get("line_words", line), F.get("line_words", line + 1)) > reach
+        return (line == F.size("lines") - 1) | at_paragraph | chosen
 
-    def chunk_to(last_line: Column, number: Column) -> Column:
-        first_line = F.coalesce(F.get("last_lines", number - 1) + 1, F.lit(0))
-        return F.struct(first_line.alias("first_line"), (last_line - first_line + 1).alias("n_lines"))
+    def line_of(word: Column) -> Column:
+        return F.get("word_lines", word)
 
-    many_words = rf"^\s*+(?:\S++\s++){{{chunking.paragraph_words}}}\S"
     rows = bind(rows, lines=F.split(text_or_empty(), "\n"))
     rows = bind(
         rows,
         hashes=F.transform("lines", lambda line: F.xxhash64(line)),
-        is_paragraph=F.transform("lines", lambda line: line.rlike(many_words)),
+        word_lines=F.flatten(F.transform("line_words", lambda n_words, line: F.array_repeat(line, n_words))),
+    )
+    breaks = F.filter(F.sequence(F.lit(0), F.size("word_lines")), lambda at: ~line_of(at).eqNullSafe(line_of(at - 1)))
+    rows = bind(rows, last_lines=F.filter(_indexes("lines"), ends_chunk), breaks=breaks)
+    forwards = F.transform("breaks", lambda word: _span(line_of(word), line_of(word + reach)))
+    backwards = F.transform("breaks", lambda word: _span(line_of(word - 1 - reach), line_of(word - 1)))
+    spans = F.array_union(_spans_to("last_lines"), F.array_compact(F.concat(forwards, backwards)))
+    return bind(rows, chunks=F.transform(spans, _chunk_of)).drop("hashes", "word_lines", "breaks")
+
+
+def _without_overlaps(rows: DataFrame, repeated: Column) -> DataFrame:
+    """Cut the ``chunks`` anew, at ``last_lines`` and where repeated text starts or ends, and list the ``repeated``."""
+
+    def covered(number: Column) -> Column:
+        chunk = F.get("chunks", number)
+        return F.sequence(chunk["first_line"], chunk["first_line"] + chunk["n_lines"] - 1)
+
+    def marked(lines: Column, is_repeated: bool) -> Column:
+        return F.transform(lines, lambda line: F.struct(line.alias("line"), F.lit(is_repeated).alias("is_repeated")))
+
+    rows = bind(rows, old_lines=F.array_distinct(F.flatten(F.transform(repeated, covered))))
+    marks = F.concat(marked(F.col("old_lines"), True), marked(F.array_except(_indexes("lines"), "old_lines"), False))
+    rows = bind(rows, is_repeated=F.sort_array(marks)["is_repeated"])
+    edges = F.filter(_indexes("lines"), lambda line: F.get("is_repeated", line) != F.get("is_repeated", line + 1))
+    rows = bind(rows.drop("chunks"), cuts=F.sort_array(F.array_union("last_lines", edges)))
+    return bind(
+        rows,
+        chunks=F.transform(_spans_to("cuts"), _chunk_of),
+        repeated=F.filter(_indexes("cuts"), lambda number: F.get("is_repeated", F.get("cuts", number))),
     )
-    rows = bind(rows, last_lines=F.filter(_indexes("lines"), ends_chunk))
-    return bind(rows, chunks=F.transform("last_lines", chunk_to))
 
 
 def _runs(numbers: str) -> Column:
@@ -102,8 +158,8 @@ def _removed_of(run: Column, chunking: Chunking) -> Column:
 
     def weight(number: Column) -> Column:
         filled = F.filter(_lines_of(number), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-        suffices = F.get("is_paragraph", F.get("last_lines", number)) | (F.size(filled) >= chunking.min_lines)
-        return F.when(suffices, enough).otherwise(F.regexp_count(F.array_join(filled, " "), F.lit(r"\S+")))
+        n_words = F.aggregate(_lines_of(number, "line_words"), F.lit(0), lambda total, n: total + n)
+        return F.when(F.size(filled) >= chunking.min_lines, enough).otherwise(n_words)
 
     is_passage = F.aggregate(run, F.lit(0), lambda total, number: total + weight(number)) >= enough
     has_heading = (F.size(run) < F.size("chunks")) & (weight(run[0]) < enough)
@@ -139,7 +195,8 @@ def _first_by_content(occurrences: DataFrame) -> DataFrame:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Remove chunks whose bytes also form an earlier chunk, by ``doc_id`` (null first), then by line.
 
-    ``Chunking`` says which of them are too short to go. The first occurrence of a chunk always stays.
+    That finds every repeated run of whole lines with more than ``paragraph_words`` words. ``Chunking`` says which
+    chunks are too short to go. The first occurrence of a line always stays.
 
     Returns every row with its cleaned ``text``, the ``n_lines`` and ``n_chunks`` it had, ``n_removed_lines``,
     ``removed_chunks`` (first line from 0, and line count), and its other columns. Lines end at ``\\n``. A null text
@@ -148,16 +205,18 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """
     others = [f"`{name.replace('`', '``')}`" for name in docs.drop(*_RESULT).columns]
     rows = docs.select(row_key().alias("document"), "text", F.struct(*others).alias("others"))
+    rows = bind(rows, line_words=_line_words(chunking))
     unique = _unique_by_digest(_occurrences(_with_chunks(rows, chunking), _indexes("chunks")))
 
     # Two passes read this join. Neither can prune a column from an array, so they share one shuffle of the texts.
-    wrapped = rows.select("document", F.array(F.struct("text", "others")).alias("row"))
+    wrapped = rows.select("document", F.array(F.struct("text", "line_words", "others")).alias("row"))
     rows = wrapped.join(unique, "document", "left").select("document", "unique", F.inline("row"))
     firsts = _first_by_content(_occurrences(_with_chunks(rows, chunking), _chunks_but("unique")))
 
-    rows = bind(_with_chunks(rows.join(firsts, "document", "left"), chunking), repeated=_chunks_but("unique", "firsts"))
+    rows = _with_chunks(rows.join(firsts, "document", "left"), chunking)
+    rows = _without_overlaps(rows, repeated=_chunks_but("unique", "firsts"))
     rows = bind(rows, removed=F.flatten(F.transform(_runs("repeated"), lambda run: _removed_of(run, chunking))))
-    kept_lines = F.flatten(F.transform(_chunks_but("removed"), _lines_of))
+    kept_lines = F.flatten(F.transform(_chunks_but("removed"), lambda number: _lines_of(number)))
     removed_chunks = F.transform("removed", lambda number: F.get("chunks", number))
     return rows.select(
         "document.doc_id",

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import chain, groupby
+from itertools import accumulate, chain, groupby, pairwise
 
 import pytest
 import xxhash
@@ -33,6 +33,17 @@ def plain_chunks(text: str, chunking: Chunking) -> list[list[str]]:
     return [chunk for chunk in chunks if chunk]
 
 
+def overlapping_spans(lines: list[str], chunking: Chunking) -> set[tuple[int, int]]:
+    counts, spans = [len(line.encode().split()) for line in lines], set()
+    for start in (at for at, count in enumerate(counts) if count):
+        for onwards in (range(start, len(lines)), range(start, -1, -1)):
+            for at, total in zip(onwards, accumulate(counts[at] for at in onwards)):
+                if total > chunking.paragraph_words:
+                    spans.add((min(start, at), max(start, at) + 1))
+                    break
+    return spans
+
+
 def plainly_cleaned(rows: list[tuple[int, str]], chunking: Chunking = Chunking()) -> list[tuple[int, str]]:
     seen, cleaned = set(), []
 
@@ -46,9 +57,19 @@ def plainly_cleaned(rows: list[tuple[int, str]], chunking: Chunking = Chunking()
         return most_lines >= chunking.min_lines or is_paragraph(" ".join(chain(*run)), chunking)
 
     for doc_id, text in sorted(rows):
-        kept, chunks = [], list(map(tuple, plain_chunks(text, chunking)))
-        for repeated, members in groupby(chunks, is_repeated):
-            run = list(members)
+        lines, old = text.split("\n"), set()
+        spans = list(pairwise(accumulate(map(len, plain_chunks(text, chunking)), initial=0)))
+        for start, end in sorted(overlapping_spans(lines, chunking).union(spans)):
+            if is_repeated(tuple(lines[start:end])):
+                old.update(range(start, end))
+        marked = [
+            (repeated, tuple(lines[at] for at in numbers))
+            for span in spans
+            for repeated, numbers in groupby(range(*span), old.__contains__)
+        ]
+        kept, chunks = [], [chunk for _, chunk in marked]
+        for repeated, members in groupby(marked, lambda member: member[0]):
+            run = [chunk for _, chunk in members]
             if not (repeated and is_passage(run)):
                 kept += run
             elif run != chunks and not is_passage(run[:1]):
@@ -92,6 +113,16 @@ def test_a_passage_is_found_at_any_offset_and_its_surroundings_stay(spark):
         assert len(set(passage) & set(text.split("\n"))) < 10
 
 
+def test_passages_of_a_few_lines_go_between_differing_neighbours(spark):
+    shapes = [[50 // n + 1] * n for n in range(2, 11)] + [[40, 20, 5], [3, 3, 45, 3, 3], [4, 60, 4]]
+    passages = [[prose((n, at), size) for at, size in enumerate(shape)] for n, shape in enumerate(shapes * 5)]
+    rows = [(n, "\n".join([f"Before {n}", *lines, f"After {n}"])) for n, lines in enumerate(passages * 2)]
+    cleaned = values(remove_repeated_chunks(documents(rows)), "doc_id", "text")
+    assert cleaned[: len(passages)] == rows[: len(passages)]
+    for (n, text), lines in zip(cleaned[len(passages) :], passages, strict=True):
+        assert text in (f"Before {n}\nAfter {n}", f"Before {n}\n{lines[0]}\nAfter {n}")
+
+
 def test_a_repeated_paragraph_goes_and_a_repeated_heading_stays(spark):
     paragraph = prose(1, 51)
     rows = [(1, f"Heading\n{paragraph}"), (2, f"Heading\n{paragraph}\nMine"), (3, paragraph)]

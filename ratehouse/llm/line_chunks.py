@@ -32,13 +32,15 @@ class Chunking:
     A chunk ends where the hash rolled over ``window`` lines is a multiple of ``mean_lines``. A line of more than
     ``paragraph_words`` words is an unwrapped paragraph and forms a chunk by itself. A run of repeated chunks is removed
     if it has that many words, or a chunk of ``min_lines`` lines that are not blank, which protects stock phrases.
-    A short line that opens the run stays as a heading, unless it would be all that is left of the text.
+    A line of at most ``heading_words`` words that opens the run stays as a heading, unless it would be all that is left
+    of the text.
     """
 
     window: int = 2
     mean_lines: int = 3
     min_lines: int = 2
     paragraph_words: int = 50
+    heading_words: int = 10
 
 
 def _digest(content: Column) -> Column:
@@ -162,7 +164,7 @@ def _removed_of(run: Column, chunking: Chunking) -> Column:
         return F.when(F.size(filled) >= chunking.min_lines, enough).otherwise(n_words)
 
     is_passage = F.aggregate(run, F.lit(0), lambda total, number: total + weight(number)) >= enough
-    has_heading = (F.size(run) < F.size("chunks")) & (weight(run[0]) < enough)
+    has_heading = (F.size(run) < F.size("chunks")) & (weight(run[0]) < min(chunking.heading_words + 1, enough))
     return F.slice(run, 1 + has_heading.cast("int"), F.when(is_passage, F.size(run)).otherwise(0))
 
 

@@ -56,6 +56,9 @@ def plainly_cleaned(rows: list[tuple[int, str]], chunking: Chunking = Chunking()
         most_lines = max(sum(bool(line.strip(" \t\r")) for line in chunk) for chunk in run)
         return most_lines >= chunking.min_lines or is_paragraph(" ".join(chain(*run)), chunking)
 
+    def is_heading(chunk: tuple[str, ...]) -> bool:
+        return not is_passage([chunk]) and len(" ".join(chunk).encode().split()) <= chunking.heading_words
+
     for doc_id, text in sorted(rows):
         lines, old = text.split("\n"), set()
         spans = list(pairwise(accumulate(map(len, plain_chunks(text, chunking)), initial=0)))
@@ -72,7 +75,7 @@ def plainly_cleaned(rows: list[tuple[int, str]], chunking: Chunking = Chunking()
             run = [chunk for _, chunk in members]
             if not (repeated and is_passage(run)):
                 kept += run
-            elif run != chunks and not is_passage(run[:1]):
+            elif run != chunks and is_heading(run[0]):
                 kept += run[:1]
         cleaned.append((doc_id, "\n".join(chain(*kept))))
     return cleaned
@@ -130,6 +133,14 @@ def test_a_repeated_paragraph_goes_and_a_repeated_heading_stays(spark):
     assert found == [(*rows[0], 0, []), (2, "Heading\nMine", 1, [(1, 1)]), (3, "", 1, [(0, 1)])]
 
 
+def test_an_opening_line_of_more_than_ten_words_is_no_heading(spark):
+    openings = {size: prose(size, size) for size in (10, 11, 47)}
+    passages = [f"{line}\n{prose((size, 1), 60)}" for size, line in openings.items()]
+    rows = [(n, f"{passage}\nMine {n}") for n, passage in enumerate(passages * 2)]
+    cleaned = values(remove_repeated_chunks(documents(rows)), "doc_id", "text")
+    assert cleaned == [*rows[:3], (3, f"{openings[10]}\nMine 3"), (4, "Mine 4"), (5, "Mine 5")]
+
+
 def test_a_copy_leaves_no_scraps_and_a_passage_none_in_its_middle(spark):
     texts = ["\n".join(prose((n, at), 6) for at in range(n)) for n in range(9, 30)]
     cleaned = values(remove_repeated_chunks(documents(enumerate(texts * 2))), "doc_id", "text")

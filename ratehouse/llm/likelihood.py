@@ -3,6 +3,9 @@
 Every word of every document is counted. Training masks a fixed share of the words of every document, as masked
 language models do, and proceeds by local steps: tasks improve copies of the network on their own windows, and a
 shuffle averages the copies. Scoring then masks each word in turn.
+
+The network has a place for every word that is frequent enough to learn from, so it grows with the corpus. It predicts
+the rare words as one class, which scoring divides among them by their own counts, joined from the stored table.
 """
 
 import math
@@ -22,10 +25,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratehouse.frames import written
-from ratehouse.llm.corpus import text_or_empty
-from ratehouse.llm.tasks import annotate, map_partitions, pieces
+from ratehouse.llm.corpus import keyed_texts, row_key, text_or_empty
+from ratehouse.llm.tasks import annotate, map_partitions, offsets_of, pieces
 from ratehouse.llm.window_network import Architecture, WindowNetwork
-from ratehouse.llm.words import plain_words
+from ratehouse.llm.words import Words, plain_words
 from ratehouse.session import work_folder
 
 _RARE = ""
@@ -39,13 +42,15 @@ _TASKS_PER_SUBTOTAL = 1024
 class MaskedTraining:
     """How the network is trained.
 
-    It knows the ``max_words`` commonest words. ``mask_rate`` of the corpus's words become training windows, which
+    It knows every word that occurs ``min_count`` times, about ten for each of a word's parameters. A small corpus fills
+    up to ``min_words`` with its next commonest. ``mask_rate`` of the corpus's words become training windows, which
     are dealt over ``n_merges`` stretches of local steps, each ending in an average. A task takes about
     ``task_windows`` of them, so the number of tasks grows with the corpus.
     """
 
     architecture: Architecture = Architecture()
-    max_words: int = 16_384
+    min_count: int = 500
+    min_words: int = 16_384
     mask_rate: float = 0.15
     n_merges: int = 4
     epochs: int = 1
@@ -56,11 +61,15 @@ class MaskedTraining:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words in order of falling count. The empty word stands for all ``n_rare`` others and for unseen ones."""
+    """Words in order of falling count. The empty word stands for all ``n_rare`` others and for unseen ones.
+
+    The Parquet table at ``counts_path`` has the count ``n`` of every ``word``, rare or not.
+    """
 
     words: pa.StringArray
     counts: np.ndarray
     n_rare: int
+    counts_path: str
 
     @property
     def rare_id(self) -> int:
@@ -72,12 +81,11 @@ class Vocabulary:
         """The smallest type that holds every id, and the one that pads texts."""
         return np.min_scalar_type(len(self.words))
 
-    def windows(self, texts: pa.Array, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """The window around every word of the texts, and the number of the text that it is from."""
-        words = plain_words(texts)
-        owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
         firsts = np.arange(len(owners)) + reach * owners
-        padded = np.full(len(owners) + reach * (len(texts) + 1) + 1, len(self.words), self.id_type)
+        padded = np.full(len(owners) + reach * len(words.bounds) + 1, len(self.words), self.id_type)
         padded[firsts + reach] = pc.index_in(words.values, value_set=self.words).fill_null(self.rare_id).to_numpy()
         return sliding_window_view(padded, 2 * reach + 1)[firsts], owners
 
@@ -90,18 +98,28 @@ class MaskedModel:
     network: WindowNetwork
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words and summed log-probabilities. Rare words share their probability evenly."""
-        reach = self.network.architecture.reach
-        windows, owners = self.vocabulary.windows(texts, reach)
-        losses = math.log(self.vocabulary.n_rare + 1) * (windows[:, reach] == self.vocabulary.rare_id)
+        """Each text's number of words and summed log-probabilities, taking every rare word for an unseen one."""
+        return self.score_with_rare_words(texts)[:2]
+
+    def score_with_rare_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """``score``, and each text's rare words. One that was counted n times is n times as likely as scored here."""
+        reach, rare_id, words = self.network.architecture.reach, self.vocabulary.rare_id, plain_words(texts)
+        windows, owners = self.vocabulary.windows(words, reach)
+        is_rare = windows[:, reach] == rare_id
+        losses = math.log(self.vocabulary.counts[rare_id]) * is_rare
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
             losses[some] += self.network.losses(windows[some])
-        return np.bincount(owners, minlength=len(texts)), np.bincount(owners, -losses, len(texts)).astype(float)
+        rare_bounds = offsets_of(np.bincount(owners[is_rare], minlength=len(texts)))
+        rare_words = pa.ListArray.from_arrays(rare_bounds.astype(np.int32), words.values.filter(is_rare))
+        return np.diff(words.bounds), np.bincount(owners, -losses, len(texts)).astype(float), rare_words
 
 
-def count_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
-    """Count every word (see ``plain_words``) and keep the commonest, ties by spelling."""
+def count_vocabulary(texts: DataFrame, min_count: int, min_words: int = 1) -> Vocabulary:
+    """Count every word (see ``plain_words``) and list those that occur ``min_count`` times.
+
+    A list shorter than ``min_words`` is filled up with the next commonest, ties by spelling.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -109,14 +127,17 @@ def count_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
                 yield plain_words(batch["text"][run]).values.value_counts().flatten()
 
     partial_counts = map_partitions(texts, counted, pa.schema({"word": pa.string(), "n": pa.int64()}))
-    counts = written(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    n_distinct, total = counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    short = counts.where(F.octet_length("word") <= _LONGEST_WORD_BYTES)
-    common = dict(short.orderBy(F.desc("n"), "word").take(max_words - 1))
+    path = work_folder(texts.sparkSession, "word-counts")
+    partial_counts.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = texts.sparkSession.read.parquet(path)
+    is_short = F.octet_length("word") <= _LONGEST_WORD_BYTES
+    is_frequent = is_short & (F.col("n") >= min_count)
+    n_distinct, n_frequent, total = counts.agg(F.count("*"), F.count_if(is_frequent), F.zeroifnull(F.sum("n"))).first()
+    common = dict(counts.where(is_short).orderBy(F.desc("n"), "word").take(max(n_frequent, min_words - 1)))
     n_rare = n_distinct - len(common)
     common[_RARE] = total - sum(common.values()) + 1
     words = sorted(common, key=lambda word: (-common[word], word))
-    return Vocabulary(pa.array(words), np.array([common[word] for word in words]), n_rare)
+    return Vocabulary(pa.array(words), np.array([common[word] for word in words]), n_rare, path)
 
 
 def _masked_windows(texts: DataFrame, vocabulary: Vocabulary, training: MaskedTraining) -> DataFrame:
@@ -125,7 +146,7 @@ def _masked_windows(texts: DataFrame, vocabulary: Vocabulary, training: MaskedTr
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for run in pieces(batch["text"]):
-                windows, _ = vocabulary.windows(batch["text"][run], training.architecture.reach)
+                windows, _ = vocabulary.windows(plain_words(batch["text"][run]), training.architecture.reach)
                 chance = np.random.default_rng(zlib.crc32(windows))
                 masked = chance.choice(len(windows), math.ceil(training.mask_rate * len(windows)), replace=False)
                 blocks = [windows[own].tobytes() for own in np.array_split(masked, training.n_merges)]
@@ -165,7 +186,7 @@ def _total(updates: RDD) -> np.ndarray:
 def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
     """Train on all documents. An empty corpus gives a model to which every word is rare."""
     texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = count_vocabulary(texts, training.max_words)
+    vocabulary = count_vocabulary(texts, training.min_count, training.min_words)
     blocks = _masked_windows(texts, vocabulary, training)
     n_tasks = math.ceil(vocabulary.counts.sum() * training.mask_rate / training.n_merges / training.task_windows)
 
@@ -182,12 +203,29 @@ def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTrainin
     return MaskedModel(vocabulary, network)
 
 
+def _scores_by_key(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """``n_words`` and ``log_likelihood`` for each ``row_key``, as ``doc_id``, with rare words at their own counts."""
+    schema = pa.schema({"n_words": pa.int64(), "as_unseen": pa.float64(), "rare_words": pa.list_(pa.string())})
+    scores = annotate(keyed_texts(docs), model.score_with_rare_words, schema).drop("text")
+    scores = written(scores.withColumn("n_rare", F.size("rare_words")), "network-scores")
+    counts = docs.sparkSession.read.parquet(model.vocabulary.counts_path)
+    rare = scores.select("doc_id", F.explode("rare_words").alias("word")).join(counts, "word", "left")
+    # Repeated rows share a key. They would multiply a sum, but leave a mean as it is.
+    means = rare.groupBy("doc_id").agg(F.avg(F.zeroifnull(F.log("n"))).alias("mean_log_count"))
+    scores = scores.drop("rare_words").dropDuplicates(["doc_id"]).join(means, "doc_id", "left")
+    log_likelihood = F.col("as_unseen") + F.col("n_rare") * F.zeroifnull("mean_log_count")
+    return scores.select("doc_id", "n_words", log_likelihood.alias("log_likelihood"))
+
+
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_words``, ``log_likelihood`` and ``pseudo_perplexity``. Nothing is shuffled.
+    """Add ``n_words``, ``log_likelihood`` and ``pseudo_perplexity``. Texts are shuffled only if they are kept.
 
     ``log_likelihood`` sums, over every word, the natural logarithm of its probability given both sides. A text
     without words, or a null one, has 0 and a null perplexity. The network computes in single precision, so equal
     texts agree to about six digits.
     """
-    scored = annotate(docs, model.score, pa.schema({"n_words": pa.int64(), "log_likelihood": pa.float64()}))
+    key, score = (name + "_" * max(map(len, docs.columns)) for name in ("key", "score"))
+    scores = _scores_by_key(docs, model).select("doc_id", F.struct("n_words", "log_likelihood")).toDF(key, score)
+    scored = docs.withColumn(key, row_key()).join(scores, key, "left")
+    scored = scored.withColumns({name: F.col(score)[name] for name in ("n_words", "log_likelihood")}).drop(key, score)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

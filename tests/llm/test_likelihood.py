@@ -53,11 +53,27 @@ def test_the_gradient_equals_finite_differences(network):
 
 
 def test_the_vocabulary_counts_every_word(spark):
-    vocabulary = count_vocabulary(documents([(1, "b A a, c"), (2, "d b a " + "x" * 99)]), max_words=3)
+    vocabulary = count_vocabulary(documents([(1, "b A a, c"), (2, "d b a " + "x" * 99)]), min_count=2)
     assert list(zip(vocabulary.words.to_pylist(), vocabulary.counts)) == [("", 4), ("a", 3), ("b", 2)]
     assert vocabulary.n_rare == 3
 
 
+def test_the_vocabulary_grows_with_the_number_of_frequent_words(spark):
+    text = " ".join(f"word{number}" for number in range(20_000))
+    docs = documents([(1, text), (2, f"{text} once")])
+    vocabulary = train_masked_model(docs, MaskedTraining(min_count=2, n_merges=1)).vocabulary
+    assert (len(vocabulary.words), vocabulary.n_rare) == (20_001, 1)
+
+
+def test_rare_words_are_scored_by_their_own_counts(spark):
+    common = " ".join(f"word{number}" for number in range(17_000))
+    model = train_masked_model(documents(enumerate([common] * 4 + ["thrice twice once thrice twice thrice"])))
+    texts = ["unseen word1 unseen", "once word1 unseen", "twice word1 once", "thrice word1 thrice"]
+    scored = score_documents(documents([*enumerate(texts), (3, texts[3])]), model)
+    unseen, *others = (score for _, score in values(scored, "doc_id", "log_likelihood"))
+    assert [math.exp(score - unseen) for score in others] == pytest.approx([1, 2, 9, 9], rel=1e-4)
+
+
 def test_held_out_text_is_predicted_from_both_sides(model):
     text = phrases(-12345)
     shuffled = " ".join(random.Random(3).sample(text.split(), 60))

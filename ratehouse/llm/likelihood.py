@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood under a window network trained on the corpus itself.
 
-Every word of every document is counted. Training masks a fixed share of the words of every document, as masked
-language models do, and proceeds by local steps: tasks improve copies of the network on their own windows, and a
-shuffle averages the copies. Scoring then masks each word in turn.
+Every word of every document is counted. Training masks each of them once an epoch, and proceeds by local steps: tasks
+improve copies of the network on their own windows, and a shuffle averages the copies. Scoring then masks each word in
+turn.
 
 The network has a place for every word that is frequent enough to learn from, so it grows with the corpus. It predicts
 the rare words as one class, which scoring divides among them by their own counts, joined from the stored table.
@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -43,15 +43,14 @@ class MaskedTraining:
     """How the network is trained.
 
     It knows every word that occurs ``min_count`` times, about ten for each of a word's parameters. A small corpus fills
-    up to ``min_words`` with its next commonest. ``mask_rate`` of the corpus's words become training windows, which
-    are dealt over ``n_merges`` stretches of local steps, each ending in an average. A task takes about
-    ``task_windows`` of them, so the number of tasks grows with the corpus.
+    up to ``min_words`` with its next commonest. Every word of the corpus is the middle of a training window. These are
+    dealt over ``n_merges`` stretches of local steps, each ending in an average. A task takes about ``task_windows`` of
+    them, or one file split if that holds more, so the number of tasks grows with the corpus.
     """
 
     architecture: Architecture = Architecture()
     min_count: int = 500
     min_words: int = 16_384
-    mask_rate: float = 0.15
     n_merges: int = 4
     epochs: int = 1
     task_windows: int = 400_000
@@ -81,13 +80,18 @@ class Vocabulary:
         """The smallest type that holds every id, and the one that pads texts."""
         return np.min_scalar_type(len(self.words))
 
-    def windows(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """The window around every word of the texts, and the number of the text that it is from."""
+    def padded_ids(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids with ``reach`` padding ids around each text, and the number of each word's text."""
         owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
         firsts = np.arange(len(owners)) + reach * owners
         padded = np.full(len(owners) + reach * len(words.bounds) + 1, len(self.words), self.id_type)
         padded[firsts + reach] = pc.index_in(words.values, value_set=self.words).fill_null(self.rare_id).to_numpy()
-        return sliding_window_view(padded, 2 * reach + 1)[firsts], owners
+        return padded, owners
+
+    def windows(self, padded: np.ndarray, reach: int) -> np.ndarray:
+        """The window around every word that has ``reach`` ids to either side."""
+        windows = sliding_window_view(padded, 2 * reach + 1)
+        return windows[windows[:, reach] < len(self.words)]
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,8 @@ class MaskedModel:
     def score_with_rare_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """``score``, and each text's rare words. One that was counted n times is n times as likely as scored here."""
         reach, rare_id, words = self.network.architecture.reach, self.vocabulary.rare_id, plain_words(texts)
-        windows, owners = self.vocabulary.windows(words, reach)
+        padded, owners = self.vocabulary.padded_ids(words, reach)
+        windows = self.vocabulary.windows(padded, reach)
         is_rare = windows[:, reach] == rare_id
         losses = math.log(self.vocabulary.counts[rare_id]) * is_rare
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
@@ -140,32 +145,42 @@ def count_vocabulary(texts: DataFrame, min_count: int, min_words: int = 1) -> Vo
     return Vocabulary(pa.array(words), np.array([common[word] for word in words]), n_rare, path)
 
 
-def _masked_windows(texts: DataFrame, vocabulary: Vocabulary, training: MaskedTraining) -> DataFrame:
-    """Store the training ``windows`` in blocks, in one folder per ``stretch``, so that each is read only once."""
+def _training_blocks(texts: DataFrame, vocabulary: Vocabulary, training: MaskedTraining) -> DataFrame:
+    """Store the texts as blocks of ``ids``, in one folder per ``stretch``, so that each is read only once an epoch.
+
+    Blocks overlap just enough for every window to lie in exactly one of them.
+    """
+    reach = training.architecture.reach
 
-    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for run in pieces(batch["text"]):
-                windows, _ = vocabulary.windows(plain_words(batch["text"][run]), training.architecture.reach)
-                chance = np.random.default_rng(zlib.crc32(windows))
-                masked = chance.choice(len(windows), math.ceil(training.mask_rate * len(windows)), replace=False)
-                blocks = [windows[own].tobytes() for own in np.array_split(masked, training.n_merges)]
+                padded, _ = vocabulary.padded_ids(plain_words(batch["text"][run]), reach)
+                cuts = np.unique(np.arange(training.n_merges + 1) * (len(padded) - 2 * reach) // training.n_merges)
+                blocks = [padded[start : end + 2 * reach].tobytes() for start, end in pairwise(cuts)]
                 yield [range(len(blocks)), blocks]
 
-    blocks = map_partitions(texts, drawn, pa.schema({"stretch": pa.int32(), "windows": pa.binary()}))
-    path = work_folder(texts.sparkSession, "masked-windows")
+    blocks = map_partitions(texts, dealt, pa.schema({"stretch": pa.int32(), "ids": pa.binary()}))
+    path = work_folder(texts.sparkSession, "training-blocks")
     blocks.write.partitionBy("stretch").parquet(path)
     return texts.sparkSession.read.schema(blocks.schema).parquet(path)
 
 
+def _minibatches(model: MaskedModel, size: int, blocks: Iterable[Row]) -> Iterator[np.ndarray]:
+    """All windows of each block, in a random order that depends only on the block."""
+    for block in blocks:
+        padded = np.frombuffer(block["ids"], model.vocabulary.id_type)
+        windows = model.vocabulary.windows(padded, model.network.architecture.reach)
+        if len(windows):
+            order = np.random.default_rng(zlib.crc32(padded)).permutation(len(windows))
+            yield from np.array_split(windows[order], math.ceil(len(windows) / size))
+
+
 def _local_update(model: Broadcast, minibatch: int, rate: float, blocks: Iterable[Row]) -> Iterator[np.ndarray]:
     """How training on one partition moves the network, times the number of its windows, followed by that number."""
-    shared, id_type = model.value.network, model.value.vocabulary.id_type
-    width = 2 * shared.architecture.reach + 1
-    arrays = (np.frombuffer(block["windows"], id_type).reshape(-1, width) for block in blocks if block["windows"])
-    minibatches = chain.from_iterable(np.array_split(own, math.ceil(len(own) / minibatch)) for own in arrays)
+    shared = model.value.network
     network = WindowNetwork(shared.architecture, shared.n_words, shared.values)
-    n_seen = network.learn(minibatches, rate)
+    n_seen = network.learn(_minibatches(model.value, minibatch, blocks), rate)
     yield n_seen * np.append(network.values - shared.values, np.float32(1))
 
 
@@ -187,8 +202,8 @@ def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTrainin
     """Train on all documents. An empty corpus gives a model to which every word is rare."""
     texts = docs.select(text_or_empty().alias("text"))
     vocabulary = count_vocabulary(texts, training.min_count, training.min_words)
-    blocks = _masked_windows(texts, vocabulary, training)
-    n_tasks = math.ceil(vocabulary.counts.sum() * training.mask_rate / training.n_merges / training.task_windows)
+    blocks = _training_blocks(texts, vocabulary, training)
+    n_tasks = math.ceil(vocabulary.counts.sum() / training.n_merges / training.task_windows)
 
     network = WindowNetwork.untrained(training.architecture, vocabulary.counts)
     n_stretches = training.epochs * training.n_merges

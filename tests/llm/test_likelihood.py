@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ratehouse.llm import likelihood
 from ratehouse.llm.likelihood import MaskedTraining, count_vocabulary, score_documents, train_masked_model
 from ratehouse.llm.queries import pseudo_likelihoods
 from ratehouse.llm.window_network import Architecture, WindowNetwork
@@ -31,7 +32,7 @@ def network() -> WindowNetwork:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    training = MaskedTraining(mask_rate=1.0, n_merges=2, epochs=2, task_windows=5000, minibatch=128, rate=0.3)
+    training = MaskedTraining(n_merges=2, epochs=2, task_windows=5000, minibatch=128, rate=0.3)
     return train_masked_model(documents((n, phrases(n)) for n in range(400)).repartition(4), training)
 
 
@@ -74,6 +75,19 @@ def test_rare_words_are_scored_by_their_own_counts(spark):
     assert [math.exp(score - unseen) for score in others] == pytest.approx([1, 2, 9, 9], rel=1e-4)
 
 
+def test_every_word_is_a_training_target_once(spark, monkeypatch):
+    total, n_seen = likelihood._total, []
+
+    def noted(updates):
+        totals = total(updates)
+        n_seen.append(totals[-1])
+        return totals
+
+    monkeypatch.setattr(likelihood, "_total", noted)
+    train_masked_model(documents([(0, "short"), *((n, phrases(n)) for n in range(1, 8))]))
+    assert sum(n_seen) == 1 + 7 * 60
+
+
 def test_held_out_text_is_predicted_from_both_sides(model):
     text = phrases(-12345)
     shuffled = " ".join(random.Random(3).sample(text.split(), 60))

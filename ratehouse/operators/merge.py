@@ -146,6 +146,13 @@ def insert_missing(table: Table, rows: DataFrame, parts: Parts = None) -> int:
     return table.append(per_key.agg(F.count("is_stored").alias("n_stored"), *values).where(F.col("n_stored") == 0))
 
 
+def rows_with_new_keys(table: Table, earlier: DataFrame) -> DataFrame:
+    """The table's rows whose key is not among the ``earlier`` rows. Null keys count as equal."""
+    key = F.struct(*table.spec.key)
+    known = earlier.select(key.alias("known_key")).distinct()
+    return table.read().join(known, key == F.col("known_key"), "left_anti")
+
+
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, parts: Parts = None) -> None:
     """Swap all stored rows of ``groups``, which lie in ``parts``, for ``rows`` in one commit."""
     with table.transaction() as change:

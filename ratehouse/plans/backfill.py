@@ -12,7 +12,7 @@ from ratehouse.functions.dates import date_key
 from ratehouse.operators import payloads
 from ratehouse.operators.latest import latest_per_key
 from ratehouse.operators.merge import merge_rows, upsert
-from ratehouse.plans.landing import land_records
+from ratehouse.plans.landing import land_records, read_batches
 from ratehouse.plans.request import date_watermark
 from ratehouse.plans.star import checked_against_dimensions
 from ratehouse.schemas import (
@@ -24,7 +24,6 @@ from ratehouse.schemas import (
     PROVIDER_RATES,
     PUBLICATION_ORDER,
     RATE_KEY,
-    RAW,
     STAGING,
 )
 from ratehouse.settings import DEFAULTS, Settings
@@ -58,10 +57,9 @@ def backfill(warehouse: Warehouse, published: DataFrame, run_time: datetime | No
         log.info("staging misses no rate behind its watermark")
         return findings
 
-    raw, quarantine = warehouse[RAW], warehouse[ORPHANED_RATES]
-    version_before = raw.snapshot().version
-    land_records(warehouse, findings, run_time)
-    with cached(payloads.latest_rates(payloads.exact_elements(raw.rows_written_after(version_before)))) as rates:
+    quarantine = warehouse[ORPHANED_RATES]
+    landed = read_batches(warehouse, land_records(warehouse, findings, run_time))
+    with cached(payloads.latest_rates(payloads.exact_elements(landed))) as rates:
         upsert(warehouse[STAGING], rates, run_time)
         with checked_against_dimensions(warehouse, rates) as (loadable, orphans):
             quarantine.replace(merge_rows(quarantine.read(), orphans, RATE_KEY, ["rate"]))

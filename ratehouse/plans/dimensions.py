@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.frames import literal_rows
 from ratehouse.functions.dates import date_key
-from ratehouse.operators.merge import insert_missing
+from ratehouse.operators.merge import insert_missing, rows_with_new_keys
 from ratehouse.schemas import DIM_CURRENCY, DIM_DATE, STORED_CALENDAR, TableSpec
 from ratehouse.settings import DEFAULTS, SEED_CURRENCIES, Settings
 from ratehouse.sources.inputs import input_segments, read_input_if_present
@@ -67,9 +67,10 @@ def seed_currencies(warehouse: Warehouse) -> int:
 def _seeded(warehouse: Warehouse, spec: TableSpec, seed: Callable[[Warehouse], int]) -> DataFrame:
     """Seed a dimension and return it, with ``inserted`` marking the added rows."""
     table = warehouse[spec]
-    stored, version_before = table.read().withColumn("inserted", F.lit(False)), table.snapshot().version
+    stored = table.read()
     seed(warehouse)
-    return stored.union(table.rows_written_after(version_before).withColumn("inserted", F.lit(True)))
+    added = rows_with_new_keys(table, stored)
+    return stored.withColumn("inserted", F.lit(False)).union(added.withColumn("inserted", F.lit(True)))
 
 
 def currency_seed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,6 @@ from ratehouse.settings import DEFAULTS, Settings
 from ratehouse.sources.inputs import read_input
 from ratehouse.warehouse import Warehouse
 
-_WINNERS_VERSION = "winners_version"
-
 
 def load_new_batches(warehouse: Warehouse, run_time: datetime | None = None) -> tuple[int, int]:
     """Carry the new raw batches into staging and the fact table; return the rows affected in each.
@@ -46,14 +44,14 @@ def load_new_batches(warehouse: Warehouse, run_time: datetime | None = None) ->
     state, progress = winners.snapshot(), quarantine.snapshot().properties
 
     is_first_call = progress.get(LAST_ID) is None
-    rewritten = winners.rows_written_after(progress.get(_WINNERS_VERSION, 0))
-    with cached(rewritten if is_first_call else rewritten.where(F.col("response_id") > progress[LAST_ID])) as fresh:
+    won = winners.read() if is_first_call else winners.read().where(F.col("response_id") > progress[LAST_ID])
+    with cached(won) as fresh:
         staged = upsert(warehouse[STAGING], fresh, run_time)
         waiting = quarantine.read().drop("failed_checks")
         pending = warehouse[STAGING].read() if is_first_call else merge_rows(waiting, fresh, RATE_KEY, ["rate"])
         with checked_against_dimensions(warehouse, pending) as (loadable, orphans):
             loaded = upsert(warehouse[FACT], loadable, run_time)
-            quarantine.replace(orphans, {LAST_ID: state.properties.get(LAST_ID), _WINNERS_VERSION: state.version})
+            quarantine.replace(orphans, {LAST_ID: state.properties.get(LAST_ID)})
     return staged.affected, loaded.affected
 
 

@@ -12,7 +12,7 @@ from ratehouse.functions.json_text import array_length, for_json_parsing, is_jso
 from ratehouse.operators.latest import high_watermark
 from ratehouse.operators.merge import insert_missing
 from ratehouse.operators.numbering import number_rows
-from ratehouse.schemas import INBOX, LANDED_NAMES, PUBLICATION_ORDER, RAW, REJECTED_BODIES
+from ratehouse.schemas import IDS_PER_PART, INBOX, LANDED_NAMES, PUBLICATION_ORDER, RAW, REJECTED_BODIES
 from ratehouse.session import alongside
 from ratehouse.sources.inputs import read_input
 from ratehouse.warehouse import Warehouse
@@ -104,6 +104,13 @@ def _append_batches(warehouse: Warehouse, batches: DataFrame) -> range:
     return range(first_id, first_id + n_landed)
 
 
+def read_batches(warehouse: Warehouse, ids: range) -> DataFrame:
+    """The raw batches with those ids, without opening the id ranges below them."""
+    raw = warehouse[RAW]
+    parts = [part for part in raw.snapshot().parts if part >= ids.start // IDS_PER_PART]
+    return raw.read(parts).where(F.col("id").between(ids.start, ids.stop - 1))
+
+
 def with_element_counts(batches: DataFrame) -> DataFrame:
     """Add ``n_elements``: the length of an array payload, else null."""
     return for_json_parsing(batches).withColumn("n_elements", array_length("payload"))
@@ -112,7 +119,5 @@ def with_element_counts(batches: DataFrame) -> DataFrame:
 def raw_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the inbox in the raw log and return the new batches."""
     warehouse = Warehouse.scratch(spark, data_dir, RAW)
-    version_before = warehouse[RAW].snapshot().version
-    land_files(warehouse, read_input(spark, data_dir, INBOX))
-    landed = warehouse[RAW].rows_written_after(version_before)
+    landed = read_batches(warehouse, land_files(warehouse, read_input(spark, data_dir, INBOX)))
     return with_element_counts(landed.select("id", "file_name", "fetched_at", "source", "payload"))

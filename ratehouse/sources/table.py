@@ -100,11 +100,6 @@ class Table:
         """The rows of the folders that can hold the newest date, or the highest id."""
         return self.read(self.snapshot().parts[-1:])
 
-    def rows_written_after(self, version: int) -> DataFrame:
-        """The rows of the current folders that this version did not have yet."""
-        earlier = set(self._snapshot_at(version).segments)
-        return self.scan([segment for segment in self.snapshot().segments if segment not in earlier])
-
     def scan(self, segments: Sequence[Segment], notes: Sequence[str] = ()) -> DataFrame:
         """The rows of some segments, with any ``notes`` that were written beside the declared columns."""
         schema = StructType([*self.schema, *[StructField(name, StringType()) for name in notes]])
@@ -153,8 +148,6 @@ class Table:
         return [Segment(self.folder.locate(path), part) for path, part in self.snapshot().segments]
 
     def _snapshot_at(self, version: int) -> Snapshot:
-        if version == 0:
-            return Snapshot()
         state = json.loads(self.folder.read_text(_commit_name(version)))
         return Snapshot(version, tuple(Segment(*segment) for segment in state["segments"]), state["properties"])
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratehouse.operators.merge import insert_missing
+from ratehouse.operators.merge import insert_missing, rows_with_new_keys
 from ratehouse.plans.landing import land_files, with_element_counts
 from ratehouse.plans.staging import merge_batches
 from ratehouse.plans.wide import refresh_wide
@@ -49,9 +49,9 @@ def stream_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into the mirror, and return the rows that this added."""
     warehouse = Warehouse.scratch(spark, data_dir, MIRROR)
     mirror = warehouse[MIRROR]
-    version_before = mirror.snapshot().version
+    stored = mirror.read()
     MIRRORING.replay(warehouse, data_dir, RAW)
-    return mirror.rows_written_after(version_before)
+    return rows_with_new_keys(mirror, stored)
 
 
 def stream_staging_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratehouse.schemas import INBOX, PROVIDER_RATES, RAW
+from ratehouse.sources.table import Snapshot, Table
 from tests.awkward_tables import at
 
 
@@ -57,6 +58,11 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def written_since(table: Table, earlier: Snapshot) -> DataFrame:
+    """The rows of the folders that the table has gained, which show how much a change rewrote."""
+    return table.scan([segment for segment in table.snapshot().segments if segment not in earlier.segments])
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     """Both hold the same rows in the expected columns, equally often and in any order."""
     assert Counter(actual.select(*expected.columns).collect()) == Counter(expected.collect())

@@ -10,6 +10,7 @@ import pytest
 
 from ratehouse.errors import LoadAborted
 from ratehouse.operators.merge import upsert
+from ratehouse.plans import dimensions
 from ratehouse.plans.backfill import backfill
 from ratehouse.plans.bootstrap import bootstrap
 from ratehouse.plans.daily import file_feed, provider_feed, run_daily, starting_date
@@ -17,7 +18,7 @@ from ratehouse.plans.dimensions import calendar, calendar_seed
 from ratehouse.plans.drills import NeverStopped, rehearse_daily_run, rehearse_sync, stopping_at
 from ratehouse.plans.imports import load_files
 from ratehouse.plans.incremental import load_new_batches
-from ratehouse.plans.landing import land_files, land_records
+from ratehouse.plans.landing import land_files, land_records, read_batches
 from ratehouse.plans.mirror import export_unsynced, load_export, repair_mirror, sync_mirror
 from ratehouse.plans.staging import LAST_ID, load_staging, stage_new_batches
 from ratehouse.plans.star import METRICS_VIEW, load_fact
@@ -44,7 +45,7 @@ from ratehouse.schemas import (
     WIDE,
 )
 from tests.awkward_tables import at, element, payload
-from tests.rows import batches, day, frame, inbox, publications, rates, values
+from tests.rows import batches, day, frame, inbox, publications, rates, values, written_since
 
 
 def test_the_calendar_has_iso_weeks_within_calendar_years(spark):
@@ -149,13 +150,32 @@ def test_landing_returns_its_ids_and_knows_the_files_of_earlier_id_ranges(wareho
     assert values(warehouse[LANDED_NAMES].read()) == [("a",)]
 
 
+def test_landed_batches_are_told_from_earlier_and_later_ones_by_their_ids(warehouse):
+    warehouse[RAW].append(batches([(IDS_PER_PART - 2, 1, "[]")]))
+    ids = land_files(warehouse, inbox([("a", 5, "[1]"), ("b", 5, "[2]")]))
+    land_files(warehouse, inbox([("c", 6, "[3]")]))
+    assert values(read_batches(warehouse, ids), "file_name") == [("a",), ("b",)]
+
+
+def test_rewritten_rows_are_not_taken_for_new_ones(spark, sample_dir, monkeypatch):
+    expected, seed = values(dimensions.currency_seed(spark, sample_dir)), dimensions.seed_currencies
+
+    def seed_and_rewrite(warehouse):
+        seed(warehouse)
+        warehouse[DIM_CURRENCY].replace(warehouse[DIM_CURRENCY].read())
+
+    monkeypatch.setattr(dimensions, "seed_currencies", seed_and_rewrite)
+    assert values(dimensions.currency_seed(spark, sample_dir)) == expected
+
+
 def test_mending_one_id_leaves_the_other_id_ranges_alone(warehouse):
     ids = [1, IDS_PER_PART + 1, IDS_PER_PART + 2, 2 * IDS_PER_PART]
     mirror = warehouse[MIRROR]
     warehouse[RAW].append(batches((n, 1, "[1]") for n in ids))
     mirror.append(batches((n, 1, "[2]" if n == ids[1] else "[1]") for n in ids))
+    before = mirror.snapshot()
     assert repair_mirror(warehouse) == 1
-    assert values(mirror.rows_written_after(1), "id") == [(ids[1],), (ids[2],)]
+    assert values(written_since(mirror, before), "id") == [(ids[1],), (ids[2],)]
     assert values(mirror.read(), "id", "payload") == [(n, "[1]") for n in ids]
 
 

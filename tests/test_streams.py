@@ -19,7 +19,7 @@ from ratehouse.streaming.monitors import QUALITY_WINDOWS, RATE_CORRECTIONS
 from ratehouse.streaming.runner import StreamJob
 from tests.awkward_tables import at, element, payload
 from tests.compare import assert_matches_sql
-from tests.rows import batches, day, publications, values
+from tests.rows import batches, day, publications, values, written_since
 
 
 def published(*records: tuple[int, int, int]):
@@ -99,8 +99,9 @@ def test_one_late_record_rewrites_little_and_its_replay_nothing(warehouse, job,
     history = [(at(n), "bank", day(n), "USD", f"C{code:02}", rate) for n, code, rate in quotes]
     job.apply_batch(warehouse, publications((record_id, *row) for record_id, row in enumerate(history)))
     late = publications([(len(history), at(70), "bank", day(70), "USD", "C00", 3)])
+    before = warehouse[result].snapshot()
     job.apply_batch(warehouse, late)
-    assert 0 < warehouse[result].rows_written_after(1).count() <= most_rows
+    assert 0 < written_since(warehouse[result], before).count() <= most_rows
 
     files = set(Path(warehouse.root).rglob("*.parquet")), warehouse[result].snapshot()
     job.apply_batch(warehouse, late)

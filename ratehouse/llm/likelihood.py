@@ -36,6 +36,7 @@ _LONGEST_WORD_BYTES = 64
 _WINDOWS_AT_ONCE = 8192
 _UPDATE_SLICES = 256
 _TASKS_PER_SUBTOTAL = 1024
+_TASK_WINDOWS_PER_WORD = 24
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,15 @@ class MaskedTraining:
     minibatch: int = 4096
     rate: float = 0.05
 
+    def n_tasks(self, counts: np.ndarray) -> int:
+        """The most tasks of a stretch, for a vocabulary with these counts.
+
+        Each task copies and shuffles the whole network. Tasks therefore grow with a network of over ``min_words``,
+        which keeps that cost in proportion to the corpus.
+        """
+        worthwhile = _TASK_WINDOWS_PER_WORD * len(counts) if len(counts) > self.min_words else 0
+        return math.ceil(counts.sum() / self.n_merges / max(self.task_windows, worthwhile))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -203,7 +213,7 @@ def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTrainin
     texts = docs.select(text_or_empty().alias("text"))
     vocabulary = count_vocabulary(texts, training.min_count, training.min_words)
     blocks = _training_blocks(texts, vocabulary, training)
-    n_tasks = math.ceil(vocabulary.counts.sum() / training.n_merges / training.task_windows)
+    n_tasks = training.n_tasks(vocabulary.counts)
 
     network = WindowNetwork.untrained(training.architecture, vocabulary.counts)
     n_stretches = training.epochs * training.n_merges

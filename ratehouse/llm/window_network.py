@@ -1,8 +1,10 @@
 """A small neural network that predicts a masked word from the words on both sides of it.
 
 The embeddings of the surrounding words are concatenated and pass through one rectified layer. The output is a
-two-level softmax: first a class of words of similar frequency, then the word within it. Frequent words have small
-classes, so a prediction is exactly normalised yet costs about a hundred logits rather than one per word.
+hierarchical softmax: first a class of words of similar frequency, then the word within it. Frequent words have small
+classes, with one logit per word. The classes widen as the vocabulary grows, so a large vocabulary finds the word in a
+wide class by halving it, with one logit per halving. Either way a prediction is exactly normalised, and neither it
+nor a training step costs in proportion to the vocabulary.
 """
 
 from collections.abc import Iterator
@@ -10,11 +12,18 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
 from ratehouse.llm.tasks import offsets_of
 
+# Up to this many words, every class can afford a logit per word. Beyond, only the narrow ones keep theirs.
+_SMALL_VOCABULARY = 16_384
+_NARROW_CLASS = 64
+_SHORT_RUN = 4
+_CACHED_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -26,6 +35,26 @@ class Architecture:
     n_classes: int = 64
 
 
+class _Slope(NamedTuple):
+    """The gradient at some distinct ``rows`` of one layer."""
+
+    layer: str
+    values: np.ndarray
+    rows: slice | np.ndarray = slice(None)
+
+
+class _Halving(NamedTuple):
+    """One round of halving, for each word from ``first_word`` on.
+
+    A fork is named by the first word of its upper half, whose row of ``word_weights`` it uses. ``sides`` is 1 in the
+    upper half, -1 in the lower one, and 0 for a word that is alone already.
+    """
+
+    first_word: int
+    forks: np.ndarray
+    sides: np.ndarray
+
+
 def _cross_entropy(logits: np.ndarray, targets: np.ndarray, with_gradient: bool) -> np.ndarray:
     """The loss of each column's target. If asked, ``logits`` is left holding the loss's gradient."""
     chosen = targets, np.arange(len(targets))
@@ -38,17 +67,55 @@ def _cross_entropy(logits: np.ndarray, targets: np.ndarray, with_gradient: bool)
     return np.log(totals) - target_logits
 
 
+def _run_sums(rows: np.ndarray, order: np.ndarray, keys: np.ndarray, precision: type) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of ``rows[order]`` over each run of equal ``keys``, and the key of each run.
+
+    Most runs are short, and ``reduceat`` is slow on those.
+    """
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff(starts, append=len(keys))
+    sums = rows.take(order[starts], axis=0)
+    is_long = sizes > _SHORT_RUN
+    for size in range(2, _SHORT_RUN + 1):
+        runs = np.flatnonzero(sizes == size)
+        sums[runs] = rows.take(order[starts[runs] + np.arange(size)[:, None]], axis=0).sum(axis=0, dtype=precision)
+    long_runs = rows.take(order[np.repeat(is_long, sizes)], axis=0)
+    sums[is_long] = np.add.reduceat(long_runs, offsets_of(sizes[is_long])[:-1], dtype=precision)
+    return sums, keys[starts]
+
+
+def _descend(
+    weights: np.ndarray, squares: np.ndarray, rows: slice | np.ndarray, slope: np.ndarray, rate: float
+) -> None:
+    """Take an Adagrad step on some rows of a layer, using up their ``slope``."""
+    if isinstance(rows, slice):
+        scratch = np.square(slope)
+        squares[rows] += scratch
+        slope *= np.divide(rate, np.sqrt(squares[rows], out=scratch), out=scratch)
+        weights[rows] -= slope
+        return
+    whole_row = np.dtype((np.void, weights[0].nbytes))
+    for start in range(0, len(rows), _CACHED_ROWS):
+        some = slice(start, start + _CACHED_ROWS)
+        copies = weights.take(rows[some], axis=0), squares.take(rows[some], axis=0)
+        _descend(*copies, slice(None), slope[some], rate)
+        for layer, copy in zip((weights, squares), copies):
+            layer.view(whole_row).put(rows[some], copy.view(whole_row))
+
+
 class WindowNetwork:
     """The network over ``n_words`` words; the id ``n_words`` stands for what lies beyond a text.
 
     A *window* is a row of ``2 * reach + 1`` ids whose middle one is to be predicted. All parameters are views of the
     one flat array ``values``, which makes networks easy to average. The last hidden unit is constant and gives the
-    output layers their biases.
+    output layers their biases. The classes within ``flat_bounds`` have a logit per word, and the others are halved.
     """
 
     def __init__(self, architecture: Architecture, n_words: int, values: np.ndarray | None = None):
         self.architecture, self.n_words = architecture, n_words
         self.class_bounds = np.unique(np.ceil(n_words * np.linspace(0, 1, architecture.n_classes + 1) ** 2)).astype(int)
+        is_narrow = np.maximum.accumulate(np.diff(self.class_bounds, prepend=0)) <= _NARROW_CLASS
+        self.flat_bounds = self.class_bounds[is_narrow | (n_words <= _SMALL_VOCABULARY)]
         hidden, embedding = architecture.hidden_size, architecture.embedding_size
         shapes = [
             (n_words + 1, embedding),
@@ -73,63 +140,146 @@ class WindowNetwork:
         network.mixing[:] = chance.normal(0, np.sqrt(2 / len(network.mixing)), network.mixing.shape)
         network.class_weights[:, -1] = np.log(np.add.reduceat(counts, network.class_bounds[:-1]) / counts.sum())
         network.word_weights[:, -1] = np.log(counts / counts.sum())
+        before = offsets_of(counts)
+        for low, fork, high in network._forks():
+            network.word_weights[fork, -1] = np.log((before[high] - before[fork]) / (before[fork] - before[low]))
         return network
 
     @cached_property
     def _class_of(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.class_weights), dtype=np.uint16), np.diff(self.class_bounds))
 
-    def _class_runs(self, classes: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """For each class among the sorted ``classes``: its rows there, and its words."""
-        row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds)))
-        for rows, words in zip(pairwise(row_bounds.tolist()), pairwise(self.class_bounds.tolist())):
+    @cached_property
+    def _place_of(self) -> np.ndarray:
+        """What targets are sorted by: their class, and within a halved class their id."""
+        places, n_flat = np.arange(self.n_words, dtype=np.min_scalar_type(self.n_words)), self.flat_bounds[-1]
+        places[:n_flat] = self._class_of[:n_flat]
+        return places
+
+    def _class_runs(self, targets: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """For each class with a logit per word that is among the sorted ``targets``: its rows there, and its words."""
+        row_bounds = np.searchsorted(targets, self.flat_bounds)
+        for rows, words in zip(pairwise(row_bounds.tolist()), pairwise(self.flat_bounds.tolist())):
             if rows[0] < rows[1]:
                 yield slice(*rows), slice(*words)
 
+    def _forks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each round of halving: where its ranges of several words start, fork and end."""
+        bounds = self.class_bounds[len(self.flat_bounds) - 1 :]
+        while len(wide := np.flatnonzero(np.diff(bounds) > 1)):
+            low, high = bounds[wide], bounds[wide + 1]
+            fork = (low + high) // 2
+            yield low, fork, high
+            bounds = np.insert(bounds, wide + 1, fork)
+
+    @cached_property
+    def _halvings(self) -> list[_Halving]:
+        halvings = []
+        for low, fork, high in self._forks():
+            words, sizes = np.arange(low[0], self.n_words), np.diff(low, append=self.n_words)
+            forks = np.repeat(fork.astype(np.int32), sizes)
+            sides = np.where(words < forks, -1, words < np.repeat(high, sizes))
+            halvings.append(_Halving(low[0], forks, sides.astype(np.int8)))
+        return halvings
+
     def losses(self, windows: np.ndarray, gradient: "WindowNetwork | None" = None) -> np.ndarray:
         """Minus the log-probability of each window's middle word. A given ``gradient`` receives that of their sum."""
-        reach, learning = self.architecture.reach, gradient is not None
-        order = np.argsort(self._class_of[windows[:, reach]], kind="stable")
-        targets, context = windows[order, reach], np.delete(windows, reach, axis=1)[order]
-        classes = self._class_of[targets]
+        slopes = None if gradient is None else []
+        losses = self._losses(windows, slopes)
+        if gradient is not None:
+            gradient.values[:] = 0
+            for layer, values, rows in slopes:
+                getattr(gradient, layer)[rows] = values
+        return losses
+
+    def _losses(self, windows: np.ndarray, slopes: list[_Slope] | None) -> np.ndarray:
+        """As ``losses``, but adding the gradient to ``slopes``, for just the rows that the windows use."""
+        reach = self.architecture.reach
+        order = np.argsort(self._place_of[windows[:, reach]], kind="stable")
+        targets, context = windows[order, reach].astype(np.intp), np.delete(windows, reach, axis=1).take(order, axis=0)
         inputs = self.embeddings.take(context, axis=0).reshape(len(windows), -1)
-        hidden = np.maximum(inputs @ self.mixing + self.hidden_bias, 0)
+        hidden = inputs @ self.mixing
+        hidden += self.hidden_bias
+        np.maximum(hidden, 0, out=hidden)
         hidden[:, -1] = 1
 
-        logits = self.class_weights @ hidden.T
-        losses = _cross_entropy(logits, classes, learning)
-        if learning:
-            gradient.class_weights[:], gradient.word_weights[:] = logits @ hidden, 0
+        logits, blame = self.class_weights @ hidden.T, None
+        losses = _cross_entropy(logits, self._class_of[targets], slopes is not None)
+        if slopes is not None:
+            slopes.append(_Slope("class_weights", logits @ hidden))
             blame = logits.T @ self.class_weights
-        for rows, words in self._class_runs(classes):
-            logits = self.word_weights[words] @ hidden[rows].T
-            losses[rows] += _cross_entropy(logits, targets[rows] - words.start, learning)
-            if learning:
-                gradient.word_weights[words] = logits @ hidden[rows]
-                blame[rows] += logits.T @ self.word_weights[words]
-        if learning:
+        losses += self._flat_losses(targets, hidden, blame, slopes)
+        if targets[-1] >= self.flat_bounds[-1]:
+            losses += self._halving_losses(targets, hidden, blame, slopes)
+        if slopes is not None:
             blame[:, -1] = 0
-            self._propagate(blame * (hidden > 0), inputs, context, gradient)
+            blame *= hidden > 0
+            slopes += self._propagate(blame, inputs, context)
         unsorted = np.empty_like(losses)
         unsorted[order] = losses
         return unsorted
 
-    def _propagate(self, blame: np.ndarray, inputs: np.ndarray, context: np.ndarray, gradient: "WindowNetwork") -> None:
+    def _flat_losses(
+        self, targets: np.ndarray, hidden: np.ndarray, blame: np.ndarray | None, slopes: list[_Slope] | None
+    ) -> np.ndarray:
+        """The sorted targets' losses within the classes that have a logit per word, adding to ``blame`` if given."""
+        losses = np.zeros(len(targets), np.float32)
+        if slopes is not None:
+            slope = np.zeros_like(self.word_weights[: self.flat_bounds[-1]])
+            slopes.append(_Slope("word_weights", slope, slice(len(slope))))
+        for rows, words in self._class_runs(targets):
+            logits = self.word_weights[words] @ hidden[rows].T
+            losses[rows] = _cross_entropy(logits, targets[rows] - words.start, slopes is not None)
+            if slopes is not None:
+                np.matmul(logits, hidden[rows], out=slope[words])
+                blame[rows] += logits.T @ self.word_weights[words]
+        return losses
+
+    def _halving_losses(
+        self, targets: np.ndarray, hidden: np.ndarray, blame: np.ndarray | None, slopes: list[_Slope] | None
+    ) -> np.ndarray:
+        """The sorted targets' losses within the classes that are halved, adding to ``blame`` if given."""
+        losses, passed = np.zeros(len(targets), np.float32), []
+        starts = np.searchsorted(targets, [halving.first_word for halving in self._halvings])
+        offsets = offsets_of(len(targets) - starts)
+        terms = np.empty((offsets[-1] if slopes is not None else 0, hidden.shape[1]), np.float32)
+        for halving, start, (first, end) in zip(self._halvings, starts, pairwise(offsets)):
+            words = targets[start:] - halving.first_word
+            forks, sides = halving.forks[words], halving.sides[words].astype(np.float32)
+            weights = self.word_weights.take(forks, axis=0)
+            margins = sides * np.einsum("ij,ij->i", weights, hidden[start:])
+            surprise = np.log1p(np.exp(-np.abs(margins))) - np.minimum(margins, 0)
+            losses[start:] += surprise * np.abs(sides)
+            if slopes is not None:
+                errors = (sides * (np.exp(-surprise) - 1))[:, None]
+                blame[start:] += np.multiply(weights, errors, out=weights)
+                np.multiply(hidden[start:], errors, out=terms[first:end])
+                passed.append(np.where(sides, forks, -1))
+        if slopes is not None:
+            forks = np.concatenate(passed)
+            order = np.flatnonzero(forks >= 0)
+            slopes.append(_Slope("word_weights", *_run_sums(terms, order, forks[order], np.float32)))
+        return losses
+
+    def _propagate(self, blame: np.ndarray, inputs: np.ndarray, context: np.ndarray) -> list[_Slope]:
         """Carry the gradient at the hidden layer back to the parameters below it."""
-        gradient.mixing[:], gradient.hidden_bias[:] = inputs.T @ blame, blame.sum(axis=0)
-        width = self.architecture.embedding_size
-        cells = context.reshape(-1, 1).astype(np.intp) * width + np.arange(width)
-        sums = np.bincount(cells.ravel(), (blame @ self.mixing.T).ravel(), self.embeddings.size)
-        gradient.embeddings[:] = sums.reshape(-1, width)
+        terms = (blame @ self.mixing.T).reshape(context.size, -1)
+        # Sorting byte by byte takes linear time.
+        order = np.lexsort(context.reshape(-1, 1).view(np.uint8).T)
+        return [
+            _Slope("mixing", inputs.T @ blame),
+            _Slope("hidden_bias", blame.sum(axis=0)),
+            _Slope("embeddings", *_run_sums(terms, order, context.take(order), np.float64)),
+        ]
 
     def learn(self, minibatches: Iterator[np.ndarray], rate: float) -> int:
         """Take an Adagrad step on each minibatch of windows, and return the number of windows seen."""
-        gradient = WindowNetwork(self.architecture, self.n_words)
-        squares, n_seen = np.ones_like(self.values), 0
+        squares, n_seen = WindowNetwork(self.architecture, self.n_words), 0
+        squares.values[:] = 1
         for windows in minibatches:
-            self.losses(windows, gradient)
-            squares += np.square(gradient.values)
-            gradient.values *= rate / np.sqrt(squares)
-            self.values -= gradient.values
+            slopes = []
+            self._losses(windows, slopes)
+            for layer, values, rows in slopes:
+                _descend(getattr(self, layer), getattr(squares, layer), rows, values, rate)
             n_seen += len(windows)
         return n_seen

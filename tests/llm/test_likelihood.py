@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -53,6 +54,79 @@ def test_the_gradient_equals_finite_differences(network):
     np.testing.assert_allclose(gradient.values, differences, atol=0.005)
 
 
+@pytest.fixture
+def large_network() -> WindowNetwork:
+    empty = WindowNetwork(Architecture(reach=2, embedding_size=3, hidden_size=5), n_words=20_001)
+    empty.values[:] = np.random.default_rng(1).normal(0, 0.5, len(empty.values))
+    return empty
+
+
+def every_word_between(*context: int, n_words: int) -> np.ndarray:
+    return np.insert(np.tile(context, (n_words, 1)), 2, np.arange(n_words), axis=1)
+
+
+def test_predictions_over_halved_classes_sum_to_one(large_network):
+    windows = every_word_between(20_001, 3, 0, 7, n_words=20_001)[::-1]
+    assert np.exp(-large_network.losses(windows)).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_untrained_halved_classes_predict_words_by_their_counts():
+    counts = 1_000_000 // np.arange(1, 20_002)
+    losses = WindowNetwork.untrained(Architecture(), counts).losses(every_word_between(1, 2, 3, 4, n_words=len(counts)))
+    np.testing.assert_allclose(np.exp(-losses), counts / counts.sum(), rtol=1e-4)
+
+
+def test_the_gradient_through_halved_classes_equals_finite_differences(large_network):
+    windows = np.random.default_rng(2).integers(0, 6, (9, 5))
+    windows[:, 2] = [0, 40, 700, 701, 20_000, 20_000, 19_999, 19_990, 19_900]
+    shape = large_network.architecture, large_network.n_words
+    gradient = WindowNetwork(*shape)
+    large_network.losses(windows, gradient)
+
+    def losses_at(parameter: int, step: float) -> np.ndarray:
+        moved = WindowNetwork(*shape, large_network.values)
+        moved.values[parameter] += step
+        return moved.losses(windows)
+
+    used = np.flatnonzero(gradient.values)
+    differences = [(losses_at(at, 0.001) - losses_at(at, -0.001)).sum() / 0.002 for at in used]
+    assert gradient.word_weights[20_000].any()
+    np.testing.assert_allclose(gradient.values[used], differences, atol=0.005)
+
+
+def test_steps_on_the_used_rows_equal_steps_on_the_whole_network(large_network):
+    minibatches = np.random.default_rng(3).integers(0, 20_001, (3, 2000, 5))
+    shape = large_network.architecture, large_network.n_words
+    expected, gradient, squares = WindowNetwork(*shape, large_network.values), WindowNetwork(*shape), 1
+    for windows in minibatches:
+        expected.losses(windows, gradient)
+        squares += np.square(gradient.values)
+        expected.values -= 0.1 * gradient.values / np.sqrt(squares)
+    assert large_network.learn(iter(minibatches), 0.1) == 6000
+    np.testing.assert_allclose(large_network.values, expected.values, atol=1e-4)
+
+
+def test_a_prediction_takes_no_more_memory_in_a_larger_vocabulary():
+    def peak_bytes(n_words: int) -> int:
+        network, windows = WindowNetwork(Architecture(), n_words), np.full((1024, 5), n_words - 1)
+        network.losses(windows)
+        tracemalloc.start()
+        network.losses(windows)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(400_000) < 1.5 * peak_bytes(20_000)
+
+
+def test_shuffled_copies_of_the_network_grow_no_faster_than_the_corpus():
+    def copied_per_window(n_words: int) -> float:
+        counts = np.full(n_words, 5000)
+        return MaskedTraining().n_tasks(counts) * n_words / counts.sum()
+
+    assert copied_per_window(1_000_000) == pytest.approx(copied_per_window(20_000), rel=0.05)
+
+
 def test_the_vocabulary_counts_every_word(spark):
     vocabulary = count_vocabulary(documents([(1, "b A a, c"), (2, "d b a " + "x" * 99)]), min_count=2)
     assert list(zip(vocabulary.words.to_pylist(), vocabulary.counts)) == [("", 4), ("a", 3), ("b", 2)]

@@ -58,6 +58,14 @@ def piped(rows: DataFrame, steps: str) -> DataFrame:
     return rows.sparkSession.sql("from {rows} " + steps.replace("{", "{{").replace("}", "}}"), rows=rows)
 
 
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A hash to put before ``keys`` where a sort only has to bring equal ones together.
+
+    Sorting is much faster if the first column tells rows apart, which a day or a provider hardly does.
+    """
+    return F.hash(*keys)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for a scan follows from the sizes of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

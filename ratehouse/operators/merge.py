@@ -98,11 +98,13 @@ def upsert(
     run_time: datetime | None = None,
     properties: Mapping[str, Any] | None = None,
     by_recency: bool = True,
+    parts: Parts = None,
 ) -> UpsertReport:
     """Overwrite or extend a table by its key, all or nothing, stamping every row that is written.
 
     A repeated key or a null in a required column aborts the write. ``properties`` are committed with it.
-    Rows that are known to supersede the stored ones need not be compared ``by_recency``.
+    Rows that are known to supersede the stored ones need not be compared ``by_recency``. A caller that knows the rows'
+    ``parts`` saves a pass over them, and keeps a first write of many parts from splitting each into small files.
     """
     spec = table.spec
     if spec.stamp:
@@ -110,7 +112,7 @@ def upsert(
         rows = rows.withColumn(spec.stamp, F.lit(utc_time.isoformat()).cast("timestamp_ntz"))
 
     with table.transaction() as change:
-        parts = table.parts_of(rows)
+        parts = table.parts_of(rows) if parts is None else parts
         n_parts = len(parts) if parts else _USUAL_PARTS if spec.part_of else 1
         counts = change.write(
             merged_by_part(table, change.take(parts), rows, n_parts, spec.recency if by_recency else ()),

@@ -40,15 +40,23 @@ def _reach_within(table: Table, parts: set[int], changes: DataFrame) -> tuple[se
 
 
 def parts_in_reach(table: Table, changes: DataFrame) -> Parts:
-    """The parts, by month and pair bucket, that hold a changed row or one within a frame's length of it."""
+    """The parts, by month and pair bucket, that hold a changed row or one within a frame's length of it.
+
+    Counting reads the parts too. Where it could spare fewer than the changes fall in anyway, it is left out, and the
+    result is all parts of the changed buckets.
+    """
     touched = table.parts_of(changes)
     if not touched:
         return touched
+    buckets = {part % PAIR_BUCKETS for part in touched}
+    stored = {part for part in table.snapshot().parts if part % PAIR_BUCKETS in buckets}
+    if len(stored - touched) < len(touched):
+        return stored | touched
     near = {part + step for part in touched for step in range(-_NEAR, _NEAR + 1, PAIR_BUCKETS)}
     reached, sparse = _reach_within(table, near, changes)
     beyond = {
         part
-        for part in table.snapshot().parts
+        for part in stored
         if any((part - start) % PAIR_BUCKETS == 0 and (part - start) * direction > 0 for start, direction in sparse)
     }
     return reached if beyond <= near else _reach_within(table, near | beyond, changes)[0]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ratehouse.frames import lookup_side, sort_prefix
 from ratehouse.functions.decimals import MICROS, from_micros, mean_rate, percent, round_double, to_micros
 from ratehouse.operators.merge import merge_rows
 from ratehouse.schemas import PAIR, RATE_KEY
@@ -89,20 +90,21 @@ def recompute_affected(stored: DataFrame, changes: DataFrame, recency: Sequence[
     dates and rates are read, and metrics are computed only within 29 rows of a change.
     """
     columns = [*RATE_KEY, "rate", *recency]
-    history = stored.select(*columns).join(changes.select(*PAIR).distinct(), list(PAIR), "left_semi")
+    history = stored.select(*columns).join(lookup_side(changes.select(*PAIR).distinct()), list(PAIR), "left_semi")
     merged = merge_rows(history, changes.select(*columns), RATE_KEY, ["rate"], recency, partition_by=PAIR)
 
-    series = daily_series()
+    series = Window.partitionBy("prefix", *PAIR).orderBy("source_date")
     new_rate = F.col("outcome").isin("inserted", "changed")
     # A newer publication of the same rate moves no metric, but its row must remember the publication.
     rewritten = F.col("outcome") != "kept" if recency else new_rate
-    marked = merged.select(
+    marked = merged.withColumn("prefix", sort_prefix(PAIR)).select(
         *columns,
+        "prefix",
         (rewritten | F.max(new_rate).over(series.rowsBetween(-REACH, 0))).alias("affected"),
         F.max(rewritten).over(series.rowsBetween(0, REACH)).alias("leads_up"),
     )
     nearby = marked.where(F.col("affected") | F.col("leads_up"))
-    return with_metrics(nearby).where("affected").drop("affected", "leads_up")
+    return with_metrics(nearby, series).where("affected").drop("prefix", "affected", "leads_up")
 
 
 def positive_rates(rates: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.frames import checkpointed
+from ratehouse.frames import checkpointed, sort_prefix
 from ratehouse.operators import checks, payloads
 from ratehouse.operators.latest import latest_per_key
 from ratehouse.operators.merge import UpsertReport, upsert
@@ -132,11 +132,14 @@ def refresh_wide(table: Table, published: DataFrame, run_time: datetime | None =
     Only the parts near a change are read, and only those with a reached row are rewritten. Publications that the
     table already reflects write nothing.
     """
-    changes, _ = checkpointed(latest_per_key(published.dropna(), RATE_KEY, PUBLICATION_ORDER, ["rate"]))
-    stored = table.read(parts_in_reach(table, changes))
-    affected, n_affected = checkpointed(recompute_affected(stored, changes, table.spec.recency))
+    complete = published.dropna().withColumn("prefix", sort_prefix(RATE_KEY))
+    latest = latest_per_key(complete, ["prefix", *RATE_KEY], PUBLICATION_ORDER, ["rate"])
+    changes, _ = checkpointed(latest.drop("prefix"))
+    stored, seen = table.read(parts_in_reach(table, changes)), Observation()
+    affected = recompute_affected(stored, changes, table.spec.recency)
+    affected, n_affected = checkpointed(affected.observe(seen, F.collect_set(table.part()).alias("parts")))
     if n_affected:
-        upsert(table, affected, run_time, by_recency=False)
+        upsert(table, affected, run_time, by_recency=False, parts=set(seen.get["parts"]))
     return n_affected
 
 

@@ -47,6 +47,25 @@ def test_the_reach_in_an_unbroken_series_is_found_from_the_months_nearby(warehou
     assert len(opened) == 5
 
 
+def test_changes_in_most_months_need_no_reading_to_find_their_reach(warehouse, monkeypatch):
+    table, opened = warehouse[EXACT_WIDE], []
+    upsert_wide(warehouse, rates((day(n), "USD", "THB", 1) for n in range(1, 367)))
+    monkeypatch.setattr(table, "scan", lambda segments, scan=table.scan: opened.extend(segments) or scan(segments))
+    changes = rates((day(n), "USD", "THB", 2) for n in range(10, 330, 20))
+    assert parts_in_reach(table, changes) == set(table.snapshot().parts)
+    assert not opened
+
+
+def test_a_first_refresh_of_many_parts_writes_one_file_each(spark, warehouse, many_tasks):
+    table, n_partitions = warehouse[EXACT_WIDE], spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        refresh_wide(table, publications((n, at(1), "bank", day(n), "USD", "THB", n) for n in range(1, 731)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    assert len(table.read().inputFiles()) == len(table.snapshot().parts) == 24
+
+
 def test_a_refresh_rewrites_thirty_rows_per_change_and_a_second_one_none(warehouse):
     table = warehouse[EXACT_WIDE]
     upsert_wide(warehouse, rates((day(n), "USD", code, n) for n in range(1, 200) for code in ("THB", "EUR")), at(200))

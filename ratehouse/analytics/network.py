@@ -1,5 +1,9 @@
 """Each day's quotes as a graph of currencies."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +12,9 @@ from ratehouse.operators.rolling import positive_rates
 from ratehouse.schemas import PAIR, RATE_KEY, STAGING
 from ratehouse.sources.inputs import read_input
 
+TASK_QUOTES = 500_000
+_ROLES = ("is_direct", "is_first_leg", "is_second_leg")
+
 
 def islands(staged: DataFrame) -> DataFrame:
     """For each day, the sets of currencies that can be converted into each other, and whether USD is in."""
@@ -42,40 +49,76 @@ def inconsistent_inverses(staged: DataFrame, tolerance_pct: int = 1) -> DataFram
     return there_and_back.where((F.abs(F.col("product") - 1) - rounding) * 100 > tolerance_pct)
 
 
-def triangles(rates: DataFrame) -> DataFrame:
+def _dealt_to_cells(quotes: DataFrame, task_quotes: int) -> DataFrame:
+    """Each quote in every ``cell`` of its day that needs it, with the roles that it plays there.
+
+    A day's currencies are hashed into k colours, and a triangle belongs to the cell of its three colours. A day of up
+    to ``task_quotes`` has one colour. In a larger one a quote goes to at most 3k of the k^3 cells, hubs' quotes too.
+    """
+    large_days = quotes.groupBy("source_date").count().where(F.col("count") > task_quotes)
+    colours = large_days.select("source_date", F.ceil(F.sqrt(F.col("count") * 3 / task_quotes)).alias("n_colours"))
+    k, cell = F.coalesce("n_colours", F.lit(1)), F.col("cell")
+    base, target = (F.pmod(F.xxhash64(end), k) for end in PAIR)
+
+    def cell_of(start: Column, via: Column, end: Column) -> Column:
+        return (start * k + via) * k + end
+
+    free = F.col("free_colour")
+    cells = dict(zip(_ROLES, (cell_of(base, free, target), cell_of(base, target, free), cell_of(free, base, target))))
+    return (
+        quotes.join(F.broadcast(colours), "source_date", "left")
+        .withColumn("free_colour", F.explode(F.sequence(F.lit(0), k - 1)))
+        .withColumn("cell", F.explode(F.array_distinct(F.array(*cells.values()))))
+        .select(*RATE_KEY, "rate", cell, *[(cell == own).alias(role) for role, own in cells.items()])
+    )
+
+
+def triangles(rates: DataFrame, task_quotes: int = TASK_QUOTES) -> DataFrame:
     """Each direct quote once for every same-day route through a third currency, with that ``implied`` rate.
 
     Pairing all quotes into a hub with all quotes out of it would be quadratic. Instead each direct quote
     walks the shorter of two lists, the quotes from its base or the quotes into its target, and looks up the
     leg that closes the route. That bounds the work by quotes^1.5 for any graph, and is linear around hubs.
+    Only quotes are shuffled, into cells of about ``task_quotes`` at most. Routes are walked within the cells.
     """
+
+    def matches(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The number of each range beside each position in it, in portions of bounded size."""
+        ends = np.cumsum(sizes)
+        for first in range(0, sizes.sum(), task_quotes):
+            steps = np.arange(first, min(first + task_quotes, ends[-1]))
+            owners = np.searchsorted(ends, steps, side="right")
+            yield owners, starts[owners] + sizes[owners] - (ends[owners] - steps)
+
+    def between(keys: np.ndarray, lowest: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the sorted keys of each range of values start, and how many there are."""
+        starts = np.searchsorted(keys, lowest)
+        return starts, np.searchsorted(keys, lowest + width) - starts
+
+    def close_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quotes = pa.concat_batches(list(batches))
+        codes = pa.concat_arrays([quotes[end] for end in PAIR]).dictionary_encode()
+        (base, target), n_codes = np.split(codes.indices.to_numpy().astype(np.int64), 2), len(codes.dictionary)
+        direct, *legs = (np.flatnonzero(quotes[role].to_numpy(zero_copy_only=False)) for role in _ROLES)
+        # Either leg is filed under the end that it shares with the direct quote, and then under the third currency.
+        keys = base * n_codes + target, target * n_codes + base
+        legs = [rows[np.argsort(key[rows])] for rows, key in zip(legs, keys)]
+        keys = [key[rows] for rows, key in zip(legs, keys)]
+        anchors = base[direct] * n_codes, target[direct] * n_codes
+        starts, sizes = zip(*[between(key, anchor, n_codes) for key, anchor in zip(keys, anchors)])
+        shorter = np.argmin(sizes, axis=0)
+        for side, other in ((0, 1), (1, 0)):
+            for routes, walked in matches(starts[side], sizes[side] * (shorter == side)):
+                wanted = anchors[other][routes] + keys[side][walked] % n_codes
+                for closed, closing in matches(*between(keys[other], wanted, 1)):
+                    found = quotes.select([*RATE_KEY, "rate"]).take(direct[routes[closed]])
+                    found = found.append_column("walked", quotes["rate"].take(legs[side][walked[closed]]))
+                    yield found.append_column("closing", quotes["rate"].take(legs[other][closing]))
+
     base, target = map(F.col, PAIR)
-    quotes = rates.where(base != target)
-    from_base = F.col("from_base")
-
-    def by_side(if_from_base: Column, otherwise: Column) -> Column:
-        return F.when(from_base, if_from_base).otherwise(otherwise)
-
-    lists = quotes.withColumn("from_base", F.explode(F.lit([True, False]))).select(
-        "source_date",
-        from_base,
-        by_side(base, target).alias("anchor"),
-        by_side(target, base).alias("via"),
-        F.col("rate").alias("walked"),
-    )
-    n_out, n_in = (quotes.groupBy("source_date", end).agg(F.count("*").alias(f"n_{end}")) for end in PAIR)
-    direct = (
-        quotes.join(n_out, ["source_date", "base_currency"])
-        .join(n_in, ["source_date", "target_currency"])
-        .withColumn("from_base", F.col("n_base_currency") <= F.col("n_target_currency"))
-        .withColumn("anchor", by_side(base, target))
-    )
-    via = F.col("via")
-    open_routes = direct.join(lists, ["source_date", "from_base", "anchor"]).withColumns(
-        {"closing_base": by_side(via, base), "closing_target": by_side(target, via)}
-    )
-    closing = quotes.toDF("source_date", "closing_base", "closing_target", "closing")
-    closed = open_routes.join(closing, ["source_date", "closing_base", "closing_target"])
+    quotes = rates.where((base != target) & F.isnotnull("source_date"))
+    schema = quotes.select(*RATE_KEY, *[F.col("rate").alias(name) for name in ("rate", "walked", "closing")]).schema
+    closed = _dealt_to_cells(quotes, task_quotes).groupBy("source_date", "cell").applyInArrow(close_routes, schema)
     return closed.select(*RATE_KEY, "rate", (F.col("walked") * F.col("closing")).alias("implied"))
 
 

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratehouse.analytics.conversion import shortest_routes
+from ratehouse.analytics.network import triangles
 from ratehouse.operators.components import connected_components
 from ratehouse.operators.lookup import join_summaries
 from ratehouse.operators.numbering import number_rows
@@ -91,6 +92,27 @@ def test_components_equal_those_found_by_merging_sets(many_tasks, task_links):
     assert sorted(found) == sorted(map(sorted, expected))
 
 
+@pytest.mark.parametrize("task_quotes", [500_000, 40])
+def test_triangles_equal_those_found_by_trying_every_route(many_tasks, task_quotes):
+    rng, codes = random.Random(9), ["USD"] * 6 + [f"C{n:02}" for n in range(14)] + [None]
+    days = rng.choices([day(1), day(2), None], [8, 1, 1], k=250)
+    quotes = [(on, *rng.choices(codes, k=2), rng.randint(1, 999_999)) for on in days]
+    usable = [quote for quote in quotes if None not in quote and quote[1] != quote[2]]
+    expected = [
+        (*direct, first[3] * second[3])
+        for first, second in product(usable, repeat=2)
+        if (first[0], first[2]) == second[:2]
+        for direct in usable
+        if direct[:3] == (*first[:2], second[2])
+    ]
+    assert values(triangles(rates(quotes), task_quotes)) == sorted(expected)
+
+
+def test_the_triangles_of_one_large_day_are_spread(many_tasks):
+    quotes = rates((day(1), f"C{base:02}", f"C{target:02}", 1) for base, target in product(range(20), repeat=2))
+    assert largest_share(triangles(quotes, task_quotes=60)) < 0.3
+
+
 def test_a_salted_join_equals_a_plain_one(many_tasks):
     rows = frame("n int, key string", enumerate(["hot"] * 2000 + [None] * 2000 + ["cold", "unlisted"] * 5))
     listed = rows.where("key != 'unlisted'")

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ratehouse import Warehouse, frames
-from ratehouse.analytics import trends
+from ratehouse.analytics import network, trends
 from ratehouse.frames import no_rows
 from ratehouse.operators.merge import merge_rows, upsert
 from ratehouse.plans import landing, mirror, request, staging, star
 from ratehouse.schemas import DIM_CURRENCY, FACT, INBOX, MIRROR, RATE_KEY, RAW, STAGING
 from ratehouse.sources.inputs import read_input
+from tests.rows import day, rates
 
 
 @pytest.fixture
@@ -110,3 +111,9 @@ def test_landing_shuffles_bodies_once_and_never_into_ranges(spark, sample_dir, w
 def test_the_fact_and_its_quarantine_share_one_reference_check(spark, sample_dir, write_plans):
     star.load_fact(Warehouse.scratch(spark, sample_dir, STAGING, FACT, DIM_CURRENCY))
     assert [count("InMemoryTableScan", plan) for plan in write_plans] == [1, 1]
+
+
+def test_triangles_shuffle_quotes_and_their_daily_counts_but_no_routes(plan_of):
+    plan = plan_of(network.triangles(rates((day(1), *pair, 1) for pair in ("AB", "BC", "AC"))))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+    assert "SortMergeJoin" not in plan

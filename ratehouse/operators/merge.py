@@ -132,16 +132,17 @@ def upsert(
     return report
 
 
-def insert_missing(table: Table, rows: DataFrame, parts: Parts = None) -> int:
+def insert_missing(table: Table, rows: DataFrame, parts: Parts = None, is_bulk: bool = False) -> int:
     """Append one row for each key that the table lacks, leaving stored rows alone; return their number.
 
     Only the parts of the rows are read, and only the stored keys that they offer are shuffled, so a small batch
     stays cheap. Both sides go through one aggregation, which unlike an anti join collapses copies before the
-    shuffle. A caller that knows which ``parts`` cover the rows saves a pass over them.
+    shuffle. A caller that knows which ``parts`` cover the rows saves a pass over them. If the batch ``is_bulk``, too
+    large to broadcast, picking out its stored keys would shuffle all of them anyway, so they all join the aggregation.
     """
     keys = list(table.spec.key)
     stored = table.read(table.parts_of(rows) if parts is None else parts).select(*keys, F.lit(True).alias("is_stored"))
-    if table.snapshot().segments:
+    if table.snapshot().segments and not is_bulk:
         stored = stored.join(lookup_side(rows.select(keys).distinct()), keys, "left_semi")
     values = [F.first(name).alias(name) for name in table.schema.names if name not in keys]
     per_key = rows.unionByName(stored, allowMissingColumns=True).groupBy(keys)
@@ -155,19 +156,43 @@ def rows_with_new_keys(table: Table, earlier: DataFrame) -> DataFrame:
     return table.read().join(known, key == F.col("known_key"), "left_anti")
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, parts: Parts = None) -> None:
-    """Swap all stored rows of ``groups``, which lie in ``parts``, for ``rows`` in one commit."""
+def _in_parts(table: Table, parts: Parts) -> Column:
+    return F.lit(True) if parts is None else table.part().isin(list(parts))
+
+
+def rows_of_groups(table: Table, groups: DataFrame | None, parts: Parts = None) -> DataFrame:
+    """The stored rows of ``groups``, which lie in ``parts``. None stands for every group of those parts."""
+    stored = table.read(parts)
+    return stored.where(_in_parts(table, parts)) if groups is None else stored.join(groups, groups.columns, "left_semi")
+
+
+def replace_groups(table: Table, groups: DataFrame | None, rows: DataFrame, parts: Parts = None) -> None:
+    """Swap all ``rows_of_groups`` for ``rows`` in one commit."""
     with table.transaction() as change:
-        others = change.take(parts).join(groups, groups.columns, "left_anti")
+        taken = change.take(parts)
+        if groups is None:
+            others = taken.where(~_in_parts(table, parts))
+        else:
+            others = taken.join(groups, groups.columns, "left_anti")
         change.write(others.unionByName(rows.select(*table.schema.names)))
 
 
-def refresh_groups(table: Table, groups: DataFrame, rows: DataFrame, parts: Parts = None) -> None:
+def _differing_parts(table: Table, stored: DataFrame, fresh: DataFrame) -> set[int]:
+    """The parts in which two sets of distinct rows differ. Rows are compared only where their numbers are equal."""
+    both = stored.withColumn("side", F.lit(-1)).unionByName(fresh.withColumn("side", F.lit(1)))
+    growth = dict(both.groupBy(table.part()).agg(F.sum("side")).collect())
+    altered = {part for part in growth if growth[part]}
+    if level := growth.keys() - altered:
+        counted = both.where(_in_parts(table, level)).groupBy(*fresh.columns).count()
+        altered |= table.parts_of(counted.where("count = 1"))
+    return altered
+
+
+def refresh_groups(table: Table, groups: DataFrame | None, rows: DataFrame, parts: Parts = None) -> None:
     """As ``replace_groups`` for distinct rows, but rewriting only the parts in which that makes a difference."""
     if not table.snapshot().parts:
-        replace_groups(table, groups, rows)
+        replace_groups(table, groups, rows, parts)
         return
     fresh, _ = checkpointed(rows.select(*table.schema.names))
-    both = table.read(parts).join(groups, groups.columns, "left_semi").unionByName(fresh)
-    if altered := table.parts_of(both.groupBy(*both.columns).count().where("count = 1")):
-        replace_groups(table, groups, fresh.where(table.part().isin(altered)), altered)
+    if altered := _differing_parts(table, rows_of_groups(table, groups, parts), fresh):
+        replace_groups(table, groups, fresh.where(_in_parts(table, altered)), altered)

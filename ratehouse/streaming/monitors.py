@@ -1,8 +1,8 @@
 """Watching the stream of published rates: daily test failures and corrections.
 
 Both monitors first add the batch's unseen records to a ledger, then recompute their results for just the groups
-that the batch touches. Either step can be repeated, and then changes no table. Unlike Spark's streaming
-deduplication, this collapses copies before the shuffle and keeps no ids in memory.
+that the batch touches, or for a bulk batch their parts. Either step can be repeated, and then changes no table. Unlike
+Spark's streaming deduplication, this collapses copies before the shuffle and keeps no ids in memory.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from ratehouse.frames import lookup_side
+from ratehouse.frames import BROADCAST_ROWS, lookup_side, sort_prefix
 from ratehouse.functions.dates import utc_day
 from ratehouse.operators import checks
-from ratehouse.operators.merge import insert_missing, refresh_groups
+from ratehouse.operators.merge import insert_missing, refresh_groups, rows_of_groups
 from ratehouse.operators.slicing import SLICE_ROWS, plan_slices
 from ratehouse.schemas import (
     CORRECTIONS,
@@ -31,6 +31,8 @@ from ratehouse.sources.table import Table
 from ratehouse.streaming.runner import StreamJob
 from ratehouse.warehouse import Warehouse
 
+BULK_ROWS = BROADCAST_ROWS
+
 _QUOTE = ("provider", *RATE_KEY)
 
 
@@ -52,11 +54,15 @@ def flag_records(published: DataFrame, currencies: DataFrame) -> DataFrame:
 def _record_and_refresh(
     ledger: Table, results: Table, records: DataFrame, group: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Add new records to the ledger, and derive their groups' results anew. Both tables are partitioned alike."""
-    parts = ledger.parts_of(records)
-    insert_missing(ledger, records, parts)
-    touched = lookup_side(records.select(*group).distinct())
-    refresh_groups(results, touched, derive(ledger.read(parts).join(touched, list(group), "left_semi")), parts)
+    """Add new records to the ledger, and derive their groups' results anew. Both tables are partitioned alike.
+
+    The groups of a bulk batch may be too many to broadcast, and every join with them would then sort the whole parts
+    that they lie in. It costs less to derive all groups of those parts.
+    """
+    parts, is_bulk = ledger.parts_of(records), records.count() > BULK_ROWS
+    insert_missing(ledger, records, parts, is_bulk)
+    touched = None if is_bulk else lookup_side(records.select(*group).distinct())
+    refresh_groups(results, touched, derive(rows_of_groups(ledger, touched, parts)), parts)
 
 
 def _failure_counts(flagged: DataFrame) -> DataFrame:
@@ -80,8 +86,9 @@ def find_corrections(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFr
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({f"prev_{name}": F.lag(name).over(window) for name in ("record_id", "rate")})
 
-    slices = plan_slices(records, _QUOTE, PUBLICATION_ORDER, lookback=1, slice_rows=slice_rows)
-    return slices.over(records, with_previous).where(F.col("rate") != F.col("prev_rate"))
+    records = records.withColumn("prefix", sort_prefix(_QUOTE))
+    slices = plan_slices(records, ["prefix", *_QUOTE], PUBLICATION_ORDER, lookback=1, slice_rows=slice_rows)
+    return slices.over(records, with_previous).where(F.col("rate") != F.col("prev_rate")).drop("prefix")
 
 
 def track_corrections(warehouse: Warehouse, published: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from itertools import product
 from pathlib import Path
 
@@ -10,16 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratehouse import Warehouse
+from ratehouse.operators import merge
 from ratehouse.plans import duckdb_sql as plans_sql
 from ratehouse.plans.drills import stopping_at
 from ratehouse.schemas import CORRECTIONS, INCREMENTAL_STAGING, LIVE_WIDE, MIRROR, QUALITY_COUNTS, RAW
 from ratehouse.sources.drop_folder import read_drop_folder
+from ratehouse.streaming import monitors
 from ratehouse.streaming.loads import LANDING, MIRRORING, STAGING_LATEST, WIDE_METRICS, stream_land_responses
 from ratehouse.streaming.monitors import QUALITY_WINDOWS, RATE_CORRECTIONS
 from ratehouse.streaming.runner import StreamJob
 from tests.awkward_tables import at, element, payload
 from tests.compare import assert_matches_sql
-from tests.rows import batches, day, publications, values, written_since
+from tests.rows import assert_same_rows, batches, day, publications, values, written_since
 
 
 def published(*records: tuple[int, int, int]):
@@ -137,6 +140,35 @@ def test_a_late_record_alters_or_withdraws_a_correction(warehouse):
     assert after(published((4, 1, 2), (2, 1, 1))) == [(4, 2), (8, 7)]
 
 
+@pytest.mark.parametrize(("job", "result"), [(RATE_CORRECTIONS, CORRECTIONS), (QUALITY_WINDOWS, QUALITY_COUNTS)])
+def test_bulk_batches_give_the_same_results_without_looking_up_keys(warehouse, tmp_path, monkeypatch, job, result):
+    rng = random.Random(1)
+    times = rng.choices([at(1), at(40)], k=60)
+    records = [(n, time, "bank", day(n % 3 * 31), "USD", "THB", rng.randrange(3)) for n, time in enumerate(times)]
+    at_once = Warehouse(warehouse.spark, str(tmp_path / "at-once"))
+    job.apply_batch(at_once, publications(records))
+
+    monkeypatch.setattr(monitors, "BULK_ROWS", 0)
+    for module in (monitors, merge):
+        monkeypatch.setattr(module, "lookup_side", lambda rows: pytest.fail("a bulk batch was joined by key"))
+    for batch in (records[1::2], records[2::2] + records[1:9], records[:1]):
+        job.apply_batch(warehouse, publications(batch))
+    assert_same_rows(warehouse[result].read(), at_once[result].read())
+
+    before = set(Path(warehouse.root).rglob("*.parquet")), warehouse[result].snapshot()
+    job.apply_batch(warehouse, publications(records))
+    assert (set(Path(warehouse.root).rglob("*.parquet")), warehouse[result].snapshot()) == before
+
+
+def test_a_bulk_batch_alters_a_correction_and_rewrites_only_its_part(warehouse, monkeypatch):
+    monkeypatch.setattr(monitors, "BULK_ROWS", 0)
+    RATE_CORRECTIONS.apply_batch(warehouse, published((1, 1, 1), (5, 1, 2), (7, 40, 1), (8, 40, 2)))
+    before = warehouse[CORRECTIONS].snapshot()
+    RATE_CORRECTIONS.apply_batch(warehouse, published((4, 1, 2), (9, 40, 2)))
+    assert values(warehouse[CORRECTIONS].read(), "record_id", "prev_record_id") == [(4, 1), (8, 7)]
+    assert values(written_since(warehouse[CORRECTIONS], before), "record_id") == [(4,)]
+
+
 def test_a_batch_that_stopped_halfway_is_counted_once(warehouse):
     batch = published((1, 1, 1), (1, 1, 1), (2, 11, 0))
     with stopping_at(warehouse[QUALITY_COUNTS].before_commit):
